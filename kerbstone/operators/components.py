@@ -1,0 +1,108 @@
+"""Connected components by repeated graph contraction.
+
+Each pass merges every node into one that it is connected to, and goes on with the smaller graph
+between the merged nodes (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020). The choice follows a hash that changes with the pass, so the graph shrinks by a constant
+factor whatever its shape, and a chain of any length takes a logarithmic number of passes.
+
+A task merges as far as its own edges reach, not just one step. Edges are partitioned by range, so
+when close ids mean close nodes the first pass leaves almost nothing for the others.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbstone.operators.skew import join_parent
+from kerbstone.sources.workspace import checkpointed
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFrame:
+    """Give every ``node`` on an edge a ``component``, the id of one of the nodes it is joined to.
+
+    ``edges`` has long columns ``source`` and ``target``, in either direction. A task holds at most
+    ``batches_at_once`` Arrow batches of them in memory, however many edges one node has.
+    """
+    passes = []
+    edges = checkpointed(edges)
+    for seed in count():
+        merged = checkpointed(_merge_nodes(edges, seed, batches_at_once))
+        passes.append(merged)
+        edges = checkpointed(_contract(edges, merged))
+        if edges.isEmpty():
+            break
+
+    labels = passes.pop()
+    for merged in reversed(passes):
+        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        labels = checkpointed(
+            join_parent(merged, later, "component", row_id="node").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        )
+    return labels
+
+
+def _merge_nodes(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    ends = ["source", "target"]
+    arcs = edges.select(*ends).union(edges.select(*reversed(ends)))
+    return (
+        arcs.repartitionByRange(*ends)
+        .sortWithinPartitions("source")
+        .select(*ends, *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ends])
+        .mapInArrow(_local_merger(batches_at_once), "node long, root long, rank long")
+        .groupBy("node")
+        .agg(F.min_by("root", "rank").alias("component"))
+    )
+
+
+def _local_merger(batches_at_once: int) -> Callable[[Batches], Batches]:
+    """A task that maps each source to the lowest-ranked node its arcs lead to.
+
+    It is a closure so that it travels with the job and executors need not import this package.
+    """
+
+    def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        roots = np.arange(size)
+        while len(left):
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(jumped := roots[roots], roots):
+                roots = jumped
+            apart = roots[left] != roots[right]
+            left, right = roots[left[apart]], roots[right[apart]]
+        return roots
+
+    def merge(batches: Batches) -> Batches:
+        while held := list(islice(batches, batches_at_once)):
+            source, target, *ranks = (it.to_numpy() for it in pa.Table.from_batches(held).columns)
+            # Hashing one 64-bit value is a bijection, so a rank identifies its node.
+            rank, first, index = np.unique(np.concatenate(ranks), True, True)
+            node = np.concatenate([source, target])[first]
+            left, right = np.split(index, 2)
+            own = np.unique(left)
+            root = lowest_connected(len(node), left, right)[own]
+            yield pa.record_batch([node[own], node[root], rank[root]], ["node", "root", "rank"])
+
+    return merge
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    for end, other in (("source", "target"), ("target", "source")):
+        lookup = merged.withColumnRenamed("node", end)
+        edges = join_parent(edges, lookup, end, row_id=other, how="inner").select(
+            F.col("component").alias(end), other
+        )
+    return (
+        edges.where(F.col("source") != F.col("target"))
+        .select(
+            F.least("source", "target").alias("source"),
+            F.greatest("source", "target").alias("target"),
+        )
+        .distinct()
+    )

@@ -1,0 +1,41 @@
+"""General table operations that several operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType, StructType
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """For each key, the ``order`` and ``values`` columns of the row that sorts last by ``order``.
+
+    It is an aggregate, so each task sends on one row per key however many it has read. Spark sorts
+    to compute it; leading with a hash spares it from comparing ids that share a long prefix.
+    """
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.max(F.struct(*order, *values)).alias("_last"))
+        .select(*keys, "_last.*")
+    )
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows held in the plan itself, so that reading them needs no Python worker."""
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def with_doubles(table: DataFrame) -> DataFrame:
+    """Turn finished decimals into doubles, the number type that reporting tools expect."""
+    decimals = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
+    return table.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -1,0 +1,45 @@
+"""Row numbers and running totals over a whole table, without sending it through one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbstone.functions.exact import ColumnOrName, total
+from kerbstone.operators.frames import small_table
+from kerbstone.sources.workspace import checkpointed
+
+
+def accumulate(
+    rows: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the running total of each non-null amount, in a total ``order``; ``lit(1)`` numbers rows.
+
+    The sort's range boundaries come from a sample, so its partitions are saved before use.
+    """
+    blocks = checkpointed(rows.orderBy(*order).withColumn("_block", F.spark_partition_id()))
+    return accumulate_in_blocks(blocks, "_block", order, amounts).drop("_block")
+
+
+def accumulate_in_blocks(
+    rows: DataFrame, block: str, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Running totals by ``block``, then by ``order``, where a block is one partition or one file.
+
+    Each block is accumulated on its own and shifted by the totals of the blocks before it. Only
+    those totals, one row per block, are collected and broadcast.
+    """
+    carried = {name: f"_{name}_before" for name in amounts}
+    totals = rows.groupBy(block).agg(*[total(amounts[name]).alias(carried[name]) for name in amounts])
+    offsets, so_far = [], [0] * len(amounts)
+    for label, *sums in sorted(totals.collect()):
+        offsets.append((label, *so_far))
+        so_far = [before + added for before, added in zip(so_far, sums, strict=True)]
+
+    up_to_row = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(carried[name]) + F.sum(amounts[name]).over(up_to_row) for name in amounts}
+    return (
+        rows.join(F.broadcast(small_table(rows.sparkSession, offsets, totals.schema)), block)
+        .withColumns(running)
+        .drop(*carried.values())
+    )

@@ -1,0 +1,164 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A network-wide asset, a standing work order or a blank link can own a third of a table. Where only
+totals are needed, operators aggregate before they join. Where every row must survive, they use the
+joins here: the rows of a hot key are dealt into slices, and its partner rows are copied to each
+slice. Adaptive execution cannot do this for the right side of a left join, nor next to an
+aggregate, nor in a chain of joins on one key.
+
+Which keys count as hot decides only where rows are processed, never what the result holds. Without
+hot keys every join here is a plain join.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbstone.functions.exact import ColumnOrName
+from kerbstone.sources.files import input_files, size_in_bytes
+
+HOT_KEY_ROWS_SETTING = "spark.kerbstone.hotKeyRows"
+
+_DEFAULT_HOT_KEY_ROWS = 250_000
+_MAX_HOT_KEYS = 1_000
+_MAX_SLICES = 16_384
+_SLICES_AT_THRESHOLD = 8
+_HITS_AT_THRESHOLD = 100
+_SMALL_INPUT_FILES = 32
+_SMALL_INPUT_BYTES_PER_ROW = 64
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """How to spread the rows of a table's most frequent keys.
+
+    ``slices`` maps the hash of a hot key to its number of slices. A row's slice follows from its
+    ``row_id`` alone, so a task that runs again after a failure sends it to the same place.
+    """
+
+    on: Sequence[ColumnOrName]
+    row_id: str
+    slices: Mapping[int, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.slices)
+
+    @property
+    def key_hash(self) -> Column:
+        return F.xxhash64(*self.on)
+
+    @property
+    def is_hot(self) -> Column:
+        return self.key_hash.isin(*self.slices)
+
+    @property
+    def slice_count(self) -> Column:
+        return F.when(self.is_hot, self.pick(self.slices)).otherwise(1)
+
+    @property
+    def row_slice(self) -> Column:
+        if not self:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(self.row_id), self.slice_count).cast("int")
+
+    def pick(self, values: Mapping[int, int]) -> Column:
+        """The value that a mapping holds under the hash of the row's key."""
+        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[self.key_hash]
+
+    def sized(self, spark: SparkSession, row_counts: Mapping[int, float]) -> "HotKeys":
+        """Slices for those of the given key hashes that have enough rows to be hot."""
+        threshold = _hot_key_rows(spark)
+        slices = {
+            key: min(math.ceil(_SLICES_AT_THRESHOLD * rows / threshold), _MAX_SLICES)
+            for key, rows in row_counts.items()
+            if rows >= threshold
+        }
+        return HotKeys(self.on, self.row_id, slices)
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[ColumnOrName], row_id: str) -> HotKeys:
+    """Estimate key frequencies from one scan of the key columns. Small inputs are not scanned.
+
+    Only the thousand most frequent keys are split; any other holds under 0.1% of the rows.
+    """
+    none = HotKeys(on, row_id)
+    threshold = _hot_key_rows(rows.sparkSession)
+    if _reads_less_than(rows, threshold * _SMALL_INPUT_BYTES_PER_ROW):
+        return none
+    fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
+    frequent = (
+        rows.sample(fraction, seed=0)
+        .groupBy(none.key_hash)
+        .count()
+        .where(F.col("count") >= threshold * fraction)
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return none.sized(rows.sparkSession, {key: hits / fraction for key, hits in frequent})
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    left_hot: HotKeys | None = None,
+    right_hot: HotKeys | None = None,
+) -> DataFrame:
+    """An ``inner`` or ``left`` equi-join that splits the hot keys of either side or of both."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
+    salts = []
+    if left_hot:
+        left, right = _deal(left, right, left_hot, "_left_slice")
+        salts.append("_left_slice")
+    if right_hot:
+        right, left = _deal(right, left, right_hot, "_right_slice")
+        right = right.withColumn("_matched", F.lit(True))
+        salts.append("_right_slice")
+    joined = left.join(right, [*on, *salts], how)
+    if right_hot:
+        # A hot key has partners somewhere, so a copy that met an empty slice is not unmatched.
+        joined = joined.where(F.col("_matched") | ~right_hot.is_hot)
+    return joined.drop("_matched", *salts) if salts else joined
+
+
+def join_parent(
+    rows: DataFrame, parents: DataFrame, on: str, row_id: str, how: str = "left"
+) -> DataFrame:
+    """Add to each row the columns of the one parent that it refers to."""
+    return salted_join(rows, parents, [on], how, left_hot=find_hot_keys(rows, [on], row_id))
+
+
+def join_children(
+    parents: DataFrame,
+    rows: DataFrame,
+    on: str,
+    row_id: str,
+    how: str = "left",
+    parents_hot: HotKeys | None = None,
+) -> DataFrame:
+    """Repeat each parent once for every row that refers to it."""
+    rows = rows.where(F.col(on).isNotNull())
+    return salted_join(parents, rows, [on], how, parents_hot, find_hot_keys(rows, [on], row_id))
+
+
+def _deal(
+    rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    every_slice = F.explode(F.sequence(F.lit(0), hot.slice_count - 1))
+    return rows.withColumn(salt, hot.row_slice), partners.withColumn(salt, every_slice)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _reads_less_than(rows: DataFrame, byte_limit: int) -> bool:
+    files = input_files(rows)
+    if not 0 < len(files) <= _SMALL_INPUT_FILES:
+        return False
+    return sum(size_in_bytes(rows.sparkSession, file) for file in files) < byte_limit

@@ -1,0 +1,97 @@
+"""File metadata through Hadoop, so that every path may be on any file system Spark can reach."""
+
+import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbstone.errors import UnsafeOutputError
+
+
+def child(folder: str, *names: str) -> str:
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a glob pattern."""
+    system, location = resolve(spark, child(literal_glob(folder), pattern))
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that a DataFrame reads."""
+    return sorted(unquote(uri) for uri in rows.inputFiles())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file itself, or the sorted files under a folder without Spark's hidden bookkeeping."""
+    listing = spark.read.format("text").option("recursiveFileLookup", True).load(literal_glob(path))
+    return input_files(listing)
+
+
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Refuse to write ``rows`` over their own input, or over anything but an earlier result."""
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        return
+    inputs = set(input_files(rows))
+    for file in data_files(spark, path):
+        if file in inputs:
+            raise UnsafeOutputError(f"Refusing to replace {path}: the job reads {file}")
+        if not file.rpartition("/")[2].startswith("part-"):
+            raise UnsafeOutputError(f"Refusing to replace {path}: {file} is not an earlier result")
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """Lazily read the lines of a UTF-8 file, which may be compressed. Meant for headers."""
+    system, location = resolve(spark, path)
+    jvm = spark._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, raw = codecs.getCodec(location), system.open(location)
+    stream = raw if codec is None else codec.createInputStream(raw)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    with closing(reader):
+        yield iter(reader.readLine, None)

@@ -1,0 +1,63 @@
+"""Intermediate results, kept where they outlive any executor.
+
+Everything goes under the shared folder that the session names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbstone.errors import NoSharedFolderError
+from kerbstone.sources.files import child, resolve
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a single-machine session may fall back on a local one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise NoSharedFolderError(
+                f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="kerbstone-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return child(shared_folder(spark), f"kerbstone-{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a :func:`fresh_folder` and remove it again when the block ends."""
+    folder = fresh_folder(spark, purpose)
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and go on from the saved copy, with no lineage behind it."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
