@@ -23,3 +23,7 @@ class UnsafeOutputError(KerbstoneError):
 
 class NoSharedFolderError(KerbstoneError):
     """A cluster session names no folder that all its executors can reach."""
+
+
+class PolicyError(KerbstoneError):
+    """A policy file is unreadable, or sets something that a policy does not have."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StructType
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -55,3 +55,8 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegerType):
         return parse_integer(text)
     return text
+
+
+def typed_columns(schema: StructType) -> list[Column]:
+    """Text columns named as in a schema, read as its types."""
+    return [parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema]

@@ -82,16 +82,24 @@ class PortfolioStore:
     def portfolio(self) -> Portfolio:
         return Portfolio.load(lambda register: self.registers[register].read())
 
+    @property
+    def is_seeded(self) -> bool:
+        return self.base.version > 0
+
     def seed(self, portfolio: Portfolio) -> None:
         """Store the starting registers and their base. What is already stored is left alone."""
         in_parallel(self.spark, lambda it: self.registers[it].seed(portfolio[it]), REGISTERS)
-        if not self.base.version:
+        if not self.is_seeded:
             self.update_base()
 
-    def refresh(self, feeds: Mapping[Register, DataFrame], report_dir: str) -> DataFrame:
-        """The routine run: merge the feeds, update the base and republish. Returns the manifest."""
+    def apply(self, feeds: Mapping[Register, DataFrame]) -> None:
+        """Upsert the raw records of some or all feeds, and bring the base up to date."""
         in_parallel(self.spark, lambda it: self.registers[it].apply(feeds[it]), feeds)
         self.update_base()
+
+    def refresh(self, feeds: Mapping[Register, DataFrame], report_dir: str) -> DataFrame:
+        """The routine run: merge the feeds, update the base and republish. Returns the manifest."""
+        self.apply(feeds)
         return write_reports(self.portfolio, self.base.read(), report_dir, self.policy)
 
     def update_base(self) -> None:

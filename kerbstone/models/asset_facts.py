@@ -18,7 +18,7 @@ def with_flood_level(assets: DataFrame, locations: DataFrame) -> DataFrame:
     """Every asset once, with the worst flood zone among its sites as ``flood_level``."""
     zone = F.col("flood_risk_zone")
     level = F.coalesce(*[F.when(spells(zone, [it]), rank) for rank, it in enumerate(_FLOOD_LEVELS)])
-    worst = F.lit(list(_FLOOD_LEVELS))[F.max(level)]
+    worst = F.get(F.lit(list(_FLOOD_LEVELS)), F.max(level))
     return assets.join(locations.groupBy("asset_id").agg(worst.alias("flood_level")), "asset_id", "left")
 
 

@@ -8,7 +8,7 @@ relaxation:
 2. Find for each year the surcharge per renewal dollar at which demand fits its budget. Assets with
    near-equal costs of delay are pooled for this, into a table of bounded size.
 3. Let every asset choose its own cheapest option under those surcharges.
-4. Pay for the choices in a queue, which makes the budgets exact. Any overflow slips a year.
+4. Pay for the choices in a queue, which makes the budgets exact. Overflow slips to the next year.
 """
 
 from collections.abc import Callable
@@ -131,16 +131,9 @@ def choose_renewal_years(
     per_dollar = [F.try_divide(F.col("options")[year], price) for year in range(years + 1)]
     surcharges = _clearing_surcharges(*_pools(assets.where(is_fundable), per_dollar), float(budget))
     charged = F.array([option + extra for option, extra in zip(per_dollar, surcharges, strict=True)])
-    cheapest = F.array_position("charged", F.array_min("charged")).cast("int") - 1
-    wanted = F.col("wanted_year")
-    regret = F.get("charged", wanted + 1) - F.get("charged", wanted)
-    wishes = (
-        assets.withColumn("charged", charged)
-        .withColumn("wanted_year", F.when(is_fundable, cheapest).otherwise(years))
-        .withColumn("regret", regret)
-        .drop("charged")
-    )
-    queue = fund_in_order(wishes, [F.desc("regret"), "asset_id"], cost, budget, years, "wanted_year")
+    wishes = _wishes(assets.withColumn("charged", F.when(is_fundable, charged)), years)
+    order = ["wanted_year", F.desc("urgency"), "asset_id"]
+    queue = fund_in_order(wishes, order, cost, budget, years, "earliest_year")
     chosen = F.col("options")[F.coalesce("funded_year", F.lit(years))]
     return queue.select(
         *outlook.columns,
@@ -150,6 +143,23 @@ def choose_renewal_years(
     )
 
 
+def _wishes(assets: DataFrame, years: int) -> DataFrame:
+    """The year that each asset wants, going by its ``charged`` costs, and what slipping costs it.
+
+    An asset that only the surcharge holds back may move up a year, to use money that is left over.
+    """
+    cheapest = F.array_position("charged", F.array_min("charged")).cast("int") - 1
+    wanted, is_fundable = F.col("wanted_year"), F.col("charged").isNotNull()
+    slipped = F.least(wanted + 1, F.lit(years))
+    prefers_sooner = is_fundable & (F.get("options", wanted - 1) < F.get("options", wanted))
+    return (
+        assets.withColumn("wanted_year", F.coalesce(cheapest, F.lit(years)))
+        .withColumn("earliest_year", F.when(prefers_sooner, wanted - 1).otherwise(wanted))
+        .withColumn("urgency", F.get("charged", slipped) - F.get("charged", slipped - 1))
+        .drop("charged")
+    )
+
+
 def _positive_part(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0))
 

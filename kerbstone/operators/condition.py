@@ -5,12 +5,12 @@ the dashboard keeps every one of them. The *current* inspection is the one among
 greatest id, for analyses that count each asset once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import in_high_flood_zone
 from kerbstone.functions.scoring import is_on_scale
-from kerbstone.operators.frames import last_per_key
+from kerbstone.operators.frames import last_per_key, window_by
 from kerbstone.operators.skew import HotKeys, find_hot_keys
 from kerbstone.policy import DEFAULT_POLICY, Policy
 
@@ -51,9 +51,14 @@ def latest_with_hot_keys(
     hot = find_hot_keys(rows, ["asset_id"], "inspection_id")
     if hot:
         rows, hot = _trim_hot_assets(rows, hot)
-    history = Window.partitionBy(F.xxhash64("asset_id", hot.row_slice), "asset_id")
-    recency = F.rank().over(history.orderBy(F.desc("inspection_date")))
-    return rows.withColumn("_recency", recency).where("_recency = 1").select(*columns), hot
+    group = ["asset_id", "_slice"] if hot else ["asset_id"]
+    newest_first = window_by(*group).orderBy(F.desc("inspection_date"))
+    ranked = (
+        rows.withColumn("_slice", hot.row_slice)
+        .repartition(*group)
+        .withColumn("_recency", F.rank().over(newest_first))
+    )
+    return ranked.where(F.col("_recency") == 1).select(*columns), hot
 
 
 def _trim_hot_assets(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, HotKeys]:

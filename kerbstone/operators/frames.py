@@ -4,26 +4,40 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+from kerbstone.functions.exact import ColumnOrName
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def hash_first(*keys: str) -> list[ColumnOrName]:
+    """The keys behind their hash. They form the same groups, but sort about twice as fast.
+
+    Spark sorts by a value's first eight bytes where it can, and ids hardly differ in those.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
+def window_by(*keys: str) -> WindowSpec:
+    """A window over the rows that share these keys. The caller must bound their number."""
+    return Window.partitionBy(*hash_first(*keys))
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """For each key, the ``order`` and ``values`` columns of the row that sorts last by ``order``.
 
-    It is an aggregate, so each task sends on one row per key however many it has read. Spark sorts
-    to compute it; leading with a hash spares it from comparing ids that share a long prefix.
+    It is an aggregate, so each task sends on one row per key however many it has read.
     """
     return (
-        rows.groupBy(F.xxhash64(*keys), *keys)
+        rows.groupBy(*hash_first(*keys))
         .agg(F.max(F.struct(*order, *values)).alias("_last"))
         .select(*keys, "_last.*")
     )

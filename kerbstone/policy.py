@@ -1,14 +1,17 @@
 """The dates, thresholds, weights and rule tables behind every report.
 
 Operators take a :class:`Policy`, so another reporting day or another organisation's rules need no
-code change: ``dataclasses.replace(DEFAULT_POLICY, as_of=date(2026, 6, 30))``.
+code change: use ``dataclasses.replace(DEFAULT_POLICY, as_of=...)`` or :func:`load_policy`.
 """
 
+import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 
+from kerbstone.errors import PolicyError
+
 Rates = Mapping[str, Decimal]
 
 
@@ -186,3 +189,29 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+
+
+def load_policy(path: str) -> Policy:
+    """The default policy with the values that a TOML file sets. A rule table is replaced whole."""
+    try:
+        with open(path, "rb") as file:
+            settings = tomllib.load(file, parse_float=Decimal)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise PolicyError(f"Cannot read {path}: {error}") from error
+    return _override(DEFAULT_POLICY, settings, "policy")
+
+
+def _override(default: object, given: object, name: str) -> object:
+    """The given value in the form of the default that it replaces."""
+    if is_dataclass(default) and isinstance(given, dict):
+        if unknown := given.keys() - {setting.name for setting in fields(default)}:
+            raise PolicyError(f"{name} has no setting {', '.join(sorted(unknown))}")
+        changes = {key: _override(getattr(default, key), given[key], key) for key in given}
+        return replace(default, **changes)
+    if isinstance(default, Mapping) and isinstance(given, dict):
+        return {label: _override(Decimal(), rate, label) for label, rate in given.items()}
+    if type(given) is type(default):
+        return given
+    if (type(default), type(given)) in ((Decimal, int), (tuple, list)):
+        return type(default)(given)
+    raise PolicyError(f"{name} must be a {type(default).__name__}, not {given!r}")

@@ -1,12 +1,20 @@
 """The session and the data that the tests share."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from kerbstone import build_session
+from kerbstone.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.awkward import awkward_tables
+from tests.builders import write_data_folder
+
+# Plans small tables like huge ones: nothing is broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +41,54 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """A data folder with 2,000 assets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder full of nulls, ties, extreme values and hot keys."""
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(name: str, value: object) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, object], None]) -> None:
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Make the next Parquet write to a matching path die, leaving files but no success marker."""
+    write, patterns = DataFrameWriter.parquet, []
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options: object) -> None:
+        write(writer, path, **options)
+        if patterns and re.search(patterns[0], path):
+            patterns.pop(0)
+            Path(path, "_SUCCESS").unlink()
+            raise InterruptedError(f"stopped while writing {path}")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
+    return patterns.append
