@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.errors import KerbstoneError
 from kerbstone.jobs import dashboard, exchange
 from kerbstone.jobs.store import PortfolioStore
-from kerbstone.operators.base import asset_base
 from kerbstone.plans.catalog import all_queries
 from kerbstone.policy import DEFAULT_POLICY, Policy, load_policy
 from kerbstone.session import build_session
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = options.action(build_session(options.master), options)
         if options.save:
-            _WRITERS[options.format](result, options.save, getattr(options, "query", options.command))
+            _WRITERS[options.format](result, options.save, options.query)
         else:
             result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
     except KerbstoneError as error:
@@ -48,19 +48,24 @@ def _policy(options: Namespace) -> Policy:
     return replace(policy, as_of=options.as_of or policy.as_of)
 
 
+def _exact_result(spark: SparkSession, query: str, options: Namespace) -> DataFrame:
+    """A query's result with its decimals intact, so that no number is shown with an exponent."""
+    build = inspect.unwrap(all_queries()[query])
+    offered = {"policy": _policy(options), "output_dir": options.output_dir}
+    accepted = offered.keys() & inspect.signature(build).parameters
+    return build(spark, options.data_dir, **{name: offered[name] for name in accepted})
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
-    exact_query = inspect.unwrap(all_queries()[options.query])
-    offered = {"policy": _policy(options), "output_dir": options.output_dir}
-    accepted = inspect.signature(exact_query).parameters
-    return exact_query(spark, options.data_dir, **{it: offered[it] for it in offered if it in accepted})
+    return _exact_result(spark, options.query, options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over the registers and the asset base."""
-    portfolio = DataFolder(spark, options.data_dir).portfolio
-    exchange.create_views(portfolio)
-    asset_base(portfolio, _policy(options)).createOrReplaceTempView("asset_base")
+    """Run Spark SQL in which the registers and the ready-made queries are tables."""
+    exchange.create_views(DataFolder(spark, options.data_dir).portfolio)
+    for query in all_queries().keys() & re.findall(r"\w+", options.statement):
+        _exact_result(spark, query, options).createOrReplaceTempView(query)
     return spark.sql(options.statement)
 
 
@@ -102,7 +107,7 @@ def _parser() -> ArgumentParser:
         ("refresh", _refresh, ["data_dir", "store_dir", "report_dir"]),
     ]:
         command = commands.add_parser(name, parents=[shared], help=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, query=name, output_dir=None)
         if action is _run:
             command.add_argument("query", choices=all_queries(), metavar="query")
             command.add_argument("--output-dir", metavar="DIR", help="for a query that stores data")

@@ -68,6 +68,11 @@ def unrounded_mean(value: ColumnOrName) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
+def shortened(estimate: ColumnOrName, places: int) -> Column:
+    """A double without its meaningless digits. ``round`` would go through text for every row."""
+    return F.rint(as_column(estimate) * 10**places) / 10**places
+
+
 def clamp(value: Column, low: Decimal | float, high: Decimal | float) -> Column:
     """Hold a value between two bounds. Unlike ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -16,27 +16,21 @@ CAPITAL = "Capital"
 PLANNED_CAPITAL = "Capital Planned"
 
 
-def _first_match(cases: list[tuple[Column, object]]) -> Column:
-    chain = F.when(*cases[0])
-    for condition, value in cases[1:]:
-        chain = chain.when(condition, value)
-    return chain
-
-
-def lookup(label: ColumnOrName, table: Mapping[str, object], default: object = None) -> Column:
+def lookup(label: ColumnOrName, table: Mapping[object, object], default: object = None) -> Column:
     """The table's value for a label; ``default`` for a null or unlisted label."""
     if not table:
         return F.lit(default)
-    label = as_column(label)
-    return _first_match([(label == key, value) for key, value in table.items()]).otherwise(default)
+    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.coalesce(F.try_element_at(entries, label), F.lit(default))
 
 
 def band(value: ColumnOrName, floors: Mapping[str, Decimal], lowest: str) -> Column:
     """The label of the highest floor that a value reaches, else ``lowest``; null stays null."""
     value = as_column(value)
-    descending = sorted(floors, key=floors.get, reverse=True)
-    cases = [(value >= floors[label], label) for label in descending]
-    return _first_match([(value.isNull(), None), *cases]).otherwise(lowest)
+    labelled = F.when(value.isNull(), None)
+    for label in sorted(floors, key=floors.get, reverse=True):
+        labelled = labelled.when(value >= floors[label], label)
+    return labelled.otherwise(lowest)
 
 
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:

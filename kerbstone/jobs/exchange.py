@@ -37,13 +37,13 @@ def import_sql_tables(
     incoming = read_csv_portfolio(spark, input_dir)
     require_unique_keys(incoming)
     stored = write_portfolio(incoming, table_dir)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location", {
-        "database": database, "location": qualified(spark, table_dir)
-    })
+    arguments = {"name": database, "location": qualified(spark, table_dir)}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", arguments)
     for register in REGISTERS:
-        _catalogue(spark, f"{database}.{register.name}", table_path(table_dir, register.name), register)
+        path = table_path(table_dir, register.name)
+        _catalogue(spark, f"{database}.{register.name}", path, register)
     create_views(stored)
-    return column_profile(Portfolio.load(lambda it: spark.table(f"{database}.{it.name}")))
+    return column_profile(stored)
 
 
 def _catalogue(spark: SparkSession, table: str, path: str, register: Register) -> None:

@@ -61,4 +61,5 @@ def merge_feeds(
 
     audit = in_parallel(spark, apply_feed, REGISTERS)
     require_unique_keys(DataFolder(spark, output_dir).portfolio)
-    return small_table(spark, audit, layout(table_name=TEXT, **dict.fromkeys(_MERGE_COUNTS, LongType())))
+    columns = layout(table_name=TEXT, **dict.fromkeys(_MERGE_COUNTS, LongType()))
+    return small_table(spark, audit, columns)

@@ -10,20 +10,28 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.periods import month_number
+from kerbstone.functions.periods import month_number, month_start
 from kerbstone.jobs.dashboard import write_reports
 from kerbstone.jobs.feeds import QUARANTINE
 from kerbstone.operators import merging
 from kerbstone.operators.base import asset_base
 from kerbstone.operators.frames import union_all
+from kerbstone.operators.skew import join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.schemas import COST_LINES, REGISTERS, WORK_ORDERS, Register
+from kerbstone.schemas import (
+    ASSETS,
+    COST_LINES,
+    INSPECTIONS,
+    LOCATIONS,
+    REGISTERS,
+    WORK_ORDERS,
+    Register,
+)
 from kerbstone.session import in_parallel
-from kerbstone.sources.data_folder import write_table
 from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
-from kerbstone.sources.workspace import scratch_folder
+from kerbstone.sources.workspace import materialised
 
 
 class StoredRegister:
@@ -65,9 +73,10 @@ class StoredRegister:
 
     def apply_monthly(self, feed: DataFrame) -> None:
         """Apply a feed as one delivery per calendar month of ``exported_at``."""
-        month = month_number("exported_at")
-        for (delivered,) in sorted(feed.select(month).distinct().collect()):
-            self.apply(feed.where(month == delivered))
+        exported = F.col("exported_at")
+        for (month,) in sorted(feed.select(month_number(exported)).distinct().collect()):
+            start, end = month_start(F.lit(month)), month_start(F.lit(month + 1))
+            self.apply(feed.where((exported >= start) & (exported < end)))
 
 
 class PortfolioStore:
@@ -88,13 +97,15 @@ class PortfolioStore:
 
     def seed(self, portfolio: Portfolio) -> None:
         """Store the starting registers and their base. What is already stored is left alone."""
-        in_parallel(self.spark, lambda it: self.registers[it].seed(portfolio[it]), REGISTERS)
+        targets = self.registers.values()
+        in_parallel(self.spark, lambda target: target.seed(portfolio[target.register]), targets)
         if not self.is_seeded:
             self.update_base()
 
     def apply(self, feeds: Mapping[Register, DataFrame]) -> None:
         """Upsert the raw records of some or all feeds, and bring the base up to date."""
-        in_parallel(self.spark, lambda it: self.registers[it].apply(feeds[it]), feeds)
+        targets = [self.registers[register] for register in feeds]
+        in_parallel(self.spark, lambda target: target.apply(feeds[target.register]), targets)
         self.update_base()
 
     def refresh(self, feeds: Mapping[Register, DataFrame], report_dir: str) -> DataFrame:
@@ -106,40 +117,59 @@ class PortfolioStore:
         """Rebuild the base rows of the assets that have changed since it was last updated.
 
         The base is tagged with a digest of the policy and the register versions that it reflects.
-        Another policy, such as a new reporting day, changes every row and rebuilds them all.
+        It is rebuilt whole under another policy, such as a new reporting day, and also when a
+        register has changed so much that finding the changed assets would cost more than it saves.
         """
+        tables = {register: stored.table for register, stored in self.registers.items()}
         digest = sha256(repr(self.policy).encode()).hexdigest()[:12]
-        tag = "_".join([digest, *(str(stored.table.version) for stored in self.registers.values())])
+        tag = "_".join([digest, *(str(table.version) for table in tables.values())])
         if tag == self.base.tag:
             return
         built_for, *versions = (self.base.tag or "").split("_")
-        if built_for != digest:
+        since = dict(zip(tables, map(int, versions), strict=False))
+        rewritten = any(tables[register].was_rewritten_since(since[register]) for register in since)
+        if built_for != digest or rewritten:
             self.base.replace(asset_base(self.portfolio, self.policy), tag)
-            return
-        with scratch_folder(self.spark, "refresh") as scratch:
-            since = dict(zip(REGISTERS, map(int, versions), strict=True))
-            changed = write_table(self._changed_assets(since), scratch, "changed_assets")
+        else:
+            changed = union_all(
+                self._assets_touched(register, since[register])
+                for register in tables
+                if tables[register].version > since[register]
+            )
             self.base.upsert(asset_base(_narrowed(self.portfolio, changed), self.policy), tag)
 
-    def _changed_assets(self, since: Mapping[Register, int]) -> DataFrame:
-        """The assets that an upserted row belongs to now, or that the row it replaced belonged to."""
-        owners = []
-        for register, stored in self.registers.items():
-            new_rows = stored.table.upserted_since(since[register])
-            old_rows = stored.table.read(since[register]).join(new_rows, register.key, "semi")
-            rows = new_rows.unionByName(old_rows)
-            owners.append(rows)
-            if register is COST_LINES:
-                # A line also counts towards the reactive cost of its work order's asset.
-                links = rows.select(F.col("linked_work_order_id").alias("work_order_id")).distinct()
-                owners.append(self.registers[WORK_ORDERS].read().join(links, "work_order_id", "semi"))
-        return union_all(rows.select("asset_id") for rows in owners).distinct()
+    def _assets_touched(self, register: Register, since: int) -> DataFrame:
+        """The assets that an upserted row belongs to, or that the row it replaced belonged to."""
+        table = self.registers[register].table
+        new_rows = table.upserted_since(since)
+        rows = new_rows.unionByName(table.read(since).join(new_rows, register.key, "semi"))
+        if register is not COST_LINES:
+            return rows.select("asset_id")
+        # A line also counts towards the reactive cost of its work order's asset.
+        links = rows.select(F.col("linked_work_order_id").alias("work_order_id")).distinct()
+        orders = self.registers[WORK_ORDERS].read().join(materialised(links), "work_order_id")
+        return rows.select("asset_id").union(orders.select("asset_id"))
 
 
 def _narrowed(portfolio: Portfolio, asset_ids: DataFrame) -> Portfolio:
-    """As much of a portfolio as the base rows of the given assets depend on."""
-
-    def owned(register: Register) -> DataFrame:
-        return portfolio[register].join(asset_ids, "asset_id", "semi")
+    """As much of a portfolio as the base rows of the given assets depend on.
 
-    return Portfolio.load(lambda it: portfolio[it] if it is COST_LINES else owned(it))
+    The ids are written out first, so that Spark knows when they are few enough to broadcast.
+    """
+    owners = materialised(asset_ids.distinct().withColumn("owned", F.lit(True)))
+
+    def owned(register: Register, how: str = "inner") -> DataFrame:
+        return join_parent(portfolio[register], owners, "asset_id", register.key, how)
+
+    work_orders = materialised(owned(WORK_ORDERS))
+    links = work_orders.select(
+        F.col("work_order_id").alias("linked_work_order_id"), F.lit(True).alias("linked")
+    )
+    lines = join_parent(owned(COST_LINES, "left"), links, "linked_work_order_id", "cost_id")
+    return Portfolio(
+        assets=owned(ASSETS).drop("owned"),
+        locations=owned(LOCATIONS).drop("owned"),
+        inspections=owned(INSPECTIONS).drop("owned"),
+        work_orders=work_orders.drop("owned"),
+        cost_lines=lines.where(F.col("owned") | F.col("linked")).drop("owned", "linked"),
+    )

@@ -1,34 +1,22 @@
-"""Facts from the asset and site registers, with placeholders turned into unknowns."""
+"""What the asset and site registers say about an asset, as the models see it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.parsing import spells
-from kerbstone.functions.periods import years_between
 
 ASSET_LABELS = ("asset_type", "criticality", "flood_level")
 USUAL_LIFE_YEARS = 45.0
 
-_PLACEHOLDER_YEAR = 1900
-_LONGEST_LIFE_YEARS = 300
 _FLOOD_LEVELS = ("Low", "Moderate", "High")
 
 
-def with_flood_level(assets: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every asset once, with the worst flood zone among its sites as ``flood_level``."""
+def from_registers(assets: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row of facts per asset. Its ``flood_level`` is the worst flood zone among its sites."""
     zone = F.col("flood_risk_zone")
-    level = F.coalesce(*[F.when(spells(zone, [it]), rank) for rank, it in enumerate(_FLOOD_LEVELS)])
-    worst = F.get(F.lit(list(_FLOOD_LEVELS)), F.max(level))
-    return assets.join(locations.groupBy("asset_id").agg(worst.alias("flood_level")), "asset_id", "left")
-
-
-def credible_life() -> Column:
-    """The expected life in years; null for 0, -1, 999 and the like."""
-    life = F.col("expected_life_years")
-    return F.when(life.between(1, _LONGEST_LIFE_YEARS), life)
-
-
-def credible_age(day: Column) -> Column:
-    """The age in years on a day; null if the install date is a placeholder or lies after it."""
-    age = years_between("install_date", day)
-    return F.when((F.year("install_date") != _PLACEHOLDER_YEAR) & (age >= 0), age)
+    ranks = [F.when(spells(zone, [level]), rank) for rank, level in enumerate(_FLOOD_LEVELS)]
+    worst = F.get(F.lit(list(_FLOOD_LEVELS)), F.max(F.coalesce(*ranks)))
+    exposure = locations.groupBy("asset_id").agg(worst.alias("flood_level"))
+    return assets.join(exposure, "asset_id", "left").select(
+        "asset_id", "install_date", "expected_life_years", *ASSET_LABELS
+    )

@@ -5,20 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import clamp, unrounded_mean
+from kerbstone.functions.credibility import credible_age, credible_life
+from kerbstone.functions.exact import clamp, shortened, unrounded_mean
 from kerbstone.functions.periods import mean_day
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE, is_on_scale
 from kerbstone.models import asset_facts
 from kerbstone.models.linear import Features, LinearModel, fit_linear
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _WORN_OUT_AT_LIFE = 1.4
 
 
 def _features() -> Features:
     """Inputs for the score on the day in column ``scored_on``. Wear slows down past full life."""
-    age, life = asset_facts.credible_age(F.col("scored_on")), asset_facts.credible_life()
+    age, life = credible_age(F.col("scored_on")), credible_life()
     used = age / F.coalesce(life, F.lit(asset_facts.USUAL_LIFE_YEARS))
     used = F.rint(clamp(used, 0, _WORN_OUT_AT_LIFE) * 100) / 100
     known = F.when(life.isNotNull(), used)
@@ -54,9 +55,9 @@ def learn_condition_score(
 ) -> DataFrame:
     """Every asset's predicted score on the reporting day, beside its mean score of last year.
 
-    Only earlier inspections are learned from, and only as labels, so ``actual_score`` is a fair test
-    and the prediction is as good for assets that nobody has seen. Each asset is one example however
-    often it was inspected.
+    Only earlier inspections are learned from, and only as labels, so ``actual_score`` is a fair
+    test and the prediction is as good for assets that nobody has seen. Each asset is one example
+    however often it was inspected.
     """
     day, score = F.col("inspection_date"), F.col("condition_score")
     is_held_out = F.year(day) == policy.last_full_year
@@ -70,11 +71,9 @@ def learn_condition_score(
             unrounded_mean(F.when(is_held_out, score)).alias("actual_score"),
         )
     )
-    rows = checkpointed(
-        asset_facts.with_flood_level(assets.drop("asset_name"), locations).join(
-            history, "asset_id", "left"
-        )
+    rows = materialised(
+        asset_facts.from_registers(assets, locations).join(history, "asset_id", "left")
     )
     return predict_condition(fit_condition(rows), rows, policy.as_of).select(
-        "asset_id", F.round("predicted_score", 4).alias("predicted_score"), "actual_score"
+        "asset_id", shortened("predicted_score", 4).alias("predicted_score"), "actual_score"
     )

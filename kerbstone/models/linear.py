@@ -17,7 +17,7 @@ from kerbstone.functions.labels import lookup
 from kerbstone.sources.workspace import cached
 
 _MAX_LABEL_VALUES = 100
-_MIN_LABEL_ROWS = 10
+_MIN_LABEL_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,9 @@ class LinearModel:
     effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the linear predictor, which is never null. For a logistic model it is the log-odds."""
-        terms = [F.col(_input(it)) * weight for it, weight in self.weights.items()]
-        terms += [lookup(_input(it), effects, 0.0) for it, effects in self.effects.items()]
+        """Add the linear predictor, which is never null. A logistic model gives log-odds."""
+        terms = [F.col(_input(number)) * weight for number, weight in self.weights.items()]
+        terms += [lookup(_input(label), effects, 0.0) for label, effects in self.effects.items()]
         predictor = sum(terms, F.lit(self.intercept))
         return self.features.added_to(rows).withColumn(name, predictor).drop(*self.features.names)
 
@@ -78,7 +78,9 @@ def fit_linear(
     return _fit(examples, features, LinearRegression(solver="normal"), fallback)
 
 
-def fit_logistic(rows: DataFrame, features: Features, event: Column, fallback: float) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Features, event: Column, fallback: float
+) -> LinearModel:
     """Logistic regression with a slight ridge. Without any rows its log-odds are ``fallback``."""
     examples = features.added_to(rows).select(
         *features.names, event.cast("double").alias("label"), F.lit(1.0).alias("weight")
@@ -97,11 +99,12 @@ def _fit(
     fallback: float,
 ) -> LinearModel:
     with cached(examples):
-        total_weight, vocabulary = _weigh_labels(examples, features.labels)
+        (total_weight,) = examples.agg(F.sum("weight")).first()
         if not total_weight:
             return LinearModel(features, fallback)
+        vocabulary = _common_values(examples, features.labels)
         indicators = [F.col(_input(name)).eqNullSafe(value) for name, value in vocabulary]
-        inputs = [*map(_input, features.numbers), *(it.cast("double") for it in indicators)]
+        inputs = [*map(_input, features.numbers), *(flag.cast("double") for flag in indicators)]
         fitted = estimator.fit(
             examples.select("label", "weight", array_to_vector(F.array(inputs)).alias("features")),
             {estimator.weightCol: "weight", estimator.regParam: 1 / total_weight},
@@ -114,17 +117,17 @@ def _fit(
     return LinearModel(features, fitted.intercept, weights, effects)
 
 
-def _weigh_labels(examples: DataFrame, labels: Sequence[str]) -> tuple[float, list[tuple[str, str]]]:
-    """The examples' total weight, and their most common label values as (label, value) pairs."""
-    pairs = [(F.lit(""), F.lit("")), *((F.lit(name), _input(name)) for name in labels)]
-    by_label = F.create_map(*[part for pair in pairs for part in pair])
+def _common_values(examples: DataFrame, labels: Sequence[str]) -> list[tuple[str, str]]:
+    """The (label, value) pairs with enough weight to estimate an effect, at most a hundred."""
+    if not labels:
+        return []
+    values = F.map_from_arrays(F.lit(list(labels)), F.array([_input(name) for name in labels]))
     common = (
-        examples.select(F.explode(by_label), "weight")
-        .where(F.col("value").isNotNull())
+        examples.select(F.explode(values), "weight")
         .groupBy("key", "value")
         .agg(F.sum("weight").alias("weight"))
+        .where(F.col("value").isNotNull() & (F.col("weight") >= _MIN_LABEL_WEIGHT))
         .orderBy(F.desc("weight"), "key", "value")
-        .take(_MAX_LABEL_VALUES + 1)
+        .take(_MAX_LABEL_VALUES)
     )
-    vocabulary = [(it.key, it.value) for it in common if it.key and it.weight >= _MIN_LABEL_ROWS]
-    return (common[0].weight if common else 0.0), sorted(vocabulary)
+    return sorted((label, value) for label, value, _ in common)

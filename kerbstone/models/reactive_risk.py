@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import clamp, or_zero, unrounded_mean
+from kerbstone.functions.credibility import credible_age, credible_life
+from kerbstone.functions.exact import clamp, or_zero, shortened, unrounded_mean
 from kerbstone.functions.labels import is_reactive, is_true
 from kerbstone.models import asset_facts
 from kerbstone.models.linear import Features, fit_logistic
 from kerbstone.operators.condition import plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _LOOKBACK_YEARS = 2
 
@@ -24,11 +25,11 @@ def learn_reactive_risk(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -
     known when last year began. Nothing dated from then on, or undated, influences a probability.
     """
     year = policy.last_full_year
-    histories = checkpointed(_histories(portfolio, [year - 1, year], policy))
+    histories = materialised(_histories(portfolio, [year - 1, year], policy))
     model = fit_logistic(
         _at_start_of(histories, year - 1), _features(), F.col("had_unplanned"), fallback=0.0
     )
-    probability = F.round(1 / (1 + F.exp(-F.col("log_odds"))), 6)
+    probability = shortened(1 / (1 + F.exp(-F.col("log_odds"))), 6)
     return model.score(_at_start_of(histories, year), "log_odds").select(
         "asset_id", probability.alias("probability"), "had_unplanned"
     )
@@ -52,7 +53,7 @@ def _histories(portfolio: Portfolio, years: list[int], policy: Policy) -> DataFr
         .agg(*[unrounded_mean(F.when(seen < year, score)).alias(f"score_{year}") for year in years])
     )
     return (
-        asset_facts.with_flood_level(portfolio.assets.drop("asset_name"), portfolio.locations)
+        asset_facts.from_registers(portfolio.assets, portfolio.locations)
         .join(work, "asset_id", "left")
         .join(scores, "asset_id", "left")
     )
@@ -74,7 +75,7 @@ def _at_start_of(histories: DataFrame, year: int) -> DataFrame:
 
 def _features() -> Features:
     score = F.col("past_score")
-    life_used = asset_facts.credible_age(F.col("opening_day")) / asset_facts.credible_life()
+    life_used = credible_age(F.col("opening_day")) / credible_life()
     return Features(
         numbers={
             "unplanned_work": F.log1p("past_unplanned"),

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import clamp, or_zero, unrounded_mean
+from kerbstone.functions.credibility import credible_life
+from kerbstone.functions.exact import clamp, or_zero, shortened, unrounded_mean
 from kerbstone.functions.labels import is_planned, is_reactive
 from kerbstone.functions.periods import DAYS_PER_YEAR, mean_day, years_between
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE
@@ -20,7 +21,7 @@ from kerbstone.models.linear import Features, fit_linear
 from kerbstone.operators.condition import plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _SLOWEST_LOSS_PER_YEAR = 0.01
 _SMALLEST_VARIANCE = 1e-6
@@ -42,7 +43,7 @@ def learn_remaining_life(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY)
 
     ``remaining_years`` is 0 for an asset that is already poor; ``poor_by`` is the day they run out.
     """
-    assets = checkpointed(_histories(portfolio, policy))
+    assets = materialised(_histories(portfolio, policy))
     condition = fit_condition(assets)
     wear = fit_linear(
         assets.where((F.col("time_spread") > 0) & (F.col("mean_score") >= _LEARN_LOSS_FROM_SCORE)),
@@ -51,26 +52,34 @@ def learn_remaining_life(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY)
         fallback=float(policy.curve.loss_over_life) / asset_facts.USUAL_LIFE_YEARS,
         weight=F.col("time_spread"),
     )
-    assets = wear.score(condition.score(assets, "learned_score"), "learned_loss")
-    variances = _variances(assets)
+    learned = wear.score(condition.score(assets, "learned_score"), "learned_loss").withColumn(
+        "years_since", years_between("scored_on", F.lit(policy.as_of))
+    )
+    return _estimates(materialised(predict_condition(condition, learned, policy.as_of)), policy)
+
 
-    count = or_zero("inspection_count")
+def _estimates(assets: DataFrame, policy: Policy) -> DataFrame:
+    """Blend own and learned values, and carry the score forward to the reporting day and beyond."""
+    variances, count = _variances(assets), or_zero("inspection_count")
     loss = _blend("own_loss", F.col("time_spread"), "learned_loss", variances.loss, variances)
-    loss = F.greatest(loss, F.lit(_SLOWEST_LOSS_PER_YEAR))
     then = _blend("mean_score", count, "learned_score", variances.score, variances)
-    assets = assets.withColumns(
-        {"loss": loss, "aged_score": then - loss * years_between("scored_on", F.lit(policy.as_of))}
-    )
-    score = clamp(F.coalesce("aged_score", "predicted_score"), WORST_SCORE, BEST_SCORE)
-    years = F.greatest((score - float(policy.poor_below_score)) / F.col("loss"), F.lit(0.0))
-    return predict_condition(condition, assets, policy.as_of).select(
-        "asset_id",
-        "asset_type",
-        count.alias("inspection_count"),
-        F.round(score, 3).alias("estimated_score"),
-        F.round("loss", 4).alias("score_loss_per_year"),
-        F.round(years, 2).alias("remaining_years"),
-        F.date_add(F.lit(policy.as_of), (years * DAYS_PER_YEAR).cast("int")).alias("poor_by"),
+    now = F.coalesce(then - F.col("loss") * F.col("years_since"), "predicted_score")
+    years = (F.col("score") - float(policy.poor_below_score)) / F.col("loss")
+    days = (F.col("years") * DAYS_PER_YEAR).cast("int")
+    return (
+        assets.withColumn("loss", F.greatest(loss, F.lit(_SLOWEST_LOSS_PER_YEAR)))
+        .withColumn("score", now)
+        .withColumn("score", clamp(F.col("score"), WORST_SCORE, BEST_SCORE))
+        .withColumn("years", F.greatest(years, F.lit(0.0)))
+        .select(
+            "asset_id",
+            "asset_type",
+            count.alias("inspection_count"),
+            shortened("score", 3).alias("estimated_score"),
+            shortened("loss", 4).alias("score_loss_per_year"),
+            shortened("years", 2).alias("remaining_years"),
+            F.date_add(F.lit(policy.as_of), days).alias("poor_by"),
+        )
     )
 
 
@@ -90,13 +99,13 @@ def _histories(portfolio: Portfolio, policy: Policy) -> DataFrame:
             (F.regr_syy(score, time) - slope * F.regr_sxy(score, time)).alias("misfit"),
         )
     )
-    repairs = (
-        portfolio.work_orders.where(F.col("work_date").between(policy.plausible_since, policy.as_of))
-        .groupBy("asset_id")
-        .agg(F.count_if(is_reactive()).alias("unplanned"), F.count_if(is_planned()).alias("planned"))
+    is_past = F.col("work_date").between(policy.plausible_since, policy.as_of)
+    repairs = portfolio.work_orders.groupBy("asset_id").agg(
+        F.count_if(is_past & is_reactive()).alias("unplanned"),
+        F.count_if(is_past & is_planned()).alias("planned"),
     )
     return (
-        asset_facts.with_flood_level(portfolio.assets.drop("asset_name"), portfolio.locations)
+        asset_facts.from_registers(portfolio.assets, portfolio.locations)
         .join(lines, "asset_id", "left")
         .join(repairs, "asset_id", "left")
     )
@@ -105,7 +114,7 @@ def _histories(portfolio: Portfolio, policy: Policy) -> DataFrame:
 def _wear_features() -> Features:
     return Features(
         numbers={
-            "ageing_speed": asset_facts.USUAL_LIFE_YEARS / asset_facts.credible_life() - 1,
+            "ageing_speed": asset_facts.USUAL_LIFE_YEARS / credible_life() - 1,
             "unplanned_work": F.rint(F.log1p("unplanned")),
             "planned_work": F.rint(F.log1p("planned")),
         },
@@ -128,7 +137,9 @@ def _variances(assets: DataFrame) -> _Variances:
     return _Variances(*(max(variance or 0.0, _SMALLEST_VARIANCE) for variance in found))
 
 
-def _blend(own: str, evidence: Column, learned: str, spread: float, variances: _Variances) -> Column:
+def _blend(
+    own: str, evidence: Column, learned: str, spread: float, variances: _Variances
+) -> Column:
     """Move from the learned value towards the asset's own, as far as the evidence warrants."""
     trust = evidence / (evidence + variances.inspection / spread)
     return F.col(learned) + or_zero(trust * (F.col(own) - F.col(learned)))

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import clamp, or_zero, total
+from kerbstone.functions.exact import clamp, or_zero, shortened, total
 from kerbstone.functions.labels import is_linked, lookup
 from kerbstone.functions.periods import fiscal_year_label
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE, renewal_cost
 from kerbstone.operators.funding import fund_in_order
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _LONGEST_CYCLE_YEARS = 120
 _POOL_STEPS = 25
@@ -39,8 +39,8 @@ class Economics:
     """The planning assumptions.
 
     Without a ``yearly_budget_aud``, the budget is ``budget_share`` of the portfolio's replacement
-    value. A poor asset is expected to lose ``failure_loss`` of its value a year, times the square of
-    the points by which it is poor, and more if it is critical.
+    value. A poor asset is expected to lose ``failure_loss`` of its value a year, times the square
+    of the points by which it is poor, and more if it is critical.
     """
 
     years: int = 10
@@ -54,7 +54,10 @@ DEFAULT_ECONOMICS = Economics()
 
 
 def renewal_outlook(
-    assets: DataFrame, remaining_life: DataFrame, cost_lines: DataFrame, policy: Policy = DEFAULT_POLICY
+    assets: DataFrame,
+    remaining_life: DataFrame,
+    cost_lines: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """What the optimiser needs to know of each asset, given its learned remaining life.
 
@@ -88,14 +91,15 @@ def optimise_renewal_timing(
 ) -> DataFrame:
     """One row per asset and planned year: the ``action``, and the score and costs that follow.
 
-    A renewal happens as its year opens, and at most once in the plan. An asset whose renewal cost is
-    unknown, or above a whole budget, is maintained throughout.
+    A renewal happens as its year opens, and at most once in the plan. An asset whose renewal cost
+    is unknown, or above a whole budget, is maintained throughout.
     """
     year, renewed = F.col("year"), F.col("funded_year")
     score = F.when(year >= renewed, BEST_SCORE - F.col("loss") * (year - renewed)).otherwise(
         F.col("score") - F.col("loss") * year
     )
     wear_factor, failure_factor = _cost_factors(policy, _positive_part)(F.col("expected_score"))
+    risk = F.col("stake") * failure_factor * economics.failure_loss
     return (
         choose_renewal_years(outlook, policy, economics)
         .withColumn("year", F.explode(F.sequence(F.lit(0), F.lit(economics.years - 1))))
@@ -104,9 +108,9 @@ def optimise_renewal_timing(
             "asset_id",
             fiscal_year_label(year + policy.next_fiscal_year).alias("fiscal_year"),
             F.when(year == renewed, "renew").otherwise("maintain").alias("action"),
-            _to_cents(F.col("expected_score")).alias("expected_score"),
-            _to_cents(F.col("upkeep") * wear_factor).alias("maintenance_cost_aud"),
-            _to_cents(F.col("stake") * failure_factor * economics.failure_loss).alias("risk_cost_aud"),
+            shortened("expected_score", 2).alias("expected_score"),
+            shortened(F.col("upkeep") * wear_factor, 2).alias("maintenance_cost_aud"),
+            shortened(risk, 2).alias("risk_cost_aud"),
             or_zero(F.when(year == renewed, F.col("renewal_cost"))).alias("renewal_cost_aud"),
             "whole_of_life_cost_aud",
             "yearly_budget_aud",
@@ -121,7 +125,7 @@ def choose_renewal_years(
     years, cost = economics.years, F.col("renewal_cost")
     price = F.greatest(cost, F.lit(0)).cast("double")
     options = _option_costs(policy, economics)("score", "loss", "upkeep", "stake", price)
-    assets = checkpointed(outlook.withColumn("options", options))
+    assets = materialised(outlook.withColumn("options", options))
     budget = economics.yearly_budget_aud
     if budget is None:
         value = assets.agg(total(cost, cost > 0)).first()[0] / policy.renewal.cost_fraction
@@ -130,7 +134,7 @@ def choose_renewal_years(
     is_fundable = (cost > 0) & (cost <= budget)
     per_dollar = [F.try_divide(F.col("options")[year], price) for year in range(years + 1)]
     surcharges = _clearing_surcharges(*_pools(assets.where(is_fundable), per_dollar), float(budget))
-    charged = F.array([option + extra for option, extra in zip(per_dollar, surcharges, strict=True)])
+    charged = F.array([per_dollar[year] + extra for year, extra in enumerate(surcharges)])
     wishes = _wishes(assets.withColumn("charged", F.when(is_fundable, charged)), years)
     order = ["wanted_year", F.desc("urgency"), "asset_id"]
     queue = fund_in_order(wishes, order, cost, budget, years, "earliest_year")
@@ -138,7 +142,7 @@ def choose_renewal_years(
     return queue.select(
         *outlook.columns,
         "funded_year",
-        _to_cents(chosen).alias("whole_of_life_cost_aud"),
+        shortened(chosen, 2).alias("whole_of_life_cost_aud"),
         F.lit(budget).alias("yearly_budget_aud"),
     )
 
@@ -164,10 +168,6 @@ def _positive_part(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0))
 
 
-def _to_cents(value: Column) -> Column:
-    return F.rint(value * 100) / 100
-
-
 def _cost_factors(policy: Policy, positive_part: Callable) -> Callable:
     """From a score to the multiples of upkeep and of failure loss; for columns or for arrays."""
     wear_below, poor_below = float(policy.demand.wear_below_score), float(policy.poor_below_score)
@@ -214,15 +214,17 @@ def _option_costs(policy: Policy, economics: Economics) -> Callable[..., Column]
 def _pools(assets: DataFrame, per_dollar: list[Column]) -> tuple[np.ndarray, np.ndarray]:
     """The renewal cost of each pool of assets, and what each option costs per dollar of it.
 
-    Assets are pooled by the cost of a year's delay at the start, middle and end of the plan, each in
-    51 steps. That makes at most 51³ pools for a portfolio of any size.
+    Assets are pooled by the cost of a year's delay at the start, middle and end of the plan, each
+    in 51 steps. That makes at most 51³ pools for a portfolio of any size.
     """
     last = len(per_dollar) - 2
     delays = [per_dollar[year + 1] - per_dollar[year] for year in sorted({0, last // 2, last})]
-    steps = [clamp(F.rint(4 * F.asinh(it / _POOL_RESOLUTION)), -_POOL_STEPS, _POOL_STEPS) for it in delays]
-    sums = [F.sum(F.col("options")[year]) for year in range(len(per_dollar))]
-    pools = assets.groupBy(*steps).agg(F.array(F.sum("renewal_cost").cast("double"), *sums).alias("sums"))
-    table = np.array(sorted(row.sums for row in pools.select("sums").collect())).reshape(-1, len(sums) + 1)
+    log_scaled = [F.rint(4 * F.asinh(delay / _POOL_RESOLUTION)) for delay in delays]
+    steps = [clamp(step, -_POOL_STEPS, _POOL_STEPS) for step in log_scaled]
+    amounts = [F.col("renewal_cost"), *(F.col("options")[year] for year in range(len(per_dollar)))]
+    sums = F.array([F.sum(amount).cast("double") for amount in amounts])
+    pools = assets.groupBy(*steps).agg(sums.alias("sums")).collect()
+    table = np.array(sorted(pool.sums for pool in pools)).reshape(-1, len(amounts))
     return table[:, 0], table[:, 1:] / table[:, :1]
 
 

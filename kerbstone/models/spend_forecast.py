@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import or_zero, total
 from kerbstone.functions.periods import month_label, month_number, month_of
+from kerbstone.operators.frames import hash_first
 from kerbstone.operators.rollups import order_totals
 from kerbstone.operators.skew import join_parent
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _HISTORY_MONTHS = 60
 
@@ -32,7 +33,7 @@ def forecast_monthly_spend(
     """
     january, month = month_of(year, 1), F.col("month")
     in_scope = month_number("work_date").between(january - _HISTORY_MONTHS, january + 11)
-    spend = checkpointed(
+    spend = materialised(
         _spend_by_suburb(work_orders.where(in_scope), cost_lines, locations).join(
             suburbs, "suburb", "semi"
         )
@@ -46,8 +47,9 @@ def forecast_monthly_spend(
     ]
 
     forecast = F.greatest("past_spend", F.lit(0)) * F.lit(per_past_dollar)[month - january]
+    per_suburb = history.groupBy("suburb").agg(F.sum("spend").alias("past_spend"))
     return (
-        suburbs.join(history.groupBy("suburb").agg(F.sum("spend").alias("past_spend")), "suburb", "left")
+        suburbs.join(per_suburb, "suburb", "left")
         .withColumn("month", F.explode(F.sequence(F.lit(january), F.lit(january + 11))))
         .join(spend, ["suburb", "month"], "left")
         .select(
@@ -59,8 +61,11 @@ def forecast_monthly_spend(
     )
 
 
-def _spend_by_suburb(work_orders: DataFrame, cost_lines: DataFrame, locations: DataFrame) -> DataFrame:
-    homes = locations.groupBy("asset_id").agg(F.min_by("suburb", "location_id").alias("suburb"))
+def _spend_by_suburb(
+    work_orders: DataFrame, cost_lines: DataFrame, locations: DataFrame
+) -> DataFrame:
+    first_suburb = F.min_by("suburb", "location_id").alias("suburb")
+    homes = locations.groupBy(*hash_first("asset_id")).agg(first_suburb)
     return (
         join_parent(work_orders, homes, "asset_id", row_id="work_order_id", how="inner")
         .join(order_totals(cost_lines), "work_order_id")
@@ -76,11 +81,12 @@ def seasonal_forecast(totals: Mapping[int, float], months: range) -> list[float]
     of its calendar month's past totals, grown to date. Medians keep a storm from becoming a season.
     """
     totals = {month: amount for month, amount in totals.items() if amount > 0}
-    ratios = [amount / totals[month - 12] for month, amount in totals.items() if month - 12 in totals]
+    ratios = [totals[month] / totals[month - 12] for month in totals if month - 12 in totals]
     growth = np.median(ratios or [1.0])
 
     def forecast(month: int) -> float:
         alike = [past for past in totals if (month - past) % 12 == 0] or totals
-        return float(np.median([totals[past] * growth ** ((month - past) / 12) for past in alike] or [0]))
+        grown = [totals[past] * growth ** ((month - past) / 12) for past in alike]
+        return float(np.median(grown or [0]))
 
     return [forecast(month) for month in months]

@@ -3,17 +3,18 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.credibility import credible_hours
+from kerbstone.functions.exact import shortened
 from kerbstone.models.linear import Features, fit_linear
 from kerbstone.operators.rollups import with_asset_columns, with_order_totals
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _LABELS = ("maintenance_type", "asset_type", "contractor_used")
 _USUAL_HOURS = 8
-_MINUTES_FROM = 120
 
 
 def learn_work_order_cost(
@@ -30,7 +31,7 @@ def learn_work_order_cost(
     actual = F.col("actual_cost_aud")
     is_past = F.col("work_date") < date(policy.last_full_year, 1, 1)
     dated = work_orders.where(F.col("work_date") >= policy.plausible_since)
-    orders = checkpointed(
+    orders = materialised(
         with_order_totals(with_asset_columns(dated, assets, "asset_type"), cost_lines).select(
             "work_order_id", "work_date", "labor_hours", *_LABELS, actual
         )
@@ -41,19 +42,14 @@ def learn_work_order_cost(
         F.log(actual),
         fallback=math.log(policy.work.materials),
     )
-    predicted = F.round(F.exp("log_cost"), 2).alias("predicted_cost_aud")
-    return model.score(orders.where(~is_past), "log_cost").select("work_order_id", predicted, actual)
-
-
-def _credible_hours() -> Column:
-    """Hours without a stray sign, and converted if they can only be minutes; null for 0."""
-    hours = F.abs("labor_hours").cast("double")
-    return F.when(hours > _MINUTES_FROM, F.least(hours / 60, F.lit(_MINUTES_FROM))).when(hours > 0, hours)
+    predicted = shortened(F.exp("log_cost"), 2).alias("predicted_cost_aud")
+    recent = model.score(orders.where(~is_past), "log_cost")
+    return recent.select("work_order_id", predicted, actual)
 
 
 def _features(policy: Policy) -> Features:
     """Sizes are put on a fine grid and dates on years, so that many orders share one example."""
-    size = F.rint(F.log(_credible_hours() / _USUAL_HOURS) * 20) / 20
+    size = F.rint(F.log(credible_hours() / _USUAL_HOURS) * 20) / 20
     kinds = (*policy.work.planned_types, *policy.work.unplanned_types)
     return Features(
         numbers={

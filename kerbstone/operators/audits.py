@@ -1,47 +1,55 @@
 """Checks for the faults that the reports would silently absorb."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from kerbstone.errors import DuplicateKeyError
+from kerbstone.functions.credibility import credible_age, credible_hours, credible_life
 from kerbstone.functions.exact import money_sum, or_zero
-from kerbstone.functions.labels import differs, is_linked
+from kerbstone.functions.labels import CAPITAL, OPERATIONAL, PLANNED_CAPITAL, differs, is_linked
 from kerbstone.functions.parsing import is_blank
+from kerbstone.functions.scoring import condition_states, is_on_scale
 from kerbstone.operators.condition import latest_condition
 from kerbstone.operators.frames import union_all
 from kerbstone.operators.rollups import cost_rollup, with_reactive_order
 from kerbstone.operators.skew import find_hot_keys, salted_join
+from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.schemas import COST_LINES, INSPECTIONS, LOCATIONS, WORK_ORDERS, Register
+from kerbstone.schemas import COST_LINES, INSPECTIONS, LOCATIONS, TEXT, WORK_ORDERS, Register
+from kerbstone.sources.workspace import materialised
 
 _EXAMPLES_IN_ERROR = 5
 _SAME_CHARGE = ("asset_id", "cost_date", "cost_type", "amount_aud", "linked_work_order_id")
 
 
-def repeated_keys(rows: DataFrame, table_name: str, key: str) -> DataFrame:
-    """The non-null values of a key column that stand in more than one row, as they came."""
+def _repeated_keys(tables: Iterable[tuple[str, str, DataFrame]]) -> DataFrame:
+    """The non-null values that repeat in the key column of each (name, key column, table)."""
+    keys = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col(key).alias("key"))
+        for name, key, rows in tables
+    )
     return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key"))
+        keys.where(F.col("key").isNotNull())
+        .groupBy("table_name", "key")
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") > 1)
-        .select(F.lit(table_name).alias("table_name"), "key", "row_count")
     )
 
 
 def duplicate_keys(feeds: Mapping[Register, DataFrame]) -> DataFrame:
-    """The repeated primary keys that would stop a plain load of the feeds."""
-    return union_all(
-        repeated_keys(feed, register.feed_name, register.key) for register, feed in feeds.items()
+    """The repeated primary keys, as they came, that would stop a plain load of the feeds."""
+    return _repeated_keys(
+        (register.feed_name, register.key, feed) for register, feed in feeds.items()
     )
 
 
 def require_unique_keys(portfolio: Portfolio) -> None:
     """Raise :class:`DuplicateKeyError`, with a few examples, if any primary key repeats."""
-    repeats = union_all(
-        repeated_keys(table, register.name, register.key) for register, table in portfolio.items()
+    repeats = _repeated_keys(
+        (register.name, register.key, table) for register, table in portfolio.items()
     )
     examples = repeats.orderBy("table_name", "key").take(_EXAMPLES_IN_ERROR)
     if examples:
@@ -89,6 +97,62 @@ def _broken(references: DataFrame, target: DataFrame, key: str) -> DataFrame:
     )
 
 
+def register_value_faults(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """For each column that the reports interpret, how many values are blank or suspect.
+
+    A label is suspect if no rule knows its exact spelling, and a date or number if it cannot be
+    true. The reports take such values as they are, so these counts say how far to trust them.
+    """
+    credible = _credible_values(policy)
+
+    def counts(field: StructField) -> Column:
+        value = F.col(field.name)
+        blank = is_blank(value) if field.dataType == TEXT else value.isNull()
+        suspect = ~blank & ~credible[field.name]
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(blank).alias("blank_values"),
+            F.count_if(suspect).alias("suspect_values"),
+        )
+
+    def audit(register: Register, table: DataFrame) -> DataFrame:
+        checks = F.array([counts(field) for field in register.schema if field.name in credible])
+        name = F.lit(register.name).alias("table_name")
+        return table.agg(checks.alias("checks")).select(name, F.inline("checks"))
+
+    return union_all(audit(register, table) for register, table in portfolio.items())
+
+
+def _credible_values(policy: Policy) -> dict[str, Column]:
+    labels = {
+        "asset_type": policy.curve.type_penalty,
+        "criticality": policy.risk.criticality_boost,
+        "flood_risk_zone": policy.risk.flood_boost,
+        "condition_state": condition_states(policy),
+        "risk_rating": [*policy.risk.rating_floors, "Low"],
+        "maintenance_type": policy.work.planned_types + policy.work.unplanned_types,
+        "planned_unplanned": ["Planned", "Unplanned"],
+        "contractor_used": ["Yes", "No"],
+        "cost_type": [OPERATIONAL, CAPITAL, PLANNED_CAPITAL],
+    }
+    return {
+        **{name: F.col(name).isin(*known) for name, known in labels.items()},
+        "install_date": credible_age(F.lit(policy.as_of)).isNotNull(),
+        "expected_life_years": credible_life().isNotNull(),
+        "replacement_value_aud": F.col("replacement_value_aud") > 0,
+        "latitude": (F.abs("latitude") <= 90) & (F.col("latitude") != 0),
+        "longitude": (F.abs("longitude") <= 180) & (F.col("longitude") != 0),
+        "inspection_date": F.col("inspection_date").between(policy.plausible_since, policy.as_of),
+        "condition_score": is_on_scale("condition_score"),
+        "defect_count": F.col("defect_count") >= 0,
+        "work_date": F.col("work_date") >= policy.plausible_since,
+        "labor_hours": credible_hours().eqNullSafe(F.col("labor_hours")),
+        "cost_date": F.col("cost_date") >= policy.plausible_since,
+        "amount_aud": F.col("amount_aud") != 0,
+    }
+
+
 def double_counted_assets(portfolio: Portfolio) -> DataFrame:
     """The assets that ``asset_base`` repeats, and the value and spend that the repeats add."""
 
@@ -148,12 +212,11 @@ def duplicate_cost_postings(cost_lines: DataFrame) -> DataFrame:
     )
     hot = find_hot_keys(charges, ["digest"], "cost_id")
     shared = charges.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = salted_join(charges, shared, ["digest"], "inner", left_hot=hot)
+    suspects = materialised(salted_join(charges, shared, ["digest"], "inner", left_hot=hot))
     originals = suspects.groupBy("digest", "charge").agg(F.min("cost_id").alias("original_cost_id"))
     return (
         salted_join(suspects, originals, ["digest", "charge"], "inner", left_hot=hot)
         .where(F.col("cost_id") != F.col("original_cost_id"))
-        .select(
-            "cost_id", "original_cost_id", "charge.asset_id", "charge.cost_date", "charge.amount_aud"
-        )
+        .select("cost_id", "original_cost_id", "charge.*")
+        .drop("cost_type", "linked_work_order_id")
     )

@@ -108,4 +108,6 @@ def analyst_asset_table(
         *[or_zero(name).alias(name) for name in _COSTS],
         (or_zero("capital_cost_aud") + or_zero("capital_pipeline_aud")).alias("capital_cost_aud"),
     )
-    return table.orderBy("condition_score", F.desc("capital_cost_aud"), "asset_id")
+    worst_first = ["condition_score", F.desc("capital_cost_aud"), "asset_id"]
+    # A sort reads its input twice, first to find its ranges. A shuffle keeps the joins to one run.
+    return table.hint("rebalance").orderBy(worst_first)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.skew import join_parent
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,18 +30,18 @@ def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFr
     ``batches_at_once`` Arrow batches of them in memory, however many edges one node has.
     """
     passes = []
-    edges = checkpointed(edges)
+    edges = materialised(edges)
     for seed in count():
-        merged = checkpointed(_merge_nodes(edges, seed, batches_at_once))
+        merged = materialised(_merge_nodes(edges, seed, batches_at_once))
         passes.append(merged)
-        edges = checkpointed(_contract(edges, merged))
+        edges = materialised(_contract(edges, merged))
         if edges.isEmpty():
             break
 
     labels = passes.pop()
     for merged in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = checkpointed(
+        labels = materialised(
             join_parent(merged, later, "component", row_id="node").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
@@ -80,7 +80,7 @@ def _local_merger(batches_at_once: int) -> Callable[[Batches], Batches]:
 
     def merge(batches: Batches) -> Batches:
         while held := list(islice(batches, batches_at_once)):
-            source, target, *ranks = (it.to_numpy() for it in pa.Table.from_batches(held).columns)
+            source, target, *ranks = map(np.asarray, pa.Table.from_batches(held).columns)
             # Hashing one 64-bit value is a bijection, so a rank identifies its node.
             rank, first, index = np.unique(np.concatenate(ranks), True, True)
             node = np.concatenate([source, target])[first]

@@ -8,7 +8,7 @@ greatest id, for analyses that count each asset once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.labels import in_high_flood_zone
+from kerbstone.functions.labels import in_high_flood_zone, lookup
 from kerbstone.functions.scoring import is_on_scale
 from kerbstone.operators.frames import last_per_key, window_by
 from kerbstone.operators.skew import HotKeys, find_hot_keys
@@ -72,7 +72,7 @@ def _trim_hot_assets(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, HotKeys]
         .agg(F.max("day").alias("day"), F.max_by("count", "day").alias("ties"))
         .take(len(hot.slices))
     )
-    on_last_day = day == hot.pick({found.key: found.day for found in last_days})
+    on_last_day = day == lookup(hot.key_hash, {found.key: found.day for found in last_days})
     still_hot = hot.sized(rows.sparkSession, {found.key: found.ties for found in last_days})
     return rows.where(~hot.is_hot | on_last_day), still_hot
 

@@ -13,7 +13,7 @@ from kerbstone.functions.exact import rounded_mean, rounded_ratio, total, unroun
 from kerbstone.functions.periods import DAYS_PER_YEAR, falls_in, year_label
 from kerbstone.functions.scoring import condition_state, condition_states, is_poor
 from kerbstone.operators.condition import INSPECTION_ORDER, dated, plausible
-from kerbstone.operators.frames import last_per_key
+from kerbstone.operators.frames import last_per_key, window_by
 from kerbstone.operators.skew import find_hot_keys, join_parent, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
 
@@ -29,8 +29,8 @@ def _closing_scores(inspections: DataFrame, period: Column) -> DataFrame:
     closing = last_per_key(
         inspections.withColumn("period", period), ["asset_id", "period"], INSPECTION_ORDER, [_SCORE]
     )
-    history = Window.partitionBy("asset_id").orderBy("period")
-    return closing.withColumns(
+    history = window_by("asset_id").orderBy("period")
+    return closing.repartition("asset_id").withColumns(
         {"next_period": F.lead("period").over(history), "next_score": F.lead(_SCORE).over(history)}
     )
 
@@ -227,13 +227,13 @@ def work_order_condition_effect(work_orders: DataFrame, inspections: DataFrame)
     )
     finding = F.when(F.col(_SCORE).isNotNull(), F.struct("work_date", _SCORE))
     nearest = F.last("finding", ignorenulls=True)
-    timeline = Window.partitionBy(F.xxhash64("asset_id"), "asset_id")
+    timeline = window_by("asset_id")
     up_to_day = timeline.orderBy("work_date").rowsBetween(Window.unboundedPreceding, 0)
     after_day = timeline.orderBy(F.desc("work_date")).rowsBetween(Window.unboundedPreceding, -1)
     days = (
         last_per_key(events, keys, ["inspection_id"], [_SCORE])
         .withColumn("finding", finding)
-        .select(*keys, nearest.over(up_to_day).alias("before"), nearest.over(after_day).alias("after"))
+        .withColumns({"before": nearest.over(up_to_day), "after": nearest.over(after_day)})
     )
     hot = find_hot_keys(work_orders, keys, "work_order_id")
     before, after = F.col("before"), F.col("after")

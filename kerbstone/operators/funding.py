@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName
 from kerbstone.operators.ordering import accumulate
-from kerbstone.sources.data_folder import write_table
-from kerbstone.sources.workspace import fresh_folder
+from kerbstone.sources.workspace import materialised
 
 
 def fund_in_order(
@@ -34,7 +33,7 @@ def fund_in_order(
         [*leading, *order],
         {"queue_position": F.lit(1), "_charged": F.col("_charge")},
     )
-    queue = write_table(queue, fresh_folder(works.sparkSession, "funding"), "queue")
+    queue = materialised(queue)
     due = _due_by_year(queue, earliest_year, years) if earliest_year else [Decimal("Inf")] * years
 
     spent, ceilings = Decimal(0), []

@@ -8,7 +8,7 @@ order. The analysts' KPIs credit it to the asset on the cost line, so the two ca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import or_zero, percentage, rounded_mean, rounded_ratio, total
+from kerbstone.functions.exact import percentage, rounded_mean, rounded_ratio, total
 from kerbstone.functions.labels import in_high_flood_zone
 from kerbstone.functions.scoring import is_poor
 from kerbstone.operators.base import asset_lifecycle, with_latest, with_latest_and_sites
@@ -121,7 +121,8 @@ def portfolio_drilldown(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
         .when(F.grouping("suburb") == 1, "ward")
         .otherwise("suburb")
     )
-    levels = finest.groupingSets(places + [[*place, "asset_type"] for place in places], *labels).agg(
+    groupings = [*places, *([*place, "asset_type"] for place in places)]
+    levels = finest.groupingSets(groupings, *labels).agg(
         place_level.alias("place_level"),
         (F.grouping("asset_type") == 0).alias("by_type"),
         *_totals("asset_count", "replacement_value_aud"),

@@ -56,7 +56,8 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame, register: Register)
     Only stored rows that came from a feed can beat one, so the rest are not read.
     """
     version = F.struct(*RECORD_VERSION)
-    applied = stored.where(F.col("record_id").isNotNull()).select(register.key, version.alias("_was"))
+    from_feeds = stored.where(F.col("record_id").isNotNull())
+    applied = from_feeds.select(register.key, version.alias("_was"))
     return (
         winners.join(applied, register.key, "left")
         .where(F.col("_was").isNull() | (F.col("_was") < version))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName, total
 from kerbstone.operators.frames import small_table
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 
 def accumulate(
@@ -17,7 +17,7 @@ def accumulate(
 
     The sort's range boundaries come from a sample, so its partitions are saved before use.
     """
-    blocks = checkpointed(rows.orderBy(*order).withColumn("_block", F.spark_partition_id()))
+    blocks = materialised(rows.orderBy(*order).withColumn("_block", F.spark_partition_id()))
     return accumulate_in_blocks(blocks, "_block", order, amounts).drop("_block")
 
 
@@ -30,14 +30,18 @@ def accumulate_in_blocks(
     those totals, one row per block, are collected and broadcast.
     """
     carried = {name: f"_{name}_before" for name in amounts}
-    totals = rows.groupBy(block).agg(*[total(amounts[name]).alias(carried[name]) for name in amounts])
+    block_sums = [total(amount).alias(carried[name]) for name, amount in amounts.items()]
+    totals = rows.groupBy(block).agg(*block_sums)
     offsets, so_far = [], [0] * len(amounts)
     for label, *sums in sorted(totals.collect()):
         offsets.append((label, *so_far))
         so_far = [before + added for before, added in zip(so_far, sums, strict=True)]
 
     up_to_row = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(carried[name]) + F.sum(amounts[name]).over(up_to_row) for name in amounts}
+    running = {
+        name: F.col(carried[name]) + F.sum(amount).over(up_to_row)
+        for name, amount in amounts.items()
+    }
     return (
         rows.join(F.broadcast(small_table(rows.sparkSession, offsets, totals.schema)), block)
         .withColumns(running)

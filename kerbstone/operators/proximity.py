@@ -5,9 +5,9 @@ cut into cubic *cells* so small that any two points of a cell are within reach o
 remains is to decide which nearby cells *touch*, that is, hold some pair of points within reach.
 
 Cells are compared by their bounding boxes and by one witness point each. Boxes too far apart rule a
-pair out, and witnesses within reach rule it in. Only an undecided pair is cut into smaller boxes and
-compared again, and boxes of one point always decide. The answer is exact, and a million points on
-one spot cost no more than one.
+pair out, and witnesses within reach rule it in. Only an undecided pair is cut into smaller boxes
+and compared again, and boxes of one point always decide. The answer is exact, and a million points
+on one spot cost no more than one.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.frames import union_all
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -46,7 +46,7 @@ def place_in_cells(sites: DataFrame, reach_m: float) -> DataFrame:
 
 
 def _cell_id() -> Column:
-    """The three cell indices in one long, high bits first, so that a district's ids are adjacent."""
+    """The three cell indices in one long, high bits first so that a district's ids are adjacent."""
     indices = [F.floor(axis) + 2 ** (_AXIS_BITS - 1) for axis in _AXES]
     packed = F.lit(0)
     for index in indices:
@@ -62,7 +62,7 @@ def touching_cells(points: DataFrame) -> DataFrame:
     touching = []
     pairs = _nearby_pairs(_boxes(points, level=0))
     for level in count(1):
-        judged = checkpointed(_judge(pairs))
+        judged = materialised(_judge(pairs))
         touching.append(judged.where("touches").select(*cell_pair))
         undecided = judged.where(~F.col("touches"))
         if level > 1:
@@ -129,11 +129,11 @@ def _judge(pairs: DataFrame) -> DataFrame:
     def in_reach(offsets: list[Column]) -> Column:
         return sum(offset * offset for offset in offsets) <= _REACH**2
 
-    gaps = [
-        F.greatest(a[f"{axis}_low"] - b[f"{axis}_high"], b[f"{axis}_low"] - a[f"{axis}_high"], F.lit(0))
-        for axis in _AXES
-    ]
-    return pairs.where(in_reach(gaps)).select(
+    def gap(axis: str) -> Column:
+        low, high = f"{axis}_low", f"{axis}_high"
+        return F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0))
+
+    return pairs.where(in_reach([gap(axis) for axis in _AXES])).select(
         a["cell"].alias("source"),
         b["cell"].alias("target"),
         a["id"].alias("a_id"),

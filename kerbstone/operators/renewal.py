@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions import scoring
-from kerbstone.functions.exact import or_zero, total
-from kerbstone.functions.labels import PLANNED_CAPITAL, has_cost_type
-from kerbstone.functions.periods import fiscal_year_label
+from kerbstone.functions.credibility import credible_life
+from kerbstone.functions.exact import or_zero, rounded_ratio, total
+from kerbstone.functions.labels import PLANNED_CAPITAL, has_cost_type, lookup
+from kerbstone.functions.periods import DAYS_PER_YEAR, fiscal_year_label
 from kerbstone.operators.base import asset_lifecycle, with_latest
 from kerbstone.operators.condition import current_scores, dated
 from kerbstone.operators.funding import fund_in_order
@@ -16,7 +17,7 @@ from kerbstone.operators.rollups import recent_reactive_rollup
 from kerbstone.operators.rules import model_condition
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 
 _SCORE = "latest_condition_score"
 _REGISTER_COLUMNS = (
@@ -135,7 +136,8 @@ def renewal_funding_gap(
         .agg(F.sum("amount_aud").alias("planned"))
     )
     likelihood, planned = F.col("likelihood"), or_zero("planned")
-    need = F.when(likelihood == 0, 0).otherwise(F.round(likelihood * scoring.renewal_cost(policy), 2))
+    expected_cost = F.round(likelihood * scoring.renewal_cost(policy), 2)
+    need = F.when(likelihood == 0, 0).otherwise(expected_cost)
     return (
         assets.join(current_scores(inspections), "asset_id", "left")
         .join(plans, "asset_id", "left")
@@ -152,14 +154,43 @@ def renewal_funding_gap(
     )
 
 
+def uneconomic_repairs(
+    assets: DataFrame,
+    work_orders: DataFrame,
+    cost_lines: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The assets on which unplanned work costs more a year than renewing them would.
+
+    Repairs are averaged from ``recent_since`` to the reporting day, and a renewal is spread over
+    the expected life. ``payback_years`` is how long the saved repairs take to pay for the renewal.
+    """
+    so_far = work_orders.where(F.col("work_date") <= policy.as_of)
+    days = F.lit((policy.as_of - policy.recent_since).days + 1)
+    repairs = F.col("reactive_cost_24m_aud") * Decimal(DAYS_PER_YEAR)
+    renewal, yearly_repairs = scoring.renewal_cost(policy), F.col("yearly_repairs_aud")
+    return (
+        assets.join(recent_reactive_rollup(so_far, cost_lines, policy), "asset_id")
+        .select(
+            "asset_id",
+            "asset_type",
+            F.round(renewal, 2).alias("renewal_estimate_aud"),
+            rounded_ratio(renewal, credible_life()).alias("yearly_renewal_aud"),
+            rounded_ratio(repairs, days).alias("yearly_repairs_aud"),
+        )
+        .where((F.col("renewal_estimate_aud") > 0) & (yearly_repairs > F.col("yearly_renewal_aud")))
+        .withColumn("payback_years", rounded_ratio("renewal_estimate_aud", yearly_repairs, 1))
+    )
+
+
 def renewal_programs(type_summary: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rank the classes by backlog and by planned capital, and give each its renewal program.
 
     Structures get a program of their own, so that a few costly assets do not hide a broad backlog.
     The input has one row per asset class, which is why it can be ranked as a whole.
     """
-    is_structure = F.col("asset_type").isin(*policy.structure_types)
-    program = F.when(is_structure, "High-value capital program").otherwise("Service backlog program")
+    capital_program = dict.fromkeys(policy.structure_types, "High-value capital program")
+    program = lookup("asset_type", capital_program, default="Service backlog program")
     return type_summary.select(
         "asset_type",
         "poor_critical_assets",
@@ -195,8 +226,8 @@ def renewal_budget_schedule(
     """Fund the renewal candidates strictly in priority order, year by year.
 
     The yearly budget is the candidates' total cost over ``budget_parts``, rounded down to the cent.
-    A year ends at the first asset that no longer fits, and unspent money lapses. An asset that costs
-    more than a whole budget is passed over. ``fiscal_year`` is null for assets left unfunded.
+    A year ends at the first asset that no longer fits, and unspent money lapses. An asset that
+    costs more than a whole budget is passed over. ``fiscal_year`` is null for assets left unfunded.
     """
     estimate = F.col("renewal_estimate_aud")
     candidates = (
@@ -208,10 +239,11 @@ def renewal_budget_schedule(
         )
         .where((F.col("likelihood") > 0) & (estimate > 0))
     )
-    candidates = checkpointed(candidates)
+    candidates = materialised(candidates)
     total_cents = int(candidates.agg(total(estimate) * 100).first()[0])
     budget = Decimal(total_cents // budget_parts).scaleb(-2)
-    queue = fund_in_order(candidates, [F.desc("priority_score"), "asset_id"], estimate, budget, years)
+    by_priority = [F.desc("priority_score"), "asset_id"]
+    queue = fund_in_order(candidates, by_priority, estimate, budget, years)
     return queue.select(
         "asset_id",
         "priority_score",

@@ -13,7 +13,7 @@ from kerbstone.functions.labels import CAPITAL, OPERATIONAL, band, differs, look
 from kerbstone.functions.periods import fiscal_year_label, fiscal_year_number
 from kerbstone.operators.base import with_latest, with_sites
 from kerbstone.operators.rollups import with_asset_columns
-from kerbstone.operators.skew import find_hot_keys, join_parent, salted_join
+from kerbstone.operators.skew import find_hot_keys, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
 
 
@@ -30,8 +30,9 @@ def _has_type(asset_types: tuple[str, ...]) -> Column:
 
 
 def _assets_in_suburbs(assets: DataFrame, locations: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Spark broadcasts the suburbs by their size, and could split this last join if it did not."""
     traits = suburbs.select("suburb", "flood_bias", "key_centre")
-    return with_sites(assets, join_parent(locations, traits, "suburb", row_id="location_id"))
+    return with_sites(assets, locations).join(traits, "suburb", "left")
 
 
 def label_fiscal_years(cost_lines: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def maintenance_demand(
     rules, score = policy.demand, F.col("condition_score")
     wear = F.when(score >= rules.wear_below_score, 0).otherwise(rules.wear_below_score - score)
     factor = lookup("asset_type", rules.type_rate) + wear * rules.wear_per_point
-    chance = rules.reactive_at_pivot + (rules.reactive_pivot_score - score) * rules.reactive_per_point
+    below_pivot = rules.reactive_pivot_score - score
+    chance = rules.reactive_at_pivot + below_pivot * rules.reactive_per_point
     is_sound = score >= rules.sound_from_score
     typical_orders = F.when(is_sound, rules.orders_when_sound).otherwise(rules.orders_when_worn)
     orders = rounded_ratio(typical_orders * factor, F.lit(rules.typical_factor), places=0)

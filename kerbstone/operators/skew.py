@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName
+from kerbstone.functions.labels import lookup
 from kerbstone.sources.files import input_files, size_in_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.kerbstone.hotKeyRows"
@@ -56,7 +57,7 @@ class HotKeys:
 
     @property
     def slice_count(self) -> Column:
-        return F.when(self.is_hot, self.pick(self.slices)).otherwise(1)
+        return F.when(self.is_hot, lookup(self.key_hash, self.slices)).otherwise(1)
 
     @property
     def row_slice(self) -> Column:
@@ -64,10 +65,6 @@ class HotKeys:
             return F.lit(0)
         return F.pmod(F.xxhash64(self.row_id), self.slice_count).cast("int")
 
-    def pick(self, values: Mapping[int, int]) -> Column:
-        """The value that a mapping holds under the hash of the row's key."""
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[self.key_hash]
-
     def sized(self, spark: SparkSession, row_counts: Mapping[int, float]) -> "HotKeys":
         """Slices for those of the given key hashes that have enough rows to be hot."""
         threshold = _hot_key_rows(spark)

@@ -1,4 +1,4 @@
-"""Reports that use the coordinates of sites."""
+"""Place-based planning: maps, flood-exposed suburbs and neighbouring assets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,13 @@ from kerbstone.functions.exact import or_zero, total
 from kerbstone.functions.labels import in_high_flood_zone
 from kerbstone.functions.scoring import is_poor
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.condition import current_scores
+from kerbstone.operators.condition import current_scores, overdue_inspections
 from kerbstone.operators.kpis import condition_measures
 from kerbstone.operators.proximity import place_in_cells, touching_cells
 from kerbstone.operators.skew import join_children, join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.portfolio import Portfolio
+from kerbstone.sources.workspace import materialised
 
 
 def usable_sites(locations: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def condition_map_grid(
     policy: Policy = DEFAULT_POLICY,
     cells_per_degree: int = 100,
 ) -> DataFrame:
-    """Current condition and flood exposure per map cell. An asset counts once in each of its cells."""
+    """Current condition and flood exposure per map cell, with each asset once in a cell."""
     scored = assets.select("asset_id").join(current_scores(inspections), "asset_id", "left")
     cell = {
         "cell_row": F.floor(F.col("latitude") * cells_per_degree).cast("int"),
@@ -48,6 +49,35 @@ def condition_map_grid(
     )
 
 
+def flood_resilience_review(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per suburb, the assets with a site in a high flood zone there, most poor value first.
+
+    It shows where to review drainage, bring renewals forward and inspect more often.
+    """
+    assets, locations, inspections = portfolio.assets, portfolio.locations, portfolio.inspections
+    overdue = overdue_inspections(assets, locations, inspections, policy)
+    facts = assets.join(current_scores(inspections), "asset_id", "left").join(
+        overdue.select("asset_id", F.lit(True).alias("overdue")), "asset_id", "left"
+    )
+    poor, is_drain = is_poor("current_score", policy), F.col("asset_type") == "Drainage Line"
+    exposed, value = locations.where(in_high_flood_zone()), F.col("replacement_value_aud")
+    return (
+        join_parent(exposed, facts, "asset_id", row_id="location_id", how="inner")
+        .select("asset_id", "suburb", "asset_type", value, "current_score", "overdue")
+        .distinct()
+        .groupBy("suburb")
+        .agg(
+            F.count("*").alias("exposed_assets"),
+            total(value).alias("exposed_value_aud"),
+            F.count_if(poor).alias("poor_assets"),
+            total(value, poor).alias("poor_value_aud"),
+            F.count_if(poor & is_drain).alias("poor_drainage_lines"),
+            F.count_if("overdue").alias("overdue_assets"),
+        )
+        .orderBy(F.desc("poor_value_aud"), "suburb")
+    )
+
+
 def renewal_work_packages(
     assets: DataFrame,
     locations: DataFrame,
@@ -60,8 +90,9 @@ def renewal_work_packages(
     A package is named after its smallest asset id. An asset without a neighbour or without a usable
     site is a package of its own.
     """
-    poor = assets.join(current_scores(inspections).where(is_poor("current_score", policy)), "asset_id")
-    sites = checkpointed(
+    poor_scores = current_scores(inspections).where(is_poor("current_score", policy))
+    poor = assets.join(poor_scores, "asset_id")
+    sites = materialised(
         join_children(
             poor, place_in_cells(usable_sites(locations), reach_m), "asset_id", row_id="location_id"
         ).select("asset_id", "replacement_value_aud", "location_id", "x", "y", "z", "cell")
@@ -76,7 +107,7 @@ def renewal_work_packages(
     )
     components = connected_components(touching_cells(points).unionByName(same_asset.distinct()))
 
-    members = checkpointed(
+    members = materialised(
         join_parent(homes, components, "node", row_id="asset_id").select(
             "asset_id", "replacement_value_aud", F.coalesce("component", "node").alias("component")
         )

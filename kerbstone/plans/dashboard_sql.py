@@ -110,7 +110,8 @@ SELECT cell_row, cell_col, count() AS asset_count, {mean("current_score")} AS av
     count() FILTER (current_score < 2.5) AS poor_critical_assets,
     count() FILTER (exposed) AS high_flood_risk_assets
 FROM (
-    SELECT asset_id, floor(latitude * 100)::INT AS cell_row, floor(longitude * 100)::INT AS cell_col,
+    SELECT asset_id,
+        floor(latitude * 100)::INT AS cell_row, floor(longitude * 100)::INT AS cell_col,
         bool_or(flood_risk_zone = 'High') AS exposed
     FROM ({USABLE_SITES}) SEMI JOIN assets USING (asset_id) GROUP BY ALL
 )

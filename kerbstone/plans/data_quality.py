@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators import audits
 from kerbstone.plans.catalog import query
+from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.sources.data_folder import DataFolder
 
 
@@ -30,3 +31,11 @@ def reactive_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def duplicate_cost_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that seem to be posted again under another id."""
     return audits.duplicate_cost_postings(DataFolder(spark, data_dir).cost_lines)
+
+
+@query
+def register_value_faults(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How many blank and suspect values each interpreted register column holds."""
+    return audits.register_value_faults(DataFolder(spark, data_dir).portfolio, policy)

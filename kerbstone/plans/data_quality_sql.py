@@ -1,6 +1,7 @@
 """What the queries in ``data_quality`` return, in DuckDB SQL."""
 
 from kerbstone.plans import per_asset_sql as per_asset
+from kerbstone.plans.sql_terms import AS_OF
 
 ORPHAN_REFERENCES = """
 WITH links (table_name, row_id, column_name, referenced_id) AS (
@@ -54,3 +55,49 @@ SELECT cost_id,
 FROM cost_lines WHERE cost_date IS NOT NULL AND amount_aud > 0
 QUALIFY cost_id <> original_cost_id
 """
+
+# The values that are credible in each interpreted column.
+_CREDIBLE = {
+    "assets": {
+        "asset_type": """IN ('Road Segment', 'Footpath', 'Drainage Line', 'Bridge',
+            'Park Facility', 'Community Building')""",
+        "install_date": f"<= {AS_OF} AND year(install_date) <> 1900",
+        "expected_life_years": "BETWEEN 1 AND 300",
+        "replacement_value_aud": "> 0",
+        "criticality": "IN ('Medium', 'High', 'Critical')",
+    },
+    "locations": {
+        "latitude": "<> 0 AND abs(latitude) <= 90",
+        "longitude": "<> 0 AND abs(longitude) <= 180",
+        "flood_risk_zone": "IN ('Low', 'Moderate', 'High')",
+    },
+    "inspections": {
+        "inspection_date": f"BETWEEN DATE '2000-01-01' AND {AS_OF}",
+        "condition_score": "BETWEEN 1 AND 5",
+        "condition_state": "IN ('Excellent', 'Good', 'Fair', 'Poor', 'Critical')",
+        "defect_count": ">= 0",
+        "risk_rating": "IN ('Low', 'Moderate', 'High', 'Critical')",
+    },
+    "work_orders": {
+        "work_date": ">= DATE '2000-01-01'",
+        "maintenance_type": """IN ('Preventive Maintenance', 'Routine Servicing', 'Minor Renewal',
+            'Emergency Repair', 'Reactive Repair', 'Defect Rectification')""",
+        "planned_unplanned": "IN ('Planned', 'Unplanned')",
+        "labor_hours": "BETWEEN 0.1 AND 120",
+        "contractor_used": "IN ('Yes', 'No')",
+    },
+    "cost_lines": {
+        "cost_date": ">= DATE '2000-01-01'",
+        "cost_type": "IN ('Operational', 'Capital', 'Capital Planned')",
+        "amount_aud": "<> 0",
+    },
+}
+
+REGISTER_VALUE_FAULTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count() AS row_count,
+        count() FILTER (coalesce(trim({column}::TEXT, ' '), '') = '') AS blank_values,
+        row_count - blank_values - count() FILTER ({column} {test}) AS suspect_values
+    FROM {table}"""
+    for table, tests in _CREDIBLE.items()
+    for column, test in tests.items()
+)

@@ -37,7 +37,7 @@ def _cleaned_value(register: Register, column: str) -> str:
 
 
 def _cleaned(register: Register) -> str:
-    values = ", ".join(f"{_cleaned_value(register, it)} AS {it}" for it in register.columns)
+    values = ", ".join(f"{_cleaned_value(register, name)} AS {name}" for name in register.columns)
     return f"SELECT record_id, {values} FROM {register.feed_name} AS feed"
 
 
@@ -55,7 +55,7 @@ def _merged(register: Register) -> str:
 
 
 def _merge_counts(register: Register) -> str:
-    same = " AND ".join(f"old.{it} IS NOT DISTINCT FROM new.{it}" for it in register.columns)
+    same = " AND ".join(f"old.{name} IS NOT DISTINCT FROM new.{name}" for name in register.columns)
     return f"""
         SELECT '{register.name}' AS table_name, count() - count(old.{register.key}) AS inserted,
             count(old.{register.key}) FILTER (NOT ({same})) AS updated,
@@ -63,7 +63,8 @@ def _merge_counts(register: Register) -> str:
             (SELECT count(DISTINCT record_id) FROM {register.feed_name}
                 WHERE NOT {_filled(register.key)}) AS rejected,
             (SELECT count() FROM ({_merged(register)})) AS row_count
-        FROM ({_winners(register)}) AS new LEFT JOIN {register.name} AS old USING ({register.key})"""
+        FROM ({_winners(register)}) AS new
+        LEFT JOIN {register.name} AS old USING ({register.key})"""
 
 
 def _faults(register: Register, column: str) -> str:

@@ -98,3 +98,20 @@ def renewal_budget_schedule(
     """The renewal candidates spread over ten years in priority order, within a budget."""
     rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
     return renewal.renewal_budget_schedule(rows, policy)
+
+
+@query
+def uneconomic_repairs(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The assets that cost more a year to repair than to renew."""
+    data = DataFolder(spark, data_dir)
+    return renewal.uneconomic_repairs(data.assets, data.work_orders, data.cost_lines, policy)
+
+
+@query
+def flood_resilience_review(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each suburb's flood-exposed assets: their value, backlog and missed inspections."""
+    return spatial.flood_resilience_review(DataFolder(spark, data_dir).portfolio, policy)

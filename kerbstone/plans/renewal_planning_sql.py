@@ -2,8 +2,11 @@
 
 from kerbstone.plans import per_asset_sql as per_asset
 from kerbstone.plans.business_rules_sql import MODEL_CONDITION
+from kerbstone.plans.condition_history_sql import OVERDUE_INSPECTIONS
 from kerbstone.plans.dashboard_sql import ASSET_BASE, ASSET_TYPE_SUMMARY
-from kerbstone.plans.sql_terms import likelihood, priority, recommendation, total
+from kerbstone.plans.sql_terms import AS_OF, likelihood, priority, ratio, recommendation, total
+
+_RENEWAL_COST = "0.4 * replacement_value_aud::DECIMAL(30, 2)"
 
 PRIORITY_SCORES = f"""
 SELECT asset_id, suburb, latest_condition_score, capital_pipeline_aud,
@@ -45,14 +48,13 @@ ANTI JOIN (FROM inspections WHERE inspection_date IS NOT NULL AND condition_scor
 
 RENEWAL_CANDIDATES = f"""
 SELECT asset_id, inspection_id, condition_score, {likelihood("condition_score")} AS likelihood,
-    round(0.4 * replacement_value_aud::DECIMAL(30, 2), 2) AS renewal_estimate_aud
+    round({_RENEWAL_COST}, 2) AS renewal_estimate_aud
 FROM assets JOIN ({per_asset.LATEST_CONDITION}) USING (asset_id) WHERE likelihood > 0
 """
 
 RENEWAL_FUNDING_GAP = f"""
 SELECT asset_id, current_score, {likelihood("current_score")} AS likelihood,
-    if(likelihood = 0, 0, round(likelihood * 0.4 * replacement_value_aud::DECIMAL(30, 2), 2))
-        AS need_aud,
+    if(likelihood = 0, 0, round(likelihood * {_RENEWAL_COST}, 2)) AS need_aud,
     coalesce(capital_pipeline_aud, 0) AS planned_aud, need_aud - planned_aud AS gap_aud
 FROM assets
 LEFT JOIN ({per_asset.CURRENT_SCORES}) USING (asset_id)
@@ -82,3 +84,33 @@ FROM (
     FROM assets GROUP BY 1, 2
 )
 """
+
+UNECONOMIC_REPAIRS = f"""
+SELECT *, {ratio("renewal_estimate_aud", "yearly_repairs_aud", 1)} AS payback_years
+FROM (
+    SELECT asset_id, asset_type, round({_RENEWAL_COST}, 2) AS renewal_estimate_aud,
+        {ratio(_RENEWAL_COST, "expected_life_years")} AS yearly_renewal_aud,
+        {ratio("365.25 * repairs", f"{AS_OF} - DATE '2023-12-31'")} AS yearly_repairs_aud
+    FROM assets JOIN (
+        SELECT asset_id, sum(amount_aud) AS repairs FROM ({per_asset.WORK_ORDER_COSTS})
+        WHERE planned_unplanned = 'Unplanned' AND work_date BETWEEN DATE '2024-01-01' AND {AS_OF}
+        GROUP BY 1
+    ) USING (asset_id)
+    WHERE expected_life_years BETWEEN 1 AND 300
+)
+WHERE renewal_estimate_aud > 0 AND yearly_repairs_aud > yearly_renewal_aud
+"""
+
+FLOOD_RESILIENCE_REVIEW = f"""
+SELECT suburb, count() AS exposed_assets, {total("replacement_value_aud")} AS exposed_value_aud,
+    count() FILTER (current_score < 2.5) AS poor_assets,
+    {total("replacement_value_aud", "current_score < 2.5")} AS poor_value_aud,
+    count() FILTER (current_score < 2.5 AND assets.asset_type = 'Drainage Line')
+        AS poor_drainage_lines,
+    count(cycle_days) AS overdue_assets
+FROM (SELECT DISTINCT asset_id, suburb FROM locations WHERE flood_risk_zone = 'High')
+JOIN assets USING (asset_id)
+LEFT JOIN ({per_asset.CURRENT_SCORES}) USING (asset_id)
+LEFT JOIN ({OVERDUE_INSPECTIONS}) USING (asset_id)
+GROUP BY 1 ORDER BY poor_value_aud DESC, suburb NULLS FIRST
+"""

@@ -1,11 +1,12 @@
-"""DuckDB expressions that the SQL statements of the queries share. They assume the default policy."""
+"""DuckDB expressions that the queries' SQL statements share. They assume the default policy."""
 
 AS_OF = "DATE '2026-03-24'"
 
 
 def ratio(numerator: str, denominator: str, places: int = 2) -> str:
     """An exact quotient rounded half away from zero, worked out in whole numbers."""
-    top, bottom = (f"(({it})::DECIMAL(38, 6) * 1000000)::HUGEINT" for it in (numerator, denominator))
+    top = f"(({numerator})::DECIMAL(38, 6) * 1000000)::HUGEINT"
+    bottom = f"(({denominator})::DECIMAL(38, 6) * 1000000)::HUGEINT"
     units = f"(2 * {10**places} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"((sign({top}) * sign({bottom}) * ({units}))::DECIMAL(32) * {10**-places:.{places}f})"
 

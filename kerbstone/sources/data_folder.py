@@ -27,12 +27,16 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_portfolio(portfolio: Portfolio, folder: str) -> Portfolio:
     """Write the five registers as a data folder, and return the stored copies."""
     spark = portfolio.assets.sparkSession
-    in_parallel(spark, lambda it: write_table(portfolio[it], folder, it.name), schemas.REGISTERS)
+
+    def write(register: Register) -> None:
+        write_table(portfolio[register], folder, register.name)
+
+    in_parallel(spark, write, schemas.REGISTERS)
     return DataFolder(spark, folder).portfolio
 
 
 class DataFolder:
-    """Opens a table only when it is asked for, and with its declared schema: nothing is inferred."""
+    """Opens a table only when it is asked for, with its declared schema: nothing is inferred."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = tuned(spark)

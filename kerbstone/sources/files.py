@@ -12,12 +12,12 @@ from kerbstone.errors import UnsafeOutputError
 
 
 def child(folder: str, *names: str) -> str:
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches just this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -80,6 +80,9 @@ class AppendTable(_CommittedFolders):
     def read(self) -> DataFrame:
         return self._scan(*self._commits)
 
+    def last_appended(self) -> DataFrame:
+        return self._scan(*self._commits[-1:])
+
 
 class KeyedTable(_CommittedFolders):
     """A table in which newly written rows replace all earlier rows with their non-null key.
@@ -97,7 +100,7 @@ class KeyedTable(_CommittedFolders):
 
     def upsert(self, rows: DataFrame, tag: str = "upsert") -> None:
         self._commit(rows, _DELTA if self.version else _SNAPSHOT, tag)
-        snapshot, *deltas = (files.size_in_bytes(self.spark, it.path) for it in self._live())
+        snapshot, *deltas = [files.size_in_bytes(self.spark, live.path) for live in self._live()]
         if len(deltas) >= _MAX_DELTAS or sum(deltas) > snapshot * _MAX_DELTA_SHARE:
             self.replace(self.read(), tag)
 
@@ -107,17 +110,23 @@ class KeyedTable(_CommittedFolders):
         snapshot = self._scan(*live[:1])
         if len(live) == 1:
             return snapshot
-        changes = union_all(self._scan(it).withColumn("_commit", F.lit(it.number)) for it in live[1:])
+        changes = union_all(
+            self._scan(delta).withColumn("_commit", F.lit(delta.number)) for delta in live[1:]
+        )
         kept = snapshot.join(changes, self.key, "anti").select(snapshot.columns)
         if len(live) > 2:
             newest = changes.groupBy(self.key).agg(F.max("_commit").alias("_commit"))
             changes = changes.join(newest, [self.key, "_commit"], "semi")
         return kept.unionByName(changes.drop("_commit"))
 
+    def was_rewritten_since(self, version: int) -> bool:
+        """Whether a new snapshot has been written after ``version``."""
+        return self._live()[0].number > version
+
     def upserted_since(self, version: int) -> DataFrame:
         """Every row that an upsert wrote after ``version``, replaced ones included."""
-        deltas = [it for it in self._commits if it.number > version and it.kind == _DELTA]
-        return self._scan(*deltas) if deltas else self.read().where(F.lit(False))
+        later = [commit for commit in self._commits if commit.number > version]
+        return self._scan(*[commit for commit in later if commit.kind == _DELTA])
 
     def superseded_folders(self) -> list[str]:
         """The folders that the present version of the table no longer reads."""

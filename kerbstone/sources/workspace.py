@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.errors import NoSharedFolderError
-from kerbstone.sources.files import child, resolve
+from kerbstone.sources.files import child, literal_glob, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,39 +20,42 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may fall back on a local one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise NoSharedFolderError(
-                f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
-            )
-        folder = tempfile.mkdtemp(prefix="kerbstone-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise NoSharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return child(shared_folder(spark), f"kerbstone-{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder inside the shared folder. It is removed when the application ends."""
+    folder = child(shared_folder(spark), f"kerbstone-{purpose}-{uuid.uuid4().hex}")
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a :func:`fresh_folder` and remove it again when the block ends."""
+    """Make a :func:`fresh_folder` and remove it as soon as the block ends."""
     folder = fresh_folder(spark, purpose)
-    system, location = resolve(spark, folder)
-    system.mkdirs(location)
     try:
         yield folder
     finally:
+        system, location = resolve(spark, folder)
         system.delete(location, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and go on from the saved copy, with no lineage behind it."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialised(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and go on from a copy written to a :func:`fresh_folder`.
+
+    This cuts lineage as a checkpoint does, but later steps read only the columns they need, and the
+    planner knows the table's true size.
+    """
+    path = child(fresh_folder(rows.sparkSession, "step"), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
 @contextmanager

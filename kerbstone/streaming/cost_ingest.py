@@ -51,7 +51,8 @@ class CostIngest(StreamJob):
             return records
         lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
         seen = union_all(table.select("record_id") for table in stored)
-        return records.join(seen.where(F.col("record_id").between(lowest, highest)), "record_id", "anti")
+        in_range = F.col("record_id").between(lowest, highest)
+        return records.join(seen.where(in_range), "record_id", "anti")
 
     def result(self) -> DataFrame:
         columns = ["record_id", *COST_LINES.columns, "outcome"]

@@ -1,11 +1,12 @@
 """Each asset's current condition, as inspections arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import is_true
 from kerbstone.functions.scoring import is_poor
 from kerbstone.operators.condition import INSPECTION_ORDER, dated
+from kerbstone.operators.frames import window_by
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
@@ -33,7 +34,7 @@ class LatestCondition(StreamJob):
         counts = arrivals.groupBy("asset_id").agg(F.count("*").alias("inspection_count"))
         if self.assets.version:
             known = self.assets.read().join(counts, "asset_id", "semi")
-            findings = findings.unionByName(known.select("asset_id", F.explode("last").alias("finding")))
+            findings = findings.union(known.select("asset_id", F.explode("last")))
             counts = (
                 counts.unionByName(known.select(counts.columns))
                 .groupBy("asset_id")
@@ -46,7 +47,9 @@ class LatestCondition(StreamJob):
         turned = is_poor(current["condition_score"], self.policy) & ~is_poor(previous, self.policy)
         return self.assets.read().select(
             "asset_id",
-            *[current[it].alias(it) for it in ("inspection_id", "inspection_date", "condition_score")],
+            current["inspection_id"].alias("inspection_id"),
+            current["inspection_date"].alias("inspection_date"),
+            current["condition_score"].alias("condition_score"),
             previous.alias("previous_score"),
             "inspection_count",
             is_true(turned).alias("turned_poor"),
@@ -55,11 +58,12 @@ class LatestCondition(StreamJob):
 
 def _last_two(findings: DataFrame) -> DataFrame:
     """Spark applies the rank limit before the shuffle too, so a task sends two rows per asset."""
-    newest_first = Window.partitionBy(F.xxhash64("asset_id"), "asset_id").orderBy(F.desc("finding"))
+    newest_first = window_by("asset_id").orderBy(F.desc("finding"))
+    with_previous = F.array_compact(F.array("finding", F.lead("finding").over(newest_first)))
     return (
         findings.withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= 2)
-        .withColumn("last", F.array_compact(F.array("finding", F.lead("finding").over(newest_first))))
+        .withColumn("last", with_previous)
         .where(F.col("recency") == 1)
         .select("asset_id", "last")
     )

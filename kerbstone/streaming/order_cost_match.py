@@ -1,13 +1,12 @@
 """Matching invoices to work orders while both are arriving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import differs
 from kerbstone.operators.skew import join_parent
 from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import AppendTable
-from kerbstone.sources.workspace import cached
 from kerbstone.streaming.job import StreamJob
 
 _ORDER = ("work_order_id", "asset_id", "work_date")
@@ -15,10 +14,11 @@ _LINE = ("cost_id", "work_order_id", "line_asset_id", "cost_date", "amount_aud")
 
 
 class OrderCostMatch(StreamJob):
-    """Appends to ``matches`` each line that is dated up to ``max_lag_days`` after its order.
+    """Matches each line that is dated up to ``max_lag_days`` after its order.
 
-    Orders are kept, and so are the lines that came before theirs. An order arrives only once, so a
-    line is settled the moment both are there, and most lines need never be kept at all.
+    Matches are appended to ``outcomes``. So is a line that comes before its order, without a work
+    date, and it also waits in ``early_lines``. An order arrives only once, so a line is settled the
+    moment both are there, and no later batch looks at a settled line again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 90):
@@ -26,7 +26,7 @@ class OrderCostMatch(StreamJob):
         self.max_lag_days = max_lag_days
         self.orders = AppendTable(spark, child(folder, "orders"))
         self.early_lines = AppendTable(spark, child(folder, "early_lines"))
-        self.matches = AppendTable(spark, child(folder, "matches"))
+        self.outcomes = AppendTable(spark, child(folder, "outcomes"))
 
     @staticmethod
     def interleave(work_orders: DataFrame, cost_lines: DataFrame) -> DataFrame:
@@ -38,29 +38,34 @@ class OrderCostMatch(StreamJob):
         return orders.select(*_ORDER).unionByName(lines.select(*_LINE), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        new_orders = batch.where(F.col("cost_id").isNull()).select(*_ORDER)
-        new_lines = batch.where(F.col("cost_id").isNotNull()).select(*_LINE)
-        self.orders.append(new_orders, tag)
-        with cached(join_parent(new_lines, self.orders.read(), "work_order_id", "cost_id")) as lines:
-            pairs = lines
-            if self.early_lines.version:
-                early = self.early_lines.read()
-                pairs = pairs.unionByName(
-                    join_parent(early, new_orders, "work_order_id", "cost_id", how="inner")
-                )
-            self.matches.append(self._in_time(pairs), tag)
-            self.early_lines.append(lines.where(F.col("work_date").isNull()).select(*_LINE), tag)
+        self.orders.append(batch.where(F.col("cost_id").isNull()).select(*_ORDER), tag)
+        pairs = self._pair_new_lines(batch.where(F.col("cost_id").isNotNull()).select(*_LINE))
+        if self.early_lines.version:
+            waiting, new_orders = self.early_lines.read(), self.orders.last_appended()
+            settled = join_parent(waiting, new_orders, "work_order_id", "cost_id", how="inner")
+            pairs = pairs.unionByName(settled)
+        is_early = F.col("work_date").isNull()
+        self.outcomes.append(pairs.where(is_early | _lag().between(0, self.max_lag_days)), tag)
+        self.early_lines.append(self.outcomes.last_appended().where(is_early).select(*_LINE), tag)
 
-    def _in_time(self, pairs: DataFrame) -> DataFrame:
-        lag = F.datediff("cost_date", "work_date")
-        return pairs.where(lag.between(0, self.max_lag_days)).select(
+    def _pair_new_lines(self, lines: DataFrame) -> DataFrame:
+        """Each line with its order, if that has come. Other stored orders are read, not moved."""
+        orders = self.orders.read()
+        if self.orders.version > 1:
+            orders = orders.join(lines.select("work_order_id").distinct(), "work_order_id", "semi")
+        return join_parent(lines, orders, "work_order_id", row_id="cost_id")
+
+    def result(self) -> DataFrame:
+        matches = self.outcomes.read().where(F.col("work_date").isNotNull())
+        return matches.select(
             "cost_id",
             *_ORDER,
             "cost_date",
             "amount_aud",
-            lag.alias("lag_days"),
+            _lag().alias("lag_days"),
             differs("asset_id", "line_asset_id").alias("asset_differs"),
         )
 
-    def result(self) -> DataFrame:
-        return self.matches.read()
+
+def _lag() -> Column:
+    return F.datediff("cost_date", "work_date")

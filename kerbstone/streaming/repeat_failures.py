@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import total
 from kerbstone.functions.labels import is_reactive
+from kerbstone.operators.frames import window_by
 from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
@@ -37,21 +38,21 @@ class RepeatFailures(StreamJob):
         self.episodes.upsert(self._fuse(spans), tag)
 
     def _fuse(self, spans: DataFrame) -> DataFrame:
-        """Merge spans that overlap or nearly do. An asset has at most two spans per calendar day."""
-        asset = [F.xxhash64("asset_id"), "asset_id"]
-        history = Window.partitionBy(*asset).orderBy("first_date", "last_date")
+        """Merge spans that overlap or nearly do. An asset has at most two spans for each day."""
+        history = window_by("asset_id").orderBy("first_date", "last_date")
         reached = F.max("last_date").over(history.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            spans.withColumn("opens", F.datediff("first_date", reached) > self.max_gap_days)
+            spans.repartition("asset_id")
+            .withColumn("opens", F.datediff("first_date", reached) > self.max_gap_days)
             .withColumn("episode", F.count_if("opens").over(history))
-            .groupBy(*asset, "episode")
+            .groupBy("asset_id", "episode")
             .agg(
                 F.min("first_date").alias("first_date"),
                 F.max("last_date").alias("last_date"),
                 F.sum("work_orders").alias("work_orders"),
                 F.sum("labor_hours").cast("decimal(24,1)").alias("labor_hours"),
             )
-            .select("asset_id", "first_date", "last_date", "work_orders", "labor_hours")
+            .drop("episode")
         )
 
     def result(self) -> DataFrame:

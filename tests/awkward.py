@@ -106,7 +106,8 @@ def _feed(draw: random.Random, register: Register, stored: list[dict]) -> list[d
         for field in register.schema:
             if draw.random() < 0.1:
                 text = [None, "", "  ", f" {raw[field.name]} ", f"\t{raw[field.name]}\xa0"]
-                raw[field.name] = draw.choice({TEXT: text, DATE: _RAW_DAYS}.get(field.dataType, _RAW_NUMBERS))
+                dirt = {TEXT: text, DATE: _RAW_DAYS}.get(field.dataType, _RAW_NUMBERS)
+                raw[field.name] = draw.choice(dirt)
         exported_at = draw.choice(["2026-01-31 23:59:59", "2026-02-01 00:00:00"])
         records.append({"record_id": record_id, "exported_at": exported_at, **raw})
     records += draw.choices(records, k=len(records) // 4)

@@ -38,7 +38,7 @@ def _typed(value: object, data_type: DataType) -> object:
 
 
 def arrow_table(schema: StructType, rows: Rows) -> pa.Table:
-    typed = [{name: _typed(it, schema[name].dataType) for name, it in row.items()} for row in rows]
+    typed = [{name: _typed(row[name], schema[name].dataType) for name in row} for row in rows]
     return pa.Table.from_pylist(typed, to_arrow_schema(schema))
 
 

@@ -37,12 +37,15 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def plain(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, with decimals as floats."""
-    return [tuple(float(it) if isinstance(it, Decimal) else it for it in row) for row in rows]
+    return [
+        tuple(float(value) if isinstance(value, Decimal) else value for value in row)
+        for row in rows
+    ]
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """:func:`plain` rows, sorted with nulls first."""
-    return sorted(plain(rows), key=lambda row: [(it is not None, it) for it in row])
+    return sorted(plain(rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

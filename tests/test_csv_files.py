@@ -16,7 +16,8 @@ from kerbstone.sources import csv_files
 from tests.builders import table
 from tests.comparison import in_order, rows_of
 
-TEXTS = ["a\nb", "a\r\nb", "a\rb", " pad ", 'q"q', '"', '""', "b\\", 'b\\"c', "a,b\\", "#x", "\t", "é"]
+TEXTS = ["a\nb", "a\r\nb", "a\rb", " pad ", 'q"q', '"', '""', "b\\", 'b\\"c', "a,b\\"]
+TEXTS += ["#x", "\t", "é"]
 HEADER = ",".join(ASSETS.columns)
 
 
@@ -45,7 +46,7 @@ def test_written_text_survives_both_readers(spark, tmp_path):
     assert len(files) > 1
     assert all(records[0] == ASSETS.columns for records in files)
     expected = sorted((text, text) for text in texts)
-    assert sorted((it[0], it[-1]) for records in files for it in records[1:]) == expected
+    assert sorted((row[0], row[-1]) for records in files for row in records[1:]) == expected
     read_back = csv_files.read_written_csv(spark, path, ASSETS.columns)
     assert rows_of(read_back, "asset_id", "status") == expected
 
@@ -64,8 +65,10 @@ def test_text_survives_reading_whatever_the_line_ends(spark, tmp_path, line_ends
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     backwards = ",".join(["Status", *reversed(ASSETS.columns), "note"])
-    (tmp_path / "north [1].csv").write_text(f"﻿{HEADER}\nA,,,2020-02-03 10:00,3.9,1.005,,,Active")
-    (tmp_path / "south.csv.gz").write_bytes(gzip.compress(f"{backwards}\nx,Retired,,,n/a,,2020,,,B,y,z\n".encode()))
+    north = f"{HEADER}\nA,,,2020-02-03 10:00,3.9,1.005,,,Active"
+    south = f"{backwards}\nx,Retired,,,n/a,,2020,,,B,y,z\n"
+    (tmp_path / "north [1].csv").write_text(north, encoding="utf-8-sig")
+    (tmp_path / "south.csv.gz").write_bytes(gzip.compress(south.encode()))
     assert rows_of(csv_files.read_csv_table(spark, str(tmp_path), ASSETS)) == [
         ("A", None, None, date(2020, 2, 3), 3, 1.01, None, None, "Active"),
         ("B", None, None, None, None, None, None, None, "Retired"),
@@ -97,9 +100,10 @@ def test_a_sorted_report_stays_sorted_across_files(spark, tmp_path, configure):
 
     files = records_by_file(path)
     assert len(files) == 12
-    assert [int(it[0]) for records in files for it in records[1:]] == list(range(499, -1, -1))
+    written = [row[0] for records in files for row in records[1:]]
+    assert written == [str(number) for number in reversed(range(500))]
     numbered = csv_files.with_row_position(csv_files.read_written_csv(spark, path, report.columns))
-    assert rows_of(numbered, "row_position", "id") == [(it, str(500 - it)) for it in range(1, 501)]
+    assert rows_of(numbered, "row_position", "id") == list(enumerate(written, start=1))
 
 
 def test_an_empty_report_replaces_an_earlier_one_with_a_header(spark, tmp_path):
@@ -110,8 +114,9 @@ def test_an_empty_report_replaces_an_earlier_one_with_a_header(spark, tmp_path):
 
 def test_nothing_but_an_earlier_result_is_ever_replaced(spark, tmp_path):
     path = csv_files.write_csv(spark.range(5), str(tmp_path), "report")
+    its_own_rows = csv_files.read_written_csv(spark, path, ["id"])
     with pytest.raises(UnsafeOutputError, match="reads"):
-        csv_files.write_csv(csv_files.read_written_csv(spark, path, ["id"]), str(tmp_path), "report")
+        csv_files.write_csv(its_own_rows, str(tmp_path), "report")
     Path(path, "notes.txt").write_text("keep me")
     with pytest.raises(UnsafeOutputError, match="notes"):
         csv_files.write_csv(spark.range(5), str(tmp_path), "report")

@@ -69,7 +69,8 @@ def test_publishing_again_after_a_stop_leaves_the_six_reports(spark, tmp_path, t
         as_text = [["" if value is None else str(value) for value in row] for row in rows]
         assert read_report(output / report) == ({tuple(columns)}, as_text)
         control = columns.index(dashboard.CONTROL_COLUMNS[report])
-        assert (row_count, control_total) == (len(rows), sum(Decimal(it[control] or 0) for it in rows))
+        assert row_count == len(rows)
+        assert control_total == sum(Decimal(row[control] or 0) for row in rows)
 
 
 @pytest.mark.parametrize("job", [dashboard.publish_dashboard, exchange.import_sql_tables])

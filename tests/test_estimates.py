@@ -60,14 +60,16 @@ def test_assets_reached_are_counted_once_per_month_and_per_year(spark, data_dir)
         month = int(label[:4]) * 12 + int(label[5:])
         assert orders == len(served[kind, month])
         assert_estimate(in_month, len(set(served[kind, month])))
-        assert_estimate(in_year, len({it for back in range(12) for it in served[kind, month - back]}))
+        trailing_year = {asset for back in range(12) for asset in served[kind, month - back]}
+        assert_estimate(in_year, len(trailing_year))
 
 
 def test_the_sketches_keep_their_accuracy_on_groups_too_large_to_hold_exactly(spark):
     size, number = 200_000, F.col("id")
+    ids = ["work_order_id", "linked_work_order_id", "asset_id"]
     rows = spark.range(size).withColumns(
         {
-            **dict.fromkeys(["work_order_id", "linked_work_order_id", "asset_id"], number.cast("string")),
+            **dict.fromkeys(ids, number.cast("string")),
             "maintenance_type": F.lit("Routine Servicing"),
             "work_date": F.make_date(F.lit(2025), number % 2 + 1, F.lit(1)),
             "amount_aud": (number * 7919 % size).cast("decimal(18,2)"),

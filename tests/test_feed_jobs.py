@@ -15,7 +15,9 @@ from kerbstone.schemas import ASSETS, COST_LINES, INSPECTIONS, LOCATIONS, REGIST
 from tests.builders import feed, portfolio
 from tests.comparison import assert_matches_sql, rows_of
 
-KEYLESS_COST_RECORDS = "SELECT DISTINCT * FROM cost_feed WHERE coalesce(trim(cost_id, ' '), '') = ''"
+KEYLESS_COST_RECORDS = """
+SELECT DISTINCT * FROM cost_feed WHERE coalesce(trim(cost_id, ' '), '') = ''
+"""
 
 
 def test_a_merge_completes_after_a_stop_and_merging_again_changes_nothing(
@@ -50,7 +52,8 @@ def test_deliveries_may_come_in_any_order_twice_and_after_a_stop(
     spark, awkward_dir, tmp_path, stop_at_write
 ):
     data = DataFolder(spark, awkward_dir)
-    january, february = (data.feed(COST_LINES).where(f"month(exported_at) = {it}") for it in (1, 2))
+    january = data.feed(COST_LINES).where("month(exported_at) = 1")
+    february = data.feed(COST_LINES).where("month(exported_at) = 2")
     ledger = StoredRegister(spark, str(tmp_path), COST_LINES)
     ledger.seed(data.cost_lines)
     stop_at_write("cost_lines/.*delta")
@@ -81,26 +84,30 @@ def test_a_refresh_that_stopped_before_the_base_is_completed_by_the_next(
 
 
 def test_only_the_assets_that_gain_or_lose_a_row_are_rebuilt(spark, tmp_path):
-    def repair(work_order_id, asset_id):
-        return {"work_order_id": work_order_id, "asset_id": asset_id, "planned_unplanned": "Unplanned"}
+    def repair(order, asset):
+        return {"work_order_id": order, "asset_id": asset, "planned_unplanned": "Unplanned"}
 
-    def line(asset_id, link):
-        return {"cost_id": "C", "asset_id": asset_id, "linked_work_order_id": link, "amount_aud": "5"}
+    def line(asset, link):
+        return {"cost_id": "C", "asset_id": asset, "linked_work_order_id": link, "amount_aud": "5"}
 
-    def finding(asset_id):
-        return {"inspection_id": "I", "asset_id": asset_id, "inspection_date": "2025-01-01"}
+    def finding(asset):
+        return {"inspection_id": "I", "asset_id": asset, "inspection_date": "2025-01-01"}
 
-    touched = [f"{end} {row}" for row in ("site", "finding", "order", "line", "link") for end in ("old", "new")]
-    untouched = [f"other {number}" for number in range(5000)]
+    moved = ("site", "finding", "order", "line", "link")
+    touched = [f"{end} {row}" for row in moved for end in ("old", "new")]
+    others = [{"asset_id": f"other {number}"} for number in range(9000)]
+    assets = [*({"asset_id": asset} for asset in touched), *others]
+    orders = [repair("W1", "old order"), repair("W2", "old link"), repair("W3", "new link")]
+    misbooked = line("other 1", "W1") | {"cost_id": "stays"}
     store = PortfolioStore(spark, str(tmp_path))
     store.seed(
         portfolio(
             spark,
-            assets=[{"asset_id": it, "install_date": "2016-03-24"} for it in touched + untouched],
-            locations=[{"location_id": "L", "asset_id": "old site", "suburb": "Ashby"}],
-            inspections=[finding("old finding")],
-            work_orders=[repair("W1", "old order"), repair("W2", "old link"), repair("W3", "new link")],
-            cost_lines=[line("old line", "W2")],
+            assets=[asset | {"install_date": "2016-03-24"} for asset in assets],
+            locations=[{"location_id": "L", "asset_id": "old site", "suburb": "Ashby"}, *others],
+            inspections=[finding("old finding"), *others],
+            work_orders=[*orders, *others],
+            cost_lines=[line("old line", "W2"), misbooked, *others],
         )
     )
     records = {

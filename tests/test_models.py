@@ -79,7 +79,9 @@ def other_future_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", HELD_OUT, ids=lambda query: query.__name__)
-def test_every_row_is_estimated_without_a_look_at_the_future(spark, awkward_dir, other_future_dir, query):
+def test_every_row_is_estimated_without_a_look_at_the_future(
+    spark, awkward_dir, other_future_dir, query
+):
     column, (lowest, highest), statement = HELD_OUT[query]
     result = query(spark, awkward_dir)
     assert result.columns[-2] == column
@@ -126,7 +128,8 @@ def test_a_single_storm_does_not_become_a_season():
         return (100 + 10 * (month % 12)) * 1.1 ** (month // 12)
 
     history = {month: usual(month) for month in range(36)} | {14: 5000.0}
-    assert seasonal_forecast(history, range(36, 48)) == pytest.approx(list(map(usual, range(36, 48))))
+    months = range(36, 48)
+    assert seasonal_forecast(history, months) == pytest.approx([usual(month) for month in months])
     assert seasonal_forecast({}, range(2)) == [0, 0]
 
 
@@ -141,7 +144,8 @@ def test_a_linear_model_recovers_weights_through_dirty_labels(spark):
     features = Features({"x": F.col("x")}, ["kind"])
     model = fit_linear(rows, features, F.col("y"), fallback=0)
     assert model.weights["x"] == pytest.approx(2, rel=0.01)
-    assert model.effects["kind"]["bridge"] - model.effects["kind"]["road"] == pytest.approx(5, rel=0.01)
+    kinds = model.effects["kind"]
+    assert kinds["bridge"] - kinds["road"] == pytest.approx(5, rel=0.01)
 
     assert fit_linear(rows.limit(0), features, F.col("y"), fallback=3).intercept == 3
     assert fit_linear(rows, features, F.lit(4.0), fallback=0).intercept == pytest.approx(4)
@@ -154,17 +158,20 @@ def test_remaining_life_recovers_a_known_decline(spark):
         life, age = draw.choice([20, 40, 80]), draw.randint(6, 15)
         loss = 3.8 / life * draw.uniform(0.9, 1.1)
         asset = {"asset_id": f"A{number}"}
-        assets.append(asset | {"install_date": date(2026 - age, 3, 24), "expected_life_years": life})
+        installed = date(2026 - age, 3, 24)
+        assets.append(asset | {"install_date": installed, "expected_life_years": life})
         years_left[asset["asset_id"]] = max(2.5 / loss - age, 0)
         for ago in range(1, 6) if number % 4 else []:
             score = round(5 - loss * (age - ago) + draw.gauss(0, 0.1), 1)
-            inspections.append(asset | {"inspection_date": date(2026 - ago, 3, 24), "condition_score": score})
+            seen = date(2026 - ago, 3, 24)
+            inspections.append(asset | {"inspection_date": seen, "condition_score": score})
 
     tables = portfolio(spark, assets=[*assets, {"asset_id": "blank"}], inspections=inspections)
     found = learn_remaining_life(tables).toPandas().set_index("asset_id")
     assert found.drop(columns="asset_type").notna().all(axis=None)
     truth = pd.Series(years_left)
-    assert (found.remaining_years - truth).abs().mean() < 0.15 * (truth - truth.median()).abs().mean()
+    error = (found.remaining_years - truth).abs().mean()
+    assert error < 0.15 * (truth - truth.median()).abs().mean()
 
 
 def test_remaining_life_foresees_scores_better_than_the_last_inspection(spark, medium_dir):
@@ -181,4 +188,5 @@ def test_remaining_life_foresees_scores_better_than_the_last_inspection(spark, m
     )
     rows = outlook.merge(pd.DataFrame(later, columns=columns).dropna())
     foreseen = (rows.estimated_score - rows.score_loss_per_year * rows.years).clip(1, 5)
-    assert (foreseen - rows.actual).abs().mean() < 0.9 * (rows.last_known - rows.actual).abs().mean()
+    error = (foreseen - rows.actual).abs().mean()
+    assert error < 0.9 * (rows.last_known - rows.actual).abs().mean()

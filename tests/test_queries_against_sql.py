@@ -15,6 +15,7 @@ ORDERED_REPORTS = {
     "annual_condition_trend",
     "asset_type_kpis",
     "asset_type_summary",
+    "flood_resilience_review",
     "kpi_summary",
     "monthly_maintenance_trend",
     "monthly_spend_trend",

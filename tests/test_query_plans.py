@@ -15,8 +15,9 @@ REPORT_MODULES = (
     "maintenance",
     "per_asset",
 )
-REPORTS = [name for name, it in all_queries().items() if it.__module__.endswith(REPORT_MODULES)]
-ONE_ROW_SUMMARIES = {"kpi_summary", "portfolio_kpis"}
+REPORTS = [
+    name for name, query in all_queries().items() if query.__module__.endswith(REPORT_MODULES)
+]
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def plan_of(spark, small_dir, configure, capsys):
 def test_a_report_stays_in_the_jvm_and_funnels_nothing(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Arrow", plan)
-    assert ("SinglePartition" in plan) == (name in ONE_ROW_SUMMARIES)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "HashAggregate(keys=[], functions=[partial_" in gathered
 
 
 def test_the_register_is_a_top_k_over_one_partitioning_by_asset(plan_of):

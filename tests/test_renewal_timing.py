@@ -21,7 +21,7 @@ OUTLOOK = layout(
 
 
 def option_costs(asset):
-    """The cost of renewing in each planned year or later, by value iteration over the asset's age."""
+    """The cost of renewing in each planned year or later, by value iteration over age."""
 
     def yearly(start):
         score = np.maximum(start - asset["loss"] * np.arange(130), 1)
@@ -32,8 +32,8 @@ def option_costs(asset):
     for _ in range(500):
         keeping = since_new + DISCOUNT * np.append(by_age[1:], by_age[-1])
         by_age = np.minimum(keeping, asset["renewal_cost"] + keeping[0])
-    renewed, running, spent, options = asset["renewal_cost"] + by_age[0], yearly(asset["score"]), 0, []
-    for year, cost in enumerate(running):
+    renewed, spent, options = asset["renewal_cost"] + by_age[0], 0, []
+    for year, cost in enumerate(yearly(asset["score"])):
         options.append(spent + DISCOUNT**year * renewed)
         spent += DISCOUNT**year * cost
     return [*options[:YEARS], min(options[YEARS:])]

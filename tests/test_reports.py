@@ -7,7 +7,7 @@ import pytest
 from kerbstone import DataFolder
 from kerbstone.operators import audits, base, deterioration, kpis, renewal, rollups, spend
 from kerbstone.operators.condition import latest_condition
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import materialised
 from tests.builders import portfolio
 from tests.comparison import rows_of
 
@@ -33,7 +33,11 @@ def test_tied_inspections_and_several_sites_repeat_an_asset_with_its_money(spark
         spark,
         assets=[ASSET],
         locations=[{"asset_id": "A"}] * 2,
-        inspections=[inspection("2024-05-01", 1), *(inspection("2025-05-01", it) for it in (2, 3))],
+        inspections=[
+            inspection("2024-05-01", 1),
+            inspection("2025-05-01", 2),
+            inspection("2025-05-01", 3),
+        ],
         cost_lines=[line(10, "W1")],
     )
     columns = ("latest_condition_score", "total_cost_aud")
@@ -61,7 +65,8 @@ def test_a_misbooked_line_is_credited_by_order_or_by_line(spark):
 
 
 def test_monthly_volume_counts_an_order_once_per_line(spark):
-    tables = portfolio(spark, work_orders=[repair("W1"), repair("W2")], cost_lines=[line(5, "W1")] * 3)
+    orders = [repair("W1"), repair("W2")]
+    tables = portfolio(spark, work_orders=orders, cost_lines=[line(5, "W1")] * 3)
     trend = spend.monthly_spend_trend(tables.work_orders, tables.cost_lines)
     assert rows_of(trend) == [("2025-01", 4, 15, 15, 100)]
     assert rows_of(rollups.maintenance_rollup(tables.work_orders), "work_order_count") == [(2,)]
@@ -71,7 +76,8 @@ def test_recent_work_has_a_start_but_no_end(spark):
     orders = [repair("W1", "2023-12-31"), repair("W2", "2024-01-01"), repair("W3", "2027-01-01")]
     lines = [line(1, "W1"), line(10, "W2"), line(100, "W3")]
     tables = portfolio(spark, work_orders=orders, cost_lines=lines)
-    assert rows_of(rollups.recent_reactive_rollup(tables.work_orders, tables.cost_lines)) == [("A", 110)]
+    recent = rollups.recent_reactive_rollup(tables.work_orders, tables.cost_lines)
+    assert rows_of(recent) == [("A", 110)]
 
 
 def test_any_link_but_an_empty_one_makes_a_line_maintenance(spark):
@@ -82,7 +88,8 @@ def test_any_link_but_an_empty_one_makes_a_line_maintenance(spark):
 
 def test_the_annual_trend_counts_inspections_of_known_assets(spark):
     findings = [inspection("2025-01-01", 1), inspection("2025-06-01", 2.4)]
-    tables = portfolio(spark, assets=[ASSET], inspections=[*findings, inspection("2025-06-01", 1, "a")])
+    stray = inspection("2025-06-01", 1, asset_id="a")
+    tables = portfolio(spark, assets=[ASSET], inspections=[*findings, stray])
     trend = deterioration.annual_condition_trend(tables.inspections, tables.assets)
     assert rows_of(trend) == [("2025", "Bridge", 1.7, 2)]
 
@@ -124,11 +131,12 @@ def test_an_order_sees_the_same_day_as_before_and_skips_unscored_inspections(spa
 def test_a_repeated_charge_points_to_its_smallest_id(spark):
     lines = [line(5), line(5, ""), line(5), line(5, " "), line(-5), line(-5)]
     repeats = audits.duplicate_cost_postings(portfolio(spark, cost_lines=lines).cost_lines)
-    assert rows_of(repeats, "cost_id", "original_cost_id") == [("K0001", "K0000"), ("K0002", "K0000")]
+    found = rows_of(repeats, "cost_id", "original_cost_id")
+    assert found == [("K0001", "K0000"), ("K0002", "K0000")]
 
 
 def test_the_summaries_add_up_to_the_headline_totals(spark, awkward_dir):
-    rows = checkpointed(base.asset_base(DataFolder(spark, awkward_dir).portfolio))
+    rows = materialised(base.asset_base(DataFolder(spark, awkward_dir).portfolio))
     headline = {row.metric: Decimal(row.value) for row in kpis.kpi_summary(rows).collect()}
     expected = (headline["Total assets"], headline["Planned capital pipeline (AUD)"])
     for summary in (

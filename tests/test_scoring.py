@@ -43,18 +43,18 @@ def test_age_priority_and_risk_of_worked_examples(spark):
     }
     assets = [dict(zip(ASSET.fieldNames(), facts, strict=False)) for facts in examples]
     priority = scoring.priority_score("score", DEFAULT_POLICY)
-    assert evaluate(spark, assets, "age_years", "life_consumed_pct", priority) == [*examples.values()]
+    found = evaluate(spark, assets, "age_years", "life_consumed_pct", priority)
+    assert found == [*examples.values()]
     risks = evaluate(spark, assets, scoring.risk_rating("score", DEFAULT_POLICY))
     assert risks == ["Critical", "Critical", "Critical", "High", "Critical"]
 
 
 def test_the_life_term_jumps_once_the_rounded_percentage_passes_100(spark):
     sound = {"expected_life_years": 100, "replacement_value_aud": 1, "score": 5}
-    assets = [
-        {**sound, "reactive_cost_24m_aud": 0, "install_date": DEFAULT_POLICY.as_of - timedelta(days)}
-        for days in (29_206, 36_540, 36_547)
-    ]
-    found = evaluate(spark, assets, "life_consumed_pct", scoring.priority_score("score", DEFAULT_POLICY))
+    installed = [DEFAULT_POLICY.as_of - timedelta(days) for days in (29_206, 36_540, 36_547)]
+    assets = [{**sound, "reactive_cost_24m_aud": 0, "install_date": day} for day in installed]
+    priority = scoring.priority_score("score", DEFAULT_POLICY)
+    found = evaluate(spark, assets, "life_consumed_pct", priority)
     assert found == [(80.0, 7 + 10), (100.0, 7 + 12.5), (100.1, 7 + 18)]
 
 
@@ -79,7 +79,8 @@ def test_recommendation_bounds_are_strict(spark):
         (None, 0): scoring.MONITOR,
     }
     assets = [{"score": score, "reactive_cost_24m_aud": cost} for score, cost in cases]
-    assert evaluate(spark, assets, scoring.recommendation("score", DEFAULT_POLICY)) == [*cases.values()]
+    action = scoring.recommendation("score", DEFAULT_POLICY)
+    assert evaluate(spark, assets, action) == [*cases.values()]
 
 
 def test_a_state_includes_its_floor(spark):
@@ -90,8 +91,11 @@ def test_a_state_includes_its_floor(spark):
 
 def test_risk_is_judged_in_binary_floating_point(spark):
     cases = {(3.2, "Low"): "Low", (3.4, "Moderate"): "Moderate", (3.4, "moderate"): None}
-    assets = [{"score": it, "criticality": "Medium", "flood_risk_zone": zone} for it, zone in cases]
-    assert evaluate(spark, assets, scoring.risk_rating("score", DEFAULT_POLICY)) == [*cases.values()]
+    assets = [
+        {"score": score, "criticality": "Medium", "flood_risk_zone": zone} for score, zone in cases
+    ]
+    rating = scoring.risk_rating("score", DEFAULT_POLICY)
+    assert evaluate(spark, assets, rating) == [*cases.values()]
 
 
 def test_modelled_score_is_clamped_but_never_invented(spark):
@@ -109,7 +113,7 @@ def test_standard_cost_of_worked_examples(spark):
         ("Routine Servicing", 0, "No", None): 580,
         ("Storm Clean-up", 2, "No", "Bridge"): None,
     }
-    orders = frame(spark, ORDER, [dict(zip(ORDER.fieldNames(), it, strict=True)) for it in cases])
+    orders = frame(spark, ORDER, [dict(zip(ORDER.names, case, strict=True)) for case in cases])
     costs = plain(orders.select(scoring.standard_cost(DEFAULT_POLICY)).collect())
     assert [cost for (cost,) in costs] == [*cases.values()]
 
@@ -123,7 +127,8 @@ def test_the_fiscal_year_turns_on_the_first_of_july(spark):
 
 def test_a_policy_file_changes_only_what_it_names(spark, tmp_path):
     path = tmp_path / "policy.toml"
-    path.write_text("as_of = 2030-07-01\npoor_below_score = 3\n[priority.flood_zone]\nTidal = 1.5\n")
+    lines = ["as_of = 2030-07-01", "poor_below_score = 3", "[priority.flood_zone]", "Tidal = 1.5"]
+    path.write_text("\n".join(lines))
     policy = load_policy(str(path))
 
     weights = replace(DEFAULT_POLICY.priority, flood_zone={"Tidal": Decimal("1.5")})

@@ -54,7 +54,7 @@ def test_rows_of_a_hot_parent_are_spread_over_all_partitions(spark, unaided, hot
 def test_an_asset_whose_inspections_all_tie_is_spread_and_kept_whole(spark, unaided):
     inspections = (
         skewed(spark, ROWS, "7")
-        .select(F.col("key").alias("asset_id"), F.col("row_id").cast("string").alias("inspection_id"))
+        .selectExpr("key AS asset_id", "CAST(row_id AS STRING) AS inspection_id")
         .withColumn("inspection_date", F.lit("2025-01-01").cast("date"))
         .unionByName(table(spark, INSPECTIONS, []), allowMissingColumns=True)
     )

@@ -1,4 +1,4 @@
-"""The streaming jobs give the batch answer, however their input is cut up and wherever they stop."""
+"""The streaming jobs give the batch answer, however input is cut up and wherever they stop."""
 
 import random
 from datetime import date
@@ -70,10 +70,8 @@ def test_a_late_order_fuses_two_episodes(spark, tmp_path):
 
 def test_a_running_job_places_a_late_inspection_by_its_date(spark, tmp_path):
     def deliver(*findings):
-        rows = [
-            {"inspection_id": day, "asset_id": "A", "inspection_date": day, "condition_score": score}
-            for day, score in findings
-        ]
+        columns = ("inspection_id", "asset_id", "inspection_date", "condition_score")
+        rows = [dict(zip(columns, (day, "A", day, score), strict=True)) for day, score in findings]
         add_file(tmp_path, "inspections", rows)
 
     job = LatestCondition(spark, str(tmp_path / "job"))

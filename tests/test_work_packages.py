@@ -27,7 +27,7 @@ def groups_of(nodes, edges):
         if small is not large:
             large |= small
             group.update(dict.fromkeys(small, large))
-    return {frozenset(members) for members in {id(it): it for it in group.values()}.values()}
+    return {frozenset(members) for members in group.values()}
 
 
 def metres_between(here, there):
@@ -79,8 +79,11 @@ def test_packages_at_the_poles_on_the_date_line_and_in_close_calls(spark, as_if_
 
     tables = portfolio(
         spark,
-        assets=[{"asset_id": asset, "replacement_value_aud": it} for asset, it in values.items()],
-        locations=[dict(zip(("asset_id", "latitude", "longitude"), it, strict=True)) for it in sites],
+        assets=[{"asset_id": asset, "replacement_value_aud": values[asset]} for asset in values],
+        locations=[
+            {"asset_id": asset, "latitude": latitude, "longitude": longitude}
+            for asset, latitude, longitude in sites
+        ],
         inspections=[
             {"asset_id": asset, "inspection_date": "2025-01-01", "condition_score": 2}
             for asset in values

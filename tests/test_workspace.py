@@ -1,6 +1,5 @@
 """Intermediate results go to the session's shared folder, and only there."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -18,16 +17,18 @@ def session(master, configured=None):
     return spark
 
 
-def test_the_configured_folder_is_used():
-    spark = session("yarn", configured="hdfs:///shared")
-    assert workspace.fresh_folder(spark, "job").startswith("hdfs:///shared/kerbstone-job-")
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
-
-
-def test_only_a_single_machine_may_do_without_one():
+def test_only_a_single_machine_may_do_without_a_configured_folder():
+    assert workspace.shared_folder(session("yarn", "hdfs:///shared")) == "hdfs:///shared"
+    assert workspace.shared_folder(session("local[2]")).startswith("file:")
     with pytest.raises(NoSharedFolderError):
         workspace.shared_folder(session("yarn"))
-    assert Path(workspace.shared_folder(session("local[2]"))).is_dir()
+
+
+def test_materialised_rows_are_read_from_the_shared_folder(spark):
+    rows = workspace.materialised(spark.range(3))
+    shared = files.qualified(spark, workspace.shared_folder(spark))
+    assert rows.count() == 3
+    assert {files.qualified(spark, file).startswith(shared) for file in rows.inputFiles()} == {True}
 
 
 def test_a_scratch_folder_is_removed_even_after_an_error(spark):
