@@ -63,7 +63,7 @@ def priority_score(score: ColumnOrName, policy: Policy) -> Column:
 
 
 def recommendation(score: ColumnOrName, policy: Policy) -> Column:
-    """The most urgent action that applies. An unscored asset is judged on its repairs alone."""
+    """The most urgent action that applies. For an unscored asset only repairs count."""
     rules = policy.renewal
     return (
         F.when(as_column(score) < rules.immediate_below_score, RENEW_NOW)

@@ -7,13 +7,13 @@ from kerbstone.functions.exact import MONEY_TOTAL, total
 from kerbstone.operators import deterioration, kpis, renewal, spend
 from kerbstone.operators.audits import require_unique_keys
 from kerbstone.operators.base import asset_base
-from kerbstone.operators.frames import union_all
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
 from kerbstone.session import in_parallel
 from kerbstone.sources.csv_files import read_csv_portfolio, read_written_csv, write_csv
 from kerbstone.sources.data_folder import write_portfolio, write_table
-from kerbstone.sources.workspace import scratch_folder
+from kerbstone.toolkit.frames import union_all
+from kerbstone.toolkit.workspace import scratch_folder
 
 # Each report, and the column whose sum lets its receiver check that it arrived whole.
 CONTROL_COLUMNS = {

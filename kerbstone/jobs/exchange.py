@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.audits import require_unique_keys
-from kerbstone.operators.frames import union_all
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import REGISTERS, Register
 from kerbstone.session import in_parallel
 from kerbstone.sources.csv_files import read_csv_portfolio, write_csv
 from kerbstone.sources.data_folder import table_path, write_portfolio
-from kerbstone.sources.files import qualified
+from kerbstone.toolkit.files import qualified
+from kerbstone.toolkit.frames import union_all
 
 DEFAULT_DATABASE = "kerbstone"
 

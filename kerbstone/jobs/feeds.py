@@ -8,12 +8,12 @@ from pyspark.sql.types import LongType
 
 from kerbstone.operators import cleaning, merging
 from kerbstone.operators.audits import require_unique_keys
-from kerbstone.operators.frames import small_table
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import ASSETS, REGISTERS, TEXT, Register, layout
 from kerbstone.session import in_parallel
 from kerbstone.sources.data_folder import DataFolder, write_table
-from kerbstone.sources.files import child
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import small_table
 
 QUARANTINE = "quarantine"
 

@@ -15,8 +15,6 @@ from kerbstone.jobs.dashboard import write_reports
 from kerbstone.jobs.feeds import QUARANTINE
 from kerbstone.operators import merging
 from kerbstone.operators.base import asset_base
-from kerbstone.operators.frames import union_all
-from kerbstone.operators.skew import join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import (
@@ -29,9 +27,11 @@ from kerbstone.schemas import (
     Register,
 )
 from kerbstone.session import in_parallel
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import sharing_keys, union_all
+from kerbstone.toolkit.skew import join_parent
+from kerbstone.toolkit.workspace import materialised
 
 
 class StoredRegister:
@@ -142,7 +142,7 @@ class PortfolioStore:
         """The assets that an upserted row belongs to, or that the row it replaced belonged to."""
         table = self.registers[register].table
         new_rows = table.upserted_since(since)
-        rows = new_rows.unionByName(table.read(since).join(new_rows, register.key, "semi"))
+        rows = new_rows.unionByName(sharing_keys(table.read(since), new_rows, register.key))
         if register is not COST_LINES:
             return rows.select("asset_id")
         # A line also counts towards the reactive cost of its work order's asset.

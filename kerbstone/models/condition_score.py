@@ -10,9 +10,9 @@ from kerbstone.functions.exact import clamp, shortened, unrounded_mean
 from kerbstone.functions.periods import mean_day
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE, is_on_scale
 from kerbstone.models import asset_facts
-from kerbstone.models.linear import Features, LinearModel, fit_linear
+from kerbstone.models.linear import Features, LinearModel, fit_linear, on_grid
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 
 _WORN_OUT_AT_LIFE = 1.4
 
@@ -21,7 +21,7 @@ def _features() -> Features:
     """Inputs for the score on the day in column ``scored_on``. Wear slows down past full life."""
     age, life = credible_age(F.col("scored_on")), credible_life()
     used = age / F.coalesce(life, F.lit(asset_facts.USUAL_LIFE_YEARS))
-    used = F.rint(clamp(used, 0, _WORN_OUT_AT_LIFE) * 100) / 100
+    used = on_grid(clamp(used, 0, _WORN_OUT_AT_LIFE), 0.01)
     known = F.when(life.isNotNull(), used)
     return Features(
         numbers={

@@ -1,7 +1,8 @@
 """Linear and logistic models over dirty columns.
 
-MLlib does the fitting. The result is kept as named weights, which a reader can inspect like a rule
-table and which score rows as an ordinary column expression.
+Rows with equal inputs are first merged into one weighted example, so that MLlib's repeated passes
+run over a table that stops growing with the data. The result is kept as named weights, which can be
+read like a rule table and which score rows as an ordinary column expression.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import lookup
-from kerbstone.sources.workspace import cached
+from kerbstone.toolkit.workspace import materialised
 
 _MAX_LABEL_VALUES = 100
 _MIN_LABEL_WEIGHT = 10
@@ -65,10 +66,7 @@ def fit_linear(
     fallback: float,
     weight: Column | None = None,
 ) -> LinearModel:
-    """Weighted least squares with a slight ridge. Without any rows it predicts ``fallback``.
-
-    Rows with equal inputs are merged into their weighted mean first, which leaves the fit as it is.
-    """
+    """Weighted least squares with a slight ridge. Without any rows it predicts ``fallback``."""
     weight = F.lit(1.0) if weight is None else weight
     examples = (
         features.added_to(rows)
@@ -82,12 +80,19 @@ def fit_logistic(
     rows: DataFrame, features: Features, event: Column, fallback: float
 ) -> LinearModel:
     """Logistic regression with a slight ridge. Without any rows its log-odds are ``fallback``."""
-    examples = features.added_to(rows).select(
-        *features.names, event.cast("double").alias("label"), F.lit(1.0).alias("weight")
+    examples = (
+        features.added_to(rows)
+        .groupBy(*features.names, event.cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
     return _fit(examples, features, LogisticRegression(tol=1e-4), fallback)
 
 
+def on_grid(value: Column, step: float) -> Column:
+    """The nearest multiple of ``step``, which lets similar rows share one example."""
+    return F.rint(value / step) * step
+
+
 def _input(name: str) -> str:
     return f"_input_{name}"
 
@@ -98,17 +103,18 @@ def _fit(
     estimator: LinearRegression | LogisticRegression,
     fallback: float,
 ) -> LinearModel:
-    with cached(examples):
-        (total_weight,) = examples.agg(F.sum("weight")).first()
-        if not total_weight:
-            return LinearModel(features, fallback)
-        vocabulary = _common_values(examples, features.labels)
-        indicators = [F.col(_input(name)).eqNullSafe(value) for name, value in vocabulary]
-        inputs = [*map(_input, features.numbers), *(flag.cast("double") for flag in indicators)]
-        fitted = estimator.fit(
-            examples.select("label", "weight", array_to_vector(F.array(inputs)).alias("features")),
-            {estimator.weightCol: "weight", estimator.regParam: 1 / total_weight},
-        )
+    examples = materialised(examples)
+    (total_weight,) = examples.agg(F.sum("weight")).first()
+    if not total_weight:
+        return LinearModel(features, fallback)
+    vocabulary = _common_values(examples, features.labels)
+    indicators = [F.col(_input(name)).eqNullSafe(value) for name, value in vocabulary]
+    inputs = [*map(_input, features.numbers), *(flag.cast("double") for flag in indicators)]
+    fitted = estimator.fit(
+        examples.select("label", "weight", array_to_vector(F.array(inputs)).alias("features")),
+        {estimator.weightCol: "weight", estimator.regParam: 1 / total_weight},
+    )
+
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weights = {name: next(coefficients) for name in features.numbers}
     effects = {name: {} for name in features.labels}

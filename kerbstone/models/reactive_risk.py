@@ -9,13 +9,11 @@ from kerbstone.functions.credibility import credible_age, credible_life
 from kerbstone.functions.exact import clamp, or_zero, shortened, unrounded_mean
 from kerbstone.functions.labels import is_reactive, is_true
 from kerbstone.models import asset_facts
-from kerbstone.models.linear import Features, fit_logistic
+from kerbstone.models.linear import Features, fit_logistic, on_grid
 from kerbstone.operators.condition import plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import materialised
-
-_LOOKBACK_YEARS = 2
+from kerbstone.toolkit.workspace import materialised
 
 
 def learn_reactive_risk(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -24,34 +22,30 @@ def learn_reactive_risk(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -
     The model learns the year before from what was known when that began, and is then given what was
     known when last year began. Nothing dated from then on, or undated, influences a probability.
     """
-    year = policy.last_full_year
-    histories = materialised(_histories(portfolio, [year - 1, year], policy))
-    model = fit_logistic(
-        _at_start_of(histories, year - 1), _features(), F.col("had_unplanned"), fallback=0.0
-    )
+    first_year, last_year = policy.trend_years
+    years = range(min(first_year, last_year - 2), last_year + 1)
+    histories = materialised(_histories(portfolio, years, policy))
+    examples = _at_start_of_last(histories, years[:-1])
+    model = fit_logistic(examples, _features(), F.col("had_unplanned"), fallback=0.0)
     probability = shortened(1 / (1 + F.exp(-F.col("log_odds"))), 6)
-    return model.score(_at_start_of(histories, year), "log_odds").select(
+    return model.score(_at_start_of_last(histories, years), "log_odds").select(
         "asset_id", probability.alias("probability"), "had_unplanned"
     )
 
 
-def _histories(portfolio: Portfolio, years: list[int], policy: Policy) -> DataFrame:
-    """One row per asset, with its work counted per year and its mean score before each year."""
-    counted = range(years[0] - _LOOKBACK_YEARS, years[-1] + 1)
+def _histories(portfolio: Portfolio, years: range, policy: Policy) -> DataFrame:
+    """One row per asset, with its work counted per year and its score before the last two."""
     kinds = {"unplanned": is_reactive(), "other": ~is_true(is_reactive())}
     work = portfolio.work_orders.groupBy("asset_id").agg(
         *[
             F.count_if(is_kind & (F.year("work_date") == year)).alias(f"{kind}_{year}")
             for kind, is_kind in kinds.items()
-            for year in counted
+            for year in years
         ]
     )
     score, seen = F.col("condition_score"), F.year("inspection_date")
-    scores = (
-        plausible(portfolio.inspections, policy)
-        .groupBy("asset_id")
-        .agg(*[unrounded_mean(F.when(seen < year, score)).alias(f"score_{year}") for year in years])
-    )
+    means = [unrounded_mean(F.when(seen < end, score)).alias(f"score_{end}") for end in years[-2:]]
+    scores = plausible(portfolio.inspections, policy).groupBy("asset_id").agg(*means)
     return (
         asset_facts.from_registers(portfolio.assets, portfolio.locations)
         .join(work, "asset_id", "left")
@@ -59,15 +53,15 @@ def _histories(portfolio: Portfolio, years: list[int], policy: Policy) -> DataFr
     )
 
 
-def _at_start_of(histories: DataFrame, year: int) -> DataFrame:
-    """What was known of each asset when a year began, and what then happened in it."""
-    lookback = range(year - _LOOKBACK_YEARS, year)
+def _at_start_of_last(histories: DataFrame, years: range) -> DataFrame:
+    """What was known of each asset when the last of some years began, and what happened in it."""
+    *earlier, year = years
     return histories.withColumns(
         {
             "opening_day": F.lit(date(year, 1, 1)),
             "past_score": F.col(f"score_{year}"),
-            "past_unplanned": sum(F.col(f"unplanned_{past}") for past in lookback),
-            "past_other": sum(F.col(f"other_{past}") for past in lookback),
+            "past_unplanned": sum(F.col(f"unplanned_{past}") for past in earlier) / len(earlier),
+            "past_other": sum(F.col(f"other_{past}") for past in earlier) / len(earlier),
             "had_unplanned": or_zero(f"unplanned_{year}") > 0,
         }
     )
@@ -78,11 +72,11 @@ def _features() -> Features:
     life_used = credible_age(F.col("opening_day")) / credible_life()
     return Features(
         numbers={
-            "unplanned_work": F.log1p("past_unplanned"),
-            "other_work": F.log1p("past_other"),
-            "score": score - 3,
+            "unplanned_work": on_grid(F.log1p("past_unplanned"), 0.1),
+            "other_work": on_grid(F.log1p("past_other"), 0.1),
+            "score": on_grid(score - 3, 0.25),
             "score_unknown": score.isNull(),
-            "life_used": clamp(life_used, 0, 1.5) - 0.5,
+            "life_used": on_grid(clamp(life_used, 0, 1.5) - 0.5, 0.25),
         },
         labels=("asset_type", "flood_level"),
     )

@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.credibility import credible_life
 from kerbstone.functions.exact import clamp, or_zero, shortened, unrounded_mean
-from kerbstone.functions.labels import is_planned, is_reactive
+from kerbstone.functions.labels import is_planned, is_reactive, is_true
 from kerbstone.functions.periods import DAYS_PER_YEAR, mean_day, years_between
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE
 from kerbstone.models import asset_facts
 from kerbstone.models.condition_score import fit_condition, predict_condition
-from kerbstone.models.linear import Features, fit_linear
+from kerbstone.models.linear import Features, fit_linear, on_grid
 from kerbstone.operators.condition import plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 
 _SLOWEST_LOSS_PER_YEAR = 0.01
+_SLOWEST_SHARE_OF_LEARNED = 0.5
 _SMALLEST_VARIANCE = 1e-6
 # Scores cannot fall below 1, so assets near that floor would seem to have stopped wearing.
 _LEARN_LOSS_FROM_SCORE = 1.5
@@ -62,12 +63,13 @@ def _estimates(assets: DataFrame, policy: Policy) -> DataFrame:
     """Blend own and learned values, and carry the score forward to the reporting day and beyond."""
     variances, count = _variances(assets), or_zero("inspection_count")
     loss = _blend("own_loss", F.col("time_spread"), "learned_loss", variances.loss, variances)
+    slowest = F.col("learned_loss") * _SLOWEST_SHARE_OF_LEARNED
     then = _blend("mean_score", count, "learned_score", variances.score, variances)
     now = F.coalesce(then - F.col("loss") * F.col("years_since"), "predicted_score")
     years = (F.col("score") - float(policy.poor_below_score)) / F.col("loss")
     days = (F.col("years") * DAYS_PER_YEAR).cast("int")
     return (
-        assets.withColumn("loss", F.greatest(loss, F.lit(_SLOWEST_LOSS_PER_YEAR)))
+        assets.withColumn("loss", F.greatest(loss, slowest, F.lit(_SLOWEST_LOSS_PER_YEAR)))
         .withColumn("score", now)
         .withColumn("score", clamp(F.col("score"), WORST_SCORE, BEST_SCORE))
         .withColumn("years", F.greatest(years, F.lit(0.0)))
@@ -84,7 +86,11 @@ def _estimates(assets: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _histories(portfolio: Portfolio, policy: Policy) -> DataFrame:
-    """One row per asset, with the straight line through its scores and its counts of repairs."""
+    """One row per asset, with the straight line through its scores and its counts of repairs.
+
+    A minor renewal lifts the score once, which would pass for slow wear. So the line of an asset
+    that had one is left unknown.
+    """
     score, time = F.col("condition_score"), years_between(F.lit(policy.as_of), "inspection_date")
     slope = F.regr_slope(score, time)
     lines = (
@@ -103,11 +109,14 @@ def _histories(portfolio: Portfolio, policy: Policy) -> DataFrame:
     repairs = portfolio.work_orders.groupBy("asset_id").agg(
         F.count_if(is_past & is_reactive()).alias("unplanned"),
         F.count_if(is_past & is_planned()).alias("planned"),
+        F.bool_or(is_past & (F.col("maintenance_type") == "Minor Renewal")).alias("lifted"),
     )
+    line = ("own_loss", "time_spread", "misfit")
     return (
         asset_facts.from_registers(portfolio.assets, portfolio.locations)
         .join(lines, "asset_id", "left")
         .join(repairs, "asset_id", "left")
+        .withColumns({name: F.when(~is_true(F.col("lifted")), F.col(name)) for name in line})
     )
 
 
@@ -115,8 +124,8 @@ def _wear_features() -> Features:
     return Features(
         numbers={
             "ageing_speed": asset_facts.USUAL_LIFE_YEARS / credible_life() - 1,
-            "unplanned_work": F.rint(F.log1p("unplanned")),
-            "planned_work": F.rint(F.log1p("planned")),
+            "unplanned_work": on_grid(F.log1p("unplanned"), 1),
+            "planned_work": on_grid(F.log1p("planned"), 1),
         },
         labels=("asset_type", "flood_level"),
     )

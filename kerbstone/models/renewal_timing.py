@@ -26,7 +26,7 @@ from kerbstone.functions.periods import fiscal_year_label
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE, renewal_cost
 from kerbstone.operators.funding import fund_in_order
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 
 _LONGEST_CYCLE_YEARS = 120
 _POOL_STEPS = 25

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import or_zero, total
 from kerbstone.functions.periods import month_label, month_number, month_of
-from kerbstone.operators.frames import hash_first
 from kerbstone.operators.rollups import order_totals
-from kerbstone.operators.skew import join_parent
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.frames import hash_first
+from kerbstone.toolkit.skew import join_parent
+from kerbstone.toolkit.workspace import materialised
 
 _HISTORY_MONTHS = 60
 

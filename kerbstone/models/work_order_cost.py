@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.credibility import credible_hours
 from kerbstone.functions.exact import shortened
-from kerbstone.models.linear import Features, fit_linear
+from kerbstone.models.linear import Features, fit_linear, on_grid
 from kerbstone.operators.rollups import with_asset_columns, with_order_totals
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 
 _LABELS = ("maintenance_type", "asset_type", "contractor_used")
 _USUAL_HOURS = 8
@@ -49,7 +49,7 @@ def learn_work_order_cost(
 
 def _features(policy: Policy) -> Features:
     """Sizes are put on a fine grid and dates on years, so that many orders share one example."""
-    size = F.rint(F.log(credible_hours() / _USUAL_HOURS) * 20) / 20
+    size = on_grid(F.log(credible_hours() / _USUAL_HOURS), 0.05)
     kinds = (*policy.work.planned_types, *policy.work.unplanned_types)
     return Features(
         numbers={

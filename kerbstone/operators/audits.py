@@ -13,13 +13,13 @@ from kerbstone.functions.labels import CAPITAL, OPERATIONAL, PLANNED_CAPITAL, di
 from kerbstone.functions.parsing import is_blank
 from kerbstone.functions.scoring import condition_states, is_on_scale
 from kerbstone.operators.condition import latest_condition
-from kerbstone.operators.frames import union_all
 from kerbstone.operators.rollups import cost_rollup, with_reactive_order
-from kerbstone.operators.skew import find_hot_keys, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import COST_LINES, INSPECTIONS, LOCATIONS, TEXT, WORK_ORDERS, Register
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.frames import union_all
+from kerbstone.toolkit.skew import find_hot_keys, salted_join
+from kerbstone.toolkit.workspace import materialised
 
 _EXAMPLES_IN_ERROR = 5
 _SAME_CHARGE = ("asset_id", "cost_date", "cost_type", "amount_aud", "linked_work_order_id")
@@ -211,7 +211,7 @@ def duplicate_cost_postings(cost_lines: DataFrame) -> DataFrame:
         .withColumn("digest", F.xxhash64("charge"))
     )
     hot = find_hot_keys(charges, ["digest"], "cost_id")
-    shared = charges.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    shared = materialised(charges.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
     suspects = materialised(salted_join(charges, shared, ["digest"], "inner", left_hot=hot))
     originals = suspects.groupBy("digest", "charge").agg(F.min("cost_id").alias("original_cost_id"))
     return (

@@ -14,9 +14,9 @@ from kerbstone.functions.exact import or_zero
 from kerbstone.functions.scoring import lifecycle
 from kerbstone.operators.condition import FINDINGS, latest_with_hot_keys
 from kerbstone.operators.rollups import cost_rollup, maintenance_rollup, reactive_history
-from kerbstone.operators.skew import HotKeys, join_children, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
+from kerbstone.toolkit.skew import HotKeys, join_children, salted_join
 
 _SITE = ("suburb", "ward", "precinct", "flood_risk_zone")
 _COSTS = ("total_cost_aud", "maintenance_spend_aud", "operational_cost_aud")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import in_high_flood_zone, lookup
 from kerbstone.functions.scoring import is_on_scale
-from kerbstone.operators.frames import last_per_key, window_by
-from kerbstone.operators.skew import HotKeys, find_hot_keys
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.toolkit.frames import last_per_key, window_by
+from kerbstone.toolkit.skew import HotKeys, find_hot_keys
 
 INSPECTION_ORDER = ("inspection_date", "inspection_id")
 FINDINGS = ("condition_score", "condition_state", "defect_count", "risk_rating")
@@ -40,7 +40,12 @@ def latest_condition(inspections: DataFrame, ties: str = "all") -> DataFrame:
 def latest_with_hot_keys(
     inspections: DataFrame, ties: str = "all"
 ) -> tuple[DataFrame, HotKeys | None]:
-    """:func:`latest_condition`, and the assets with so many ties that a join must split them."""
+    """:func:`latest_condition`, and the assets with so many ties that a join must split them.
+
+    Inspections are shuffled once, by asset, and stay partitioned that way for the joins that
+    follow. An asset with a huge history is cut down to its last day beforehand, and sliced if that
+    is still too much for one task.
+    """
     columns = ["inspection_id", "asset_id", "inspection_date", *FINDINGS]
     rows = dated(inspections)
     if ties == "one":

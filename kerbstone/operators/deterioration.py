@@ -13,9 +13,9 @@ from kerbstone.functions.exact import rounded_mean, rounded_ratio, total, unroun
 from kerbstone.functions.periods import DAYS_PER_YEAR, falls_in, year_label
 from kerbstone.functions.scoring import condition_state, condition_states, is_poor
 from kerbstone.operators.condition import INSPECTION_ORDER, dated, plausible
-from kerbstone.operators.frames import last_per_key, window_by
-from kerbstone.operators.skew import find_hot_keys, join_parent, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.toolkit.frames import last_per_key, window_by
+from kerbstone.toolkit.skew import find_hot_keys, join_parent, salted_join
 
 _SCORE = "condition_score"
 

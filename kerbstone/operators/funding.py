@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName
-from kerbstone.operators.ordering import accumulate
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.ordering import accumulate
+from kerbstone.toolkit.workspace import materialised
 
 
 def fund_in_order(

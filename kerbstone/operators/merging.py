@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.cleaning import clean, lacks_key
-from kerbstone.operators.frames import last_per_key
 from kerbstone.schemas import Register
+from kerbstone.toolkit.frames import last_per_key, sharing_keys
 
 RECORD_VERSION = ("exported_at", "record_id")
 CHANGES = ("inserted", "updated", "unchanged")
@@ -56,7 +56,7 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame, register: Register)
     Only stored rows that came from a feed can beat one, so the rest are not read.
     """
     version = F.struct(*RECORD_VERSION)
-    from_feeds = stored.where(F.col("record_id").isNotNull())
+    from_feeds = sharing_keys(stored.where(F.col("record_id").isNotNull()), winners, register.key)
     applied = from_feeds.select(register.key, version.alias("_was"))
     return (
         winners.join(applied, register.key, "left")

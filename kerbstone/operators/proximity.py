@@ -16,8 +16,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.frames import union_all
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.frames import union_all
+from kerbstone.toolkit.workspace import materialised
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -62,9 +62,9 @@ def touching_cells(points: DataFrame) -> DataFrame:
     touching = []
     pairs = _nearby_pairs(_boxes(points, level=0))
     for level in count(1):
-        judged = materialised(_judge(pairs))
-        touching.append(judged.where("touches").select(*cell_pair))
-        undecided = judged.where(~F.col("touches"))
+        compared = materialised(_compare(pairs))
+        touching.append(compared.where("touches").select(*cell_pair))
+        undecided = compared.where(~F.col("touches"))
         if level > 1:
             touching[-1] = touching[-1].distinct()
             undecided = undecided.join(touching[-1], cell_pair, "anti")
@@ -122,7 +122,7 @@ def _split(undecided: DataFrame, points: DataFrame, level: int) -> DataFrame:
     return undecided
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame) -> DataFrame:
     """Drop the pairs of boxes that are out of reach, and mark those whose witnesses are in it."""
     a, b = F.col("a"), F.col("b")
 

@@ -17,7 +17,7 @@ from kerbstone.operators.rollups import recent_reactive_rollup
 from kerbstone.operators.rules import model_condition
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 
 _SCORE = "latest_condition_score"
 _REGISTER_COLUMNS = (
@@ -92,8 +92,7 @@ def uninspected_asset_priorities(
     recent = recent_reactive_rollup(portfolio.work_orders, portfolio.cost_lines, policy)
     assets = (
         asset_lifecycle(portfolio.assets, policy)
-        .join(scored.groupBy("asset_id").count(), "asset_id", "left")
-        .where(F.col("count").isNull())
+        .join(scored.select("asset_id").distinct(), "asset_id", "anti")
         .join(recent, "asset_id", "left")
         .withColumn("reactive_cost_24m_aud", or_zero("reactive_cost_24m_aud"))
     )

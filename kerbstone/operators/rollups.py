@@ -16,8 +16,8 @@ from kerbstone.functions.labels import (
     is_linked,
     is_reactive,
 )
-from kerbstone.operators.skew import join_children, join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.toolkit.skew import join_children, join_parent
 
 
 def order_totals(cost_lines: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from kerbstone.functions.labels import CAPITAL, OPERATIONAL, band, differs, look
 from kerbstone.functions.periods import fiscal_year_label, fiscal_year_number
 from kerbstone.operators.base import with_latest, with_sites
 from kerbstone.operators.rollups import with_asset_columns
-from kerbstone.operators.skew import find_hot_keys, salted_join
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.toolkit.skew import find_hot_keys, salted_join
 
 
 def _relabel(rows: DataFrame, column: str, recorded: str, label: Column) -> DataFrame:

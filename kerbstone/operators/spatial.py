@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from kerbstone.functions.exact import or_zero, total
 from kerbstone.functions.labels import in_high_flood_zone
 from kerbstone.functions.scoring import is_poor
-from kerbstone.operators.components import connected_components
 from kerbstone.operators.condition import current_scores, overdue_inspections
 from kerbstone.operators.kpis import condition_measures
 from kerbstone.operators.proximity import place_in_cells, touching_cells
-from kerbstone.operators.skew import join_children, join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.components import connected_components
+from kerbstone.toolkit.skew import join_children, join_parent
+from kerbstone.toolkit.workspace import materialised
 
 
 def usable_sites(locations: DataFrame) -> DataFrame:

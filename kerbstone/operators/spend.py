@@ -22,8 +22,8 @@ from kerbstone.functions.periods import (
 )
 from kerbstone.operators.rollups import order_line_count, with_asset_columns, with_order_totals
 from kerbstone.operators.rules import estimate_work_costs
-from kerbstone.operators.skew import join_parent
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.toolkit.skew import join_parent
 
 _QUANTILES = {"p50_aud": 0.5, "p90_aud": 0.9, "p99_aud": 0.99}
 _QUANTILE_ACCURACY = 5_000

@@ -8,7 +8,7 @@ from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
-from kerbstone.operators.frames import with_doubles
+from kerbstone.toolkit.frames import with_doubles
 
 Arguments = ParamSpec("Arguments")
 

@@ -9,12 +9,12 @@ from kerbstone.plans.catalog import query
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.schemas import COST_LINES, INSPECTIONS, WORK_ORDERS
 from kerbstone.sources.data_folder import DataFolder
-from kerbstone.sources.workspace import fresh_folder
 from kerbstone.streaming.cost_ingest import CostIngest
 from kerbstone.streaming.latest_condition import LatestCondition
 from kerbstone.streaming.order_cost_match import OrderCostMatch
 from kerbstone.streaming.reactive_share import MonthlyReactiveShare
 from kerbstone.streaming.repeat_failures import RepeatFailures
+from kerbstone.toolkit.workspace import fresh_folder
 
 
 @query

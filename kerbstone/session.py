@@ -16,7 +16,11 @@ _TUNING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 _STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The reports share most of their generated code; these three let it be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

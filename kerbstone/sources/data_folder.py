@@ -7,7 +7,7 @@ from kerbstone import schemas
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import Register
 from kerbstone.session import in_parallel, tuned
-from kerbstone.sources.files import child, literal_glob, require_replaceable
+from kerbstone.toolkit.files import child, literal_glob, require_replaceable
 
 _BATCH_BYTES = 256 * 2**30
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbstone.errors import MissingInputError
-from kerbstone.operators.frames import union_all
-from kerbstone.sources import files
+from kerbstone.toolkit import files
+from kerbstone.toolkit.frames import union_all
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 _MAX_DELTAS = 16

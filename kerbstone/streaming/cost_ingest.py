@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.cleaning import clean, lacks_key
-from kerbstone.operators.frames import union_all
 from kerbstone.schemas import COST_LINES
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import AppendTable
-from kerbstone.sources.workspace import cached
 from kerbstone.streaming.job import StreamJob
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import sharing_keys, union_all
 
 _ACCEPTED = "accepted"
 
@@ -33,27 +32,21 @@ class CostIngest(StreamJob):
             .otherwise(_ACCEPTED)
         )
         is_accepted = F.col("outcome") == _ACCEPTED
-        arrivals = self._unseen(batch).withColumn("raw", F.struct(*COST_LINES.columns))
-        judged = (
-            clean(arrivals, COST_LINES)
-            .withColumn("outcome", outcome)
-            .withColumn("raw", F.when(~is_accepted, F.col("raw")))
-        )
-        with cached(judged) as records:
-            self.accepted.append(records.where(is_accepted).drop("raw"), tag)
-            self.quarantine.append(records.where(~is_accepted), tag)
-
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch without redeliveries. Stored files outside its range of ids are not read."""
-        records = batch.distinct()
-        stored = [table.read() for table in (self.accepted, self.quarantine) if table.version]
-        if not stored:
-            return records
-        lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
-        seen = union_all(table.select("record_id") for table in stored)
-        in_range = F.col("record_id").between(lowest, highest)
-        return records.join(seen.where(in_range), "record_id", "anti")
+        with_raw = batch.withColumn("raw", F.struct(*COST_LINES.columns))
+        records = clean(with_raw, COST_LINES).withColumn("outcome", outcome)
+        _append_unseen(self.accepted, records.where(is_accepted).drop("raw"), tag)
+        _append_unseen(self.quarantine, records.where(~is_accepted), tag)
 
     def result(self) -> DataFrame:
         columns = ["record_id", *COST_LINES.columns, "outcome"]
         return union_all(table.read().select(columns) for table in (self.accepted, self.quarantine))
+
+
+def _append_unseen(table: AppendTable, records: DataFrame, tag: str) -> None:
+    """Append records without redeliveries. Stored files outside their range of ids are skipped."""
+    unseen = records.distinct()
+    if table.version:
+        lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+        in_range = table.read().where(F.col("record_id").between(lowest, highest))
+        unseen = unseen.join(sharing_keys(in_range, records, "record_id"), "record_id", "anti")
+    table.append(unseen, tag)

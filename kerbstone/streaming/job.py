@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbstone.errors import MissingInputError
-from kerbstone.operators.frames import small_table
-from kerbstone.sources.files import child
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import small_table
 
 
 class StreamJob(ABC):

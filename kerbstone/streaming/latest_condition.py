@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from kerbstone.functions.labels import is_true
 from kerbstone.functions.scoring import is_poor
 from kerbstone.operators.condition import INSPECTION_ORDER, dated
-from kerbstone.operators.frames import window_by
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import sharing_keys, window_by
 
 
 class LatestCondition(StreamJob):
@@ -33,7 +33,7 @@ class LatestCondition(StreamJob):
         findings = arrivals.select("asset_id", finding.alias("finding"))
         counts = arrivals.groupBy("asset_id").agg(F.count("*").alias("inspection_count"))
         if self.assets.version:
-            known = self.assets.read().join(counts, "asset_id", "semi")
+            known = sharing_keys(self.assets.read(), arrivals, "asset_id")
             findings = findings.union(known.select("asset_id", F.explode("last")))
             counts = (
                 counts.unionByName(known.select(counts.columns))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import differs
-from kerbstone.operators.skew import join_parent
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import AppendTable
 from kerbstone.streaming.job import StreamJob
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import sharing_keys
+from kerbstone.toolkit.skew import join_parent
 
 _ORDER = ("work_order_id", "asset_id", "work_date")
 _LINE = ("cost_id", "work_order_id", "line_asset_id", "cost_date", "amount_aud")
@@ -49,10 +50,10 @@ class OrderCostMatch(StreamJob):
         self.early_lines.append(self.outcomes.last_appended().where(is_early).select(*_LINE), tag)
 
     def _pair_new_lines(self, lines: DataFrame) -> DataFrame:
-        """Each line with its order, if that has come. Other stored orders are read, not moved."""
+        """Each line with its order, if that has come."""
         orders = self.orders.read()
         if self.orders.version > 1:
-            orders = orders.join(lines.select("work_order_id").distinct(), "work_order_id", "semi")
+            orders = sharing_keys(orders, lines, "work_order_id")
         return join_parent(lines, orders, "work_order_id", row_id="cost_id")
 
     def result(self) -> DataFrame:

@@ -8,9 +8,9 @@ from kerbstone.functions.labels import is_reactive, is_true
 from kerbstone.functions.periods import month_label, month_number
 from kerbstone.operators.rollups import order_totals
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
+from kerbstone.toolkit.files import child
 
 _MEASURES = ("line_count", "total_spend_aud", "reactive_spend_aud")
 

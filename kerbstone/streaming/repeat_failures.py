@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import total
 from kerbstone.functions.labels import is_reactive
-from kerbstone.operators.frames import window_by
-from kerbstone.sources.files import child
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
+from kerbstone.toolkit.files import child
+from kerbstone.toolkit.frames import sharing_keys, window_by
 
 
 class RepeatFailures(StreamJob):
@@ -34,7 +34,7 @@ class RepeatFailures(StreamJob):
             .withColumn("last_date", F.col("first_date"))
         )
         if self.episodes.version:
-            spans = spans.unionByName(self.episodes.read().join(spans, "asset_id", "semi"))
+            spans = spans.unionByName(sharing_keys(self.episodes.read(), spans, "asset_id"))
         self.episodes.upsert(self._fuse(spans), tag)
 
     def _fuse(self, spans: DataFrame) -> DataFrame:

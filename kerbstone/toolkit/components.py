@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.skew import join_parent
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.skew import join_parent
+from kerbstone.toolkit.workspace import materialised
 
 Batches = Iterator[pa.RecordBatch]
 

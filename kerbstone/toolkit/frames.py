@@ -43,6 +43,15 @@ def last_per_key(
     )
 
 
+def sharing_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    Spark broadcasts the keys of a batch that it knows to be small, so that a large stored table is
+    only scanned and not shuffled.
+    """
+    return stored.join(batch.select(key).distinct(), key, "semi")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held in the plan itself, so that reading them needs no Python worker."""
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName, total
-from kerbstone.operators.frames import small_table
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.frames import small_table
+from kerbstone.toolkit.workspace import materialised
 
 
 def accumulate(

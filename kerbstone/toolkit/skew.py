@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName
 from kerbstone.functions.labels import lookup
-from kerbstone.sources.files import input_files, size_in_bytes
+from kerbstone.toolkit.files import input_files, size_in_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.kerbstone.hotKeyRows"
 

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.errors import NoSharedFolderError
-from kerbstone.sources.files import child, literal_glob, resolve
+from kerbstone.toolkit.files import child, literal_glob, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,12 +56,3 @@ def materialised(rows: DataFrame) -> DataFrame:
     path = child(fresh_folder(rows.sparkSession, "step"), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from kerbstone import build_session
-from kerbstone.operators.skew import HOT_KEY_ROWS_SETTING
+from kerbstone.toolkit.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_data_folder
 

@@ -51,15 +51,18 @@ def test_written_text_survives_both_readers(spark, tmp_path):
     assert rows_of(read_back, "asset_id", "status") == expected
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("line_ends", [["\r\n"], ["\n"], ["\r\n", "\n"]])
-def test_text_survives_reading_whatever_the_line_ends(spark, tmp_path, line_ends):
+def test_text_survives_reading_whatever_the_line_ends(spark, tmp_path, line_ends, quoting):
     records = [[], ASSETS.columns, [], *([text, *[""] * 7, text] for text in TEXTS), [], ["short"]]
+    records.append(["blank", *[""] * 8])
     with (tmp_path / "assets.csv").open("w", newline="", encoding="utf-8-sig") as file:
         for number, record in enumerate(records):
-            csv.writer(file, lineterminator=line_ends[number % len(line_ends)]).writerow(record)
+            line_end = line_ends[number % len(line_ends)]
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerow(record)
 
     assets = csv_files.read_csv_table(spark, str(tmp_path / "assets.csv"), ASSETS)
-    expected = in_order([("short", None), *((text, text) for text in TEXTS)])
+    expected = in_order([("short", None), ("blank", None), *((text, text) for text in TEXTS)])
     assert rows_of(assets, "asset_id", "status") == expected
 
 

@@ -7,7 +7,7 @@ import pytest
 from kerbstone import DataFolder
 from kerbstone.operators import audits, base, deterioration, kpis, renewal, rollups, spend
 from kerbstone.operators.condition import latest_condition
-from kerbstone.sources.workspace import materialised
+from kerbstone.toolkit.workspace import materialised
 from tests.builders import portfolio
 from tests.comparison import rows_of
 

@@ -89,7 +89,7 @@ def test_a_state_includes_its_floor(spark):
     assert evaluate(spark, [{"score": score} for score in cases], state) == [*cases.values()]
 
 
-def test_risk_is_judged_in_binary_floating_point(spark):
+def test_risk_is_summed_in_binary_floating_point(spark):
     cases = {(3.2, "Low"): "Low", (3.4, "Moderate"): "Moderate", (3.4, "moderate"): None}
     assets = [
         {"score": score, "criticality": "Medium", "flood_risk_zone": zone} for score, zone in cases

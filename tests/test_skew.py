@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.operators import skew
 from kerbstone.operators.condition import latest_condition
 from kerbstone.schemas import INSPECTIONS
+from kerbstone.toolkit import skew
 from tests.builders import table
 from tests.comparison import rows_of
 

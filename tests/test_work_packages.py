@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from kerbstone.operators import proximity
-from kerbstone.operators.components import connected_components
 from kerbstone.operators.spatial import renewal_work_packages
 from kerbstone.plans import renewal_planning
 from kerbstone.plans.dashboard_sql import USABLE_SITES
 from kerbstone.plans.per_asset_sql import CURRENT_SCORES
 from kerbstone.schemas import layout
+from kerbstone.toolkit.components import connected_components
 from tests.builders import frame, portfolio
 from tests.comparison import assert_rows, run_sql
 

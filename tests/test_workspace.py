@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from kerbstone.errors import NoSharedFolderError
-from kerbstone.sources import files, workspace
+from kerbstone.toolkit import files, workspace
 
 
 def session(master, configured=None):
