@@ -25,6 +25,22 @@ CONTROL_COLUMNS = {
     "renewal_priority_register": "priority_score",
 }
 
+# These must be in the input, but no report uses them, so they are not worth parsing and storing.
+_UNREPORTED_COLUMNS = (
+    "status",
+    "latitude",
+    "longitude",
+    "inspector",
+    "maintenance_type",
+    "priority",
+    "labor_hours",
+    "contractor_used",
+    "defect_category",
+    "cost_date",
+    "funding_source",
+    "fiscal_year",
+)
+
 
 def publish_dashboard(
     spark: SparkSession, input_dir: str, output_dir: str, policy: Policy = DEFAULT_POLICY
@@ -36,8 +52,9 @@ def publish_dashboard(
     manifest of :func:`write_reports`.
     """
     incoming = read_csv_portfolio(spark, input_dir)
+    reported = Portfolio.load(lambda register: incoming[register].drop(*_UNREPORTED_COLUMNS))
     with scratch_folder(spark, "dashboard") as scratch:
-        portfolio = write_portfolio(incoming, scratch)
+        portfolio = write_portfolio(reported, scratch)
         require_unique_keys(portfolio)
         base = write_table(asset_base(portfolio, policy), scratch, "asset_base")
         return write_reports(portfolio, base, output_dir, policy)

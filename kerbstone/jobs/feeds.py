@@ -14,6 +14,7 @@ from kerbstone.session import in_parallel
 from kerbstone.sources.data_folder import DataFolder, write_table
 from kerbstone.toolkit.files import child
 from kerbstone.toolkit.frames import small_table
+from kerbstone.toolkit.workspace import materialised
 
 QUARANTINE = "quarantine"
 
@@ -43,7 +44,7 @@ def merge_feeds(
 
     def apply_feed(register: Register) -> tuple:
         feed, changes, rejects = feeds[register], Observation(), Observation()
-        winners = merging.winning_records(feed, register)
+        winners = materialised(merging.winning_records(feed, register))
         merged = merging.merge(portfolio[register], winners, register).observe(
             changes,
             F.count("*").alias("row_count"),

@@ -22,6 +22,8 @@ _SITE = ("suburb", "ward", "precinct", "flood_risk_zone")
 _COSTS = ("total_cost_aud", "maintenance_spend_aud", "operational_cost_aud")
 _CAPITAL = ("capital_cost_aud", "capital_pipeline_aud")
 _REACTIVE = ("reactive_work_orders", "reactive_cost_aud", "reactive_cost_24m_aud")
+# These tell the repeats of one asset apart, so that a sort can spread them over tasks.
+_REPEAT_IDS = ("location_id", "inspection_id")
 
 
 def with_sites(
@@ -107,7 +109,8 @@ def analyst_asset_table(
         "last_work_date",
         *[or_zero(name).alias(name) for name in _COSTS],
         (or_zero("capital_cost_aud") + or_zero("capital_pipeline_aud")).alias("capital_cost_aud"),
+        *_REPEAT_IDS,
     )
-    worst_first = ["condition_score", F.desc("capital_cost_aud"), "asset_id"]
+    worst_first = ["condition_score", F.desc("capital_cost_aud"), "asset_id", *_REPEAT_IDS]
     # A sort reads its input twice, first to find its ranges. A shuffle keeps the joins to one run.
-    return table.hint("rebalance").orderBy(worst_first)
+    return table.hint("rebalance").orderBy(worst_first).drop(*_REPEAT_IDS)

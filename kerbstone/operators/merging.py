@@ -28,16 +28,22 @@ def winning_records(feed: DataFrame, register: Register) -> DataFrame:
 
 
 def merge(table: DataFrame, winners: DataFrame, register: Register) -> DataFrame:
-    """The register with the winners applied, and a ``change`` column: null for untouched rows."""
-    row = F.struct(*register.columns[1:])
+    """The register with the winners applied, and a ``change`` column: null for untouched rows.
+
+    Replacing and inserting are kept apart because a full outer join cannot be broadcast. This way a
+    small feed leaves the register's rows unshuffled and in their order.
+    """
+    key, row = register.key, F.struct(*register.columns[1:])
     old, new = F.col("old"), F.col("new")
-    inserted, updated, unchanged = CHANGES
-    change = F.when(old.isNull(), inserted).when(old == new, unchanged).when(old != new, updated)
-    return (
-        table.select(register.key, row.alias("old"))
-        .join(winners.select(register.key, row.alias("new")), register.key, "full")
-        .select(register.key, F.coalesce(new, old).alias("row"), change.alias("change"))
-        .select(register.key, "row.*", "change")
+    change = F.when(old == new, "unchanged").when(old != new, "updated")
+    stored = (
+        table.select(key, row.alias("old"))
+        .join(winners.select(key, row.alias("new")), key, "left")
+        .select(key, F.coalesce(new, old).alias("row"), change.alias("change"))
+    )
+    added = winners.join(sharing_keys(table, winners, key), key, "anti")
+    return stored.select(key, "row.*", "change").unionByName(
+        added.select(*register.columns, F.lit("inserted").alias("change"))
     )
 
 

@@ -11,7 +11,6 @@ on one spot cost no more than one.
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,18 +58,16 @@ def _cell_id() -> Column:
 def touching_cells(points: DataFrame) -> DataFrame:
     """The pairs of cells, ``source`` below ``target``, that hold two points within reach."""
     cell_pair = ["source", "target"]
-    touching = []
+    found = []
     pairs = _nearby_pairs(_boxes(points, level=0))
-    for level in count(1):
+    while True:
         compared = materialised(_compare(pairs))
-        touching.append(compared.where("touches").select(*cell_pair))
-        undecided = compared.where(~F.col("touches"))
-        if level > 1:
-            touching[-1] = touching[-1].distinct()
-            undecided = undecided.join(touching[-1], cell_pair, "anti")
+        touching = compared.where(F.col("touches")).select(*cell_pair)
+        found.append(touching)
+        undecided = compared.where(~F.col("touches")).join(touching, cell_pair, "anti")
         if undecided.isEmpty():
-            return union_all(touching)
-        pairs = _split(undecided, points, level)
+            return union_all(found).distinct()
+        pairs = _split(undecided, points, level=len(found))
 
 
 def _box_id(level: int) -> Column:
@@ -78,9 +75,9 @@ def _box_id(level: int) -> Column:
 
 
 def _boxes(points: DataFrame, level: int) -> DataFrame:
-    """One ``box`` for each occupied cube of a level: its cell, its bounds and its witness point."""
+    """One row for each occupied cube of a level: its cell, its bounds and its witness point."""
     witness = F.xxhash64(*_AXES)
-    corners = [
+    measures = [
         measure
         for axis in _AXES
         for measure in (
@@ -89,10 +86,11 @@ def _boxes(points: DataFrame, level: int) -> DataFrame:
             F.min_by(axis, witness).alias(axis),
         )
     ]
-    return points.groupBy("cell", _box_id(level).alias("id")).agg(*corners)
+    return points.groupBy("cell", _box_id(level).alias("id")).agg(*measures)
 
 
-def _as(side: str, boxes: DataFrame) -> Column:
+def _as_side(side: str, boxes: DataFrame) -> Column:
+    """A box as one column, to stand beside the other box of a pair."""
     return F.struct(*boxes.columns).alias(side)
 
 
@@ -106,8 +104,8 @@ def _nearby_pairs(cells: DataFrame) -> DataFrame:
         last = F.floor((F.col(f"{axis}_high") + _REACH) / _BLOCK_CELLS)
         visitors = visitors.withColumn(block, F.explode(F.sequence(first, last)))
     return (
-        cells.select(_as("a", cells), *home)
-        .join(visitors.select(_as("b", cells), *blocks), blocks)
+        cells.select(_as_side("a", cells), *home)
+        .join(visitors.select(_as_side("b", cells), *blocks), blocks)
         .where(F.col("a.cell") < F.col("b.cell"))
     )
 
@@ -118,7 +116,7 @@ def _split(undecided: DataFrame, points: DataFrame, level: int) -> DataFrame:
     parts = _boxes(points, level).join(cells, "cell", "semi")
     for side in ("a", "b"):
         whole = _box_id(level - 1).alias(f"{side}_id")
-        undecided = undecided.join(parts.select(whole, _as(side, parts)), f"{side}_id")
+        undecided = undecided.join(parts.select(whole, _as_side(side, parts)), f"{side}_id")
     return undecided
 
 

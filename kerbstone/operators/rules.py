@@ -14,7 +14,7 @@ from kerbstone.functions.periods import fiscal_year_label, fiscal_year_number
 from kerbstone.operators.base import with_latest, with_sites
 from kerbstone.operators.rollups import with_asset_columns
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.toolkit.skew import find_hot_keys, salted_join
+from kerbstone.toolkit.skew import find_hot_keys, join_lookup, salted_join
 
 
 def _relabel(rows: DataFrame, column: str, recorded: str, label: Column) -> DataFrame:
@@ -30,9 +30,8 @@ def _has_type(asset_types: tuple[str, ...]) -> Column:
 
 
 def _assets_in_suburbs(assets: DataFrame, locations: DataFrame, suburbs: DataFrame) -> DataFrame:
-    """Spark broadcasts the suburbs by their size, and could split this last join if it did not."""
     traits = suburbs.select("suburb", "flood_bias", "key_centre")
-    return with_sites(assets, locations).join(traits, "suburb", "left")
+    return with_sites(assets, join_lookup(locations, traits, "suburb", row_id="location_id"))
 
 
 def label_fiscal_years(cost_lines: DataFrame) -> DataFrame:

@@ -26,13 +26,11 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_portfolio(portfolio: Portfolio, folder: str) -> Portfolio:
     """Write the five registers as a data folder, and return the stored copies."""
-    spark = portfolio.assets.sparkSession
 
-    def write(register: Register) -> None:
-        write_table(portfolio[register], folder, register.name)
+    def write(register: Register) -> tuple[str, DataFrame]:
+        return register.name, write_table(portfolio[register], folder, register.name)
 
-    in_parallel(spark, write, schemas.REGISTERS)
-    return DataFolder(spark, folder).portfolio
+    return Portfolio(**dict(in_parallel(portfolio.assets.sparkSession, write, schemas.REGISTERS)))
 
 
 class DataFolder:

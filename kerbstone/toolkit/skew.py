@@ -28,6 +28,7 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SLICES = 16_384
 _SLICES_AT_THRESHOLD = 8
 _HITS_AT_THRESHOLD = 100
+_TINY_TABLE_BYTES = 2**20
 _SMALL_INPUT_FILES = 32
 _SMALL_INPUT_BYTES_PER_ROW = 64
 
@@ -130,6 +131,13 @@ def join_parent(
     return salted_join(rows, parents, [on], how, left_hot=find_hot_keys(rows, [on], row_id))
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, on: str, row_id: str) -> DataFrame:
+    """:func:`join_parent` for a table that is expected to be tiny, and is broadcast if it is."""
+    if _reads_less_than(table, _TINY_TABLE_BYTES):
+        return rows.join(F.broadcast(table), on, "left")
+    return join_parent(rows, table, on, row_id)
+
+
 def join_children(
     parents: DataFrame,
     rows: DataFrame,

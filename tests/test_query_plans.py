@@ -35,7 +35,8 @@ def plan_of(spark, small_dir, configure, capsys):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_stays_in_the_jvm_and_funnels_nothing(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Arrow", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
+    assert plan.count("BroadcastExchange") == plan.count("suburbs.parquet")
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "HashAggregate(keys=[], functions=[partial_" in gathered
 

@@ -1,15 +1,17 @@
 """What the reports count, on portfolios small enough to work out by hand."""
 
+from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from kerbstone import DataFolder
+from kerbstone import DEFAULT_POLICY, DataFolder
 from kerbstone.operators import audits, base, deterioration, kpis, renewal, rollups, spend
 from kerbstone.operators.condition import latest_condition
 from kerbstone.toolkit.workspace import materialised
 from tests.builders import portfolio
-from tests.comparison import rows_of
+from tests.comparison import in_order, plain, rows_of
 
 ASSET = {"asset_id": "A", "asset_type": "Bridge", "replacement_value_aud": 1000}
 
@@ -146,3 +148,21 @@ def test_the_summaries_add_up_to_the_headline_totals(spark, awkward_dir):
     ):
         totals = summary.sum("asset_count", "capital_pipeline_aud").collect()
         assert {tuple(row[-2:]) for row in totals} == {expected}
+
+
+def test_repairs_are_uneconomic_once_they_cost_more_a_year_than_renewal(spark):
+    policy = replace(DEFAULT_POLICY, recent_since=date(2022, 3, 25))
+    tables = portfolio(
+        spark,
+        assets=[{**ASSET, "asset_id": asset_id, "expected_life_years": 20} for asset_id in "AB"],
+        work_orders=[repair("W1"), repair("W2") | {"asset_id": "B"}, repair("W3", "2027-01-01")],
+        cost_lines=[line(160, "W1"), line(80, "W2"), line(999, "W3")],
+    )
+    found = renewal.uneconomic_repairs(tables.assets, tables.work_orders, tables.cost_lines, policy)
+    assert rows_of(found) == [("A", "Bridge", 400, 20, 40, 10)]
+
+
+def test_the_analysts_table_runs_from_the_worst_condition(spark, awkward_dir):
+    rows = base.analyst_asset_table(DataFolder(spark, awkward_dir).portfolio).collect()
+    sort_keys = [(row.condition_score, -row.capital_cost_aud, row.asset_id) for row in rows]
+    assert plain(sort_keys) == in_order(sort_keys)

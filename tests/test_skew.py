@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.condition import latest_condition
 from kerbstone.schemas import INSPECTIONS
 from kerbstone.toolkit import skew
+from kerbstone.toolkit.workspace import materialised
 from tests.builders import table
 from tests.comparison import rows_of
 
@@ -71,3 +72,15 @@ def test_only_inputs_too_small_to_matter_go_unexamined(spark, configure, tmp_pat
     assert skew.find_hot_keys(rows, ["key"], "row_id")
     configure(skew.HOT_KEY_ROWS_SETTING, 15_000)
     assert not skew.find_hot_keys(rows, ["key"], "row_id")
+
+
+def test_a_lookup_table_is_broadcast_only_while_its_files_are_tiny(spark, unaided):
+    def table_of(size):
+        key = F.col("id").cast("string")
+        return materialised(spark.range(size).select(key.alias("key"), F.sha1(key).alias("value")))
+
+    rows = skewed(spark, ROWS, "7")
+    tiny, large = (skew.join_lookup(rows, table_of(size), "key", "row_id") for size in (10, ROWS))
+    assert tiny.rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    assert large.rdd.getNumPartitions() == 16
+    assert largest_share(large) < 0.1
