@@ -16,7 +16,7 @@ from kerbstone.jobs.store import PortfolioStore
 from kerbstone.plans.catalog import all_queries
 from kerbstone.policy import DEFAULT_POLICY, Policy, load_policy
 from kerbstone.session import build_session
-from kerbstone.sources.csv_files import write_csv
+from kerbstone.sources.csv_files import read_csv_portfolio, write_csv
 from kerbstone.sources.data_folder import DataFolder, write_table
 
 _WRITERS = {"csv": write_csv, "parquet": write_table}
@@ -79,6 +79,11 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     return exchange.import_sql_tables(spark, options.csv_dir, options.data_dir)
 
 
+def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Like import, but trim and standardise the values on the way."""
+    return exchange.clean_registers(read_csv_portfolio(spark, options.csv_dir), options.data_dir)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply the feeds to a store, which is created on first use, and republish the dashboard."""
     data = DataFolder(spark, options.data_dir)
@@ -104,6 +109,7 @@ def _parser() -> ArgumentParser:
         ("sql", _sql, ["data_dir", "statement"]),
         ("publish", _publish, ["csv_dir", "report_dir"]),
         ("import", _import, ["csv_dir", "data_dir"]),
+        ("clean", _clean, ["csv_dir", "data_dir"]),
         ("refresh", _refresh, ["data_dir", "store_dir", "report_dir"]),
     ]:
         command = commands.add_parser(name, parents=[shared], help=action.__doc__)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.audits import require_unique_keys
+from kerbstone.operators.cleaning import clean, cleaning_row_counts
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import REGISTERS, Register
 from kerbstone.session import in_parallel
@@ -25,6 +26,16 @@ def export_registers(portfolio: Portfolio, output_dir: str) -> dict[Register, st
     return dict(in_parallel(portfolio.assets.sparkSession, export, REGISTERS))
 
 
+def clean_registers(portfolio: Portfolio, data_dir: str) -> DataFrame:
+    """Store cleaned copies of the registers as a data folder, and return their row counts.
+
+    It stops before writing if a key repeats, also one that differed only by its padding.
+    """
+    cleaned = Portfolio.load(lambda register: clean(portfolio[register], register))
+    require_unique_keys(cleaned)
+    return cleaning_row_counts(dict(write_portfolio(cleaned, data_dir).items()))
+
+
 def import_sql_tables(
     spark: SparkSession, input_dir: str, table_dir: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

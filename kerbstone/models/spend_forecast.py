@@ -7,10 +7,10 @@ portfolio and shared out by each suburb's part in past spend (a top-down forecas
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import or_zero, total
+from kerbstone.functions.exact import MONEY_TOTAL, or_zero, total
 from kerbstone.functions.periods import month_label, month_number, month_of
 from kerbstone.operators.rollups import order_totals
 from kerbstone.toolkit.frames import hash_first
@@ -18,6 +18,9 @@ from kerbstone.toolkit.skew import join_parent
 from kerbstone.toolkit.workspace import materialised
 
 _HISTORY_MONTHS = 60
+_ONE_OFF_ABOVE_PEAKS = 3
+_STRAY_BELOW_SHARE = 0.1
+_GROWTH_LIMITS = (0.5, 2.0)
 
 
 def forecast_monthly_spend(
@@ -29,7 +32,8 @@ def forecast_monthly_spend(
 ) -> DataFrame:
     """Forecast and actual spend per listed suburb and month of a year, learned from earlier work.
 
-    An order belongs to the suburb of its asset's first site, by ``location_id``.
+    An order belongs to the suburb of its asset's first site, by ``location_id``. A month far above
+    a suburb's usual peaks is taken for a one-off, and is learned from only up to a limit.
     """
     january, month = month_of(year, 1), F.col("month")
     in_scope = month_number("work_date").between(january - _HISTORY_MONTHS, january + 11)
@@ -38,7 +42,10 @@ def forecast_monthly_spend(
             suburbs, "suburb", "semi"
         )
     )
-    history = spend.where(month < january)
+    usual_peak = F.percentile("spend", 0.9).over(Window.partitionBy("suburb"))
+    history = spend.where(month < january).withColumn(
+        "spend", F.least(F.col("spend"), (usual_peak * _ONE_OFF_ABOVE_PEAKS).cast(MONEY_TOTAL))
+    )
     past_totals = dict(history.groupBy(month).agg(F.sum("spend").cast("double")).collect())
     past_total = sum(past_totals.values())
     per_past_dollar = [
@@ -79,10 +86,13 @@ def seasonal_forecast(totals: Mapping[int, float], months: range) -> list[float]
 
     Growth is the median ratio of a month to the same month a year before. A forecast is the median
     of its calendar month's past totals, grown to date. Medians keep a storm from becoming a season.
+    Months that hold only a few misdated orders, from before records began, are left out.
     """
-    totals = {month: amount for month, amount in totals.items() if amount > 0}
+    recent = np.median([totals[month] for month in sorted(totals)[-12:]] or [0])
+    stray = max(recent * _STRAY_BELOW_SHARE, 0)
+    totals = {month: amount for month, amount in totals.items() if amount > stray}
     ratios = [totals[month] / totals[month - 12] for month in totals if month - 12 in totals]
-    growth = np.median(ratios or [1.0])
+    growth = np.clip(np.median(ratios or [1.0]), *_GROWTH_LIMITS)
 
     def forecast(month: int) -> float:
         alike = [past for past in totals if (month - past) % 12 == 0] or totals

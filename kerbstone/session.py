@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Ids share long prefixes, which makes sorting them slow. This lets adaptive execution swap a
-# sort-merge join for a hash join after it has measured that every partition of one side is small.
-_TUNING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
+# 64 MB of shuffled ids can become a hash table of almost 1 GB, and a hash join cannot spill.
+_HASH_JOIN_PARTITION = "64m"
+_HASH_JOIN_HEAP_MB = 1792
+_ASSUMED_EXECUTOR_CORES = 8
 
 _STARTUP = {
     "spark.ui.enabled": "false",
@@ -36,13 +39,26 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Fill in the performance settings that the session leaves unset. None changes a result."""
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Allow hash joins, unless the session has decided that itself or is short of memory.
+
+    Ids share long prefixes, which makes a sort-merge join take twice as long. Adaptive execution
+    switches only after measuring that every partition of one side is small. No result changes.
+    """
+    is_open = spark.conf.get(HASH_JOIN_SETTING, None) is None
+    if is_open and _heap_mb_per_task(spark) >= _HASH_JOIN_HEAP_MB:
+        spark.conf.set(HASH_JOIN_SETTING, _HASH_JOIN_PARTITION)
     return spark
 
 
+def _heap_mb_per_task(spark: SparkSession) -> float:
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return spark._jvm.Runtime.getRuntime().maxMemory() / 2**20 / context.defaultParallelism
+    settings = spark._jsc.getConf()
+    cores = settings.getInt("spark.executor.cores", _ASSUMED_EXECUTOR_CORES)
+    return settings.getSizeAsMb("spark.executor.memory", "1g") / cores
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone import schemas
+from kerbstone.errors import MissingInputError
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import Register
 from kerbstone.session import in_parallel, tuned
-from kerbstone.toolkit.files import child, literal_glob, require_replaceable
+from kerbstone.toolkit.files import child, exists, literal_glob, require_replaceable
 
 _BATCH_BYTES = 256 * 2**30
 
@@ -91,7 +92,10 @@ class DataFolder:
         return self._stream(register.feed_name, register.feed_schema, batch_bytes)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_glob(table_path(self.path, name)))
+        path = table_path(self.path, name)
+        if not exists(self.spark, path):
+            raise MissingInputError(f"There is no table at {path}")
+        return self.spark.read.schema(schema).parquet(literal_glob(path))
 
     def _stream(self, name: str, schema: StructType, batch_bytes: int) -> DataFrame:
         # A stream refuses the plain path of a single file, but a pattern may match file or folder.

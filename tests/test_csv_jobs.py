@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from kerbstone import cli
+from kerbstone import DataFolder, cli
 from kerbstone.errors import DuplicateKeyError, MissingColumnError
 from kerbstone.jobs import dashboard, exchange
+from kerbstone.operators.base import asset_base
 from kerbstone.schemas import COST_LINES, REGISTERS
 from tests.awkward import awkward_tables
 from tests.builders import write_data_folder
@@ -120,3 +121,15 @@ def test_the_command_line_reports_bad_input_in_one_line(spark, tmp_path, capsys)
     inputs = write_inputs(tmp_path / "in", {}, without="ward")
     assert cli.main(["publish", inputs, str(tmp_path / "out")]) == 1
     assert capsys.readouterr().err.endswith("locations.csv lacks locations column ward\n")
+    assert cli.main(["run", "cost_rollup", inputs]) == 1
+    assert capsys.readouterr().err.endswith("cost_lines.parquet\n")
+
+
+def test_cleaned_registers_form_a_data_folder(spark, tmp_path):
+    raw = {
+        "assets": [{"asset_id": " A "}, {"asset_id": " "}],
+        "locations": [{"location_id": "L", "asset_id": "A", "flood_risk_zone": "HIGH"}],
+    }
+    assert cli.main(["clean", write_inputs(tmp_path / "in", raw), str(tmp_path / "data")]) == 0
+    base = asset_base(DataFolder(spark, str(tmp_path / "data")).portfolio)
+    assert rows_of(base, "asset_id", "flood_risk_zone") == [("A", "High")]

@@ -123,16 +123,34 @@ def test_the_spend_forecast_beats_repeating_last_year(spark, medium_dir):
     assert np.abs(forecast - actual).sum() <= 0.85 * np.abs(repeated - actual).sum()
 
 
-def test_a_single_storm_does_not_become_a_season():
+def test_neither_a_storm_nor_stray_old_orders_become_a_season():
     def usual(month):
         return (100 + 10 * (month % 12)) * 1.1 ** (month // 12)
 
     history = {month: usual(month) for month in range(36)} | {14: 5000.0}
+    history |= dict.fromkeys(range(-24, 0), 1.0)
     months = range(36, 48)
     assert seasonal_forecast(history, months) == pytest.approx([usual(month) for month in months])
     assert seasonal_forecast({}, range(2)) == [0, 0]
 
 
+def test_one_huge_invoice_hardly_shifts_a_suburbs_forecast(spark, tmp_path):
+    days = [date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    work = {f"{suburb} {day}": (suburb, day) for suburb in "AB" for day in days}
+    tables = {
+        "suburbs": [{"suburb": suburb} for suburb in "AB"],
+        "locations": [dict.fromkeys(["location_id", "asset_id", "suburb"], name) for name in "AB"],
+        "work_orders": [
+            {"work_order_id": order, "asset_id": asset, "work_date": day}
+            for order, (asset, day) in work.items()
+        ],
+        "cost_lines": [{"linked_work_order_id": order, "amount_aud": 100} for order in work],
+    }
+    tables["cost_lines"][5]["amount_aud"] = 1_000_000
+    found = learned.forecast_monthly_spend(spark, write_data_folder(tmp_path, tables)).collect()
+    assert [row.forecast_aud for row in found] == pytest.approx([100] * 24, rel=0.05)
+
+
 def test_a_linear_model_recovers_weights_through_dirty_labels(spark):
     effects = {"Road": 0, " ROAD ": 0, "Bridge": 5, "bridge": 5}
     examples = [
