@@ -113,4 +113,4 @@ def analyst_asset_table(
     )
     worst_first = ["condition_score", F.desc("capital_cost_aud"), "asset_id", *_REPEAT_IDS]
     # A sort reads its input twice, first to find its ranges. A shuffle keeps the joins to one run.
-    return table.hint("rebalance").orderBy(worst_first).drop(*_REPEAT_IDS)
+    return table.repartition("asset_id", *_REPEAT_IDS).orderBy(worst_first).drop(*_REPEAT_IDS)

@@ -15,7 +15,7 @@ from kerbstone.functions.scoring import condition_state, condition_states, is_po
 from kerbstone.operators.condition import INSPECTION_ORDER, dated, plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.toolkit.frames import last_per_key, window_by
-from kerbstone.toolkit.skew import find_hot_keys, join_parent, salted_join
+from kerbstone.toolkit.skew import find_hot_keys, join_parent
 
 _SCORE = "condition_score"
 
@@ -217,33 +217,38 @@ def _next_mix(mix: Column, state_count: int) -> Column:
 def work_order_condition_effect(work_orders: DataFrame, inspections: DataFrame) -> DataFrame:
     """The score last seen on or before each order's day, and the score first seen after it.
 
-    This as-of join pairs no order with an inspection. Days of work and days of inspection are laid
-    on one timeline per asset, scores are carried along it, and each order looks up its day.
+    This as-of join pairs no order with an inspection. Orders and each day's closing score are laid
+    on one timeline per asset, where an order looks to its nearest score on either side. The orders
+    of a very busy asset are dealt over many copies of its timeline.
     """
-    keys = ["asset_id", "work_date"]
-    findings = _scored(inspections).withColumnRenamed("inspection_date", "work_date")
-    events = findings.select(*keys, "inspection_id", _SCORE).unionByName(
-        work_orders.select(*keys).dropna(), allowMissingColumns=True
+    hot = find_hot_keys(work_orders, ["asset_id"], "work_order_id")
+    order_columns = ["work_order_id", "asset_id", "work_date", "maintenance_type"]
+    orders = work_orders.select(*order_columns, hot.row_slice.alias("slice"))
+    findings = last_per_key(
+        _scored(inspections), ["asset_id", "inspection_date"], ["inspection_id"], [_SCORE]
+    ).select(
+        "asset_id",
+        F.col("inspection_date").alias("work_date"),
+        F.struct("inspection_date", _SCORE).alias("finding"),
+        hot.every_slice.alias("slice"),
     )
-    finding = F.when(F.col(_SCORE).isNotNull(), F.struct("work_date", _SCORE))
-    nearest = F.last("finding", ignorenulls=True)
-    timeline = window_by("asset_id")
-    up_to_day = timeline.orderBy("work_date").rowsBetween(Window.unboundedPreceding, 0)
-    after_day = timeline.orderBy(F.desc("work_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        last_per_key(events, keys, ["inspection_id"], [_SCORE])
-        .withColumn("finding", finding)
-        .withColumns({"before": nearest.over(up_to_day), "after": nearest.over(after_day)})
-    )
-    hot = find_hot_keys(work_orders, keys, "work_order_id")
-    before, after = F.col("before"), F.col("after")
-    return salted_join(work_orders, days, keys, "left", left_hot=hot).select(
-        "work_order_id",
-        *keys,
-        "maintenance_type",
-        before["work_date"].alias("before_date"),
-        before[_SCORE].alias("before_score"),
-        after["work_date"].alias("after_date"),
-        after[_SCORE].alias("after_score"),
-        (after[_SCORE] - before[_SCORE]).alias("score_change"),
+
+    timeline = window_by("asset_id", "slice").orderBy("work_date", F.isnull("finding"))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_dated = F.col("work_date").isNotNull()
+    before = F.last("finding", ignorenulls=True).over(so_far)
+    after = F.when(is_dated, F.expr("lead(finding) IGNORE NULLS").over(timeline))
+    return (
+        orders.unionByName(findings, allowMissingColumns=True)
+        .repartition("asset_id", "slice")
+        .withColumns({"before": before, "after": after})
+        .where(F.col("finding").isNull())
+        .select(
+            *order_columns,
+            F.col("before.inspection_date").alias("before_date"),
+            F.col("before.condition_score").alias("before_score"),
+            F.col("after.inspection_date").alias("after_date"),
+            F.col("after.condition_score").alias("after_score"),
+        )
+        .withColumn("score_change", F.col("after_score") - F.col("before_score"))
     )

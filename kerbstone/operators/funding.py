@@ -23,13 +23,13 @@ def fund_in_order(
     """Add each work's ``queue_position`` and its ``funded_year``, from 0; null if it gets none.
 
     A year pays for works in ``order`` and ends at the first that no longer fits, which opens the
-    next year. Unspent money lapses, and a work that costs more than a whole budget is passed over.
-    Costs must be positive. If ``earliest_year`` names a column, the queue is sorted by it first and
+    next year. Unspent money lapses. A work without a positive cost, or that costs more than a whole
+    budget, is passed over. If ``earliest_year`` names a column, the queue is sorted by it first and
     no work is paid for before its year.
     """
     leading = [earliest_year] if earliest_year else []
     queue = accumulate(
-        works.withColumn("_charge", F.when(cost <= budget, cost).otherwise(0)),
+        works.withColumn("_charge", F.when((cost > 0) & (cost <= budget), cost).otherwise(0)),
         [*leading, *order],
         {"queue_position": F.lit(1), "_charged": F.col("_charge")},
     )

@@ -16,10 +16,9 @@ from pyspark.sql.types import StructType
 
 from kerbstone.errors import MissingInputError
 from kerbstone.toolkit import files
-from kerbstone.toolkit.frames import union_all
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
-_MAX_DELTAS = 16
+_MAX_DELTAS = 200
 _MAX_DELTA_SHARE = 0.1
 
 
@@ -37,6 +36,8 @@ class _Commit:
 
 
 class _CommittedFolders:
+    """The complete updates under a path, as they stood when it was opened or last written."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._schema: StructType | None = None
@@ -110,9 +111,9 @@ class KeyedTable(_CommittedFolders):
         snapshot = self._scan(*live[:1])
         if len(live) == 1:
             return snapshot
-        changes = union_all(
-            self._scan(delta).withColumn("_commit", F.lit(delta.number)) for delta in live[1:]
-        )
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_and_file, "-", 1).cast("long")
+        changes = self._scan(*live[1:]).withColumn("_commit", number)
         kept = snapshot.join(changes, self.key, "anti").select(snapshot.columns)
         if len(live) > 2:
             newest = changes.groupBy(self.key).agg(F.max("_commit").alias("_commit"))

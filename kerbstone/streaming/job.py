@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbstone.errors import MissingInputError
-from kerbstone.toolkit.files import child
+from kerbstone.errors import MissingInputError, UnsafeOutputError
+from kerbstone.toolkit.files import child, exists, matching
 from kerbstone.toolkit.frames import small_table
 
 
@@ -30,10 +30,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, or without one, stop when none is waiting."""
+        progress = child(self.folder, "progress")
+        if matching(self.spark, self.folder, "*") and not exists(self.spark, progress):
+            raise UnsafeOutputError(f"{self.folder} holds data but no record of what it came from")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch{number}"))
-            .option("checkpointLocation", child(self.folder, "progress"))
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )

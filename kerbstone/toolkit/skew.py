@@ -62,10 +62,16 @@ class HotKeys:
 
     @property
     def row_slice(self) -> Column:
+        """The one slice that a row belongs to; 0 unless its key is hot."""
         if not self:
             return F.lit(0)
         return F.pmod(F.xxhash64(self.row_id), self.slice_count).cast("int")
 
+    @property
+    def every_slice(self) -> Column:
+        """Repeats a partner row once for each slice of its key."""
+        return F.explode(F.sequence(F.lit(0), self.slice_count - 1)) if self else F.lit(0)
+
     def sized(self, spark: SparkSession, row_counts: Mapping[int, float]) -> "HotKeys":
         """Slices for those of the given key hashes that have enough rows to be hot."""
         threshold = _hot_key_rows(spark)
@@ -154,8 +160,7 @@ def join_children(
 def _deal(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    every_slice = F.explode(F.sequence(F.lit(0), hot.slice_count - 1))
-    return rows.withColumn(salt, hot.row_slice), partners.withColumn(salt, every_slice)
+    return rows.withColumn(salt, hot.row_slice), partners.withColumn(salt, hot.every_slice)
 
 
 def _hot_key_rows(spark: SparkSession) -> int:

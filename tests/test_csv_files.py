@@ -115,6 +115,14 @@ def test_an_empty_report_replaces_an_earlier_one_with_a_header(spark, tmp_path):
     assert records_by_file(path) == [[["id"]]]
 
 
+def test_what_a_stopped_write_left_behind_is_replaced(spark, tmp_path):
+    attempt = tmp_path / "report" / "_temporary" / "0"
+    attempt.mkdir(parents=True)
+    (attempt / "part-00000-unfinished.txt").write_text("id\r\n7")
+    path = csv_files.write_csv(spark.range(1, numPartitions=1), str(tmp_path), "report")
+    assert records_by_file(path) == [[["id"], ["0"]]]
+
+
 def test_nothing_but_an_earlier_result_is_ever_replaced(spark, tmp_path):
     path = csv_files.write_csv(spark.range(5), str(tmp_path), "report")
     its_own_rows = csv_files.read_written_csv(spark, path, ["id"])

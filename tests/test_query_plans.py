@@ -63,3 +63,13 @@ def test_the_headline_measures_take_one_pass_and_skip_long_text(plan_of):
     plan = plan_of("kpi_summary")
     assert plan.count("inspections.parquet") == 1
     assert "asset_name" not in plan
+
+
+def test_the_analysts_sort_samples_a_shuffle_and_not_the_joins(plan_of):
+    plan = plan_of("analyst_asset_table")
+    assert re.search(r"Exchange rangepartitioning.*\n.*Exchange hashpartitioning", plan)
+
+
+def test_the_as_of_join_is_one_window_and_no_join(plan_of):
+    plan = plan_of("work_order_condition_effect")
+    assert (plan.count("Window ["), plan.count("Join")) == (1, 0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbstone import DataFolder
+from kerbstone.errors import UnsafeOutputError
 from kerbstone.plans.catalog import all_queries
 from kerbstone.schemas import COST_LINES, INSPECTIONS, WORK_ORDERS
 from kerbstone.streaming.cost_ingest import CostIngest
@@ -101,3 +102,10 @@ def test_a_quarantined_record_keeps_its_raw_text_and_the_reason(spark, tmp_path)
 def test_a_job_without_any_input_has_an_empty_result(spark, tmp_path):
     (tmp_path / "work_orders.parquet").mkdir()
     assert all_queries()["stream_repeat_failures"](spark, str(tmp_path)).count() == 0
+
+
+def test_a_job_refuses_tables_whose_progress_record_is_lost(spark, awkward_dir, tmp_path):
+    data, job = DataFolder(spark, awkward_dir), RepeatFailures(spark, str(tmp_path))
+    job.apply(data.work_orders, "batch0")
+    with pytest.raises(UnsafeOutputError):
+        job.start(data.register_stream(WORK_ORDERS))

@@ -2,10 +2,13 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -15,7 +18,7 @@ from kerbstone.plans import renewal_planning
 from kerbstone.plans.dashboard_sql import USABLE_SITES
 from kerbstone.plans.per_asset_sql import CURRENT_SCORES
 from kerbstone.schemas import layout
-from kerbstone.toolkit.components import connected_components
+from kerbstone.toolkit import components
 from tests.builders import frame, portfolio
 from tests.comparison import assert_rows, run_sql
 
@@ -116,8 +119,14 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, configure):
     graph = frame(spark, schema, [{"source": source, "target": target} for source, target in edges])
 
     found = defaultdict(list)
-    for node, component in connected_components(graph, batches_at_once=1).collect():
+    for node, component in components.connected_components(graph, batches_at_once=1).collect():
         found[component].append(node)
     expected = groups_of({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(component in members for component, members in found.items())
+
+
+def test_the_merging_task_loads_on_an_executor_without_this_package(tmp_path):
+    task = cloudpickle.dumps(components._local_merger(batches_at_once=1))
+    load = "import pickle, sys; sys.modules['kerbstone'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
