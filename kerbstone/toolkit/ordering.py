@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from kerbstone.functions.exact import ColumnOrName, total
 from kerbstone.toolkit.frames import small_table
@@ -26,24 +27,27 @@ def accumulate_in_blocks(
 ) -> DataFrame:
     """Running totals by ``block``, then by ``order``, where a block is one partition or one file.
 
-    Each block is accumulated on its own and shifted by the totals of the blocks before it. Only
-    those totals, one row per block, are collected and broadcast.
+    Each block is accumulated in a task of its own and shifted by the totals of the blocks before
+    it. Only those totals, one row per block, are collected and broadcast.
     """
     carried = {name: f"_{name}_before" for name in amounts}
     block_sums = [total(amount).alias(carried[name]) for name, amount in amounts.items()]
     totals = rows.groupBy(block).agg(*block_sums)
     offsets, so_far = [], [0] * len(amounts)
-    for label, *sums in sorted(totals.collect()):
-        offsets.append((label, *so_far))
+    for number, (label, *sums) in enumerate(sorted(totals.collect())):
+        offsets.append((number, label, *so_far))
         so_far = [before + added for before, added in zip(so_far, sums, strict=True)]
+    columns = StructType([StructField("_number", IntegerType()), *totals.schema])
 
-    up_to_row = Window.partitionBy(block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own_block = Window.partitionBy("_number").orderBy(*order)
+    up_to_row = own_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         name: F.col(carried[name]) + F.sum(amount).over(up_to_row)
         for name, amount in amounts.items()
     }
     return (
-        rows.join(F.broadcast(small_table(rows.sparkSession, offsets, totals.schema)), block)
+        rows.join(F.broadcast(small_table(rows.sparkSession, offsets, columns)), block)
+        .repartitionById(max(len(offsets), 1), "_number")
         .withColumns(running)
-        .drop(*carried.values())
+        .drop("_number", *carried.values())
     )
