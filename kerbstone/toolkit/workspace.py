@@ -56,3 +56,12 @@ def materialised(rows: DataFrame) -> DataFrame:
     path = child(fresh_folder(rows.sparkSession, "step"), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind results that are already saved.
+
+    Spark deletes a shuffle once its handle is garbage collected, which on its own it forces only
+    every half hour.
+    """
+    spark._jvm.System.gc()
