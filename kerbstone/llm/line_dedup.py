@@ -32,28 +32,56 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     columns of these names are replaced. A null text stays null, one with too few lines for a window
     is unchanged, and one that loses every line is empty. Rows equal in id and text count as one.
     """
+    outcome = unused_name(docs, "outcome")
+    fields = ("text", "n_lines", "n_removed", "removed")
+    return (
+        _with_outcome(docs, window_lines, outcome)
+        .withColumns({name: F.col(outcome)[name] for name in fields})
+        .drop(outcome)
+    )
+
+
+def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+    """The documents after :func:`dedup_lines`, with just their own columns.
+
+    One that the removal leaves blank is dropped. A shortened one gets its new length in
+    ``n_chars``, if there is such a column.
+    """
+    outcome = unused_name(docs, "outcome")
+    text, is_cut = F.col(outcome).text, F.col(outcome).n_removed > 0
+    changes = {"text": text}
+    if "n_chars" in docs.columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(is_cut, length).otherwise(F.col("n_chars"))
+    return (
+        _with_outcome(docs, window_lines, outcome)
+        .where(~is_cut | text.rlike(r"\S"))
+        .withColumns(changes)
+        .drop(outcome)
+    )
+
+
+def _with_outcome(docs: DataFrame, window_lines: int, name: str) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     document = F.struct("doc_id", F.xxhash64("text").alias("version"))
     windows = materialised(_windows(docs.select(document.alias("document"), "text"), window_lines))
     cuts = materialised(_merge_ranges(_later_occurrences(windows)))
 
-    cut, lines = unused_name(docs, "cut"), unused_name(docs, "lines")
-    cuts = cuts.select(F.struct("document", "ranges").alias(cut))
-    ranges = F.col(cut).ranges
+    lines, ranges = unused_name(docs, "lines"), F.col(name).ranges
     removed = F.coalesce(ranges, F.array())
+    outcome = F.struct(
+        F.when(ranges.isNull(), F.col("text")).otherwise(_without(lines, ranges)).alias("text"),
+        F.when(F.col("text") != "", F.size(lines)).otherwise(0).alias("n_lines"),
+        F.aggregate(removed, F.lit(0), lambda n, run: n + run.end - run.start).alias("n_removed"),
+        removed.alias("removed"),
+    )
     return (
-        docs.join(cuts, document == F.col(cut).document, "left")
+        docs.join(cuts.select(F.struct("*").alias(name)), document == F.col(name).document, "left")
         .withColumn(lines, F.split("text", "\n"))
-        .withColumns(
-            {
-                "text": F.when(ranges.isNull(), F.col("text")).otherwise(_without(lines, ranges)),
-                "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0),
-                "n_removed": F.aggregate(removed, F.lit(0), lambda n, run: n + run.end - run.start),
-                "removed": removed,
-            }
-        )
-        .drop(cut, lines)
+        # As a generator's output it is computed once, however often later filters refer to it.
+        .withColumn(name, F.explode(F.array(outcome)))
+        .drop(lines)
     )
 
 

@@ -2,15 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm import decontamination, line_dedup
+from kerbstone.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    quality,
+    sharding,
+    toxicity,
+    vector_search,
+    warc_captures,
+    warc_reader,
+    warc_writer,
+)
 from kerbstone.llm.pieces import Tokenizer
 from kerbstone.llm.tables import read_table
 from kerbstone.toolkit.files import child
+from kerbstone.toolkit.workspace import fresh_folder, materialised
 
 PIECE_MODEL = "piece_bpe_32k.model"
+GOOD_FROM_SCORE = 0.3
+SHARDS = 8
 
 
 def default_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
@@ -55,3 +70,105 @@ def token_digests(
             F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's chance of being good. A fifth is ``held_out`` of learning, for testing."""
+    held_out = _fold(5) == 0
+    trusted = read_table(spark, corpus_dir, "labels").where(F.col("quality") == 1)
+    rating = quality.rate_quality(read_table(spark, corpus_dir, "documents"), trusted, held_out)
+    return rating.scores.select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(GOOD_FROM_SCORE)
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. A third is ``held_out`` of learning, for testing.
+
+    ``predicted`` uses one threshold for all, and ``rejected`` the ``threshold`` of the language.
+    """
+    held_out = _fold(3) == 1
+    docs = read_table(spark, corpus_dir, "documents")
+    labels = read_table(spark, corpus_dir, "labels").where(~held_out)
+    assessed = toxicity.fit_toxicity_filter(docs, labels).assess(docs)
+    predicted = _predicted(toxicity.DEFAULT_THRESHOLD)
+    return assessed.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
+
+
+def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Eight shards with equally many documents, which keep copies of a text together."""
+    docs = materialised(
+        read_table(spark, corpus_dir, "documents").select(
+            "doc_id",
+            (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+            F.unhex(F.md5("text")).alias("digest"),
+        )
+    )
+    places = sharding.assign_shards(docs, sharding.group_links(docs, "digest"), SHARDS, "rows")
+    return docs.join(places, "doc_id").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's group, where documents link if they share 85% of their four-word runs."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return jaccard_join.near_duplicate_groups(docs, ngram_words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product in 256ths."""
+
+    def quantised(value: Column) -> Column:
+        return F.when(F.abs(value) < float("inf"), F.floor(256 * value.cast("double")))
+
+    vectors = read_table(spark, corpus_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", quantised).alias("embedding")
+    )
+    return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def license_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's licenses, with the coverage and span of each match."""
+    scanned = licenses.scan_licenses(read_table(spark, corpus_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "matches")
+
+
+def archived_pages(spark: SparkSession, corpus_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page as WARC, and list from the archives how each one's payload is stored."""
+    folder = archive_dir or fresh_folder(spark, "archives")
+    warc_writer.write_archives(read_table(spark, corpus_dir, "pages"), folder)
+    captures = warc_captures.assemble_captures(warc_reader.read_records(spark, folder, bodies=False))
+
+    payload = ["payload_bytes", "payload_sha1"]
+    pages = materialised(
+        captures.select(
+            "capture_id",
+            warc_captures.metadata_field("page-id").cast("long").alias("page_id"),
+            *[F.col("response")[name].alias(name) for name in ("record_type", "refers_to", *payload)],
+        )
+    )
+    return warc_captures.resolve_revisits(pages, ["page_id", *payload]).select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_sha1", "payload_sha1").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
