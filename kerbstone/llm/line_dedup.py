@@ -76,8 +76,10 @@ def _with_outcome(docs: DataFrame, window_lines: int, name: str) -> DataFrame:
         F.aggregate(removed, F.lit(0), lambda n, run: n + run.end - run.start).alias("n_removed"),
         removed.alias("removed"),
     )
+    # The cuts grow with the corpus, and their compressed size is a poor guide for a broadcast.
+    cuts = cuts.select(F.struct("*").alias(name)).hint("merge")
     return (
-        docs.join(cuts.select(F.struct("*").alias(name)), document == F.col(name).document, "left")
+        docs.join(cuts, document == F.col(name).document, "left")
         .withColumn(lines, F.split("text", "\n"))
         # As a generator's output it is computed once, however often later filters refer to it.
         .withColumn(name, F.explode(F.array(outcome)))
