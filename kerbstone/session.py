@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,6 @@ HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 # 64 MB of shuffled ids can become a hash table of almost 1 GB, and a hash join cannot spill.
 _HASH_JOIN_PARTITION = "64m"
 _HASH_JOIN_HEAP_MB = 1792
-_ASSUMED_EXECUTOR_CORES = 8
 
 _STARTUP = {
     "spark.ui.enabled": "false",
@@ -55,8 +55,9 @@ def _heap_mb_per_task(spark: SparkSession) -> float:
     if context.master.startswith("local"):
         return spark._jvm.Runtime.getRuntime().maxMemory() / 2**20 / context.defaultParallelism
     settings = spark._jsc.getConf()
-    cores = settings.getInt("spark.executor.cores", _ASSUMED_EXECUTOR_CORES)
-    return settings.getSizeAsMb("spark.executor.memory", "1g") / cores
+    cores = settings.getInt("spark.executor.cores", 0)
+    # Without the setting, an executor may take every core of its machine.
+    return settings.getSizeAsMb("spark.executor.memory", "1g") / cores if cores else 0
 
 
 def in_parallel(
@@ -67,5 +68,8 @@ def in_parallel(
     Results keep the order of the items. The first error is raised after every action has ended.
     """
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in pending]

@@ -1,8 +1,10 @@
-"""File metadata through Hadoop, so that every path may be on any file system Spark can reach."""
+"""File handling through Hadoop, so that every path may be on any file system Spark can reach."""
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.errors import UnsafeOutputError
 
+REPLACED = ".replaced"
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -31,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme."""
     system, location = resolve(spark, path)
@@ -48,6 +57,12 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in rows.inputFiles())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame reads, as the planner knows it; huge if it does not."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The file itself, or the sorted files under a folder without Spark's hidden bookkeeping."""
     listing = spark.read.format("text").option("recursiveFileLookup", True).load(literal_glob(path))
@@ -85,13 +100,44 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
-    """Lazily read the lines of a UTF-8 file, which may be compressed. Meant for headers."""
-    system, location = resolve(spark, path)
-    jvm = spark._jvm
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec, raw = codecs.getCodec(location), system.open(location)
-    stream = raw if codec is None else codec.createInputStream(raw)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    with closing(reader):
-        yield iter(reader.readLine, None)
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A hidden path for the block to fill, which becomes ``folder/name`` only if the block succeeds.
+
+    An earlier result stays readable until then. It is not deleted, but moved to ``.replaced``.
+    """
+    path, stamp = child(folder, name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staging = child(folder, f".staging-{stamp}")
+    system, location = resolve(spark, staging)
+    system.mkdirs(location)
+    try:
+        yield child(staging, name)
+        if exists(spark, path):
+            system.mkdirs(resolve(spark, child(folder, REPLACED))[1])
+            rename(spark, path, child(folder, REPLACED, f"{name}-{stamp}"))
+        rename(spark, child(staging, name), path)
+    finally:
+        system.delete(location, True)
+
+
+def concatenate(spark: SparkSession, head: str, parts: Sequence[str], folder: str, name: str) -> None:
+    """Write a text and then some files as the one file ``folder/name``, which switches at once."""
+    system, target = resolve(spark, child(folder, name))
+    _, draft = resolve(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))
+    hadoop = spark._jvm.org.apache.hadoop
+    if system.getUri().getScheme() == "file":
+        # This one writes no checksum file beside the result.
+        system = system.getRawFileSystem()
+    try:
+        with closing(system.create(draft)) as output:
+            output.write(head.encode())
+            for part_system, part in (resolve(spark, path) for path in parts):
+                with closing(part_system.open(part)) as source:
+                    source.transferTo(output)
+        if not system.rename(draft, target):
+            choice = getattr(hadoop.fs, "Options$Rename")
+            overwrite = spark.sparkContext._gateway.new_array(choice, 1)
+            overwrite[0] = choice.OVERWRITE
+            context = hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(draft, target, overwrite)
+    finally:
+        system.delete(draft, False)

@@ -5,8 +5,9 @@ Everything goes under the shared folder that the session names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from kerbstone.toolkit.files import child, literal_glob, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may fall back on a local one."""
@@ -51,9 +54,28 @@ def materialised(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from a copy written to a :func:`fresh_folder`.
 
     This cuts lineage as a checkpoint does, but later steps read only the columns they need, and the
-    planner knows the table's true size.
+    planner knows the table's true size. Inside :func:`intermediates`, the copy ends with the block.
+    """
+    return _saved(rows, _STEP_FOLDER.get())
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove every table that is :func:`materialised` in the block as soon as the block ends.
+
+    The block is given a function that materialises a result which has to outlive it.
     """
-    path = child(fresh_folder(rows.sparkSession, "step"), "rows")
+    outer = _STEP_FOLDER.get()
+    with scratch_folder(spark, "steps") as folder:
+        token = _STEP_FOLDER.set(folder)
+        try:
+            yield lambda rows: _saved(rows, outer)
+        finally:
+            _STEP_FOLDER.reset(token)
+
+
+def _saved(rows: DataFrame, folder: str | None) -> DataFrame:
+    path = child(folder or fresh_folder(rows.sparkSession, "step"), uuid.uuid4().hex)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.plans.catalog import all_queries
 
@@ -68,3 +69,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     columns, rows = run_sql(data_dir, statement)
     assert actual.columns == columns, f"{actual.columns} instead of {columns}"
     assert_rows(actual, rows)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -83,14 +83,19 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture
 def stop_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
     """Make the next Parquet write to a matching path die, leaving files but no success marker."""
-    write, patterns = DataFrameWriter.parquet, []
+    patterns = []
 
-    def write_or_stop(writer: DataFrameWriter, path: str, **options: object) -> None:
-        write(writer, path, **options)
-        if patterns and re.search(patterns[0], path):
-            patterns.pop(0)
-            Path(path, "_SUCCESS").unlink()
-            raise InterruptedError(f"stopped while writing {path}")
+    def stopping(write: Callable[..., None]) -> Callable[..., None]:
+        def write_or_stop(writer: DataFrameWriter, *arguments: str, **options: str) -> None:
+            write(writer, *arguments, **options)
+            path = options.get("path", arguments[0]).removeprefix("file:")
+            if patterns and re.search(patterns[0], path):
+                patterns.pop(0)
+                Path(path, "_SUCCESS").unlink()
+                raise InterruptedError(f"stopped while writing {path}")
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        return write_or_stop
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, stopping(getattr(DataFrameWriter, method)))
     return patterns.append

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from kerbstone.plans.dashboard import kpi_summary
 from kerbstone.session import HASH_JOIN_SETTING, in_parallel, tuned
 
 
@@ -33,3 +34,11 @@ def test_parallel_actions_keep_their_order_and_all_end_before_an_error_is_raised
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, count, [0, 12])
     assert sorted(finished) == [1, 4, 6, 12]
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("kerbstone.session._HASH_JOIN_HEAP_MB", 0)
+    own = spark.newSession()
+    before = own.conf.getAll
+    kpi_summary(own, small_dir).collect()
+    assert own.conf.getAll == before

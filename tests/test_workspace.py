@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from kerbstone.errors import NoSharedFolderError
+from kerbstone.session import in_parallel
 from kerbstone.toolkit import files, workspace
 
 
@@ -37,3 +38,15 @@ def test_a_scratch_folder_is_removed_even_after_an_error(spark):
         raise InterruptedError
     assert not files.exists(spark, folder)
     assert files.exists(spark, workspace.shared_folder(spark))
+
+
+def test_intermediates_end_with_their_block_unless_they_are_kept(spark):
+    def is_stored(rows):
+        return files.exists(spark, files.input_files(rows)[0])
+
+    with workspace.intermediates(spark):
+        with workspace.intermediates(spark) as keep:
+            (step,) = in_parallel(spark, workspace.materialised, [spark.range(3)])
+            result = keep(step)
+        assert is_stored(result) and not is_stored(step)
+    assert not is_stored(result)
