@@ -5,6 +5,8 @@ its full money. ``audits.double_counted_assets`` shows what those repeats add to
 ``ties="one"`` removes the ones caused by inspections.
 
 The large tables are first summed per asset and joined one-to-one; rows are multiplied last.
+Summaries and rankings do without the combinations: see :func:`asset_tallies` and
+:func:`register_contenders`.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +14,18 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import or_zero
 from kerbstone.functions.scoring import lifecycle
-from kerbstone.operators.condition import FINDINGS, latest_with_hot_keys
+from kerbstone.operators.condition import (
+    FINDINGS,
+    latest_tallies,
+    latest_with_hot_keys,
+    worst_latest,
+)
 from kerbstone.operators.rollups import cost_rollup, maintenance_rollup, reactive_history
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.toolkit.skew import HotKeys, join_children, salted_join
+from kerbstone.toolkit.skew import find_crowded_keys, join_children, salted_join
+
+REGISTER_LENGTH = 25
 
 _SITE = ("suburb", "ward", "precinct", "flood_risk_zone")
 _COSTS = ("total_cost_aud", "maintenance_spend_aud", "operational_cost_aud")
@@ -27,10 +36,10 @@ _REPEAT_IDS = ("location_id", "inspection_id")
 
 
 def with_sites(
-    rows: DataFrame, locations: DataFrame, how: str = "left", hot: HotKeys | None = None
+    assets: DataFrame, locations: DataFrame, how: str = "left", rows_per_asset: int = 1
 ) -> DataFrame:
-    """Repeat each row once per site of its asset. ``hot`` holds the hot assets of ``rows``."""
-    return join_children(rows, locations, "asset_id", "location_id", how, parents_hot=hot)
+    """Repeat each row once per site of its asset, which has ``rows_per_asset`` at most."""
+    return join_children(assets, locations, "asset_id", "location_id", how, rows_per_asset)
 
 
 def with_latest(assets: DataFrame, inspections: DataFrame, how: str = "left") -> DataFrame:
@@ -39,13 +48,20 @@ def with_latest(assets: DataFrame, inspections: DataFrame, how: str = "left") ->
     return salted_join(assets, latest, ["asset_id"], how, right_hot=hot)
 
 
-def with_latest_and_sites(
-    assets: DataFrame, portfolio: Portfolio, how: str = "left", ties: str = "all"
+def with_tallies(
+    assets: DataFrame, inspections: DataFrame, policy: Policy = DEFAULT_POLICY, how: str = "left"
 ) -> DataFrame:
+    """Each asset once, with the counts of its latest inspections. ``repeats`` is at least 1."""
+    tallied = assets.join(latest_tallies(inspections, policy), "asset_id", how)
+    return tallied.withColumn("repeats", F.coalesce("repeats", F.lit(1)))
+
+
+def with_latest_and_sites(assets: DataFrame, portfolio: Portfolio, ties: str = "all") -> DataFrame:
     """Repeat each asset once per combination of its latest inspections and its sites."""
-    latest, hot = latest_with_hot_keys(portfolio.inspections, ties)
-    inspected = salted_join(assets, latest, ["asset_id"], how, right_hot=hot)
-    return with_sites(inspected, portfolio.locations, how, hot)
+    crowded, most_sites = find_crowded_keys(portfolio.locations, "asset_id", "location_id")
+    latest, hot = latest_with_hot_keys(portfolio.inspections, ties, partners=most_sites)
+    inspected = salted_join(assets, latest, ["asset_id"], "left", right_hot=hot)
+    return salted_join(inspected, portfolio.locations, ["asset_id"], "left", hot, crowded)
 
 
 def asset_lifecycle(assets: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -53,17 +69,50 @@ def asset_lifecycle(assets: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return assets.withColumns(lifecycle(policy))
 
 
-def asset_base(
-    portfolio: Portfolio, policy: Policy = DEFAULT_POLICY, ties: str = "all"
-) -> DataFrame:
-    """The table behind the dashboard: every asset with its site, condition, age and spend."""
+def costed_assets(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every asset once, with the age and the spend that the dashboard shows."""
     reactive = reactive_history(portfolio.work_orders, portfolio.cost_lines, policy)
-    assets = (
+    return (
         asset_lifecycle(portfolio.assets, policy)
         .join(cost_rollup(portfolio.cost_lines), "asset_id", "left")
         .join(reactive, "asset_id", "left")
+        .withColumns({name: or_zero(name) for name in (*_COSTS, *_CAPITAL, *_REACTIVE)})
     )
-    return with_latest_and_sites(assets, portfolio, ties=ties).select(
+
+
+def asset_base(
+    portfolio: Portfolio, policy: Policy = DEFAULT_POLICY, ties: str = "all"
+) -> DataFrame:
+    """The table behind the dashboard: every asset with its site, condition, age and spend."""
+    return _as_base(with_latest_and_sites(costed_assets(portfolio, policy), portfolio, ties))
+
+
+def asset_tallies(
+    portfolio: Portfolio, policy: Policy = DEFAULT_POLICY, costed: DataFrame | None = None
+) -> DataFrame:
+    """:func:`asset_base` with one row per asset and site, in which tied inspections are counted.
+
+    Summaries of it equal those of the base. So do rankings by an asset's greatest priority, as its
+    ``latest_condition_score`` is the worst. ``costed`` may be a saved :func:`costed_assets`.
+    """
+    costed = costed_assets(portfolio, policy) if costed is None else costed
+    return with_sites(with_tallies(costed, portfolio.inspections, policy), portfolio.locations)
+
+
+def register_contenders(
+    portfolio: Portfolio,
+    policy: Policy = DEFAULT_POLICY,
+    costed: DataFrame | None = None,
+    length: int = REGISTER_LENGTH,
+) -> DataFrame:
+    """:func:`asset_base` without the tied inspections that cannot reach a register of a length."""
+    costed = costed_assets(portfolio, policy) if costed is None else costed
+    inspected = costed.join(worst_latest(portfolio.inspections, length), "asset_id", "left")
+    return _as_base(with_sites(inspected, portfolio.locations, rows_per_asset=length))
+
+
+def _as_base(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "asset_id",
         "asset_name",
         "asset_type",
@@ -76,7 +125,9 @@ def asset_base(
         *[F.col(name).alias(f"latest_{name}") for name in ("inspection_date", *FINDINGS)],
         "age_years",
         "life_consumed_pct",
-        *[or_zero(name).alias(name) for name in (*_COSTS, *_CAPITAL, *_REACTIVE)],
+        *_COSTS,
+        *_CAPITAL,
+        *_REACTIVE,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import in_high_flood_zone, lookup
-from kerbstone.functions.scoring import is_on_scale
+from kerbstone.functions.scoring import is_on_scale, is_poor
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.toolkit.frames import last_per_key, window_by
 from kerbstone.toolkit.skew import HotKeys, find_hot_keys
@@ -38,13 +38,13 @@ def latest_condition(inspections: DataFrame, ties: str = "all") -> DataFrame:
 
 
 def latest_with_hot_keys(
-    inspections: DataFrame, ties: str = "all"
+    inspections: DataFrame, ties: str = "all", partners: int = 1
 ) -> tuple[DataFrame, HotKeys | None]:
     """:func:`latest_condition`, and the assets with so many ties that a join must split them.
 
     Inspections are shuffled once, by asset, and stay partitioned that way for the joins that
     follow. An asset with a huge history is cut down to its last day beforehand, and sliced if that
-    is still too much for one task.
+    is still too much for one task, given the ``partners`` that each of its rows may meet.
     """
     columns = ["inspection_id", "asset_id", "inspection_date", *FINDINGS]
     rows = dated(inspections)
@@ -53,7 +53,7 @@ def latest_with_hot_keys(
     if ties != "all":
         raise ValueError(f"ties must be 'all' or 'one', not {ties!r}")
 
-    hot = find_hot_keys(rows, ["asset_id"], "inspection_id")
+    hot = find_hot_keys(rows, ["asset_id"], "inspection_id", partners)
     if hot:
         rows, hot = _trim_hot_assets(rows, hot)
     group = ["asset_id", "_slice"] if hot else ["asset_id"]
@@ -82,6 +82,31 @@ def _trim_hot_assets(rows: DataFrame, hot: HotKeys) -> tuple[DataFrame, HotKeys]
     return rows.where(~hot.is_hot | on_last_day), still_hot
 
 
+def latest_tallies(inspections: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each asset's latest inspections as one row of counts, with the worst of their scores."""
+    score = F.col("condition_score")
+    return (
+        latest_condition(inspections)
+        .groupBy("asset_id")
+        .agg(
+            F.count("*").alias("repeats"),
+            F.count(score).alias("score_count"),
+            F.sum(score).alias("score_sum"),
+            F.count_if(is_poor(score, policy)).alias("poor_count"),
+            F.count_if(F.col("risk_rating").isin("High", "Critical")).alias("high_risk_count"),
+            F.min(score).alias("latest_condition_score"),
+        )
+    )
+
+
+def worst_latest(inspections: DataFrame, count: int) -> DataFrame:
+    """Of each asset's latest inspections, the first ``count`` by score, state and risk rating."""
+    order = map(F.asc_nulls_last, ("condition_score", "condition_state", "risk_rating"))
+    place = F.row_number().over(window_by("asset_id").orderBy(*order))
+    ranked = latest_condition(inspections).withColumn("_place", place)
+    return ranked.where(F.col("_place") <= count).drop("_place")
+
+
 def current_scores(inspections: DataFrame) -> DataFrame:
     """One ``current_score`` per inspected asset; null if its current inspection gave none."""
     current = last_per_key(dated(inspections), ["asset_id"], INSPECTION_ORDER, ["condition_score"])

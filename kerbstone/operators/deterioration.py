@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.exact import rounded_mean, rounded_ratio, total, unrounded_mean
+from kerbstone.functions.exact import rounded_ratio, total, unrounded_mean
 from kerbstone.functions.periods import DAYS_PER_YEAR, falls_in, year_label
 from kerbstone.functions.scoring import condition_state, condition_states, is_poor
 from kerbstone.operators.condition import INSPECTION_ORDER, dated, plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.toolkit.frames import last_per_key, window_by
-from kerbstone.toolkit.skew import find_hot_keys, join_parent
+from kerbstone.toolkit.skew import find_hot_keys
 
 _SCORE = "condition_score"
 
@@ -39,13 +39,18 @@ def annual_condition_trend(
     inspections: DataFrame, assets: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Mean score and poor findings per year and asset class. Every inspection counts."""
-    types = assets.select("asset_id", "asset_type")
+    year = F.year("inspection_date").alias("inspection_year")
+    per_asset = inspections.groupBy("asset_id", year).agg(
+        F.sum(_SCORE).alias("score_sum"),
+        F.count(_SCORE).alias("score_count"),
+        F.count_if(is_poor(_SCORE, policy)).alias("poor_count"),
+    )
     return (
-        join_parent(inspections, types, "asset_id", row_id="inspection_id", how="inner")
-        .groupBy(F.year("inspection_date").alias("inspection_year"), "asset_type")
+        per_asset.join(assets, "asset_id")
+        .groupBy("inspection_year", "asset_type")
         .agg(
-            rounded_mean(_SCORE).alias("avg_condition_score"),
-            F.count_if(is_poor(_SCORE, policy)).alias("poor_critical_assets"),
+            rounded_ratio(F.sum("score_sum"), F.sum("score_count")).alias("avg_condition_score"),
+            F.sum("poor_count").alias("poor_critical_assets"),
         )
         .withColumn("inspection_year", year_label("inspection_year"))
         .orderBy("inspection_year", "asset_type")

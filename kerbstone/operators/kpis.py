@@ -1,8 +1,8 @@
 """Headline measures of the portfolio, as a whole and by asset class and place.
 
-The dashboard's reports summarise ``asset_base`` and credit reactive spend to the asset on the work
-order. The analysts' KPIs credit it to the asset on the cost line, so the two can disagree;
-``audits.reactive_spend_reconciliation`` explains the difference.
+The dashboard's reports summarise ``asset_base``, or ``asset_tallies`` with the same result, and credit
+reactive spend to the asset on the work order. The analysts' KPIs credit it to the asset on the cost
+line, so the two can disagree; ``audits.reactive_spend_reconciliation`` explains the difference.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.exact import percentage, rounded_mean, rounded_ratio, total
 from kerbstone.functions.labels import in_high_flood_zone
 from kerbstone.functions.scoring import is_poor
-from kerbstone.operators.base import asset_lifecycle, with_latest, with_latest_and_sites
+from kerbstone.operators.base import asset_lifecycle, with_sites, with_tallies
 from kerbstone.operators.rollups import reactive_rollup, spend_rollup
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
@@ -46,23 +46,54 @@ def condition_measures(score: str, policy: Policy) -> list[Column]:
     ]
 
 
+def _tallied(base: DataFrame, policy: Policy) -> DataFrame:
+    """Rows that each stand for a number of ``repeats``. A row of the asset base is one."""
+    if "repeats" in base.columns:
+        return base
+    return base.withColumns(
+        {
+            "repeats": F.lit(1),
+            "score_count": F.col(_SCORE).isNotNull().cast("int"),
+            "score_sum": F.col(_SCORE),
+            "poor_count": is_poor(_SCORE, policy).cast("int"),
+        }
+    )
+
+
+def _mean_score() -> Column:
+    return rounded_ratio(F.sum("score_sum"), F.sum("score_count"))
+
+
+def _tallied_measures() -> list[Column]:
+    return [
+        total("repeats").alias("asset_count"),
+        _mean_score().alias("avg_condition_score"),
+        total("poor_count").alias("poor_critical_assets"),
+    ]
+
+
+def _repeated(column: str) -> Column:
+    return F.col(column) * F.col("repeats")
+
+
 def _totals(*columns: str) -> list[Column]:
-    return [total(name).alias(name) for name in columns]
+    return [total(_repeated(name)).alias(name) for name in columns]
 
 
-def _headline_row(rows: DataFrame, score: str, reactive: str, policy: Policy) -> DataFrame:
-    poor = F.count_if(is_poor(score, policy))
-    maintenance = total("maintenance_spend_aud")
-    return rows.agg(
-        F.count("*").alias("total_assets"),
-        F.sum("replacement_value_aud").alias("total_replacement_value_aud"),
-        rounded_mean(score).alias("average_condition_score"),
+def _headline_row(tallies: DataFrame, reactive: str) -> DataFrame:
+    count, poor = total("repeats"), total("poor_count")
+    aged = total("repeats", F.col("life_consumed_pct") >= _AGED_FROM_PCT)
+    maintenance = total(_repeated("maintenance_spend_aud"))
+    return tallies.agg(
+        count.alias("total_assets"),
+        F.sum(_repeated("replacement_value_aud")).alias("total_replacement_value_aud"),
+        _mean_score().alias("average_condition_score"),
         poor.alias("poor_critical_assets"),
-        percentage(poor, F.count("*")).alias("poor_critical_share_pct"),
-        F.count_if(F.col("life_consumed_pct") >= _AGED_FROM_PCT).alias("assets_past_80pct_life"),
+        percentage(poor, count).alias("poor_critical_share_pct"),
+        aged.alias("assets_past_80pct_life"),
         maintenance.alias("total_maintenance_spend_aud"),
-        percentage(total(reactive), maintenance).alias("reactive_maintenance_share_pct"),
-        total("capital_pipeline_aud").alias("planned_capital_pipeline_aud"),
+        percentage(total(_repeated(reactive)), maintenance).alias("reactive_maintenance_share_pct"),
+        total(_repeated("capital_pipeline_aud")).alias("planned_capital_pipeline_aud"),
     )
 
 
@@ -76,14 +107,16 @@ def kpi_summary(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         )
         for measure, (caption, note) in _HEADLINES.items()
     ]
-    return _headline_row(base, _SCORE, "reactive_cost_aud", policy).select(F.inline(F.array(lines)))
+    headlines = _headline_row(_tallied(base, policy), "reactive_cost_aud")
+    return headlines.select(F.inline(F.array(lines)))
 
 
 def asset_type_summary(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Condition, backlog and spend per asset class, largest capital pipeline first."""
     return (
-        base.groupBy("asset_type")
-        .agg(*condition_measures(_SCORE, policy), *_totals(*_DASHBOARD_MONEY))
+        _tallied(base, policy)
+        .groupBy("asset_type")
+        .agg(*_tallied_measures(), *_totals(*_DASHBOARD_MONEY))
         .orderBy(F.desc("capital_pipeline_aud"), F.desc("reactive_cost_aud"), "asset_type")
     )
 
@@ -91,10 +124,11 @@ def asset_type_summary(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 def suburb_risk_summary(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Condition, flood exposure and spend per suburb, largest backlog first."""
     return (
-        base.groupBy("suburb")
+        _tallied(base, policy)
+        .groupBy("suburb")
         .agg(
-            *condition_measures(_SCORE, policy),
-            F.count_if(in_high_flood_zone()).alias("high_flood_risk_assets"),
+            *_tallied_measures(),
+            total("repeats", in_high_flood_zone()).alias("high_flood_risk_assets"),
             *_totals(*_DASHBOARD_MONEY),
         )
         .orderBy(F.desc("poor_critical_assets"), F.desc("reactive_cost_aud"), "suburb")
@@ -108,13 +142,11 @@ def portfolio_drilldown(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     level is summed first, so only its rows are multiplied for the six groupings.
     """
     labels = ["ward", "suburb", "asset_type"]
-    finest = base.groupBy(*labels).agg(
-        F.count("*").alias("asset_count"),
-        F.sum(_SCORE).alias("score_sum"),
-        F.count(_SCORE).alias("score_count"),
-        F.count_if(is_poor(_SCORE, policy)).alias("poor_critical_assets"),
-        *_totals("replacement_value_aud", "reactive_cost_aud", "capital_pipeline_aud"),
-    )
+    money = ["reactive_cost_aud", "capital_pipeline_aud"]
+    tallies = ["repeats", "score_sum", "score_count", "poor_count"]
+    sums = [*(F.sum(name).alias(name) for name in tallies), *_totals("replacement_value_aud", *money)]
+    finest = _tallied(base, policy).groupBy(*labels).agg(*sums)
+    asset_count, *condition = _tallied_measures()
     places = [[], ["ward"], ["ward", "suburb"]]
     place_level = (
         F.when(F.grouping("ward") == 1, "portfolio")
@@ -125,9 +157,10 @@ def portfolio_drilldown(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     levels = finest.groupingSets(groupings, *labels).agg(
         place_level.alias("place_level"),
         (F.grouping("asset_type") == 0).alias("by_type"),
-        *_totals("asset_count", "replacement_value_aud"),
-        rounded_ratio(F.sum("score_sum"), F.sum("score_count")).alias("avg_condition_score"),
-        *_totals("poor_critical_assets", "reactive_cost_aud", "capital_pipeline_aud"),
+        asset_count,
+        total("replacement_value_aud").alias("replacement_value_aud"),
+        *condition,
+        *[total(name).alias(name) for name in money],
     )
     leading = ["place_level", "by_type"]
     return levels.select(*leading, *[name for name in levels.columns if name not in leading])
@@ -140,17 +173,18 @@ def _assets_with_spend(portfolio: Portfolio) -> DataFrame:
 
 def portfolio_kpis(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The nine headline measures as one numeric row."""
-    rows = with_latest_and_sites(asset_lifecycle(_assets_with_spend(portfolio), policy), portfolio)
-    return _headline_row(rows, "condition_score", "reactive_spend_aud", policy)
+    assets = asset_lifecycle(_assets_with_spend(portfolio), policy)
+    tallies = with_sites(with_tallies(assets, portfolio.inspections, policy), portfolio.locations)
+    return _headline_row(tallies, "reactive_spend_aud")
 
 
 def asset_type_kpis(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Condition and spend per asset class. Sites play no part, so they repeat no asset."""
     return (
-        with_latest(_assets_with_spend(portfolio), portfolio.inspections)
+        with_tallies(_assets_with_spend(portfolio), portfolio.inspections, policy)
         .groupBy("asset_type")
         .agg(
-            *condition_measures("condition_score", policy),
+            *_tallied_measures(),
             *_totals("maintenance_spend_aud", "reactive_spend_aud", "capital_pipeline_aud"),
         )
         .orderBy(F.desc("capital_pipeline_aud"), F.desc("reactive_spend_aud"), "asset_type")
@@ -161,15 +195,16 @@ def suburb_flood_risk(portfolio: Portfolio) -> DataFrame:
     """Condition, risk and reactive spend per suburb and flood zone, for sited, inspected assets."""
     reactive = reactive_rollup(portfolio.work_orders, portfolio.cost_lines)
     assets = portfolio.assets.join(reactive, "asset_id", "left")
+    inspected = with_tallies(assets, portfolio.inspections, how="inner")
     place = ["suburb", "flood_risk_zone"]
     return (
-        with_latest_and_sites(assets, portfolio, "inner")
+        with_sites(inspected, portfolio.locations, "inner")
         .groupBy(*place)
         .agg(
-            F.count("*").alias("asset_count"),
-            rounded_mean("condition_score").alias("avg_condition_score"),
-            F.count_if(F.col("risk_rating").isin("High", "Critical")).alias("high_risk_assets"),
-            total("reactive_cost_aud").alias("reactive_spend_aud"),
+            total("repeats").alias("asset_count"),
+            _mean_score().alias("avg_condition_score"),
+            total("high_risk_count").alias("high_risk_assets"),
+            total(_repeated("reactive_cost_aud")).alias("reactive_spend_aud"),
         )
         .orderBy(F.desc("high_risk_assets"), F.desc("reactive_spend_aud"), *place)
     )

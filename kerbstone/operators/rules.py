@@ -14,7 +14,7 @@ from kerbstone.functions.periods import fiscal_year_label, fiscal_year_number
 from kerbstone.operators.base import with_latest, with_sites
 from kerbstone.operators.rollups import with_asset_columns
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.toolkit.skew import find_hot_keys, join_lookup, salted_join
+from kerbstone.toolkit.skew import find_crowded_keys, find_hot_keys, join_lookup, salted_join
 
 
 def _relabel(rows: DataFrame, column: str, recorded: str, label: Column) -> DataFrame:
@@ -50,11 +50,13 @@ def rate_inspection_risk(
     inspections: DataFrame, assets: DataFrame, locations: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rate each inspection once per site of its asset, from score, criticality and flood zone."""
-    hot = find_hot_keys(inspections, ["asset_id"], "inspection_id")
+    crowded, most_sites = find_crowded_keys(locations, "asset_id", "location_id")
+    hot = find_hot_keys(inspections, ["asset_id"], "inspection_id", partners=most_sites)
     criticality = assets.select("asset_id", "criticality")
     rows = salted_join(inspections, criticality, ["asset_id"], "left", left_hot=hot)
+    pairs = salted_join(rows, locations, ["asset_id"], "left", hot, crowded)
     rating = scoring.risk_rating("condition_score", policy)
-    return _relabel(with_sites(rows, locations, hot=hot), "risk_rating", "recorded_rating", rating)
+    return _relabel(pairs, "risk_rating", "recorded_rating", rating)
 
 
 def assign_criticality(

@@ -23,7 +23,6 @@ from kerbstone.functions.periods import (
 from kerbstone.operators.rollups import order_line_count, with_asset_columns, with_order_totals
 from kerbstone.operators.rules import estimate_work_costs
 from kerbstone.policy import DEFAULT_POLICY, Policy
-from kerbstone.toolkit.skew import join_parent
 
 _QUANTILES = {"p50_aud": 0.5, "p90_aud": 0.9, "p99_aud": 0.99}
 _QUANTILE_ACCURACY = 5_000
@@ -214,14 +213,17 @@ def fiscal_year_spend(cost_lines: DataFrame, assets: DataFrame) -> DataFrame:
     }
     overall = or_zero(money_sum("amount_aud"))
     year = fiscal_year_number("cost_date").alias("fiscal_year")
+    measures = {
+        "line_count": F.count("*"),
+        **by_type,
+        "other_aud": overall - sum(by_type.values()),
+        "total_aud": overall,
+    }
     return (
-        join_parent(cost_lines, departments, "asset_id", row_id="cost_id")
-        .groupBy(year, "owner_department", "funding_source")
-        .agg(
-            F.count("*").alias("line_count"),
-            *[amount.alias(name) for name, amount in by_type.items()],
-            (overall - sum(by_type.values())).alias("other_aud"),
-            overall.alias("total_aud"),
-        )
+        cost_lines.groupBy("asset_id", year, "funding_source")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .join(departments, "asset_id", "left")
+        .groupBy("fiscal_year", "owner_department", "funding_source")
+        .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumn("fiscal_year", fiscal_year_label("fiscal_year"))
     )

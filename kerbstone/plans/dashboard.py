@@ -17,7 +17,7 @@ def asset_base(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLI
 @query
 def kpi_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The nine headline measures, as text rows."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return kpis.kpi_summary(rows, policy)
 
 
@@ -26,7 +26,7 @@ def asset_type_summary(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Condition, backlog and spend per asset class."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return kpis.asset_type_summary(rows, policy)
 
 
@@ -35,7 +35,7 @@ def suburb_risk_summary(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Condition, flood exposure and spend per suburb."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return kpis.suburb_risk_summary(rows, policy)
 
 
@@ -60,7 +60,7 @@ def renewal_priority_register(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The 25 most urgent renewals, each with its score and a recommended action."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.register_contenders(DataFolder(spark, data_dir).portfolio, policy)
     return renewal.renewal_priority_register(rows, policy)
 
 
@@ -69,7 +69,7 @@ def portfolio_drilldown(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The main measures for the portfolio, each ward and each suburb, overall and by class."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return kpis.portfolio_drilldown(rows, policy)
 
 

@@ -11,26 +11,29 @@ hot keys every join here is a plain join.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import ColumnOrName
-from kerbstone.functions.labels import lookup
-from kerbstone.toolkit.files import input_files, size_in_bytes
+from kerbstone.toolkit.files import input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.kerbstone.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 250_000
-_MAX_HOT_KEYS = 1_000
-_MAX_SLICES = 16_384
 _SLICES_AT_THRESHOLD = 8
-_HITS_AT_THRESHOLD = 100
+_SLICES_PER_PARTITION = 16
+_ALWAYS_SPLIT_KEYS = 20_000
+_HITS_AT_THRESHOLD = 50
 _TINY_TABLE_BYTES = 2**20
-_SMALL_INPUT_FILES = 32
 _SMALL_INPUT_BYTES_PER_ROW = 64
+_REMEMBERED_SCANS = 64
+
+_SCANS: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, float]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,13 @@ class HotKeys:
     """How to spread the rows of a table's most frequent keys.
 
     ``slices`` maps the hash of a hot key to its number of slices. A row's slice follows from its
-    ``row_id`` alone, so a task that runs again after a failure sends it to the same place.
+    ``row_id`` alone, so a task that runs again after a failure sends it to the same place. A key
+    is hot from ``threshold`` rows on.
     """
 
     on: Sequence[ColumnOrName]
     row_id: str
+    threshold: int
     slices: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
@@ -58,7 +63,11 @@ class HotKeys:
 
     @property
     def slice_count(self) -> Column:
-        return F.when(self.is_hot, lookup(self.key_hash, self.slices)).otherwise(1)
+        keys_by_count = defaultdict(list)
+        for key, count in self.slices.items():
+            keys_by_count[count].append(key)
+        counts = [F.when(self.key_hash.isin(keys), count) for count, keys in keys_by_count.items()]
+        return F.coalesce(*counts, F.lit(1))
 
     @property
     def row_slice(self) -> Column:
@@ -74,34 +83,49 @@ class HotKeys:
 
     def sized(self, spark: SparkSession, row_counts: Mapping[int, float]) -> "HotKeys":
         """Slices for those of the given key hashes that have enough rows to be hot."""
-        threshold = _hot_key_rows(spark)
-        slices = {
-            key: min(math.ceil(_SLICES_AT_THRESHOLD * rows / threshold), _MAX_SLICES)
-            for key, rows in row_counts.items()
-            if rows >= threshold
-        }
-        return HotKeys(self.on, self.row_id, slices)
+
+        def slice_count(rows: float) -> int:
+            # Powers of two keep the number of different counts, and so of lookups per row, small.
+            wanted = min(_SLICES_AT_THRESHOLD * rows / self.threshold, _finest_split(spark))
+            return 2 ** round(math.log2(wanted))
+
+        hot = {key: slice_count(rows) for key, rows in row_counts.items() if rows >= self.threshold}
+        return replace(self, slices=hot)
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[ColumnOrName], row_id: str) -> HotKeys:
-    """Estimate key frequencies from one scan of the key columns. Small inputs are not scanned.
+def find_hot_keys(
+    rows: DataFrame, on: Sequence[ColumnOrName], row_id: str, partners: int = 1
+) -> HotKeys:
+    """Estimate key frequencies from one scan of the key columns, which the session remembers.
 
-    Only the thousand most frequent keys are split; any other holds under 0.1% of the rows.
+    If a row can meet several ``partners``, keys are hot that much sooner. Small inputs with few
+    partners are not scanned. A key that holds under a sixteenth of an average shuffle partition may
+    stay whole, and that bounds the number of hot keys by the number of partitions.
     """
-    none = HotKeys(on, row_id)
-    threshold = _hot_key_rows(rows.sparkSession)
-    if _reads_less_than(rows, threshold * _SMALL_INPUT_BYTES_PER_ROW):
+    spark, size = rows.sparkSession, input_bytes(rows)
+    limit = _hot_key_rows(spark)
+    none = HotKeys(on, row_id, max(limit // partners, math.isqrt(limit) + 1))
+    if partners < none.threshold and size < none.threshold * _SMALL_INPUT_BYTES_PER_ROW:
         return none
-    fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
-    frequent = (
-        rows.sample(fraction, seed=0)
-        .groupBy(none.key_hash)
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return none.sized(rows.sparkSession, {key: hits / fraction for key, hits in frequent})
+    keys = rows.select(none.key_hash.alias("key"))
+    scans, scan = _SCANS.get(spark, {}), (keys.semanticHash(), size, none.threshold)
+    if scan not in scans:
+        scans = dict([*scans.items(), (scan, _frequent(keys, none.threshold))][-_REMEMBERED_SCANS:])
+        _SCANS[spark] = scans
+    return none.sized(spark, scans[scan])
+
+
+def find_crowded_keys(rows: DataFrame, key: str, row_id: str) -> tuple[HotKeys, int]:
+    """The hot keys of one side of a many-to-many join, and the most rows that any key has.
+
+    With that number as the ``partners`` of the other side, no key's product outgrows one task.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    largest = rows.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).first()
+    most, limit = largest["count"] if largest else 1, _hot_key_rows(rows.sparkSession)
+    if most * most <= limit:
+        return HotKeys([key], row_id, limit), most
+    return find_hot_keys(rows, [key], row_id, partners=limit), most
 
 
 def salted_join(
@@ -123,6 +147,10 @@ def salted_join(
         right, left = _deal(right, left, right_hot, "_right_slice")
         right = right.withColumn("_matched", F.lit(True))
         salts.append("_right_slice")
+    if left_hot and right_hot:
+        # The inputs of a product can be tiny. Left alone, Spark would join them in one task.
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(partitions, *on, *salts) for side in (left, right))
     joined = left.join(right, [*on, *salts], how)
     if right_hot:
         # A hot key has partners somewhere, so a copy that met an empty slice is not unmatched.
@@ -139,7 +167,7 @@ def join_parent(
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str, row_id: str) -> DataFrame:
     """:func:`join_parent` for a table that is expected to be tiny, and is broadcast if it is."""
-    if _reads_less_than(table, _TINY_TABLE_BYTES):
+    if input_bytes(table) < _TINY_TABLE_BYTES:
         return rows.join(F.broadcast(table), on, "left")
     return join_parent(rows, table, on, row_id)
 
@@ -150,11 +178,12 @@ def join_children(
     on: str,
     row_id: str,
     how: str = "left",
-    parents_hot: HotKeys | None = None,
+    parents_per_key: int = 1,
 ) -> DataFrame:
-    """Repeat each parent once for every row that refers to it."""
+    """Repeat each parent once for every row that refers to it. Few parents may share a key."""
     rows = rows.where(F.col(on).isNotNull())
-    return salted_join(parents, rows, [on], how, parents_hot, find_hot_keys(rows, [on], row_id))
+    hot = find_hot_keys(rows, [on], row_id, partners=parents_per_key)
+    return salted_join(parents, rows, [on], how, right_hot=hot)
 
 
 def _deal(
@@ -167,8 +196,19 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def _reads_less_than(rows: DataFrame, byte_limit: int) -> bool:
-    files = input_files(rows)
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    return sum(size_in_bytes(rows.sparkSession, file) for file in files) < byte_limit
+def _finest_split(spark: SparkSession) -> int:
+    """The number of equal shares of a table beyond which no partition gets any more even."""
+    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _frequent(keys: DataFrame, threshold: int) -> dict[int, float]:
+    fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
+    frequent = (
+        keys.sample(fraction, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= threshold * fraction)
+        .orderBy(F.desc("count"))
+        .take(max(_finest_split(keys.sparkSession), _ALWAYS_SPLIT_KEYS))
+    )
+    return {key: hits / fraction for key, hits in frequent}

@@ -71,6 +71,23 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     return tables
 
 
+def crowded_asset(size: int) -> dict[str, list[dict]]:
+    """One bridge with so many sites, in two suburbs, and as many inspections on one day."""
+    asset = {"asset_id": "A", "asset_type": "Bridge", "replacement_value_aud": 100}
+    return {
+        "assets": [asset | {"install_date": "1990-01-01", "expected_life_years": 10}],
+        "locations": [
+            {"location_id": f"L{number}", "asset_id": "A", "suburb": ["Brook", "Ashby"][number % 2]}
+            for number in range(size)
+        ],
+        "inspections": [
+            {"inspection_id": f"I{number}", "asset_id": "A", "inspection_date": "2025-01-01"}
+            | {"condition_score": [4, 2][number % 2]}
+            for number in range(size)
+        ],
+    }
+
+
 def _id(name: str, number: int) -> str:
     return f"{name[0].upper()}{number}"
 

@@ -73,3 +73,9 @@ def test_the_analysts_sort_samples_a_shuffle_and_not_the_joins(plan_of):
 def test_the_as_of_join_is_one_window_and_no_join(plan_of):
     plan = plan_of("work_order_condition_effect")
     assert (plan.count("Window ["), plan.count("Join")) == (1, 0)
+
+
+@pytest.mark.parametrize("name", ["annual_condition_trend", "fiscal_year_spend"])
+def test_totals_are_summed_per_asset_before_the_join(plan_of, name):
+    _, below_join = plan_of(name).split("Join", 1)
+    assert re.search(r"HashAggregate\(keys=\[asset_id.*partial_", below_join)

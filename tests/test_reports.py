@@ -1,5 +1,6 @@
 """What the reports count, on portfolios small enough to work out by hand."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,8 +10,10 @@ import pytest
 from kerbstone import DEFAULT_POLICY, DataFolder
 from kerbstone.operators import audits, base, deterioration, kpis, renewal, rollups, spend
 from kerbstone.operators.condition import latest_condition
+from kerbstone.plans.catalog import all_queries
 from kerbstone.toolkit.workspace import materialised
-from tests.builders import portfolio
+from tests.awkward import crowded_asset
+from tests.builders import portfolio, write_data_folder
 from tests.comparison import in_order, plain, rows_of
 
 ASSET = {"asset_id": "A", "asset_type": "Bridge", "replacement_value_aud": 1000}
@@ -166,3 +169,33 @@ def test_the_analysts_table_runs_from_the_worst_condition(spark, awkward_dir):
     rows = base.analyst_asset_table(DataFolder(spark, awkward_dir).portfolio).collect()
     sort_keys = [(row.condition_score, -row.capital_cost_aud, row.asset_id) for row in rows]
     assert plain(sort_keys) == in_order(sort_keys)
+
+
+PAIRS = 10**10
+BY_SUBURB = [("Ashby", PAIRS // 2), ("Brook", PAIRS // 2)]
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("crowded"), crowded_asset(100_000))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("kpi_summary", ["value"], [(str(PAIRS),), (f"{100 * PAIRS}.00",), ("3.00",), ("50.00",)]),
+        ("portfolio_kpis", ["total_assets", "poor_critical_assets"], [(PAIRS, PAIRS // 2)]),
+        ("asset_type_summary", ["asset_count", "avg_condition_score"], [(PAIRS, 3)]),
+        ("suburb_risk_summary", ["suburb", "asset_count"], BY_SUBURB),
+        ("suburb_flood_risk", ["suburb", "asset_count"], BY_SUBURB),
+        ("portfolio_drilldown", ["suburb", "asset_count"], [(None, PAIRS), *BY_SUBURB]),
+        ("renewal_programs", ["poor_critical_assets", "backlog_rank"], [(PAIRS // 2, 1)]),
+        ("renewal_priority_register", ["suburb", "priority_score"], [("Ashby", 97)] * 25),
+        ("suburb_renewal_shortlist", ["suburb", "priority_score"], [("Ashby", 97), ("Brook", 97)]),
+        ("renewal_budget_schedule", ["priority_score", "renewal_estimate_aud"], [(97, 40)]),
+    ],
+)
+def test_a_summary_counts_ten_billion_combinations_without_forming_them(
+    spark, crowded_dir, name, columns, expected
+):
+    assert Counter(expected) <= Counter(rows_of(all_queries()[name](spark, crowded_dir), *columns))

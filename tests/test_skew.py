@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone import DataFolder
+from kerbstone.operators.base import asset_base
 from kerbstone.operators.condition import latest_condition
+from kerbstone.operators.rules import rate_inspection_risk
 from kerbstone.schemas import INSPECTIONS
 from kerbstone.toolkit import skew
 from kerbstone.toolkit.workspace import materialised
-from tests.builders import table
-from tests.comparison import rows_of
+from tests.awkward import crowded_asset
+from tests.builders import table, write_data_folder
+from tests.comparison import largest_share, rows_of
 
 ROWS = 60_000
 
@@ -19,11 +23,6 @@ def skewed(spark, size, hot_key, name="row_id"):
     return spark.range(size).select(key.alias("key"), F.col("id").alias(name))
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def unaided(configure):
     """Sixteen partitions, which Spark neither merges, splits nor avoids by a broadcast."""
@@ -39,7 +38,9 @@ def test_a_salted_join_equals_a_plain_join(spark, as_if_large, how, hot_keys):
     left, right = skewed(spark, 90, hot_keys[0]), skewed(spark, 45, hot_keys[1], "other_id")
     left_hot = skew.find_hot_keys(left, ["key"], "row_id")
     assert len(left_hot.slices) == 1
-    joined = skew.join_children(left, right, "key", "other_id", how, parents_hot=left_hot)
+    right = right.where(F.col("key").isNotNull())
+    right_hot = skew.find_hot_keys(right, ["key"], "other_id")
+    joined = skew.salted_join(left, right, ["key"], how, left_hot, right_hot)
     assert rows_of(joined) == rows_of(left.join(right, "key", how))
 
 
@@ -84,3 +85,29 @@ def test_a_lookup_table_is_broadcast_only_while_its_files_are_tiny(spark, unaide
     assert tiny.rdd.getNumPartitions() == rows.rdd.getNumPartitions()
     assert large.rdd.getNumPartitions() == 16
     assert largest_share(large) < 0.1
+
+
+def test_fifteen_hundred_hot_keys_are_all_split(spark, configure):
+    configure(skew.HOT_KEY_ROWS_SETTING, 20)
+    rows = spark.range(ROWS).select((F.col("id") % 1500).alias("key"), "id")
+    hot = skew.find_hot_keys(rows, ["key"], "id")
+    used = rows.groupBy("key").agg(F.count_distinct(hot.row_slice).alias("slices"))
+    assert len(hot.slices) == used.where("slices > 4").count() == 1500
+
+
+def test_a_table_is_scanned_once_for_each_key(spark, small_dir, configure, monkeypatch):
+    scans, frequent = [], skew._frequent
+    monkeypatch.setattr(skew, "_frequent", lambda *given: scans.append(given) or frequent(*given))
+    configure(skew.HOT_KEY_ROWS_SETTING, 17)
+    for key in ["asset_id", "linked_work_order_id"] * 3:
+        assert skew.find_hot_keys(DataFolder(spark, small_dir).cost_lines, [key], "cost_id")
+    assert len(scans) == 2
+
+
+def test_many_sites_and_many_ties_are_paired_in_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = DataFolder(spark, write_data_folder(tmp_path, crowded_asset(2000))).portfolio
+    rated = rate_inspection_risk(tables.inspections, tables.assets, tables.locations)
+    for pairs in (asset_base(tables), rated):
+        assert pairs.count() == 2000**2
+        assert largest_share(pairs) < 0.2
