@@ -19,10 +19,15 @@ def credible_life() -> Column:
     return F.when(life.between(1, _LONGEST_LIFE_YEARS), life)
 
 
+def credible_day(column: str) -> Column:
+    """A date; null if it is the placeholder for an unknown one."""
+    return F.when(F.year(column) != _PLACEHOLDER_YEAR, F.col(column))
+
+
 def credible_age(day: Column) -> Column:
     """The age in years on a day; null if the install date is a placeholder or lies after it."""
-    age = years_between("install_date", day)
-    return F.when((F.year("install_date") != _PLACEHOLDER_YEAR) & (age >= 0), age)
+    age = years_between(credible_day("install_date"), day)
+    return F.when(age >= 0, age)
 
 
 def credible_hours() -> Column:

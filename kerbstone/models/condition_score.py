@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.credibility import credible_age, credible_life
+from kerbstone.functions.credibility import credible_age, credible_day, credible_life
 from kerbstone.functions.exact import clamp, shortened, unrounded_mean
 from kerbstone.functions.periods import mean_day
 from kerbstone.functions.scoring import BEST_SCORE, WORST_SCORE, is_on_scale
@@ -57,17 +57,17 @@ def learn_condition_score(
 
     Only earlier inspections are learned from, and only as labels, so ``actual_score`` is a fair
     test and the prediction is as good for assets that nobody has seen. Each asset is one example
-    however often it was inspected.
+    however often it was inspected. An inspection with a placeholder date gives only its score.
     """
     day, score = F.col("inspection_date"), F.col("condition_score")
     is_held_out = F.year(day) == policy.last_full_year
     history = (
         inspections.where(is_on_scale(score))
-        .where(day.between(policy.plausible_since, date(policy.last_full_year, 12, 31)))
+        .where(day <= date(policy.last_full_year, 12, 31))
         .groupBy("asset_id")
         .agg(
             unrounded_mean(F.when(~is_held_out, score)).alias("mean_score"),
-            mean_day(F.when(~is_held_out, day)).alias("scored_on"),
+            mean_day(F.when(~is_held_out, credible_day("inspection_date"))).alias("scored_on"),
             unrounded_mean(F.when(is_held_out, score)).alias("actual_score"),
         )
     )

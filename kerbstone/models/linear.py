@@ -1,32 +1,36 @@
 """Linear and logistic models over dirty columns.
 
 Rows with equal inputs are first merged into one weighted example, so that MLlib's repeated passes
-run over a table that stops growing with the data. The result is kept as named weights, which can be
-read like a rule table and which score rows as an ordinary column expression.
+run over a table that stops growing with the data. Every value of a label gets an effect, through a
+hash into a fixed number of slots, and a ridge shrinks the effects of rare ones towards zero.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
-from kerbstone.functions.labels import lookup
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.functions.exact import or_zero
+from kerbstone.schemas import layout
+from kerbstone.toolkit.frames import small_table
+from kerbstone.toolkit.workspace import intermediates, materialised
 
-_MAX_LABEL_VALUES = 100
-_MIN_LABEL_WEIGHT = 10
+# This bounds what is collected and broadcast for a label, however many values it has.
+_LABEL_SLOTS = 2**20
+_REWEIGHTINGS = 2
 
 
 @dataclass(frozen=True)
 class Features:
     """A model's inputs. A null number counts as 0, so numbers should be centred on a usual value.
 
-    Labels are compared without case and padding. One that is null, unseen or too rare to estimate
-    has no effect, and its rows are still used.
+    Labels are compared without case and padding. One that is null or unseen has no effect, and
+    its rows are still used.
     """
 
     numbers: Mapping[str, Column]
@@ -38,25 +42,27 @@ class Features:
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in self.numbers.values()]
-        labels = [F.lower(F.trim(name)) for name in self.labels]
+        labels = [_slot(F.lower(F.trim(name))) for name in self.labels]
         return rows.withColumns(dict(zip(self.names, numbers + labels, strict=True)))
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight for each number and an effect for each value of each label."""
+    """An intercept, a weight for each number and an effect for each slot of each label."""
 
     features: Features
     intercept: float
     weights: Mapping[str, float] = field(default_factory=dict)
-    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    effects: Mapping[str, Mapping[int, float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the linear predictor, which is never null. A logistic model gives log-odds."""
+        rows = self.features.added_to(rows)
+        for label, effects in self.effects.items():
+            rows = _translated(rows, _input(label), effects)
         terms = [F.col(_input(number)) * weight for number, weight in self.weights.items()]
-        terms += [lookup(_input(label), effects, 0.0) for label, effects in self.effects.items()]
-        predictor = sum(terms, F.lit(self.intercept))
-        return self.features.added_to(rows).withColumn(name, predictor).drop(*self.features.names)
+        terms += [or_zero(_input(label)) for label in self.effects]
+        return rows.withColumn(name, sum(terms, F.lit(self.intercept))).drop(*self.features.names)
 
 
 def fit_linear(
@@ -73,7 +79,18 @@ def fit_linear(
         .groupBy(*features.names)
         .agg((F.sum(target * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight"))
     )
-    return _fit(examples, features, LinearRegression(solver="normal"), fallback)
+    return _fit(examples, features, LinearRegression(), fallback)
+
+
+def fit_robust(
+    rows: DataFrame, features: Features, target: Column, fallback: float, usual_error: float
+) -> LinearModel:
+    """Huber regression by reweighting: errors beyond ``usual_error`` count by size, not square."""
+    model = fit_linear(rows, features, target, fallback)
+    weight = usual_error / F.greatest(F.abs(target - F.col("_fitted")), F.lit(usual_error))
+    for _ in range(_REWEIGHTINGS):
+        model = fit_linear(model.score(rows, "_fitted"), features, target, fallback, weight)
+    return model
 
 
 def fit_logistic(
@@ -97,43 +114,54 @@ def _input(name: str) -> str:
     return f"_input_{name}"
 
 
+def _slot(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(_LABEL_SLOTS)))
+
+
+def _translated(rows: DataFrame, column: str, by_slot: Mapping[int, float]) -> DataFrame:
+    """Replace the slots in a column by numbers; null for a slot that has none."""
+    schema = layout(_slot=LongType(), _number=DoubleType())
+    numbers = F.broadcast(small_table(rows.sparkSession, by_slot.items(), schema))
+    joined = rows.join(numbers, F.col(column) == F.col("_slot"), "left")
+    return joined.withColumn(column, F.col("_number")).drop(*schema.names)
+
+
 def _fit(
     examples: DataFrame,
     features: Features,
     estimator: LinearRegression | LogisticRegression,
     fallback: float,
 ) -> LinearModel:
-    examples = materialised(examples)
-    (total_weight,) = examples.agg(F.sum("weight")).first()
-    if not total_weight:
-        return LinearModel(features, fallback)
-    vocabulary = _common_values(examples, features.labels)
-    indicators = [F.col(_input(name)).eqNullSafe(value) for name, value in vocabulary]
-    inputs = [*map(_input, features.numbers), *(flag.cast("double") for flag in indicators)]
-    fitted = estimator.fit(
-        examples.select("label", "weight", array_to_vector(F.array(inputs)).alias("features")),
-        {estimator.weightCol: "weight", estimator.regParam: 1 / total_weight},
-    )
+    with intermediates(examples.sparkSession):
+        examples = materialised(examples)
+        in_use = [F.sort_array(F.collect_set(_input(name))) for name in features.labels]
+        total_weight, *found = examples.agg(F.sum("weight"), *in_use).first()
+        if not total_weight:
+            return LinearModel(features, fallback)
+        slots = {name: own for name, own in zip(features.labels, found, strict=True) if own}
+        # Standardising would weaken the ridge most for the rare values that need it.
+        estimator.setParams(weightCol="weight", regParam=1 / total_weight, standardization=False)
+        fitted = estimator.fit(_as_vectors(examples, features, slots))
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weights = {name: next(coefficients) for name in features.numbers}
-    effects = {name: {} for name in features.labels}
-    for name, value in vocabulary:
-        effects[name][value] = next(coefficients)
+    effects = {name: {slot: next(coefficients) for slot in own} for name, own in slots.items()}
     return LinearModel(features, fitted.intercept, weights, effects)
 
 
-def _common_values(examples: DataFrame, labels: Sequence[str]) -> list[tuple[str, str]]:
-    """The (label, value) pairs with enough weight to estimate an effect, at most a hundred."""
-    if not labels:
-        return []
-    values = F.map_from_arrays(F.lit(list(labels)), F.array([_input(name) for name in labels]))
-    common = (
-        examples.select(F.explode(values), "weight")
-        .groupBy("key", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("value").isNotNull() & (F.col("weight") >= _MIN_LABEL_WEIGHT))
-        .orderBy(F.desc("weight"), "key", "value")
-        .take(_MAX_LABEL_VALUES)
-    )
-    return sorted((label, value) for label, value, _ in common)
+def _as_vectors(
+    examples: DataFrame, features: Features, slots: Mapping[str, list[int]]
+) -> DataFrame:
+    """Add sparse ``features``: the numbers, and then an indicator for each slot in use."""
+    for name, own in slots.items():
+        column, places = _input(name), {slot: float(place) for place, slot in enumerate(own)}
+        # Null takes one further place, which the encoder leaves out.
+        examples = (
+            _translated(examples, column, places)
+            .fillna({column: len(own)})
+            .withMetadata(column, {"ml_attr": {"type": "nominal", "num_vals": len(own) + 1}})
+        )
+        encoder = OneHotEncoder(inputCol=column, outputCol=f"{column}_flags")
+        examples = encoder.fit(examples).transform(examples)
+    inputs = [*map(_input, features.numbers), *(f"{_input(name)}_flags" for name in slots)]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)

@@ -34,13 +34,15 @@ def learn_reactive_risk(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -
 
 
 def _histories(portfolio: Portfolio, years: range, policy: Policy) -> DataFrame:
-    """One row per asset, with its work counted per year and its score before the last two."""
+    """One row per asset: its work in and before the given years, and its score before the last two."""
     kinds = {"unplanned": is_reactive(), "other": ~is_true(is_reactive())}
+    periods = {year: F.year("work_date") == year for year in years}
+    periods["older"] = F.year("work_date") < years[0]
     work = portfolio.work_orders.groupBy("asset_id").agg(
         *[
-            F.count_if(is_kind & (F.year("work_date") == year)).alias(f"{kind}_{year}")
+            F.count_if(is_kind & in_period).alias(f"{kind}_{period}")
             for kind, is_kind in kinds.items()
-            for year in years
+            for period, in_period in periods.items()
         ]
     )
     score, seen = F.col("condition_score"), F.year("inspection_date")
@@ -74,6 +76,8 @@ def _features() -> Features:
         numbers={
             "unplanned_work": on_grid(F.log1p("past_unplanned"), 0.1),
             "other_work": on_grid(F.log1p("past_other"), 0.1),
+            "older_unplanned_work": on_grid(F.log1p("unplanned_older"), 0.5),
+            "older_other_work": on_grid(F.log1p("other_older"), 0.5),
             "score": on_grid(score - 3, 0.25),
             "score_unknown": score.isNull(),
             "life_used": on_grid(clamp(life_used, 0, 1.5) - 0.5, 0.25),

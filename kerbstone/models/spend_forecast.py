@@ -1,13 +1,15 @@
 """A year of monthly maintenance spend for every suburb.
 
 One suburb's months are too noisy to show a season or a trend, so both are learned from the whole
-portfolio and shared out by each suburb's part in past spend (a top-down forecast).
+portfolio and shared out by each suburb's part in past spend (a top-down forecast). All history
+counts, with a weight that halves every four years.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import MONEY_TOTAL, or_zero, total
@@ -17,10 +19,12 @@ from kerbstone.toolkit.frames import hash_first
 from kerbstone.toolkit.skew import join_parent
 from kerbstone.toolkit.workspace import materialised
 
-_HISTORY_MONTHS = 60
+_HALF_LIFE_MONTHS = 48
 _ONE_OFF_ABOVE_PEAKS = 3
-_STRAY_BELOW_SHARE = 0.1
+_THIN_BELOW_SHARE = 0.5
+_OTHER_MONTH_WEIGHT = 1e-3
 _GROWTH_LIMITS = (0.5, 2.0)
+_LONGEST_TREND_YEARS = 10
 
 
 def forecast_monthly_spend(
@@ -36,7 +40,7 @@ def forecast_monthly_spend(
     a suburb's usual peaks is taken for a one-off, and is learned from only up to a limit.
     """
     january, month = month_of(year, 1), F.col("month")
-    in_scope = month_number("work_date").between(january - _HISTORY_MONTHS, january + 11)
+    in_scope = F.col("work_date") <= date(year, 12, 31)
     spend = materialised(
         _spend_by_suburb(work_orders.where(in_scope), cost_lines, locations).join(
             suburbs, "suburb", "semi"
@@ -47,14 +51,16 @@ def forecast_monthly_spend(
         "spend", F.least(F.col("spend"), (usual_peak * _ONE_OFF_ABOVE_PEAKS).cast(MONEY_TOTAL))
     )
     past_totals = dict(history.groupBy(month).agg(F.sum("spend").cast("double")).collect())
-    past_total = sum(past_totals.values())
+    last = max(past_totals, default=january)
+    past_total = sum(amount * _recency(last - past) for past, amount in past_totals.items())
     per_past_dollar = [
         amount / past_total if past_total > 0 else 0.0
         for amount in seasonal_forecast(past_totals, range(january, january + 12))
     ]
 
     forecast = F.greatest("past_spend", F.lit(0)) * F.lit(per_past_dollar)[month - january]
-    per_suburb = history.groupBy("suburb").agg(F.sum("spend").alias("past_spend"))
+    weighted = F.col("spend") * _recency(last - month)
+    per_suburb = history.groupBy("suburb").agg(F.sum(weighted).alias("past_spend"))
     return (
         suburbs.join(per_suburb, "suburb", "left")
         .withColumn("month", F.explode(F.sequence(F.lit(january), F.lit(january + 11))))
@@ -82,21 +88,36 @@ def _spend_by_suburb(
 
 
 def seasonal_forecast(totals: Mapping[int, float], months: range) -> list[float]:
-    """Extend a series of at most a few years, keyed by month number, to the given months.
+    """Extend a series, keyed by month number, to the given months.
 
     Growth is the median ratio of a month to the same month a year before. A forecast is the median
     of its calendar month's past totals, grown to date. Medians keep a storm from becoming a season.
-    Months that hold only a few misdated orders, from before records began, are left out.
+    They give less weight to old months, and to thin ones that hold only a few misdated orders.
     """
-    recent = np.median([totals[month] for month in sorted(totals)[-12:]] or [0])
-    stray = max(recent * _STRAY_BELOW_SHARE, 0)
-    totals = {month: amount for month, amount in totals.items() if amount > stray}
-    ratios = [totals[month] / totals[month - 12] for month in totals if month - 12 in totals]
-    growth = np.clip(np.median(ratios or [1.0]), *_GROWTH_LIMITS)
+    # A month that nets nothing is as thin as can be: its weight would be zero.
+    past = np.array(sorted(month for month, amount in totals.items() if amount > 0))
+    if not len(past):
+        return [0.0] * len(months)
+    amounts = np.array([totals[month] for month in past])
+    fullness = np.minimum(amounts / (np.median(amounts[-12:]) * _THIN_BELOW_SHARE), 1)
+    weights = _recency(past[-1] - past) * fullness**2
+
+    _, later, earlier = np.intersect1d(past, past + 12, return_indices=True)
+    evidence = np.minimum(weights[later], weights[earlier])
+    ratio = _median(amounts[later] / amounts[earlier], evidence) if len(evidence) else 1.0
+    growth = np.clip(ratio, *_GROWTH_LIMITS)
 
     def forecast(month: int) -> float:
-        alike = [past for past in totals if (month - past) % 12 == 0] or totals
-        grown = [totals[past] * growth ** ((month - past) / 12) for past in alike]
-        return float(np.median(grown or [0]))
+        grown = amounts * growth ** np.minimum((month - past) / 12, _LONGEST_TREND_YEARS)
+        return _median(grown, weights * np.where((month - past) % 12, _OTHER_MONTH_WEIGHT, 1))
 
     return [forecast(month) for month in months]
+
+
+def _recency(months_ago: Column | np.ndarray | int) -> Column | np.ndarray | float:
+    return 0.5 ** (months_ago / _HALF_LIFE_MONTHS)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return float(values[order][np.searchsorted(weights[order].cumsum(), weights.sum() / 2)])

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.credibility import credible_hours
 from kerbstone.functions.exact import shortened
-from kerbstone.models.linear import Features, fit_linear, on_grid
+from kerbstone.models.linear import Features, fit_robust, on_grid
 from kerbstone.operators.rollups import with_asset_columns, with_order_totals
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.toolkit.workspace import materialised
 
 _LABELS = ("maintenance_type", "asset_type", "contractor_used")
 _USUAL_HOURS = 8
+_SMALL_COST_AUD = 100
+_USUAL_RELATIVE_ERROR = 0.3
 
 
 def learn_work_order_cost(
@@ -25,25 +27,28 @@ def learn_work_order_cost(
 ) -> DataFrame:
     """A predicted and an actual cost for every order dated from the start of last year on.
 
-    The logarithm of cost is learned from the earlier orders. Effects are therefore factors, a few
-    huge invoices cannot pull the fit, and the prediction is a typical (median) cost.
+    Every earlier order with a cost is learned from. The target, an inverse hyperbolic sine, grows
+    like a logarithm but also exists for zero costs and credits. Effects are therefore factors, and
+    with the robust loss the prediction is a typical cost that odd invoices cannot pull away.
     """
     actual = F.col("actual_cost_aud")
     is_past = F.col("work_date") < date(policy.last_full_year, 1, 1)
-    dated = work_orders.where(F.col("work_date") >= policy.plausible_since)
+    dated = work_orders.where(F.col("work_date").isNotNull())
     orders = materialised(
         with_order_totals(with_asset_columns(dated, assets, "asset_type"), cost_lines).select(
             "work_order_id", "work_date", "labor_hours", *_LABELS, actual
         )
     )
-    model = fit_linear(
-        orders.where(is_past & (actual > 0)),
+    model = fit_robust(
+        orders.where(is_past & actual.isNotNull()),
         _features(policy),
-        F.log(actual),
-        fallback=math.log(policy.work.materials),
+        F.asinh(actual / _SMALL_COST_AUD),
+        fallback=math.asinh(policy.work.materials / _SMALL_COST_AUD),
+        usual_error=_USUAL_RELATIVE_ERROR,
     )
-    predicted = shortened(F.exp("log_cost"), 2).alias("predicted_cost_aud")
-    recent = model.score(orders.where(~is_past), "log_cost")
+    cost = F.greatest(F.sinh("level") * _SMALL_COST_AUD, F.lit(0.0))
+    predicted = shortened(cost, 2).alias("predicted_cost_aud")
+    recent = model.score(orders.where(~is_past), "level")
     return recent.select("work_order_id", predicted, actual)
 
 
@@ -51,6 +56,8 @@ def _features(policy: Policy) -> Features:
     """Sizes are put on a fine grid and dates on years, so that many orders share one example."""
     size = on_grid(F.log(credible_hours() / _USUAL_HOURS), 0.05)
     kinds = (*policy.work.planned_types, *policy.work.unplanned_types)
+    is_dated = F.col("work_date") >= policy.plausible_since
+    years_ahead = F.least(F.year("work_date") - policy.as_of.year, F.lit(1))
     return Features(
         numbers={
             "size": size,
@@ -60,7 +67,8 @@ def _features(policy: Policy) -> Features:
                 f"size_of_kind_{index}": F.when(F.col("maintenance_type") == kind, size)
                 for index, kind in enumerate(kinds)
             },
-            "years_of_inflation": F.least(F.year("work_date") - policy.as_of.year, F.lit(1)),
+            "years_of_inflation": F.when(is_dated, years_ahead),
+            "date_unknown": ~is_dated,
         },
         labels=_LABELS,
     )

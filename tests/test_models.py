@@ -162,14 +162,69 @@ def test_a_linear_model_recovers_weights_through_dirty_labels(spark):
     features = Features({"x": F.col("x")}, ["kind"])
     model = fit_linear(rows, features, F.col("y"), fallback=0)
     assert model.weights["x"] == pytest.approx(2, rel=0.01)
-    kinds = model.effects["kind"]
-    assert kinds["bridge"] - kinds["road"] == pytest.approx(5, rel=0.01)
+    kinds = dict(model.score(rows.where("x = 0"), "fitted").select("kind", "fitted").collect())
+    assert kinds["bridge"] - kinds[" ROAD "] == pytest.approx(5, rel=0.01)
 
     assert fit_linear(rows.limit(0), features, F.col("y"), fallback=3).intercept == 3
     assert fit_linear(rows, features, F.lit(4.0), fallback=0).intercept == pytest.approx(4)
     assert fit_logistic(rows, features, F.lit(False), fallback=0).intercept < -10
 
 
+def test_each_of_many_label_values_gets_an_effect_however_rare(spark):
+    examples = [{"kind": f"class {n % 150}", "y": float(n % 150)} for n in range(3000)]
+    examples += [{"kind": "rare", "y": 200.0}] * 3 + [{"kind": None, "y": 75.0}]
+    rows = frame(spark, layout(kind=TEXT, y=DoubleType()), examples)
+    model = fit_linear(rows, Features({}, ["kind"]), F.col("y"), fallback=0)
+    scored = model.score(rows.distinct(), "fitted").toPandas()
+    assert len(scored) == 152 and (scored.fitted - scored.y).abs().max() < 2
+
+
+def test_a_suburb_whose_work_ended_years_ago_still_has_a_history(spark, tmp_path):
+    days = [date(year, month, 1) for year in range(2010, 2020) for month in range(1, 13)]
+    tables = {
+        "suburbs": [{"suburb": "A"}],
+        "locations": [dict.fromkeys(["location_id", "asset_id", "suburb"], "A")],
+        "work_orders": [
+            {"work_order_id": str(day), "asset_id": "A", "work_date": day} for day in days
+        ],
+        "cost_lines": [{"linked_work_order_id": str(day), "amount_aud": 100} for day in days],
+    }
+    found = learned.forecast_monthly_spend(spark, write_data_folder(tmp_path, tables)).collect()
+    assert [row.forecast_aud for row in found] == pytest.approx([100] * 12)
+
+
+def test_free_work_and_undatable_orders_are_learned_from(spark, tmp_path):
+    kinds = {"warranty": ("2024-01-01", 0), "old": ("1900-01-01", 5000), "usual": ("2024-01-01", 800)}
+    past = [(kind, *facts) for kind, facts in kinds.items()] * 100
+    past += [("usual", "1900-01-01", 800)] * 100 + [("usual", "2024-01-01", -90_000)] * 3
+    orders = [*past, *((kind, "2025-01-01", None) for kind in kinds)]
+    tables = {
+        "work_orders": [
+            {"work_order_id": str(number), "maintenance_type": kind, "work_date": day}
+            for number, (kind, day, _) in enumerate(orders)
+        ],
+        "cost_lines": [
+            {"linked_work_order_id": str(number), "amount_aud": amount}
+            for number, (_, _, amount) in enumerate(orders)
+        ],
+    }
+    found = learned.learn_work_order_cost(spark, write_data_folder(tmp_path, tables)).collect()
+    predicted = [row.predicted_cost_aud for row in sorted(found)]
+    assert predicted == pytest.approx([0, 5000, 800], rel=0.05, abs=5)
+
+
+def test_work_from_long_ago_informs_the_reactive_risk(spark, tmp_path):
+    repairs = [
+        {"asset_id": str(number), "work_date": day, "planned_unplanned": "Unplanned"}
+        for number in range(50)
+        for day in ("2012-01-01", "2024-01-01")[: 1 + (number > 0)]
+    ]
+    tables = {"assets": [{"asset_id": str(number)} for number in range(100)], "work_orders": repairs}
+    found = learned.learn_reactive_risk(spark, write_data_folder(tmp_path, tables)).collect()
+    risk = {row.asset_id: row.probability for row in found}
+    assert risk["0"] > risk["99"] + 0.5
+
+
 def test_remaining_life_recovers_a_known_decline(spark):
     draw, assets, inspections, years_left = random.Random(0), [], [], {}
     for number in range(400):
