@@ -1,19 +1,23 @@
 """Publishing the dashboard's six CSV reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from kerbstone.functions.exact import MONEY_TOTAL, total
 from kerbstone.operators import deterioration, kpis, renewal, spend
 from kerbstone.operators.audits import require_unique_keys
-from kerbstone.operators.base import asset_base
+from kerbstone.operators.base import asset_tallies, costed_assets, register_contenders
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
+from kerbstone.schemas import TEXT
 from kerbstone.session import in_parallel
-from kerbstone.sources.csv_files import read_csv_portfolio, read_written_csv, write_csv
-from kerbstone.sources.data_folder import write_portfolio, write_table
+from kerbstone.sources.csv_files import read_csv_portfolio, read_written_csv, write_csv_file
+from kerbstone.sources.data_folder import write_portfolio
 from kerbstone.toolkit.frames import union_all
-from kerbstone.toolkit.workspace import scratch_folder
+from kerbstone.toolkit.workspace import intermediates, materialised, scratch_folder
 
 # Each report, and the column whose sum lets its receiver check that it arrived whole.
 CONTROL_COLUMNS = {
@@ -48,51 +52,86 @@ def publish_dashboard(
     """Turn the five CSV registers in one folder into the six reports in another.
 
     A missing column or a repeated primary key stops the job before any report is touched. The CSV
-    files are parsed once, and the asset base is built once, into scratch tables. Returns the
-    manifest of :func:`write_reports`.
+    files are parsed once, into scratch tables. Returns the :func:`manifest`.
     """
-    incoming = read_csv_portfolio(spark, input_dir)
-    reported = Portfolio.load(lambda register: incoming[register].drop(*_UNREPORTED_COLUMNS))
     with scratch_folder(spark, "dashboard") as scratch:
-        portfolio = write_portfolio(reported, scratch)
-        require_unique_keys(portfolio)
-        base = write_table(asset_base(portfolio, policy), scratch, "asset_base")
-        return write_reports(portfolio, base, output_dir, policy)
+        with intermediates(spark):
+            incoming = read_csv_portfolio(spark, input_dir)
+            used = Portfolio.load(lambda register: incoming[register].drop(*_UNREPORTED_COLUMNS))
+            portfolio = write_portfolio(used, scratch, check=require_unique_keys)
+        return manifest(export_reports(portfolio, output_dir, policy))
+
+
+def export_reports(
+    portfolio: Portfolio, output_dir: str, policy: Policy = DEFAULT_POLICY
+) -> dict[str, DataFrame]:
+    """:func:`write_reports` for a portfolio, whose spend per asset is summed only once."""
+    with intermediates(portfolio.assets.sparkSession):
+        costed = materialised(costed_assets(portfolio, policy))
+        summarised = materialised(asset_tallies(portfolio, policy, costed).drop("asset_name"))
+        ranked = register_contenders(portfolio, policy, costed)
+        return write_reports(dashboard_reports(portfolio, summarised, ranked, policy), output_dir)
 
 
 def dashboard_reports(
-    portfolio: Portfolio, base: DataFrame, policy: Policy = DEFAULT_POLICY
+    portfolio: Portfolio, summarised: DataFrame, ranked: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """The six ordered reports, by name."""
+    """The six ordered reports, by name. The asset base can serve as both tables of assets."""
     return {
-        "kpi_summary": kpis.kpi_summary(base, policy),
-        "asset_type_summary": kpis.asset_type_summary(base, policy),
-        "suburb_risk_summary": kpis.suburb_risk_summary(base, policy),
+        "kpi_summary": kpis.kpi_summary(summarised, policy),
+        "asset_type_summary": kpis.asset_type_summary(summarised, policy),
+        "suburb_risk_summary": kpis.suburb_risk_summary(summarised, policy),
         "monthly_maintenance_trend": spend.monthly_maintenance_trend(
             portfolio.work_orders, portfolio.cost_lines
         ),
         "annual_condition_trend": deterioration.annual_condition_trend(
             portfolio.inspections, portfolio.assets, policy
         ),
-        "renewal_priority_register": renewal.renewal_priority_register(base, policy),
+        "renewal_priority_register": renewal.renewal_priority_register(ranked, policy),
     }
 
 
-def write_reports(
-    portfolio: Portfolio, base: DataFrame, output_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Write each report to a folder of its name, in place of the earlier one.
+def write_reports(reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Write each report as ``<name>.csv`` in place of the earlier one, and read it back by type."""
+    spark = next(iter(reports.values())).sparkSession
 
-    Returns each ``report`` with the ``row_count`` and ``control_total`` of its written files.
-    """
-    spark, reports = base.sparkSession, dashboard_reports(portfolio, base, policy)
+    def publish(name: str) -> tuple[str, DataFrame]:
+        path = write_csv_file(reports[name], output_dir, name)
+        typed = [F.col(field.name).cast(field.dataType) for field in reports[name].schema]
+        return name, read_written_csv(spark, path, reports[name].columns).select(typed)
+
+    return dict(in_parallel(spark, publish, reports))
 
-    def publish(name: str) -> DataFrame:
-        path = write_csv(reports[name], output_dir, name)
-        return read_written_csv(spark, path, reports[name].columns).select(
+
+def manifest(written: Mapping[str, DataFrame]) -> DataFrame:
+    """Each written ``report`` with its ``row_count`` and its ``control_total``."""
+    return union_all(
+        rows.select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             total(F.col(CONTROL_COLUMNS[name]).cast(MONEY_TOTAL)).alias("control_total"),
         )
+        for name, rows in written.items()
+    )
+
+
+def written_fields(written: Mapping[str, DataFrame]) -> DataFrame:
+    """Every field of the written reports with its place, as text or as a number."""
+
+    def cell(position: int, field: StructField) -> Column:
+        value, is_text = F.col(field.name), F.lit(field.dataType == TEXT)
+        return F.struct(
+            F.lit(position).alias("column_position"),
+            F.lit(field.name).alias("column_name"),
+            F.when(is_text, value.cast("string")).alias("text_value"),
+            F.when(~is_text, value.try_cast("double")).alias("number_value"),
+        )
+
+    def fields(name: str, rows: DataFrame) -> DataFrame:
+        cells = [cell(position, field) for position, field in enumerate(rows.schema, start=1)]
+        # One task reads a report's one file, so its ids count the rows from 0.
+        numbered = rows.withColumn("row_position", F.monotonically_increasing_id() + 1)
+        file_name = F.lit(f"{name}.csv").alias("file_name")
+        return numbered.select(file_name, "row_position", F.inline(F.array(cells)))
 
-    return union_all(in_parallel(spark, publish, reports))
+    return union_all(fields(name, rows) for name, rows in written.items())

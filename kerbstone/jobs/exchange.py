@@ -12,6 +12,7 @@ from kerbstone.sources.csv_files import read_csv_portfolio, write_csv
 from kerbstone.sources.data_folder import table_path, write_portfolio
 from kerbstone.toolkit.files import qualified
 from kerbstone.toolkit.frames import union_all
+from kerbstone.toolkit.workspace import intermediates
 
 DEFAULT_DATABASE = "kerbstone"
 
@@ -29,11 +30,11 @@ def export_registers(portfolio: Portfolio, output_dir: str) -> dict[Register, st
 def clean_registers(portfolio: Portfolio, data_dir: str) -> DataFrame:
     """Store cleaned copies of the registers as a data folder, and return their row counts.
 
-    It stops before writing if a key repeats, also one that differed only by its padding.
+    Nothing is replaced if a key repeats, also one that differed only by its padding.
     """
     cleaned = Portfolio.load(lambda register: clean(portfolio[register], register))
-    require_unique_keys(cleaned)
-    return cleaning_row_counts(dict(write_portfolio(cleaned, data_dir).items()))
+    stored = write_portfolio(cleaned, data_dir, check=require_unique_keys)
+    return cleaning_row_counts(dict(stored.items()))
 
 
 def import_sql_tables(
@@ -45,9 +46,9 @@ def import_sql_tables(
     A missing column or a repeated primary key stops the import before anything is replaced. Returns
     the :func:`column_profile` of the stored tables.
     """
-    incoming = read_csv_portfolio(spark, input_dir)
-    require_unique_keys(incoming)
-    stored = write_portfolio(incoming, table_dir)
+    with intermediates(spark):
+        incoming = read_csv_portfolio(spark, input_dir)
+        stored = write_portfolio(incoming, table_dir, check=require_unique_keys)
     arguments = {"name": database, "location": qualified(spark, table_dir)}
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", arguments)
     for register in REGISTERS:

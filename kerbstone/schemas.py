@@ -149,3 +149,7 @@ SUBURBS_SCHEMA = layout(
 UPLOADS_SCHEMA = layout(
     file_id=LongType(), file_name=TEXT, uploaded_at=TimestampNTZType(), content=TEXT
 )
+
+BUDGETS_SCHEMA = layout(
+    budget_id=LongType(), fiscal_year=TEXT, funding_source=TEXT, amount_aud=MONEY
+)

@@ -1,5 +1,8 @@
 """A folder that holds the input tables as ``<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,8 +10,15 @@ from kerbstone import schemas
 from kerbstone.errors import MissingInputError
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import Register
-from kerbstone.session import in_parallel, tuned
-from kerbstone.toolkit.files import child, exists, literal_glob, require_replaceable
+from kerbstone.session import in_parallel
+from kerbstone.toolkit.files import (
+    child,
+    exists,
+    is_folder,
+    literal_glob,
+    replacing,
+    require_replaceable,
+)
 
 _BATCH_BYTES = 256 * 2**30
 
@@ -17,28 +27,54 @@ def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``<name>.parquet`` in place of an earlier one, and return the stored copy."""
-    path = table_path(folder, name)
-    require_replaceable(path, rows)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+def write_table(
+    rows: DataFrame, folder: str, name: str, check: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Write ``<name>.parquet`` and return the stored copy.
+
+    An earlier table is replaced only once the new one is complete and ``check`` has not raised.
+    """
+    require_replaceable(table_path(folder, name), rows)
+    with replacing(rows.sparkSession, folder, f"{name}.parquet") as staging:
+        rows.write.parquet(staging)
+        check()
+    return _read_like(rows, table_path(folder, name))
 
 
-def write_portfolio(portfolio: Portfolio, folder: str) -> Portfolio:
-    """Write the five registers as a data folder, and return the stored copies."""
+def write_portfolio(
+    portfolio: Portfolio, folder: str, check: Callable[[Portfolio], None]
+) -> Portfolio:
+    """Write the five registers as a data folder, and return the stored copies.
 
-    def write(register: Register) -> tuple[str, DataFrame]:
-        return register.name, write_table(portfolio[register], folder, register.name)
+    No earlier table is replaced before all five are written and ``check`` has accepted them.
+    """
+    spark = portfolio.assets.sparkSession
+    with ExitStack() as switches:
+        staging = {
+            register: switches.enter_context(replacing(spark, folder, f"{register.name}.parquet"))
+            for register in schemas.REGISTERS
+        }
 
-    return Portfolio(**dict(in_parallel(portfolio.assets.sparkSession, write, schemas.REGISTERS)))
+        def stage(register: Register) -> tuple[str, DataFrame]:
+            require_replaceable(table_path(folder, register.name), portfolio[register])
+            portfolio[register].write.parquet(staging[register])
+            return register.name, _read_like(portfolio[register], staging[register])
+
+        check(Portfolio(**dict(in_parallel(spark, stage, staging))))
+    return Portfolio.load(
+        lambda register: _read_like(portfolio[register], table_path(folder, register.name))
+    )
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
 class DataFolder:
     """Opens a table only when it is asked for, with its declared schema: nothing is inferred."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = tuned(spark)
+        self.spark = spark
         self.path = path
 
     @property
@@ -73,6 +109,10 @@ class DataFolder:
     def inspection_files(self) -> DataFrame:
         return self._read("inspection_files", schemas.UPLOADS_SCHEMA)
 
+    @property
+    def capital_budgets(self) -> DataFrame:
+        return self._read("capital_budgets", schemas.BUDGETS_SCHEMA)
+
     @property
     def feeds(self) -> dict[Register, DataFrame]:
         return {register: self.feed(register) for register in schemas.REGISTERS}
@@ -98,7 +138,9 @@ class DataFolder:
         return self.spark.read.schema(schema).parquet(literal_glob(path))
 
     def _stream(self, name: str, schema: StructType, batch_bytes: int) -> DataFrame:
-        # A stream refuses the plain path of a single file, but a pattern may match file or folder.
-        pattern = child(literal_glob(self.path), f"{{{name}.parquet}}")
+        # A stream refuses the plain path of a file, and finds partitions only below a plain path.
+        pattern = literal_glob(table_path(self.path, name))
+        if not is_folder(self.spark, table_path(self.path, name)):
+            pattern = child(literal_glob(self.path), f"{{{name}.parquet}}")
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(pattern)

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType, TimestampNTZType
 
 from kerbstone import Portfolio
-from kerbstone.schemas import REGISTERS, SUBURBS_SCHEMA, UPLOADS_SCHEMA, Register
+from kerbstone.schemas import BUDGETS_SCHEMA, REGISTERS, SUBURBS_SCHEMA, UPLOADS_SCHEMA, Register
 
 Rows = Iterable[Mapping[str, object]]
 
@@ -21,6 +21,7 @@ SCHEMAS = {
     **{register.feed_name: register.feed_schema for register in REGISTERS},
     "suburbs": SUBURBS_SCHEMA,
     "inspection_files": UPLOADS_SCHEMA,
+    "capital_budgets": BUDGETS_SCHEMA,
 }
 
 

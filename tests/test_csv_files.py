@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,11 +14,12 @@ from kerbstone.errors import MissingColumnError, MissingInputError, UnsafeOutput
 from kerbstone.jobs.exchange import export_registers
 from kerbstone.schemas import ASSETS, LOCATIONS
 from kerbstone.sources import csv_files
+from kerbstone.sources.data_folder import write_table
 from tests.builders import table
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, largest_share, physical_plan, rows_of
 
 TEXTS = ["a\nb", "a\r\nb", "a\rb", " pad ", 'q"q', '"', '""', "b\\", 'b\\"c', "a,b\\"]
-TEXTS += ["#x", "\t", "é"]
+TEXTS += ["#x", "\t", "é", "ends\r", "\r"]
 HEADER = ",".join(ASSETS.columns)
 
 
@@ -38,14 +40,13 @@ def test_values_are_written_in_their_declared_form(spark, tmp_path):
 
 
 def test_written_text_survives_both_readers(spark, tmp_path):
-    texts = [*TEXTS, "ends\r"]
-    assets = table(spark, ASSETS, [{"asset_id": text, "status": text} for text in texts])
+    assets = table(spark, ASSETS, [{"asset_id": text, "status": text} for text in TEXTS])
     path = csv_files.write_csv(assets.repartition(20), str(tmp_path), "assets")
 
     files = records_by_file(path)
     assert len(files) > 1
     assert all(records[0] == ASSETS.columns for records in files)
-    expected = sorted((text, text) for text in texts)
+    expected = sorted((text, text) for text in TEXTS)
     assert sorted((row[0], row[-1]) for records in files for row in records[1:]) == expected
     read_back = csv_files.read_written_csv(spark, path, ASSETS.columns)
     assert rows_of(read_back, "asset_id", "status") == expected
@@ -66,6 +67,34 @@ def test_text_survives_reading_whatever_the_line_ends(spark, tmp_path, line_ends
     assert rows_of(assets, "asset_id", "status") == expected
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_a_file_cut_into_many_ranges_reads_as_a_whole(spark, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    draw, path = random.Random(0), tmp_path / "assets.csv"
+    text_columns = ["asset_id", "asset_name", "criticality", "status"]
+    values = [*TEXTS, "", "plain", '\n"\n', '",\n,"', f"\n{HEADER}\n", "x,y\n" * 500]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, ASSETS.columns, lineterminator=line_end)
+        writer.writeheader()
+        for _ in range(30):
+            writer.writerows({name: draw.choice(values) for name in text_columns} for _ in range(3))
+            file.write(draw.choice([HEADER, "", '5" pipe,a""b', "no quotes" * 99]) + line_end)
+
+    with path.open(newline="", encoding="utf-8") as file:
+        expected = [[row[name] or None for name in text_columns] for row in csv.DictReader(file)]
+    assets = csv_files.read_csv_table(spark, str(path), ASSETS)
+    assert rows_of(assets, *text_columns) == in_order(expected)
+
+
+def test_one_plain_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(f'{n},"a, b"' for n in range(40_000))]))
+    assets = csv_files.read_csv_table(spark, str(tmp_path / "a.csv"), ASSETS)
+    assert "Exchange hashpartitioning" not in physical_plan(assets)
+    assert largest_share(assets) < 0.2
+    assert assets.where("asset_name = 'a, b'").count() == 40_000
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     backwards = ",".join(["Status", *reversed(ASSETS.columns), "note"])
     north = f"{HEADER}\nA,,,2020-02-03 10:00,3.9,1.005,,,Active"
@@ -132,3 +161,26 @@ def test_nothing_but_an_earlier_result_is_ever_replaced(spark, tmp_path):
     with pytest.raises(UnsafeOutputError, match="notes"):
         csv_files.write_csv(spark.range(5), str(tmp_path), "report")
     assert Path(path, "notes.txt").exists()
+
+
+@pytest.mark.parametrize("write", [csv_files.write_csv, csv_files.write_csv_file, write_table])
+def test_a_failed_write_leaves_the_earlier_result_as_it_was(spark, tmp_path, write):
+    def contents():
+        return {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+
+    write(spark.range(5), str(tmp_path), "report")
+    before = contents()
+    failing = spark.range(1, numPartitions=1).where(F.raise_error("stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        write(failing, str(tmp_path), "report")
+    assert contents() == before
+
+
+def test_a_named_file_holds_all_partitions_in_order_and_spares_its_neighbours(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for size in (3, 12):
+        csv_files.write_csv_file(spark.range(size, numPartitions=12), str(tmp_path), "report")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "report.csv"]
+    assert records_by_file(tmp_path) == [[["id"], *([str(number)] for number in range(12))]]
+    csv_files.write_csv_file(spark.range(0), str(tmp_path), "report")
+    assert (tmp_path / "report.csv").read_bytes() == b"id\r\n"

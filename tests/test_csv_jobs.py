@@ -9,10 +9,11 @@ from kerbstone import DataFolder, cli
 from kerbstone.errors import DuplicateKeyError, MissingColumnError
 from kerbstone.jobs import dashboard, exchange
 from kerbstone.operators.base import asset_base
+from kerbstone.plans.csv_exchange import export_dashboard_files
 from kerbstone.schemas import COST_LINES, REGISTERS
 from tests.awkward import awkward_tables
 from tests.builders import write_data_folder
-from tests.comparison import rows_of, run_sql, sql_statements
+from tests.comparison import assert_rows, rows_of, run_sql, sql_statements
 
 
 @pytest.fixture
@@ -39,9 +40,9 @@ def write_inputs(folder, tables, without=None):
     return str(folder)
 
 
-def read_report(folder):
+def read_report(folder, pattern="*.csv"):
     headers, records = set(), []
-    for path in sorted(folder.glob("*.csv")):
+    for path in sorted(folder.glob(pattern)):
         with path.open(newline="", encoding="utf-8") as file:
             header, *body = csv.reader(file)
         headers.add(tuple(header))
@@ -51,29 +52,41 @@ def read_report(folder):
 
 def test_publishing_again_after_a_stop_leaves_the_six_reports(spark, tmp_path, tables, monkeypatch):
     inputs, output = write_inputs(tmp_path / "in", tables), tmp_path / "new" / "reports"
-    write_csv = dashboard.write_csv
+    write_csv = dashboard.write_csv_file
 
     def write_part_and_stop(rows, folder, name):
         write_csv(spark.range(3), folder, name)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dashboard, "write_csv", write_part_and_stop)
+        patch.setattr(dashboard, "write_csv_file", write_part_and_stop)
         dashboard.publish_dashboard(spark, inputs, str(output))
     manifest = dashboard.publish_dashboard(spark, inputs, str(output)).collect()
 
-    assert sorted(row.report for row in manifest) == sorted(path.name for path in output.iterdir())
+    assert {f"{row.report}.csv" for row in manifest} == {path.name for path in output.iterdir()}
     assert len(manifest) == 6
     same_tables = write_data_folder(tmp_path / "parquet", tables)
     for report, row_count, control_total in manifest:
         columns, rows = run_sql(same_tables, sql_statements()[report])
         as_text = [["" if value is None else str(value) for value in row] for row in rows]
-        assert read_report(output / report) == ({tuple(columns)}, as_text)
+        assert read_report(output, f"{report}.csv") == ({tuple(columns)}, as_text)
         control = columns.index(dashboard.CONTROL_COLUMNS[report])
         assert row_count == len(rows)
         assert control_total == sum(Decimal(row[control] or 0) for row in rows)
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_the_named_files_hold_every_field_of_their_reports(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for report in dashboard.CONTROL_COLUMNS:
+        columns, rows = run_sql(data_dir, sql_statements()[report])
+        for number, row in enumerate(rows, start=1):
+            for position, value in enumerate(row, start=1):
+                pair = (value or None, None) if isinstance(value, str) else (None, value)
+                expected.append((f"{report}.csv", number, position, columns[position - 1], *pair))
+    assert_rows(export_dashboard_files(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("job", [dashboard.publish_dashboard, exchange.import_sql_tables])
 def test_bad_input_stops_a_job_before_it_writes(spark, tmp_path, tables, job):
     output = tmp_path / "out"
@@ -82,7 +95,7 @@ def test_bad_input_stops_a_job_before_it_writes(spark, tmp_path, tables, job):
     tables["cost_lines"].append({"cost_id": "C7"})
     with pytest.raises(DuplicateKeyError, match="'C7' in 2 rows of cost_lines"):
         job(spark, write_inputs(tmp_path / "in", tables), str(output))
-    assert not output.exists()
+    assert not list(output.glob("*"))
 
 
 def test_an_import_replaces_the_earlier_one_and_can_be_queried(spark, tmp_path, tables):
