@@ -1,5 +1,7 @@
 """Errors that stop a job because its input or its destination cannot be trusted."""
 
+from collections.abc import Iterable
+
 
 class KerbstoneError(Exception):
     """Base class of the errors that a user can fix without changing code."""
@@ -16,6 +18,10 @@ class MissingColumnError(KerbstoneError):
 class DuplicateKeyError(KerbstoneError):
     """A primary key stands in more than one row of a register."""
 
+    def __init__(self, examples: Iterable[tuple[str, str, int]]):
+        listed = "; ".join(f"{key!r} in {rows} rows of {table}" for table, key, rows in examples)
+        super().__init__(f"Primary keys repeat, for example {listed}")
+
 
 class UnsafeOutputError(KerbstoneError):
     """Writing to a folder would destroy files that are not an earlier result."""

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from kerbstone.errors import DuplicateKeyError
 from kerbstone.operators import cleaning, merging
-from kerbstone.operators.audits import require_unique_keys
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import ASSETS, REGISTERS, TEXT, Register, layout
 from kerbstone.session import in_parallel
-from kerbstone.sources.data_folder import DataFolder, write_table
+from kerbstone.sources.data_folder import write_table
 from kerbstone.toolkit.files import child
 from kerbstone.toolkit.frames import small_table
-from kerbstone.toolkit.workspace import materialised
 
 QUARANTINE = "quarantine"
 
@@ -43,24 +42,43 @@ def merge_feeds(
     spark = portfolio.assets.sparkSession
 
     def apply_feed(register: Register) -> tuple:
-        feed, changes, rejects = feeds[register], Observation(), Observation()
-        winners = materialised(merging.winning_records(feed, register))
-        merged = merging.merge(portfolio[register], winners, register).observe(
-            changes,
-            F.count("*").alias("row_count"),
-            *[F.count_if(F.col("change") == change).alias(change) for change in merging.CHANGES],
-        )
-        write_table(merged.drop("change"), output_dir, register.name)
+        feed, rejects = feeds[register], Observation()
+        winners = merging.winning_records(feed, register)
+        changes = write_merged(portfolio[register], winners, register, output_dir)
         rejected = merging.rejected_records(feed, register)
         write_table(
             rejected.observe(rejects, F.count("*").alias("rejected")),
             child(output_dir, QUARANTINE),
             register.feed_name,
         )
-        counts = changes.get | rejects.get
+        counts = changes | rejects.get
         return register.name, *(counts[name] for name in _MERGE_COUNTS)
 
     audit = in_parallel(spark, apply_feed, REGISTERS)
-    require_unique_keys(DataFolder(spark, output_dir).portfolio)
     columns = layout(table_name=TEXT, **dict.fromkeys(_MERGE_COUNTS, LongType()))
     return small_table(spark, audit, columns)
+
+
+def write_merged(
+    table: DataFrame, winners: DataFrame, register: Register, output_dir: str
+) -> dict[str, int]:
+    """Write a register with one winning row per key applied, and count its rows and changes.
+
+    If a key repeats, :class:`DuplicateKeyError` is raised and an earlier result stays in place.
+    """
+    counts, repeats = Observation(), Observation()
+    changes = [F.count_if(F.col("change") == change).alias(change) for change in merging.CHANGES]
+    repeat = F.when(F.col("occurrence") > 1, F.struct("occurrence", register.key))
+    merged = (
+        merging.merge(table, winners, register)
+        .observe(counts, F.count("*").alias("row_count"), *changes)
+        .observe(repeats, *[F.max(repeat)[name].alias(name) for name in ("occurrence", register.key)])
+    )
+
+    def require_unique_keys() -> None:
+        rows, key = repeats.get["occurrence"], repeats.get[register.key]
+        if rows:
+            raise DuplicateKeyError([(register.name, key, rows)])
+
+    write_table(merged.select(register.columns), output_dir, register.name, require_unique_keys)
+    return counts.get

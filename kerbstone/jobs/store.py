@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.periods import month_number, month_start
-from kerbstone.jobs.dashboard import write_reports
+from kerbstone.jobs.dashboard import dashboard_reports, manifest, write_reports
 from kerbstone.jobs.feeds import QUARANTINE
 from kerbstone.operators import merging
 from kerbstone.operators.base import asset_base
@@ -29,9 +29,9 @@ from kerbstone.schemas import (
 from kerbstone.session import in_parallel
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.toolkit.files import child
-from kerbstone.toolkit.frames import sharing_keys, union_all
+from kerbstone.toolkit.frames import union_all
 from kerbstone.toolkit.skew import join_parent
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 
 class StoredRegister:
@@ -64,12 +64,14 @@ class StoredRegister:
 
     def apply(self, delivery: DataFrame) -> None:
         """Upsert one delivery of raw feed records."""
-        winners = merging.winning_records(delivery, self.register)
-        updates = {
-            self.table: merging.newer_than_stored(winners, self.table.read(), self.register),
-            self.quarantine: merging.rejected_records(delivery, self.register),
-        }
-        in_parallel(self.spark, lambda table: table.upsert(updates[table]), updates)
+        with intermediates(self.spark):
+            winners = materialised(merging.winning_records(delivery, self.register))
+            stored = self.table.matching(winners)
+            updates = {
+                self.table: merging.newer_than_stored(winners, stored, self.register),
+                self.quarantine: merging.rejected_records(delivery, self.register),
+            }
+            in_parallel(self.spark, lambda table: table.upsert(updates[table]), updates)
 
     def apply_monthly(self, feed: DataFrame) -> None:
         """Apply a feed as one delivery per calendar month of ``exported_at``."""
@@ -85,7 +87,7 @@ class PortfolioStore:
     def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.policy = spark, policy
         self.registers = {register: StoredRegister(spark, path, register) for register in REGISTERS}
-        self.base = KeyedTable(spark, child(path, "asset_base"), "asset_id")
+        self.base = KeyedTable(spark, child(path, "asset_base"), "asset_id", unique=False)
 
     @property
     def portfolio(self) -> Portfolio:
@@ -111,7 +113,9 @@ class PortfolioStore:
     def refresh(self, feeds: Mapping[Register, DataFrame], report_dir: str) -> DataFrame:
         """The routine run: merge the feeds, update the base and republish. Returns the manifest."""
         self.apply(feeds)
-        return write_reports(self.portfolio, self.base.read(), report_dir, self.policy)
+        base = self.base.read()
+        reports = dashboard_reports(self.portfolio, base, base, self.policy)
+        return manifest(write_reports(reports, report_dir))
 
     def update_base(self) -> None:
         """Rebuild the base rows of the assets that have changed since it was last updated.
@@ -129,8 +133,8 @@ class PortfolioStore:
         since = dict(zip(tables, map(int, versions), strict=False))
         rewritten = any(tables[register].was_rewritten_since(since[register]) for register in since)
         if built_for != digest or rewritten:
-            self.base.replace(asset_base(self.portfolio, self.policy), tag)
-        else:
+            return self.base.replace(asset_base(self.portfolio, self.policy), tag)
+        with intermediates(self.spark):
             changed = union_all(
                 self._assets_touched(register, since[register])
                 for register in tables
@@ -142,7 +146,7 @@ class PortfolioStore:
         """The assets that an upserted row belongs to, or that the row it replaced belonged to."""
         table = self.registers[register].table
         new_rows = table.upserted_since(since)
-        rows = new_rows.unionByName(sharing_keys(table.read(since), new_rows, register.key))
+        rows = new_rows.unionByName(table.matching(new_rows, since))
         if register is not COST_LINES:
             return rows.select("asset_id")
         # A line also counts towards the reactive cost of its work order's asset.

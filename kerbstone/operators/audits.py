@@ -53,8 +53,7 @@ def require_unique_keys(portfolio: Portfolio) -> None:
     )
     examples = repeats.orderBy("table_name", "key").take(_EXAMPLES_IN_ERROR)
     if examples:
-        listed = "; ".join(f"{key!r} in {rows} rows of {table}" for table, key, rows in examples)
-        raise DuplicateKeyError(f"Primary keys repeat, for example {listed}")
+        raise DuplicateKeyError(examples)
 
 
 def orphan_references(portfolio: Portfolio) -> DataFrame:

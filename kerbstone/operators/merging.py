@@ -4,12 +4,12 @@ A feed holds full replacements. Of all records with one cleaned key, the one exp
 then the one with the greatest ``record_id``, so neither arrival order nor redelivery matters.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.cleaning import clean, lacks_key
 from kerbstone.schemas import Register
-from kerbstone.toolkit.frames import last_per_key, sharing_keys
+from kerbstone.toolkit.frames import last_per_key
 
 RECORD_VERSION = ("exported_at", "record_id")
 CHANGES = ("inserted", "updated", "unchanged")
@@ -20,30 +20,34 @@ def rejected_records(feed: DataFrame, register: Register) -> DataFrame:
     return feed.where(lacks_key(register)).distinct()
 
 
-def winning_records(feed: DataFrame, register: Register) -> DataFrame:
-    """One cleaned row per key, followed by its record's version. Only winners are parsed."""
+def winning_records(feed: DataFrame, register: Register, per_export: bool = False) -> DataFrame:
+    """One cleaned row per key, followed by its record's version. Only winners are parsed.
+
+    With ``per_export``, a key has a winner for each time at which it was exported.
+    """
     keyed = feed.where(~lacks_key(register)).withColumn(register.key, F.trim(register.key))
-    winners = last_per_key(keyed, [register.key], RECORD_VERSION, register.columns[1:])
+    keys, order = [register.key], RECORD_VERSION
+    if per_export:
+        keys, order = [register.key, "exported_at"], ["record_id"]
+    winners = last_per_key(keyed, keys, order, register.columns[1:])
     return clean(winners, register).select(*register.columns, *RECORD_VERSION)
 
 
 def merge(table: DataFrame, winners: DataFrame, register: Register) -> DataFrame:
-    """The register with the winners applied, and a ``change`` column: null for untouched rows.
+    """The register with the winners applied in one join, and two columns that describe each row.
 
-    Replacing and inserting are kept apart because a full outer join cannot be broadcast. This way a
-    small feed leaves the register's rows unshuffled and in their order.
+    ``change`` is null for an untouched row. ``occurrence`` numbers the rows of a key, so it exceeds
+    1 only if the register repeats one; it comes from the sort that the join needs anyway.
     """
     key, row = register.key, F.struct(*register.columns[1:])
     old, new = F.col("old"), F.col("new")
-    change = F.when(old == new, "unchanged").when(old != new, "updated")
-    stored = (
-        table.select(key, row.alias("old"))
-        .join(winners.select(key, row.alias("new")), key, "left")
-        .select(key, F.coalesce(new, old).alias("row"), change.alias("change"))
-    )
-    added = winners.join(sharing_keys(table, winners, key), key, "anti")
-    return stored.select(key, "row.*", "change").unionByName(
-        added.select(*register.columns, F.lit("inserted").alias("change"))
+    change = F.when(old.isNull(), "inserted").when(old == new, "unchanged").when(old != new, "updated")
+    occurrence = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return (
+        table.select(key, row.alias("old"), occurrence.alias("occurrence"))
+        .join(winners.select(key, row.alias("new")), key, "full")
+        .select(key, F.coalesce(new, old).alias("row"), change.alias("change"), "occurrence")
+        .select(key, "row.*", "change", "occurrence")
     )
 
 
@@ -57,12 +61,9 @@ def without_version(table: DataFrame, register: Register) -> DataFrame:
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame, register: Register) -> DataFrame:
-    """The winners that no stored record equals or beats.
-
-    Only stored rows that came from a feed can beat one, so the rest are not read.
-    """
+    """The winners that no ``stored`` record equals or beats. A row from no feed beats none."""
     version = F.struct(*RECORD_VERSION)
-    from_feeds = sharing_keys(stored.where(F.col("record_id").isNotNull()), winners, register.key)
+    from_feeds = stored.where(F.col("record_id").isNotNull())
     applied = from_feeds.select(register.key, version.alias("_was"))
     return (
         winners.join(applied, register.key, "left")

@@ -8,34 +8,41 @@ A table must have one writer at a time. Nothing is ever deleted here; ``supersed
 retention job what is safe to remove.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbstone.errors import MissingInputError
+from kerbstone.sources.buckets import Buckets
 from kerbstone.toolkit import files
+from kerbstone.toolkit.workspace import intermediates, materialised
 
-_SNAPSHOT, _DELTA = "snapshot", "delta"
-_MAX_DELTAS = 200
+_SNAPSHOT, _DELTA, _BUNDLE = "snapshot", "delta", "bundle"
+_MAX_DELTAS = 100
 _MAX_DELTA_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """A folder named ``<number>-<kind>-<tag>``. A bucketed kind ends in ``_<buckets>``."""
+
     number: int
     kind: str
+    buckets: int | None
     tag: str
     path: str
 
     @classmethod
     def at(cls, path: str) -> "_Commit":
-        number, kind, tag = path.rpartition("/")[2].split("-", 2)
-        return cls(int(number), kind, tag, path)
+        number, form, tag = path.rpartition("/")[2].split("-", 2)
+        kind, _, buckets = form.partition("_")
+        return cls(int(number), kind, int(buckets) if buckets else None, tag, path)
 
 
-class _CommittedFolders:
+class _CommittedFolders(ABC):
     """The complete updates under a path, as they stood when it was opened or last written."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,10 +61,23 @@ class _CommittedFolders:
         """The tag of the last update."""
         return self._commits[-1].tag if self._commits else None
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        path = files.child(self.path, f"{self.version + 1:010d}-{kind}-{tag}")
+    def superseded_folders(self) -> list[str]:
+        """The folders that the present version of the table no longer reads."""
+        live = set(self._live())
+        return [commit.path for commit in self._commits if commit not in live]
+
+    @abstractmethod
+    def _live(self) -> list[_Commit]:
+        """The updates that make up the table."""
+
+    def _commit(self, rows: DataFrame, kind: str, tag: str, buckets: Buckets | None = None) -> None:
+        form = f"{kind}_{buckets.count}" if buckets else kind
+        path = files.child(self.path, f"{self.version + 1:010d}-{form}-{tag}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, mode="overwrite")
+        if buckets:
+            buckets.write(rows.sparkSession, writer, path)
+        else:
+            writer.parquet(path, mode="overwrite")
         self._commits.append(_Commit.at(path))
         self._schema = rows.schema
 
@@ -71,68 +91,87 @@ class _CommittedFolders:
 
 
 class AppendTable(_CommittedFolders):
-    """A table that only grows."""
+    """A table that only grows. Every hundred appends are bundled into one folder of larger files."""
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows, unless the last append had this tag and is merely being repeated."""
-        if tag != self.tag:
-            self._commit(rows, _DELTA, tag)
+        if tag == self.tag:
+            return
+        self._commit(rows, _DELTA, tag)
+        if len(deltas := [live for live in self._live() if live.kind == _DELTA]) >= _MAX_DELTAS:
+            self._commit(self._scan(*deltas), _BUNDLE, tag)
 
     def read(self) -> DataFrame:
-        return self._scan(*self._commits)
+        return self._scan(*self._live())
 
-    def last_appended(self) -> DataFrame:
-        return self._scan(*self._commits[-1:])
+    def _live(self) -> list[_Commit]:
+        bundles = [commit for commit in self._commits if commit.kind == _BUNDLE]
+        bundled_to = bundles[-1].number if bundles else 0
+        return bundles + [commit for commit in self._commits if commit.number > bundled_to]
 
 
 class KeyedTable(_CommittedFolders):
     """A table in which newly written rows replace all earlier rows with their non-null key.
 
-    An upsert writes only its own rows. Once these deltas have grown to a tenth of the table, or are
-    many, they are folded into a new snapshot so that reading stays cheap.
+    It is a snapshot, bucketed by key so that only the changes are ever shuffled, and the deltas of
+    small upserts since. An upsert that would take these beyond a tenth of the table, or make them
+    many, is folded with them into a new snapshot.
+
+    Pass ``unique=False`` if one key can have very many rows. Rows for which ``removed`` is true
+    replace earlier ones like any other, but are never read, which is how a key is deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        unique: bool = True,
+        removed: Column | None = None,
+    ):
         super().__init__(spark, path)
-        self.key = key
+        self.key, self._unique = key, unique
+        self._is_present = F.lit(True) if removed is None else ~removed
 
     def replace(self, rows: DataFrame, tag: str = "load") -> None:
-        self._commit(rows, _SNAPSHOT, tag)
+        buckets = Buckets.fitting(rows, self.key)
+        with intermediates(self.spark):
+            self._commit(self._for_writing(rows, buckets), _SNAPSHOT, tag, buckets)
 
     def upsert(self, rows: DataFrame, tag: str = "upsert") -> None:
-        self._commit(rows, _DELTA if self.version else _SNAPSHOT, tag)
+        if not self.version:
+            return self.replace(rows, tag)
         snapshot, *deltas = [files.size_in_bytes(self.spark, live.path) for live in self._live()]
-        if len(deltas) >= _MAX_DELTAS or sum(deltas) > snapshot * _MAX_DELTA_SHARE:
-            self.replace(self.read(), tag)
+        with intermediates(self.spark):
+            rows = materialised(rows)
+            is_small = sum(deltas) + files.input_bytes(rows) <= snapshot * _MAX_DELTA_SHARE
+            if is_small and len(deltas) < _MAX_DELTAS:
+                self._commit(rows, _DELTA, tag)
+            else:
+                self._fold(rows, tag)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at an earlier ``version``."""
-        live = self._live(version)
-        snapshot = self._scan(*live[:1])
-        if len(live) == 1:
-            return snapshot
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.substring_index(folder_and_file, "-", 1).cast("long")
-        changes = self._scan(*live[1:]).withColumn("_commit", number)
-        kept = snapshot.join(changes, self.key, "anti").select(snapshot.columns)
-        if len(live) > 2:
-            newest = changes.groupBy(self.key).agg(F.max("_commit").alias("_commit"))
-            changes = changes.join(newest, [self.key, "_commit"], "semi")
-        return kept.unionByName(changes.drop("_commit"))
+        snapshot, buckets, deltas = self._open(version)
+        return self._overlaid(snapshot, buckets, deltas)
+
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``. Other buckets than theirs are not read."""
+        snapshot, buckets, deltas = self._open(version)
+        keys = rows.select(self.key)
+        stored = self._overlaid(buckets.holding(snapshot, keys), buckets, deltas)
+        wanted = keys.distinct() if buckets.outgrown_by(rows) else buckets.aligned(keys.distinct())
+        return stored.join(wanted, self.key, "semi").select(stored.columns)
 
     def was_rewritten_since(self, version: int) -> bool:
         """Whether a new snapshot has been written after ``version``."""
         return self._live()[0].number > version
 
     def upserted_since(self, version: int) -> DataFrame:
-        """Every row that an upsert wrote after ``version``, replaced ones included."""
+        """Every row of the deltas after ``version``, replaced ones included."""
         later = [commit for commit in self._commits if commit.number > version]
         return self._scan(*[commit for commit in later if commit.kind == _DELTA])
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the present version of the table no longer reads."""
-        return [commit.path for commit in self._commits[: -len(self._live())]]
-
     def _live(self, version: int | None = None) -> list[_Commit]:
         """The last snapshot up to a version, and the deltas after it."""
         live: list[_Commit] = []
@@ -140,3 +179,50 @@ class KeyedTable(_CommittedFolders):
             if version is None or commit.number <= version:
                 live = [commit] if commit.kind == _SNAPSHOT else [*live, commit]
         return live
+
+    def _open(self, version: int | None = None) -> tuple[DataFrame, Buckets, list[_Commit]]:
+        live = self._live(version)
+        snapshot = self._scan(*live[:1])
+        buckets = Buckets(self.key, live[0].buckets or 1)
+        if buckets.count > 1:
+            snapshot = buckets.read(self.spark, live[0].path, snapshot.schema)
+        return snapshot, buckets, live[1:]
+
+    def _overlaid(self, snapshot: DataFrame, buckets: Buckets, deltas: list[_Commit]) -> DataFrame:
+        if not deltas:
+            return snapshot
+        changes = self._newest(deltas)
+        kept = snapshot.join(self._keys(changes, buckets), self.key, "anti")
+        return kept.select(snapshot.columns).unionByName(changes.where(self._is_present))
+
+    def _fold(self, rows: DataFrame, tag: str) -> None:
+        """Write a snapshot with the deltas and ``rows`` applied, bucket by bucket."""
+        snapshot, buckets, deltas = self._open()
+        if deltas:
+            rows = rows.unionByName(self._newest(deltas).join(rows, self.key, "anti"))
+        if buckets.outgrown_by(snapshot.unionByName(rows)):
+            kept = snapshot.join(rows.select(self.key).distinct(), self.key, "anti")
+            return self.replace(kept.select(snapshot.columns).unionByName(rows), tag)
+        # A broadcast would let Spark mix buckets in one task, and so multiply their files.
+        kept = snapshot.join(self._keys(rows, buckets).hint("merge"), self.key, "anti")
+        merged = kept.select(snapshot.columns).unionByName(self._for_writing(rows, buckets))
+        self._commit(merged, _SNAPSHOT, tag, buckets)
+
+    def _newest(self, deltas: list[_Commit]) -> DataFrame:
+        """For each key, its rows in the last delta that has any."""
+        changes = self._scan(*deltas)
+        if len(deltas) == 1:
+            return changes
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_and_file, "-", 1).cast("long")
+        changes = changes.withColumn("_commit", number)
+        newest = changes.groupBy(self.key).agg(F.max("_commit").alias("_commit"))
+        return changes.join(newest, [self.key, "_commit"], "semi").drop("_commit")
+
+    def _keys(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        keys = rows.select(self.key)
+        return buckets.aligned(keys if self._unique else keys.distinct())
+
+    def _for_writing(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        present = rows.where(self._is_present)
+        return buckets.aligned(present) if self._unique else buckets.spread(present)

@@ -3,4 +3,5 @@
 Records here can arrive years late and must still count, so no watermark could ever release state.
 The jobs therefore keep their state in the Parquet tables that they maintain anyway, rather than in
 an ever-growing state store, and each micro-batch runs as a batch job with its protection from skew.
+Tables that are looked up by key are bucketed, and a batch reads only the buckets that it touches.
 """

@@ -10,7 +10,7 @@ from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
 from kerbstone.toolkit.files import child
-from kerbstone.toolkit.frames import sharing_keys, window_by
+from kerbstone.toolkit.frames import window_by
 
 
 class LatestCondition(StreamJob):
@@ -33,7 +33,7 @@ class LatestCondition(StreamJob):
         findings = arrivals.select("asset_id", finding.alias("finding"))
         counts = arrivals.groupBy("asset_id").agg(F.count("*").alias("inspection_count"))
         if self.assets.version:
-            known = sharing_keys(self.assets.read(), arrivals, "asset_id")
+            known = self.assets.matching(arrivals)
             findings = findings.union(known.select("asset_id", F.explode("last")))
             counts = (
                 counts.unionByName(known.select(counts.columns))

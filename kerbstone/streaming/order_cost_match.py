@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.labels import differs
-from kerbstone.sources.stored_table import AppendTable
+from kerbstone.functions.parsing import is_blank
+from kerbstone.sources.stored_table import AppendTable, KeyedTable
 from kerbstone.streaming.job import StreamJob
 from kerbstone.toolkit.files import child
-from kerbstone.toolkit.frames import sharing_keys
+from kerbstone.toolkit.frames import union_all
 from kerbstone.toolkit.skew import join_parent
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 _ORDER = ("work_order_id", "asset_id", "work_date")
 _LINE = ("cost_id", "work_order_id", "line_asset_id", "cost_date", "amount_aud")
@@ -17,17 +19,20 @@ _LINE = ("cost_id", "work_order_id", "line_asset_id", "cost_date", "amount_aud")
 class OrderCostMatch(StreamJob):
     """Matches each line that is dated up to ``max_lag_days`` after its order.
 
-    Matches are appended to ``outcomes``. So is a line that comes before its order, without a work
-    date, and it also waits in ``early_lines``. An order arrives only once, so a line is settled the
-    moment both are there, and no later batch looks at a settled line again.
+    Such pairs are appended to ``matches``. A line that comes before its order stays in ``waiting``
+    until the order arrives, which it does only once; the line then leaves, matched or not. Lines
+    with a blank link would wait for ever, so they are held apart in ``unlinked``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 90):
         super().__init__(spark, folder)
         self.max_lag_days = max_lag_days
-        self.orders = AppendTable(spark, child(folder, "orders"))
-        self.early_lines = AppendTable(spark, child(folder, "early_lines"))
-        self.outcomes = AppendTable(spark, child(folder, "outcomes"))
+        self.orders = KeyedTable(spark, child(folder, "orders"), "work_order_id")
+        self.matches = AppendTable(spark, child(folder, "matches"))
+        self.unlinked = AppendTable(spark, child(folder, "unlinked"))
+        self.waiting = KeyedTable(
+            spark, child(folder, "waiting"), "cost_id", removed=F.col("settled")
+        )
 
     @staticmethod
     def interleave(work_orders: DataFrame, cost_lines: DataFrame) -> DataFrame:
@@ -39,26 +44,35 @@ class OrderCostMatch(StreamJob):
         return orders.select(*_ORDER).unionByName(lines.select(*_LINE), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.orders.append(batch.where(F.col("cost_id").isNull()).select(*_ORDER), tag)
-        pairs = self._pair_new_lines(batch.where(F.col("cost_id").isNotNull()).select(*_LINE))
-        if self.early_lines.version:
-            waiting, new_orders = self.early_lines.read(), self.orders.last_appended()
-            settled = join_parent(waiting, new_orders, "work_order_id", "cost_id", how="inner")
-            pairs = pairs.unionByName(settled)
-        is_early = F.col("work_date").isNull()
-        self.outcomes.append(pairs.where(is_early | _lag().between(0, self.max_lag_days)), tag)
-        self.early_lines.append(self.outcomes.last_appended().where(is_early).select(*_LINE), tag)
+        if tag == self.waiting.tag:
+            return
+        orders = batch.where(F.col("cost_id").isNull()).select(*_ORDER)
+        lines = batch.where(F.col("cost_id").isNotNull()).select(*_LINE)
+        if tag != self.orders.tag:
+            self.orders.upsert(orders, tag)
+
+        settled, unlinked = F.col("work_date").isNotNull(), is_blank(F.col("work_order_id"))
+        with intermediates(self.spark):
+            new = join_parent(lines, self.orders.matching(lines), "work_order_id", row_id="cost_id")
+            earlier = [pairs.withColumn("waited", F.lit(True)) for pairs in self._settle(orders)]
+            pairs = materialised(union_all([new.withColumn("waited", F.lit(False)), *earlier]))
+            in_time = pairs.where(_lag().between(0, self.max_lag_days))
+            self.matches.append(in_time.drop("waited"), tag)
+            self.unlinked.append(pairs.where(unlinked & ~settled).select(*_LINE), tag)
+            comes_or_goes = pairs.where(~unlinked & (F.col("waited") | ~settled))
+            self.waiting.upsert(comes_or_goes.select(*_LINE, settled.alias("settled")), tag)
 
-    def _pair_new_lines(self, lines: DataFrame) -> DataFrame:
-        """Each line with its order, if that has come."""
-        orders = self.orders.read()
-        if self.orders.version > 1:
-            orders = sharing_keys(orders, lines, "work_order_id")
-        return join_parent(lines, orders, "work_order_id", row_id="cost_id")
+    def _settle(self, orders: DataFrame) -> list[DataFrame]:
+        """The lines of earlier batches that these orders settle, each with its order."""
+        if not self.waiting.version or orders.isEmpty():
+            return []
+        held = [self.waiting.read().select(*_LINE)]
+        if not orders.where(is_blank(F.col("work_order_id"))).isEmpty():
+            held.append(self.unlinked.read())
+        return [join_parent(lines, orders, "work_order_id", "cost_id", "inner") for lines in held]
 
     def result(self) -> DataFrame:
-        matches = self.outcomes.read().where(F.col("work_date").isNotNull())
-        return matches.select(
+        return self.matches.read().select(
             "cost_id",
             *_ORDER,
             "cost_date",

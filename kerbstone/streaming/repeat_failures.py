@@ -8,7 +8,7 @@ from kerbstone.functions.labels import is_reactive
 from kerbstone.sources.stored_table import KeyedTable
 from kerbstone.streaming.job import StreamJob
 from kerbstone.toolkit.files import child
-from kerbstone.toolkit.frames import sharing_keys, window_by
+from kerbstone.toolkit.frames import window_by
 
 
 class RepeatFailures(StreamJob):
@@ -34,7 +34,7 @@ class RepeatFailures(StreamJob):
             .withColumn("last_date", F.col("first_date"))
         )
         if self.episodes.version:
-            spans = spans.unionByName(sharing_keys(self.episodes.read(), spans, "asset_id"))
+            spans = spans.unionByName(self.episodes.matching(spans))
         self.episodes.upsert(self._fuse(spans), tag)
 
     def _fuse(self, spans: DataFrame) -> DataFrame:

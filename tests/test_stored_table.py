@@ -1,5 +1,6 @@
 """Updates are atomic, cheap while they are small, and never destroy anything."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.errors import MissingInputError
 from kerbstone.sources.stored_table import AppendTable, KeyedTable
-from tests.comparison import rows_of
+from kerbstone.toolkit.workspace import materialised
+from tests.comparison import physical_plan, rows_of
 
 
 def rows(spark, first, last, label):
@@ -20,7 +22,7 @@ def label_counts(table):
 
 
 def kinds(folder):
-    return [path.name.split("-")[1] for path in sorted(folder.iterdir())]
+    return [path.name.split("-")[1].split("_")[0] for path in sorted(folder.iterdir())]
 
 
 def test_small_upserts_write_deltas_and_large_ones_a_snapshot(spark, tmp_path):
@@ -35,10 +37,10 @@ def test_small_upserts_write_deltas_and_large_ones_a_snapshot(spark, tmp_path):
     assert reopened.superseded_folders() == []
 
     reopened.upsert(rows(spark, 1, 1000, "third"), tag="large")
-    assert (kinds(tmp_path)[-1], reopened.tag) == ("snapshot", "large")
+    assert (kinds(tmp_path)[3:], reopened.tag) == (["snapshot"], "large")
     assert label_counts(reopened.read()) == {"old": 3998, "first": 3, "second": 2, "third": 1000}
     assert label_counts(reopened.read(version=2)) == {"old": 4998, "first": 4}
-    assert label_counts(reopened.upserted_since(2)) == {"second": 2, "third": 1000}
+    assert label_counts(reopened.upserted_since(2)) == {"second": 2}
     superseded = [Path(folder).name for folder in reopened.superseded_folders()]
     assert superseded == [path.name for path in sorted(tmp_path.iterdir())[:-1]]
 
@@ -52,7 +54,7 @@ def test_new_rows_replace_all_rows_with_their_key(spark, tmp_path):
 
 def test_an_unfinished_update_is_invisible_and_can_be_redone(spark, tmp_path, stop_at_write):
     KeyedTable(spark, str(tmp_path), "id").replace(rows(spark, 1, 3, "old"))
-    stop_at_write("delta")
+    stop_at_write("0*2-snapshot")
     with pytest.raises(InterruptedError):
         KeyedTable(spark, str(tmp_path), "id").upsert(rows(spark, 3, 4, "new"))
 
@@ -68,3 +70,49 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
     for tag in ("one", "two", "two"):
         AppendTable(spark, str(tmp_path)).append(rows(spark, 1, 2, tag), tag)
     assert label_counts(AppendTable(spark, str(tmp_path)).read()) == {"one": 2, "two": 2}
+
+
+def test_many_appends_are_bundled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbstone.sources.stored_table._MAX_DELTAS", 3)
+    for number in [*range(6), 5, 6]:
+        AppendTable(spark, str(tmp_path)).append(rows(spark, number, number, "x"), f"tag{number}")
+    table = AppendTable(spark, str(tmp_path))
+    assert rows_of(table.read(), "id") == [(number,) for number in range(7)]
+    assert len(table.superseded_folders()) == 6
+
+
+@pytest.fixture
+def large_table(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path / "a folder"), "id", removed=F.col("label") == "gone")
+    table.replace(materialised(rows(spark, 1, 80_000, "old")))
+    table.upsert(rows(spark, 1, 2, "new").union(rows(spark, 3, 3, "gone")))
+    return table
+
+
+def test_the_snapshot_is_never_shuffled(spark, large_table, monkeypatch):
+    plans, commit = [], large_table._commit
+
+    def noting_plan(written, *details):
+        plans.append(physical_plan(written))
+        commit(written, *details)
+
+    plans += map(physical_plan, [large_table.read(), large_table.matching(spark.range(100))])
+    monkeypatch.setattr(large_table, "_commit", noting_plan)
+    large_table.upsert(rows(spark, 60_001, 90_000, "large"))
+    for plan in plans:
+        above_snapshot = plan[: plan.index("Bucketed: true")]
+        assert "Join" in above_snapshot and not re.search(r"\bExchange", above_snapshot)
+    assert label_counts(large_table.read()) == {"old": 59_997, "new": 2, "large": 30_000}
+    assert not [entry for entry in spark.catalog.listTables() if "buckets" in entry.name]
+
+
+def test_a_few_keys_are_looked_up_in_their_own_buckets(spark, large_table):
+    found = large_table.matching(spark.range(2, 5))
+    assert rows_of(found, "id", "label") == [(2, "new"), (4, "old")]
+
+    wanted = {row[0] for row in spark.range(2, 5).selectExpr("pmod(hash(id), 8)").collect()}
+    for file in Path(large_table.path).glob("*snapshot*/*.parquet"):
+        if int(re.search(r"_(\d+)\.", file.name)[1]) not in wanted:
+            # This damage is made up for the test: reading the file would fail.
+            file.write_bytes(bytes(file.stat().st_size))
+    assert large_table.matching(spark.range(2, 5)).count() == 2

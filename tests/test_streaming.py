@@ -12,9 +12,10 @@ from kerbstone.plans.catalog import all_queries
 from kerbstone.schemas import COST_LINES, INSPECTIONS, WORK_ORDERS
 from kerbstone.streaming.cost_ingest import CostIngest
 from kerbstone.streaming.latest_condition import LatestCondition
+from kerbstone.streaming.order_cost_match import OrderCostMatch
 from kerbstone.streaming.repeat_failures import RepeatFailures
 from tests.awkward import awkward_tables
-from tests.builders import add_file, feed, table
+from tests.builders import SCHEMAS, add_file, feed, frame, table, write_data_folder
 from tests.comparison import assert_matches_sql, rows_of, sql_statements
 
 # The tables that each job reads as streams, and the table at whose update it is made to stop.
@@ -22,7 +23,7 @@ JOBS = {
     "stream_cost_ingest": (["cost_feed"], "quarantine"),
     "stream_latest_condition": (["inspections"], "condition"),
     "stream_monthly_reactive_share": (["cost_lines"], "months"),
-    "stream_order_cost_match": (["work_orders", "cost_lines"], "early_lines"),
+    "stream_order_cost_match": (["work_orders", "cost_lines"], "waiting"),
     "stream_repeat_failures": (["work_orders"], "episodes"),
 }
 
@@ -57,6 +58,40 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, tmp_path, st
     assert_matches_sql(catch_up(), str(data_dir), sql_statements()[name])
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_input_may_be_partitioned_by_date(spark, tmp_path, name):
+    dates = {"inspections": "inspection_date", "work_orders": "work_date", "cost_lines": "cost_date"}
+    dates["cost_feed"] = "exported_at"
+    tables, months = awkward_tables(), ("2024-01", "2024-03", "2026", "None")
+    for table_name, column in dates.items():
+        rows = [row for row in tables[table_name] if str(row[column]).startswith(months)]
+        path = str(tmp_path / "by date" / f"{table_name}.parquet")
+        frame(spark, SCHEMAS[table_name], rows).coalesce(1).write.parquet(path, partitionBy=column)
+        tables[table_name] = rows
+    result = all_queries()[name](spark, str(tmp_path / "by date"))
+    assert not result.isEmpty()
+    assert_matches_sql(result, write_data_folder(tmp_path / "flat", tables), sql_statements()[name])
+
+
+def test_a_line_waits_only_until_its_order_arrives(spark, tmp_path):
+    job = OrderCostMatch(spark, str(tmp_path))
+
+    def deliver(tag, orders=(), lines=()):
+        orders = [{"work_order_id": order, "work_date": "2025-01-01"} for order in orders]
+        columns = ("cost_id", "linked_work_order_id", "cost_date")
+        lines = [dict(zip(columns, line, strict=True)) for line in lines]
+        both = table(spark, WORK_ORDERS, orders), table(spark, COST_LINES, lines)
+        job.apply(job.interleave(*both), tag)
+        stored = (job.waiting, job.unlinked, job.matches)
+        return [sorted(row.cost_id for row in own.read().collect()) for own in stored]
+
+    early = [("day 90", "W1", "2025-04-01"), ("day 91", "W1", "2025-04-02")]
+    early += [("stray", "W2", "2025-01-01"), ("blank", " ", "2025-01-01")]
+    assert deliver("lines", lines=early) == [["day 90", "day 91", "stray"], ["blank"], []]
+    assert deliver("order", orders=["W1"]) == [["stray"], ["blank"], ["day 90"]]
+    assert deliver("odd", orders=[" "])[-1] == ["blank", "day 90"]
+
+
 def test_a_late_order_fuses_two_episodes(spark, tmp_path):
     def orders(*days):
         repair = {"asset_id": "A", "planned_unplanned": "Unplanned", "labor_hours": 1.5}
