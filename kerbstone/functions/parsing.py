@@ -1,6 +1,7 @@
 """Strict readers for raw text. An unreadable value becomes null; it never stops a job."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ def spells(text: Column, words: Sequence[str]) -> Column:
     return text.rlike(rf"\A *(?i:{'|'.join(words)}) *\z")
 
 
+def ascii_upper(text: Column) -> Column:
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
+def parse_fiscal_year(label: Column) -> Column:
+    """The year in which ``FY2027``, ``FY27`` or ``2026-27`` ends, in any case and padding."""
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract(label, rf"\A *(?i:{pattern}) *\z", 1).try_cast("int")
+
+    return F.coalesce(number(r"FY(\d{4})"), number(r"FY(\d\d)") + 2000, number(r"(\d{4})-\d\d") + 1)
+
+
 def parse_date(text: Column) -> Column:
     """The first ten characters, if they form a real ``yyyy-MM-dd`` day."""
     return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))

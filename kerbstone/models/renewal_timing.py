@@ -28,7 +28,7 @@ from kerbstone.operators.funding import fund_in_order
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.toolkit.workspace import materialised
 
-_LONGEST_CYCLE_YEARS = 120
+_PRICED_AT_ONCE = 500
 _POOL_STEPS = 25
 _POOL_RESOLUTION = 0.01
 _SMOOTHING = np.geomspace(2, 0.002, 600)
@@ -137,7 +137,7 @@ def choose_renewal_years(
     charged = F.array([per_dollar[year] + extra for year, extra in enumerate(surcharges)])
     wishes = _wishes(assets.withColumn("charged", F.when(is_fundable, charged)), years)
     order = ["wanted_year", F.desc("urgency"), "asset_id"]
-    queue = fund_in_order(wishes, order, cost, budget, years, "earliest_year")
+    queue = fund_in_order(wishes, order, cost, [budget] * years, "earliest_year")
     chosen = F.col("options")[F.coalesce("funded_year", F.lit(years))]
     return queue.select(
         *outlook.columns,
@@ -183,29 +183,45 @@ def _cost_factors(policy: Policy, positive_part: Callable) -> Callable:
 def _option_costs(policy: Policy, economics: Economics) -> Callable[..., Column]:
     """A function that prices renewal in each planned year, and then the best renewal after those.
 
-    Once renewed, an asset repeats for ever the cycle that suits it best. One without a renewal cost
-    is never renewed. The function closes over plain numbers, so executors need not import anything.
+    Once renewed, an asset repeats for ever the cycle that suits it best, which may be to never
+    renew again. Costs are summed until scores have hit their floor; from there on they are constant,
+    and the rest of the future is a geometric series. An asset without a renewal cost is never
+    renewed. The function closes over plain numbers, so executors need not import anything.
     """
     factors = _cost_factors(policy, lambda value: np.maximum(value, 0))
     years, failure_loss = economics.years, economics.failure_loss
     best, worst = BEST_SCORE, WORST_SCORE
-    elapsed = np.arange(years + _LONGEST_CYCLE_YEARS)
-    discount = (1 + economics.discount_rate) ** -elapsed
+    factor, group_size = 1 / (1 + economics.discount_rate), _PRICED_AT_ONCE
+    # After this many years, discounting has left less than floating point can show.
+    vanishing = np.log(np.finfo(float).eps) / np.log(factor)
 
-    @F.arrow_udf("array<double>")
-    def option_costs(*columns: pa.Array) -> pa.Array:
-        score, loss, upkeep, stake, price = (column.to_numpy()[:, None] for column in columns)
+    def priced(assets: np.ndarray) -> np.ndarray:
+        score, loss, upkeep, stake, price = assets.T[:, :, None]
+        settled = min((best - worst) / loss[loss > 0].min(initial=np.inf), vanishing)
+        elapsed = np.arange(years + settled + 2)
+        discount = factor**elapsed
 
-        def cost_until_each_year(start: np.ndarray | int) -> np.ndarray:
+        def cost_until_each_year_and_for_ever(start: np.ndarray | int) -> tuple[np.ndarray, ...]:
             wear, failure = factors(np.maximum(start - loss * elapsed, worst))
             yearly = (upkeep * wear + stake * failure_loss * failure) * discount
-            return yearly.cumsum(axis=1) - yearly
+            until = yearly.cumsum(axis=1) - yearly
+            return until, until[:, -1:] + yearly[:, -1:] / (1 - factor)
+
+        since_new, never_again = cost_until_each_year_and_for_ever(best)
+        cycles = (since_new + price * discount)[:, 1:] / (1 - discount[1:])
+        renewed = price + np.minimum(cycles.min(axis=1, keepdims=True), never_again)
+        running, never = cost_until_each_year_and_for_ever(score)
+        totals = np.hstack([np.where(price > 0, running + renewed * discount, never), never])
+        return np.column_stack([totals[:, :years], totals[:, years:].min(axis=1)])
 
-        cycles = (cost_until_each_year(best) + price * discount)[:, 1:] / (1 - discount[1:])
-        running = cost_until_each_year(score)
-        renewing = running + (price + cycles.min(axis=1, keepdims=True)) * discount
-        totals = np.where(price > 0, renewing, running[:, -1:])
-        options = np.column_stack([totals[:, :years], totals[:, years:].min(axis=1)])
+    @F.arrow_udf("array<double>")
+    def option_costs(*columns: pa.Array) -> pa.Array:
+        assets = np.column_stack([column.to_numpy() for column in columns])
+        options = np.empty((len(assets), years + 1))
+        # Assets that wear alike are priced together, so that few need the longest horizon.
+        by_loss = np.argsort(assets[:, 1])
+        for group in np.split(by_loss, range(group_size, len(assets), group_size)):
+            options[group] = priced(assets[group])
         return pa.ListArray.from_arrays(np.arange(0, options.size + 1, years + 1), options.ravel())
 
     return option_costs

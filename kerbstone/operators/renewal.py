@@ -1,5 +1,6 @@
 """Which assets to renew, in what order and with what money."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from kerbstone.functions.credibility import credible_life
 from kerbstone.functions.exact import or_zero, rounded_ratio, total
 from kerbstone.functions.labels import PLANNED_CAPITAL, has_cost_type, lookup
 from kerbstone.functions.periods import DAYS_PER_YEAR, fiscal_year_label
-from kerbstone.operators.base import asset_lifecycle, with_latest
+from kerbstone.operators.base import REGISTER_LENGTH, asset_lifecycle, with_latest
 from kerbstone.operators.condition import current_scores, dated
 from kerbstone.operators.funding import fund_in_order
 from kerbstone.operators.rollups import recent_reactive_rollup
@@ -54,7 +55,7 @@ def recommendations(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def renewal_priority_register(
-    base: DataFrame, policy: Policy = DEFAULT_POLICY, length: int = 25
+    base: DataFrame, policy: Policy = DEFAULT_POLICY, length: int = REGISTER_LENGTH
 ) -> DataFrame:
     """The most urgent renewals. Every column breaks ties, so the list is the same on each run."""
     return (
@@ -66,7 +67,7 @@ def renewal_priority_register(
 
 
 def suburb_renewal_shortlist(
-    base: DataFrame, policy: Policy = DEFAULT_POLICY, length: int = 25
+    base: DataFrame, policy: Policy = DEFAULT_POLICY, length: int = REGISTER_LENGTH
 ) -> DataFrame:
     """Each suburb's most urgent assets, once each.
 
@@ -228,21 +229,33 @@ def renewal_budget_schedule(
     A year ends at the first asset that no longer fits, and unspent money lapses. An asset that
     costs more than a whole budget is passed over. ``fiscal_year`` is null for assets left unfunded.
     """
-    estimate = F.col("renewal_estimate_aud")
-    candidates = (
+    candidates = _priced_candidates(base, policy)
+    total_cents = int(candidates.agg(total("renewal_estimate_aud") * 100).first()[0])
+    return _schedule(candidates, [Decimal(total_cents // budget_parts).scaleb(-2)] * years, policy)
+
+
+def funded_renewal_schedule(
+    base: DataFrame, budgets: Sequence[Decimal], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`renewal_budget_schedule` under given budgets, one for each year of the plan."""
+    return _schedule(_priced_candidates(base, policy), budgets, policy)
+
+
+def _priced_candidates(base: DataFrame, policy: Policy) -> DataFrame:
+    return materialised(
         priority_scores(base, policy)
         .groupBy("asset_id", F.round(scoring.renewal_cost(policy), 2).alias("renewal_estimate_aud"))
         .agg(
             F.max("priority_score").alias("priority_score"),
             F.max(scoring.renewal_likelihood(_SCORE, policy)).alias("likelihood"),
         )
-        .where((F.col("likelihood") > 0) & (estimate > 0))
+        .where((F.col("likelihood") > 0) & (F.col("renewal_estimate_aud") > 0))
     )
-    candidates = materialised(candidates)
-    total_cents = int(candidates.agg(total(estimate) * 100).first()[0])
-    budget = Decimal(total_cents // budget_parts).scaleb(-2)
+
+
+def _schedule(candidates: DataFrame, budgets: Sequence[Decimal], policy: Policy) -> DataFrame:
     by_priority = [F.desc("priority_score"), "asset_id"]
-    queue = fund_in_order(candidates, by_priority, estimate, budget, years)
+    queue = fund_in_order(candidates, by_priority, F.col("renewal_estimate_aud"), budgets)
     return queue.select(
         "asset_id",
         "priority_score",

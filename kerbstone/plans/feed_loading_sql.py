@@ -118,3 +118,24 @@ _MERGED_REGISTERS = ", ".join(
 )
 
 REFRESH_PORTFOLIO = f"WITH {_MERGED_REGISTERS} {ASSET_BASE}"
+
+_CHANGED_COLUMNS = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER timeline, '{name}', NULL)"
+    for name in schemas.ASSETS.columns[1:]
+)
+
+ASSET_REGISTER_HISTORY = f"""
+WITH exports AS (
+    SELECT * EXCLUDE (record_id) FROM ({_cleaned(schemas.ASSETS)})
+    JOIN (SELECT DISTINCT record_id, exported_at AS valid_from FROM asset_feed) USING (record_id)
+    WHERE asset_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY asset_id, valid_from ORDER BY record_id DESC) = 1),
+states AS (
+    SELECT *, if(row_number() OVER timeline > 1, concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed
+    FROM (FROM assets UNION ALL BY NAME FROM exports)
+    WINDOW timeline AS (PARTITION BY asset_id ORDER BY valid_from NULLS FIRST))
+SELECT asset_id, row_number() OVER versions AS version, valid_from,
+    lead(valid_from) OVER versions AS valid_to, replacement_value_aud, criticality, status,
+    changed AS changed_columns
+FROM states WHERE changed IS DISTINCT FROM ''
+WINDOW versions AS (PARTITION BY asset_id ORDER BY valid_from NULLS FIRST)"""

@@ -10,6 +10,7 @@ from kerbstone.models import (
     spend_forecast,
     work_order_cost,
 )
+from kerbstone.models.inspector_bias import fit_inspector_bias
 from kerbstone.plans.catalog import query
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.sources.data_folder import DataFolder
@@ -73,3 +74,12 @@ def optimise_renewal_timing(
     lives = remaining_life.learn_remaining_life(portfolio, policy)
     outlook = renewal_timing.renewal_outlook(portfolio.assets, lives, portfolio.cost_lines, policy)
     return renewal_timing.optimise_renewal_timing(outlook, policy)
+
+
+@query
+def inspector_bias(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How leniently each inspector scores, allowing for which assets they saw and when."""
+    data = DataFolder(spark, data_dir)
+    return fit_inspector_bias(data.inspections, data.assets, policy)

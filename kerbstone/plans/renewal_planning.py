@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.operators import base, kpis, renewal, spatial
+from kerbstone.operators import base, budgets, kpis, renewal, spatial
 from kerbstone.plans.catalog import query
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.sources.data_folder import DataFolder
@@ -35,7 +35,7 @@ def suburb_renewal_shortlist(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The 25 most urgent assets of every suburb."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return renewal.suburb_renewal_shortlist(rows, policy)
 
 
@@ -70,7 +70,7 @@ def renewal_programs(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The asset classes ranked by backlog and by planned capital, in two programs."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return renewal.renewal_programs(kpis.asset_type_summary(rows, policy), policy)
 
 
@@ -96,10 +96,32 @@ def renewal_budget_schedule(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The renewal candidates spread over ten years in priority order, within a budget."""
-    rows = base.asset_base(DataFolder(spark, data_dir).portfolio, policy)
+    rows = base.asset_tallies(DataFolder(spark, data_dir).portfolio, policy)
     return renewal.renewal_budget_schedule(rows, policy)
 
 
+@query
+def funded_renewal_schedule(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The renewal candidates spread over ten years, within the budgets that are allocated."""
+    data = DataFolder(spark, data_dir)
+    allocated = budgets.budgets_ahead(data.capital_budgets, 10, policy)
+    rows = base.asset_tallies(data.portfolio, policy)
+    return renewal.funded_renewal_schedule(rows, allocated, policy)
+
+
+@query
+def capital_budget_outlook(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each year's capital budget against spend, plans and renewals due, and the backlog left."""
+    data = DataFolder(spark, data_dir)
+    return budgets.capital_budget_outlook(
+        data.capital_budgets, data.cost_lines, data.assets, policy
+    )
+
+
 @query
 def uneconomic_repairs(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY

@@ -1,7 +1,7 @@
 """Applying feeds: in any order, more than once, and after a stop."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,11 +9,13 @@ from kerbstone import DEFAULT_POLICY, DataFolder
 from kerbstone.errors import DuplicateKeyError, UnsafeOutputError
 from kerbstone.jobs import feeds
 from kerbstone.jobs.store import PortfolioStore, StoredRegister
+from kerbstone.operators import merging
 from kerbstone.operators.base import asset_base
+from kerbstone.operators.history import register_history
 from kerbstone.plans import feed_loading, feed_loading_sql
 from kerbstone.schemas import ASSETS, COST_LINES, INSPECTIONS, LOCATIONS, REGISTERS, WORK_ORDERS
-from tests.builders import feed, portfolio
-from tests.comparison import assert_matches_sql, rows_of
+from tests.builders import feed, portfolio, table
+from tests.comparison import assert_matches_sql, physical_plan, rows_of
 
 KEYLESS_COST_RECORDS = """
 SELECT DISTINCT * FROM cost_feed WHERE coalesce(trim(cost_id, ' '), '') = ''
@@ -35,9 +37,9 @@ def test_a_merge_completes_after_a_stop_and_merging_again_changes_nothing(
     merged = DataFolder(spark, once).portfolio
     again = feeds.merge_feeds(merged, data.feeds, twice)
     assert rows_of(again, "inserted", "updated") == [(0, 0)] * len(REGISTERS)
-    for register, table in merged.items():
+    for register, rows in merged.items():
         stored = spark.read.parquet(f"{twice}/{register.name}.parquet")
-        assert (stored.schema, rows_of(stored)) == (register.schema, rows_of(table))
+        assert (stored.schema, rows_of(stored)) == (register.schema, rows_of(rows))
     with pytest.raises(UnsafeOutputError):
         feeds.merge_feeds(merged, data.feeds, once)
 
@@ -56,7 +58,7 @@ def test_deliveries_may_come_in_any_order_twice_and_after_a_stop(
     february = data.feed(COST_LINES).where("month(exported_at) = 2")
     ledger = StoredRegister(spark, str(tmp_path), COST_LINES)
     ledger.seed(data.cost_lines)
-    stop_at_write("cost_lines/.*delta")
+    stop_at_write("cost_lines/0*2-")
     with pytest.raises(InterruptedError):
         ledger.apply(february)
 
@@ -79,7 +81,7 @@ def test_a_refresh_that_stopped_before_the_base_is_completed_by_the_next(
     base = feed_loading.refresh_portfolio(spark, small_dir, str(tmp_path))
     assert_matches_sql(base, small_dir, feed_loading_sql.REFRESH_PORTFOLIO)
     assert len(list((tmp_path / "dashboard").iterdir())) == 6
-    headline = spark.read.csv(str(tmp_path / "dashboard" / "kpi_summary"), header=True).first()
+    headline = spark.read.csv(str(tmp_path / "dashboard" / "kpi_summary.csv"), header=True).first()
     assert (headline.metric, headline.value) == ("Total assets", str(base.count()))
 
 
@@ -126,3 +128,33 @@ def test_only_the_assets_that_gain_or_lose_a_row_are_rebuilt(spark, tmp_path):
     later = PortfolioStore(spark, str(tmp_path), replace(DEFAULT_POLICY, as_of=date(2027, 3, 24)))
     later.update_base()
     assert rows_of(later.base.read().select("age_years").distinct()) == [(None,), (11,)]
+
+
+def test_a_merge_scans_and_joins_the_register_once(spark, small_dir, as_if_large):
+    data = DataFolder(spark, small_dir)
+    winners = merging.winning_records(data.feed(COST_LINES), COST_LINES)
+    plan = physical_plan(merging.merge(data.cost_lines, winners, COST_LINES))
+    assert (plan.count("Join "), plan.count("FileScan")) == (1, 2)
+
+
+@pytest.mark.parametrize("hot_key_rows", [3, 1000])
+def test_a_version_opens_with_each_change_also_back_to_old_values(spark, configure, hot_key_rows):
+    configure("spark.kerbstone.hotKeyRows", hot_key_rows)
+    times = [datetime(2026, 1, 1, hour, minute) for hour in (8, 9, 11) for minute in (0, 30)]
+    statuses = [" Active", "Closed", "Closed", "Closed", "Active", ""]
+    records = [{"asset_id": "A", "exported_at": times[1], "status": "outranked"}]
+    records += [
+        {"asset_id": " A", "exported_at": time, "status": status}
+        for time, status in zip(times, statuses, strict=True)
+    ]
+    records += [{"asset_id": "B", "exported_at": times[0]}, {"asset_id": " "}]
+    stored = table(spark, ASSETS, [{"asset_id": "A", "status": "Active"}])
+    history = register_history(stored, feed(spark, ASSETS, records), ASSETS)
+    columns = ("asset_id", "version", "valid_from", "valid_to", "status", "changed_columns")
+    assert rows_of(history, *columns) == [
+        ("A", 1, None, times[1], "Active", None),
+        ("A", 2, times[1], times[4], "Closed", "status"),
+        ("A", 3, times[4], times[5], "Active", "status"),
+        ("A", 4, times[5], None, "", "status"),
+        ("B", 1, times[0], None, None, None),
+    ]

@@ -24,11 +24,11 @@ def option_costs(asset):
     """The cost of renewing in each planned year or later, by value iteration over age."""
 
     def yearly(start):
-        score = np.maximum(start - asset["loss"] * np.arange(130), 1)
+        score = np.maximum(start - asset["loss"] * np.arange(400), 1)
         upkeep = asset["upkeep"] * (1 + 0.55 * np.maximum(3.4 - score, 0))
         return upkeep + 0.08 * asset["stake"] * np.maximum(2.5 - score, 0) ** 2
 
-    since_new, by_age = yearly(5), np.zeros(130)
+    since_new, by_age = yearly(5), np.zeros(400)
     for _ in range(500):
         keeping = since_new + DISCOUNT * np.append(by_age[1:], by_age[-1])
         by_age = np.minimum(keeping, asset["renewal_cost"] + keeping[0])
@@ -73,6 +73,15 @@ def test_with_money_to_spare_every_asset_gets_its_best_year(spark, assets, optio
     assert costs == pytest.approx(options.min(axis=1), rel=1e-4)
 
 
+def test_costs_run_on_for_ever_at_a_low_discount_rate(spark):
+    steady = {"asset_id": "A", "score": 5.0, "loss": 0.0, "upkeep": 10.0, "stake": 0.0}
+    worn = {"asset_id": "B", "score": 1.0, "loss": 0.1, "upkeep": 0.0, "stake": 100.0}
+    economics = Economics(discount_rate=0.001, yearly_budget_aud=Decimal(0))
+    chosen = choose_renewal_years(frame(spark, OUTLOOK, [steady, worn]), economics=economics)
+    costs = [row.whole_of_life_cost_aud for row in chosen.orderBy("asset_id").collect()]
+    assert costs == pytest.approx([10 * 1001, 0.08 * 100 * 1.5**2 * 1001])
+
+
 def test_a_tight_budget_is_kept_at_close_to_the_least_possible_cost(spark, assets, options):
     prices, budget = np.array([asset["renewal_cost"] for asset in assets]), 4_000_000
     years, costs = plan(spark, assets, budget)
