@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.ngram_order import PARITY_WORDS, PART_NGRAMS, cut_into_segments, describe_sets
 from kerbstone.toolkit.components import connected_components
 from kerbstone.toolkit.skew import find_hot_keys, join_parent, salted_join
-from kerbstone.toolkit.workspace import materialised, release_shuffle_files
+from kerbstone.toolkit.workspace import intermediates, materialised, release_shuffle_files
 
 NGRAM_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -44,11 +44,12 @@ def near_duplicate_groups(
     id are one document, with the greatest of their texts. Other columns are ignored.
     ``part_ngrams`` is the number of n-grams that a task holds at once, and changes no result.
     """
-    join = _Join(docs, ngram_words, percent, part_ngrams)
-    groups = join.groups().withColumnRenamed("doc_id", "representative")
-    return join_parent(join.members, groups, "representative", row_id="doc_id").select(
-        "doc_id", "n_shingles", F.coalesce("group", "representative").alias("component_id")
-    )
+    with intermediates(docs.sparkSession) as keep:
+        join = _Join(docs, ngram_words, percent, part_ngrams)
+        groups = join.groups().withColumnRenamed("doc_id", "representative")
+        members = join_parent(join.members, groups, "representative", row_id="doc_id")
+        component = F.coalesce("group", "representative").alias("component_id")
+        return keep(members.select("doc_id", "n_shingles", component))
 
 
 def similar_pairs(
@@ -63,9 +64,10 @@ def similar_pairs(
     ``jaccard``. The members have ``doc_id``, ``n_shingles`` and ``representative``. Links grow with
     the square of a group of near copies; :func:`near_duplicate_groups`, whose rules apply, does not.
     """
-    join = _Join(docs, ngram_words, percent, part_ngrams)
-    alone = join.entries.withColumn("group", F.col("doc_id"))
-    return join.links(join.pairs_across_groups(_contested(alone))), join.members
+    with intermediates(docs.sparkSession) as keep:
+        join = _Join(docs, ngram_words, percent, part_ngrams)
+        alone = join.entries.withColumn("group", F.col("doc_id"))
+        return keep(join.links(join.pairs_across_groups(_contested(alone)))), keep(join.members)
 
 
 def drop_near_duplicates(
@@ -73,8 +75,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows with the smallest id of each of the :func:`near_duplicate_groups`, unchanged."""
     groups = near_duplicate_groups(docs, ngram_words, percent)
-    surplus = materialised(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
+    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    # These ids grow with the corpus, so they are never broadcast.
+    return docs.join(surplus.hint("merge"), docs["doc_id"] == surplus["doc_id"], "anti")
 
 
 class _Join:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.tables import unused_name
 from kerbstone.toolkit.skew import join_parent
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 WINDOW_LINES = 3
 
@@ -65,8 +65,9 @@ def _with_outcome(docs: DataFrame, window_lines: int, name: str) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     document = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    windows = materialised(_windows(docs.select(document.alias("document"), "text"), window_lines))
-    cuts = materialised(_merge_ranges(_later_occurrences(windows)))
+    with intermediates(docs.sparkSession) as keep:
+        windows = _windows(docs.select(document.alias("document"), "text"), window_lines)
+        cuts = keep(_merge_ranges(_later_occurrences(materialised(windows))))
 
     lines, ranges = unused_name(docs, "lines"), F.col(name).ranges
     removed = F.coalesce(ranges, F.array())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.toolkit.skew import join_parent
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 Flows = Counter[tuple[int, int]]
 
@@ -56,7 +56,9 @@ def assign_shards(
     capacities = _even_parts(totals.total(), shards)
 
     scattered = _deal(nodes.where("linked"), _even_parts(totals[True], shards))
-    placed, loads = _propagate(scattered, arcs, capacities, max_passes)
+    with intermediates(docs.sparkSession) as keep:
+        placed, loads = _propagate(scattered, arcs, capacities, max_passes)
+        placed = keep(placed)
     fillers = _deal(nodes.where(F.col("linked").isNull()), _room(capacities, loads))
     slotted = _preceding(placed.unionByName(fillers), F.lit(1), within=["shard"])
     return slotted.select("doc_id", "shard", F.col("preceding").alias("slot"))

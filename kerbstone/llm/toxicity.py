@@ -8,7 +8,6 @@ labelled ones among those calibrate the thresholds. A score depends on the text
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,7 @@ from kerbstone.llm.text_cnn import CnnSettings, train_cnn
 from kerbstone.llm.texts import text_udf
 from kerbstone.toolkit.frames import union_all
 from kerbstone.toolkit.skew import join_lookup
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -78,20 +77,20 @@ def fit_toxicity_filter(
     has no example, all texts get the same score: the smoothed share of toxic ones.
     """
     toxic = F.col("toxic").cast("int")
-    labels = materialised(
-        labels.where(toxic.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(toxic).alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "semi")
-    )
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_FOLDS)) == 0
+    with intermediates(docs.sparkSession) as keep:
+        labels = materialised(
+            labels.where(toxic.isin(0, 1))
+            .groupBy("doc_id")
+            .agg(F.max(toxic).alias("toxic"))
+            .join(docs.select("doc_id"), "doc_id", "semi")
+        )
+        sample = _sample(docs, labels.where(~calibrates), sample_documents, sample_bytes)
+        model = train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+        network = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    sample = _sample(docs, labels.where(~calibrates), sample_documents, sample_bytes)
-    model = train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
-    network = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
-
-    scores = docs.where(calibrates).select("doc_id", "lang", _score(network).alias("score"))
-    return ToxicityFilter(network, materialised(calibrate(scores.join(labels, "doc_id"))))
+        scores = docs.where(calibrates).select("doc_id", "lang", _score(network).alias("score"))
+        return ToxicityFilter(network, keep(calibrate(scores.join(labels, "doc_id"))))
 
 
 def calibrate(scores: DataFrame) -> DataFrame:

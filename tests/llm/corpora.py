@@ -44,7 +44,3 @@ def prose(rng: random.Random, length: int) -> list[str]:
 
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

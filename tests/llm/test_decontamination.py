@@ -6,13 +6,12 @@ import re
 import pytest
 
 from kerbstone.llm.decontamination import drop_contaminated, find_contamination
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
     documents,
     documents_with_ids,
-    plan_of,
     prose,
     table,
     with_columns_named,
@@ -98,6 +97,6 @@ def test_empty_tables(spark):
 
 def test_the_corpus_is_scanned_once_and_not_shuffled(spark):
     docs, benchmark = documents(spark, ["red fox"]), table(spark, [(1, "red")], ITEMS)
-    plan = plan_of(find_contamination(docs, benchmark).where("n_hit > 0"))
+    plan = physical_plan(find_contamination(docs, benchmark).where("n_hit > 0"))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
