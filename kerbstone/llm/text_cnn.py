@@ -5,13 +5,14 @@ share what is learned. Filters of several widths slide over the whole text, each
 response, and a logistic unit weighs those. One phrase can thus decide a text of any length.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from kerbstone.llm.arrays import bounds_of, mix, owners, ranges, reduce_rows, sigmoid
-from kerbstone.llm.texts import ALPHANUMERIC, Words, chunks
+from kerbstone.llm.texts import ALPHANUMERIC, Words, chunks, shingles
 
 _BLOCK_WORDS = 2**15
 
@@ -22,10 +23,10 @@ class CnnSettings:
 
     buckets: int = 2**22
     dimensions: int = 8
-    stem_bytes: tuple[int, ...] = (4, 5, 6)
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 500
+    steps: int = 400
     batch_texts: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.02
@@ -139,31 +140,58 @@ def _word_buckets(texts: pa.Array, settings: CnnSettings) -> tuple[np.ndarray, n
 def _word_evidence(
     buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, settings: CnnSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A slot for each bucket of two or more texts, and its chance of causing label 1 on its own.
+    """A slot for each bucket of two or more texts, and how strongly it points to label 1.
 
     Max pooling passes a gradient to one window per filter, so from a random start the few telling
-    words of long texts are hardly found. These chances give it a start. They come from a noisy-OR
-    model fitted by expectation maximisation, which discounts words that merely accompany others.
+    words of long texts are hardly found. This evidence gives the embeddings a start.
     """
-    distinct = [np.unique(buckets[own]) for own in map(slice, bounds[:-1], bounds[1:])]
-    seen = np.zeros(settings.buckets, np.int32)
-    for own in distinct:
+    seen, flagged = np.zeros((2, settings.buckets), np.int32)
+    positives = []
+    for text in _without_near_copies(buckets[:, 0].astype(np.uint64), bounds, labels):
+        own = np.unique(buckets[bounds[text] : bounds[text + 1]])
         seen[own] += 1
+        if labels[text]:
+            flagged[own] += 1
+            positives.append(own)
     known = np.flatnonzero(seen >= 2)
     slots = np.zeros(settings.buckets, np.int32)
     slots[known] = np.arange(1, len(known) + 1)
-
-    positives = [distinct[text] for text in np.flatnonzero(labels)]
-    slot = slots[np.concatenate(positives)]
+    seen, flagged = (np.append(0, counts[known]) for counts in (seen, flagged))
+    blame = _blame([slots[own] for own in positives], seen)
+    return slots, blame + _reliability(seen, flagged) / buckets.shape[1]
+
+
+def _without_near_copies(words: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Iterator[int]:
+    """The texts whose smallest shingles are mostly new. Copies would make any word look telling."""
+    hashes, bounds = shingles(words, bounds, 5)
+    met = set()
+    for text, label in enumerate(labels.tolist()):
+        smallest = np.sort(hashes[bounds[text] : bounds[text + 1]])[:8]
+        sketch = {(label, value) for value in smallest.tolist()}
+        if 2 * len(sketch & met) <= len(sketch):
+            yield text
+        met |= sketch
+
+
+def _reliability(seen: np.ndarray, flagged: np.ndarray) -> np.ndarray:
+    """The posterior chance that a word is one of the few that nearly always come with label 1."""
+    usual, nearly_always, prior_odds = (flagged.sum() + 1) / (seen.sum() + 2), 0.97, 1 / 3000
+    log_odds = flagged * np.log(nearly_always / usual)
+    log_odds += (seen - flagged) * np.log((1 - nearly_always) / (1 - usual))
+    return sigmoid(log_odds + np.log(prior_odds))
+
+
+def _blame(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
+    """Each word's chance of causing label 1 on its own: a noisy-OR model, fitted by EM."""
+    slot = np.concatenate([np.zeros(0, np.int32), *positives])
     text = owners(bounds_of([len(own) for own in positives]))[slot > 0]
     slot = slot[slot > 0]
-    # Two imagined texts of label 0 for each bucket keep rare words from taking the blame.
-    trials = np.append(0, seen[known]) + 2.0
-    chance = np.full(len(trials), 1e-3)
+    chance = np.full(len(seen), 1e-3)
     for _ in range(30):
         explained = -np.expm1(np.bincount(text, np.log1p(-chance)[slot]))
-        chance = chance * np.bincount(slot, 1 / (explained[text] + 1e-3), len(trials)) / trials
-    return slots, chance
+        # Two imagined texts of label 0 for each word keep rare ones from taking the blame.
+        chance = chance * np.bincount(slot, 1 / (explained[text] + 1e-3), len(seen)) / (seen + 2)
+    return chance
 
 
 def _untrained(
