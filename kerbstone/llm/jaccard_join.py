@@ -105,18 +105,20 @@ class _Join:
             .select("doc_id", "size", "rest", F.posexplode(rarest).alias("offset", "ngram"))
             .select("ngram", "doc_id", "size", (F.col("rest") - F.col("offset")).alias("rest"))
         )
+        centrality = F.sum(F.col("fragment") * F.size("ngrams")) / F.max("size")
         self.profiles = materialised(
-            self.segments.groupBy("doc_id", "parity").agg(F.max("rest").alias("shared"))
+            self.segments.groupBy("doc_id", "parity").agg(
+                F.max("rest").alias("shared"), centrality.alias("centrality")
+            )
         )
 
     def groups(self) -> DataFrame:
         """The ``group``, its smallest id, of each representative that has a link."""
-        entries = self.entries.join(self.profiles.drop("parity"), "doc_id").withColumns(
-            {"centrality": F.col("shared") / F.col("size"), "outsider": F.lit(True)}
-        )
+        standing = self.profiles.select("doc_id", "centrality", F.lit(True).alias("outsider"))
+        entries = self.entries.join(standing, "doc_id")
         edges, open_before = None, float("inf")
         while True:
-            led = materialised(_with_leaders(entries))
+            led = materialised(self._with_leaders(entries))
             found = self.links(self._pairs_with_leaders(led)).select("source", "target")
             groups = _components(found if edges is None else found.union(edges))
             edges = groups.toDF("source", "target")
@@ -172,7 +174,7 @@ class _Join:
         Only outsiders go looking, so the largest group of an n-gram is never paired with itself.
         Both sides are cut into blocks, so that many tasks share the work of one n-gram.
         """
-        entries = entries.join(self.profiles, "doc_id")
+        entries = entries.join(self.profiles.drop("centrality"), "doc_id")
 
         def own_block(count: str) -> Column:
             return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(count) / _BLOCK_ENTRIES))
@@ -207,6 +209,25 @@ class _Join:
             )
         )
 
+    def _with_leaders(self, entries: DataFrame) -> DataFrame:
+        """The entries that could link with another, and the ``leader`` of their n-gram.
+
+        That is the outsider whose n-grams are commonest, as those of an original are among copies.
+        """
+        candidate = F.struct("outsider", "centrality", "doc_id", "size", "rest")
+        leaders = (
+            entries.groupBy("ngram")
+            .agg(F.max(candidate), F.min("size"), F.count("*"))
+            .toDF("ngram", "leader", "smallest", "holders")
+            .where(F.col("holders") > 1)
+        )
+        own = entries.select("ngram", "doc_id", "size", "rest", "centrality")
+        return (
+            join_parent(own, materialised(leaders), "ngram", row_id="doc_id", how="inner")
+            .where(self._suffices(F.col("rest"), F.col("size") + F.col("smallest")))
+            .select(*own.columns, "leader")
+        )
+
     def _pairs_with_leaders(self, led: DataFrame) -> DataFrame:
         in_reach = self._suffices(
             F.least("rest", "leader.rest"), F.col("size") + F.col("leader.size")
@@ -244,19 +265,6 @@ def _members(sets: DataFrame) -> DataFrame:
     )
 
 
-def _with_leaders(entries: DataFrame) -> DataFrame:
-    """Add each n-gram's ``leader``: the outsider that shares most of its set with others."""
-    candidate = F.struct("outsider", "centrality", "doc_id", "size", "rest")
-    leaders = (
-        entries.groupBy("ngram")
-        .agg(F.max(candidate).alias("leader"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .drop("holders")
-    )
-    entries = entries.select("ngram", "doc_id", "size", "rest", "centrality")
-    return join_parent(entries, materialised(leaders), "ngram", row_id="doc_id", how="inner")
-
-
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of n-grams that several groups hold. Outsiders are not of the largest one."""
     tallies = (
