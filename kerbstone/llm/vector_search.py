@@ -49,8 +49,8 @@ def top_k(
     if both hold integers, and doubles otherwise. Ties go to the smaller ``vec_id``, and with fewer
     than ``k`` candidates all are returned. A shorter vector is padded with zeros.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the
-    vector is so large that a score could overflow. Rows that share an id are one item, which scores
+    A row takes no part if its id or vector is null, or a component is null or not finite. A score
+    that would overflow is held at the largest value. Rows that share an id are one item, which scores
     with the best of its vectors. ``block_components`` bounds a task's memory, and changes no result.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
@@ -94,10 +94,9 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     vector = F.col("embedding").cast(f"array<{number}>")
-    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x.cast("double"))
-    # A null component makes the norm null, and NaN compares above every number.
-    in_range = squared_norm < (2.0**60 if number == "long" else 1e300)
-    return rows.where(F.col("vec_id").isNotNull() & in_range).select(
+    # A null component makes this null, and NaN compares above infinity.
+    is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+    return rows.where(F.col("vec_id").isNotNull() & is_finite).select(
         F.col("vec_id").cast("long").alias("vec_id"), vector.alias("embedding")
     )
 
@@ -128,7 +127,8 @@ class _Vectors:
         values[np.arange(size) < lengths[:, None]] = components
         segment_lengths = sorted({max(size // parts, 2) for parts in (4, 16, 64)}, reverse=True)
         levels = [segment_statistics(values, length) for length in segment_lengths]
-        return cls(rows["vec_id"].to_numpy(), values, (values * values).sum(axis=1), levels)
+        squared_norms = np.square(values, dtype=float).sum(axis=1)
+        return cls(rows["vec_id"].to_numpy(), values, squared_norms, levels)
 
     def __getitem__(self, rows: slice) -> "_Vectors":
         levels = [level[rows] for level in self.levels]
@@ -139,7 +139,7 @@ def _search(
     queries: _Vectors, candidates: _Vectors, k: int, metric: Metric, exclude_same_id: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Query ids, candidate ids and costs of the k cheapest pairs. A cost is a negated product."""
-    nothing = queries.ids[:0], candidates.ids[:0], queries.squared_norms[:0]
+    nothing = queries.ids[:0], candidates.ids[:0], queries.values[:0, 0]
     yield nothing
     # A tile never divides the rows of one id.
     cuts = np.unique(np.searchsorted(queries.ids, queries.ids[::_TILE_QUERIES]))
@@ -164,14 +164,14 @@ def _survivors(
     queries: _Vectors, others: _Vectors, limits: np.ndarray, metric: Metric, exclude_same_id: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose lower bound lies within the query's radius at every resolution."""
-    norms = np.add.outer(queries.squared_norms.astype(float), others.squared_norms)
+    norms = np.add.outer(queries.squared_norms, others.squared_norms)
     radius = limits[:, None] if metric == "squared_distance" else norms + 2 * limits[:, None]
     radius = radius + _MARGIN * norms
     alive = np.not_equal.outer(queries.ids, others.ids) | (not exclude_same_id)
     columns = np.arange(len(others.ids))
     for own, other in zip(queries.levels, others.levels, strict=True):
         # The statistics have the same norm as their vector.
-        alive &= norms - 2 * own @ other[columns].T <= radius
+        alive &= ~(norms - 2 * own @ other[columns].T > radius)
         if not (wanted := alive.any(axis=0)).all():
             columns = columns[wanted]
             alive, norms, radius = (matrix[:, wanted] for matrix in (alive, norms, radius))
@@ -182,16 +182,23 @@ def _survivors(
 def _exact_costs(
     queries: _Vectors, others: _Vectors, row: np.ndarray, column: np.ndarray, metric: Metric
 ) -> np.ndarray:
-    products = np.empty(len(row), queries.values.dtype)
+    def cost(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if metric == "inner_product":
+            return -np.einsum("ij,ij->i", left, right)
+        return np.square(left - right).sum(axis=1)
+
+    costs = np.empty(len(row), queries.values.dtype)
+    largest = np.iinfo(np.int64).max
+    greatest_norms = queries.squared_norms.max() + others.squared_norms.max()
+    may_overflow = costs.dtype == np.int64 and 2 * greatest_norms >= largest
     step = max(_GATHERED_COMPONENTS // queries.values.shape[1], 1)
-    for start in range(0, len(row), step):
-        pairs = slice(start, start + step)
-        products[pairs] = np.einsum(
-            "ij,ij->i", queries.values[row[pairs]], others.values[column[pairs]]
-        )
-    if metric == "inner_product":
-        return -products
-    return np.maximum(queries.squared_norms[row] + others.squared_norms[column] - 2 * products, 0)
+    for pairs in (slice(start, start + step) for start in range(0, len(row), step)):
+        left, right = queries.values[row[pairs]], others.values[column[pairs]]
+        costs[pairs] = cost(left, right)
+        if may_overflow:
+            rough = cost(left.astype(float), right.astype(float))
+            costs[pairs][rough >= largest], costs[pairs][rough <= -largest] = largest, -largest
+    return costs
 
 
 def _cheapest(

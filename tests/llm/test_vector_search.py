@@ -79,6 +79,12 @@ def test_odd_rows(spark):
     assert rows_of(top_k(both.limit(1), both, 1, exclude_same_id=False)) == [(1, 1, 1, 5.0)]
 
 
+def test_huge_integers_score_exactly_until_a_long_overflows(spark):
+    rows = vectors(spark, [(1, [2**61 + 1]), (2, [3]), (3, [-3]), (4, [5])])
+    scores = [row.score for row in top_k(rows.limit(1), rows, 5).orderBy("rank").collect()]
+    assert scores == [2**63 - 1, 3 * 2**61 + 3, -3 * 2**61 - 3]
+
+
 def test_empty_tables(spark):
     one = vectors(spark, [(1, [1])])
     for queries, candidates in [(one.limit(0), one), (one, one.limit(0)), (one, one)]:
