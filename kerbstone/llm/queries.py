@@ -99,12 +99,13 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Eight shards with equally many documents, which keep copies of a text together."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
     docs = materialised(
         read_table(spark, corpus_dir, "documents").select(
             "doc_id",
-            (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-            F.unhex(F.md5("text")).alias("digest"),
+            (F.length(content).cast("long") + 1).alias("size"),
+            F.crc32(content).alias("text_crc32"),
+            F.unhex(F.md5(content)).alias("digest"),
         )
     )
     places = sharding.assign_shards(docs, sharding.group_links(docs, "digest"), SHARDS, "rows")

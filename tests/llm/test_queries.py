@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from kerbstone.llm import queries, queries_sql
+from kerbstone.llm.__main__ import main
 from tests.comparison import assert_matches_sql
 
 
@@ -49,3 +50,11 @@ def test_shards_report_sizes_and_checksums(spark, awkward_corpus):
     assert shards.text_crc32.tolist() == list(map(zlib.crc32, texts))
     counts = shards.groupby("shard").size()
     assert list(counts.index) == list(range(8)) and counts.max() - counts.min() <= 1
+
+
+def test_the_command_line_saves_a_result(spark, small_dir, tmp_path):
+    main(["license_matches", small_dir, str(tmp_path)])
+    found = stored(tmp_path, "license_matches").merge(stored(small_dir, "documents"))
+    names_mit = found.text.str.contains("under the MIT License")
+    assert names_mit.any()
+    assert ["MIT" in licenses for licenses in found.licenses] == names_mit.tolist()
