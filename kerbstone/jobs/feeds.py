@@ -68,15 +68,15 @@ def write_merged(
     """
     counts, repeats = Observation(), Observation()
     changes = [F.count_if(F.col("change") == change).alias(change) for change in merging.CHANGES]
-    repeat = F.when(F.col("occurrence") > 1, F.struct("occurrence", register.key))
+    repeat = F.max(F.when(F.col("occurrence") > 1, F.struct("occurrence", register.key)))
     merged = (
         merging.merge(table, winners, register)
         .observe(counts, F.count("*").alias("row_count"), *changes)
-        .observe(repeats, *[F.max(repeat)[name].alias(name) for name in ("occurrence", register.key)])
+        .observe(repeats, repeat["occurrence"].alias("rows"), repeat[register.key].alias("key"))
     )
 
     def require_unique_keys() -> None:
-        rows, key = repeats.get["occurrence"], repeats.get[register.key]
+        rows, key = repeats.get["rows"], repeats.get["key"]
         if rows:
             raise DuplicateKeyError([(register.name, key, rows)])
 

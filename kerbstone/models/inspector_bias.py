@@ -1,9 +1,9 @@
 """How leniently each inspector scores, allowing for which assets they saw and when.
 
-A score is its asset's level, plus its inspector's bias, plus a slope per asset class times the date.
-For given biases, levels and slopes have closed forms. Putting those in leaves one equation per
-inspector, ``(D - W'W) b = r``, where ``D`` is diagonal and the sparse ``W`` has a row for each asset
-and each class. Conjugate gradients solve it. All vectors stay in tables, since the number of
+A score is its asset's level, plus its inspector's bias, plus its class's slope times the date. For
+given biases, levels and slopes have closed forms. Putting those in leaves one equation for each
+inspector, ``(D - W'W) b = r``, where ``D`` is diagonal and the sparse ``W`` has a row per asset and
+per class. Conjugate gradients solve it. All vectors stay in tables, since the number of
 inspectors grows with the portfolio, and only a few sums per step reach the application.
 """
 
@@ -148,6 +148,7 @@ def _with_image(state: DataFrame, loadings: DataFrame) -> DataFrame:
         return products.groupBy(target).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
 
     directions = state.select("inspector", F.col("direction").alias("value"))
-    back = through_loadings(through_loadings(directions, "inspector", "group"), "group", "inspector")
+    levels = through_loadings(directions, "inspector", "group")
+    back = through_loadings(levels, "group", "inspector")
     image = F.col("diagonal") * F.col("direction") - F.col("value")
     return state.join(back, "inspector").withColumn("image", image).drop("value")

@@ -34,7 +34,7 @@ def learn_reactive_risk(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -
 
 
 def _histories(portfolio: Portfolio, years: range, policy: Policy) -> DataFrame:
-    """One row per asset: its work in and before the given years, and its score before the last two."""
+    """Per asset: its work in and before the given years, and its score before the last two."""
     kinds = {"unplanned": is_reactive(), "other": ~is_true(is_reactive())}
     periods = {year: F.year("work_date") == year for year in years}
     periods["older"] = F.year("work_date") < years[0]

@@ -184,7 +184,7 @@ def _option_costs(policy: Policy, economics: Economics) -> Callable[..., Column]
     """A function that prices renewal in each planned year, and then the best renewal after those.
 
     Once renewed, an asset repeats for ever the cycle that suits it best, which may be to never
-    renew again. Costs are summed until scores have hit their floor; from there on they are constant,
+    renew again. Costs are summed until scores have hit their floor; from then on they are level,
     and the rest of the future is a geometric series. An asset without a renewal cost is never
     renewed. The function closes over plain numbers, so executors need not import anything.
     """

@@ -28,7 +28,10 @@ def budgets_ahead(allocations: DataFrame, years: int, policy: Policy) -> list[De
 
 
 def capital_budget_outlook(
-    allocations: DataFrame, cost_lines: DataFrame, assets: DataFrame, policy: Policy = DEFAULT_POLICY
+    allocations: DataFrame,
+    cost_lines: DataFrame,
+    assets: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each budgeted fiscal year with its capital spend, its planned capital and its renewals due.
 
@@ -57,12 +60,13 @@ def capital_budget_outlook(
         entries = entries.unionByName(other, allowMissingColumns=True)
 
     amounts = [name for name in entries.columns if name.endswith("_aud")]
+    sums = [total(name).alias(name) for name in amounts]
     so_far = Window.partitionBy(year >= first).orderBy(year)
     shortfall = F.col("renewals_due_aud") - F.greatest("budget_aud", F.lit(0))
     lapsed = F.least(F.min("balance").over(so_far), F.lit(0))
     return (
         entries.groupBy(year)
-        .agg(*[total(name).alias(name) for name in amounts], F.bool_or("budgeted").alias("budgeted"))
+        .agg(*sums, F.bool_or("budgeted").alias("budgeted"))
         .withColumn("balance", F.when(year >= first, F.sum(shortfall).over(so_far)))
         .withColumn("backlog_aud", F.col("balance") - lapsed)
         .where("budgeted")

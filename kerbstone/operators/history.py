@@ -1,6 +1,6 @@
 """Every version that a feed has given the rows of a register, with its period of validity.
 
-A version depends on its neighbours in time. A key with very many records is cut into hours for that:
+A version depends on its neighbours in time. A key with very many records is cut into hours:
 windows run within each hour, and over one summary row per hour to bridge the cuts.
 """
 
@@ -18,7 +18,7 @@ _BEFORE_ANY_HOUR = -(10**9)
 
 
 def register_history(table: DataFrame, feed: DataFrame, register: Register) -> DataFrame:
-    """The register's columns with ``version``, ``valid_from``, ``valid_to`` and ``changed_columns``.
+    """Each row's versions, with ``version``, ``valid_from``, ``valid_to`` and ``changed_columns``.
 
     A stored row is version 1 and has no start. Each cleaned record that differs from the version
     before opens a new one; of records exported at once, only the greatest ``record_id`` counts.
@@ -35,7 +35,7 @@ def register_history(table: DataFrame, feed: DataFrame, register: Register) -> D
     states = states.withColumn("hour", F.coalesce(F.when(is_hot, hour), F.lit(_BEFORE_ANY_HOUR)))
 
     openings = _with_previous(states, key, is_hot).where(differs("row", "previous"))
-    changed = [F.when(differs(F.col("row")[name], F.col("previous")[name]), name) for name in values]
+    changed = [F.when(differs(f"row.{name}", f"previous.{name}"), name) for name in values]
     return _numbered(openings, key, is_hot).select(
         key,
         "version",

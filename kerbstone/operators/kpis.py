@@ -1,8 +1,8 @@
 """Headline measures of the portfolio, as a whole and by asset class and place.
 
-The dashboard's reports summarise ``asset_base``, or ``asset_tallies`` with the same result, and credit
-reactive spend to the asset on the work order. The analysts' KPIs credit it to the asset on the cost
-line, so the two can disagree; ``audits.reactive_spend_reconciliation`` explains the difference.
+The dashboard's reports summarise ``asset_base``, or ``asset_tallies`` with the same result. They
+credit reactive spend to the asset on the work order, and the analysts' KPIs to the asset on the
+cost line. ``audits.reactive_spend_reconciliation`` explains where the two disagree.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -144,7 +144,7 @@ def portfolio_drilldown(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     labels = ["ward", "suburb", "asset_type"]
     money = ["reactive_cost_aud", "capital_pipeline_aud"]
     tallies = ["repeats", "score_sum", "score_count", "poor_count"]
-    sums = [*(F.sum(name).alias(name) for name in tallies), *_totals("replacement_value_aud", *money)]
+    sums = [F.sum(name).alias(name) for name in tallies] + _totals("replacement_value_aud", *money)
     finest = _tallied(base, policy).groupBy(*labels).agg(*sums)
     asset_count, *condition = _tallied_measures()
     places = [[], ["ward"], ["ward", "suburb"]]

@@ -41,7 +41,9 @@ def merge(table: DataFrame, winners: DataFrame, register: Register) -> DataFrame
     """
     key, row = register.key, F.struct(*register.columns[1:])
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "inserted").when(old == new, "unchanged").when(old != new, "updated")
+    change = (
+        F.when(old.isNull(), "inserted").when(old == new, "unchanged").when(old != new, "updated")
+    )
     occurrence = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return (
         table.select(key, row.alias("old"), occurrence.alias("occurrence"))

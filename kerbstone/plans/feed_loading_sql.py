@@ -131,7 +131,8 @@ WITH exports AS (
     WHERE asset_id <> ''
     QUALIFY row_number() OVER (PARTITION BY asset_id, valid_from ORDER BY record_id DESC) = 1),
 states AS (
-    SELECT *, if(row_number() OVER timeline > 1, concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed
+    SELECT *,
+        if(row_number() OVER timeline > 1, concat_ws(',', {_CHANGED_COLUMNS}), NULL) AS changed
     FROM (FROM assets UNION ALL BY NAME FROM exports)
     WINDOW timeline AS (PARTITION BY asset_id ORDER BY valid_from NULLS FIRST))
 SELECT asset_id, row_number() OVER versions AS version, valid_from,

@@ -70,7 +70,7 @@ class Buckets:
             return spark.table(name)
 
     def holding(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """What :meth:`read` gave, without opening the files of buckets that hold none of the keys."""
+        """What :meth:`read` gave, without the files of buckets that hold none of the keys."""
         touched = [number for (number,) in keys.select(self.number).distinct().collect()]
         in_name = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
         return stored.where(in_name.isin(touched)) if len(touched) < self.count else stored

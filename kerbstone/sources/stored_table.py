@@ -91,7 +91,7 @@ class _CommittedFolders(ABC):
 
 
 class AppendTable(_CommittedFolders):
-    """A table that only grows. Every hundred appends are bundled into one folder of larger files."""
+    """A table that only grows. Every hundred appends are bundled into fewer, larger files."""
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows, unless the last append had this tag and is merely being repeated."""

@@ -101,7 +101,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """A hidden path for the block to fill, which becomes ``folder/name`` only if the block succeeds.
+    """A hidden path for the block to fill, which becomes ``folder/name`` if the block succeeds.
 
     An earlier result stays readable until then. It is not deleted, but moved to ``.replaced``.
     """
@@ -119,7 +119,9 @@ def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def concatenate(spark: SparkSession, head: str, parts: Sequence[str], folder: str, name: str) -> None:
+def concatenate(
+    spark: SparkSession, head: str, parts: Sequence[str], folder: str, name: str
+) -> None:
     """Write a text and then some files as the one file ``folder/name``, which switches at once."""
     system, target = resolve(spark, child(folder, name))
     _, draft = resolve(spark, child(folder, f".{name}.{uuid.uuid4().hex}"))

@@ -194,7 +194,8 @@ def test_a_suburb_whose_work_ended_years_ago_still_has_a_history(spark, tmp_path
 
 
 def test_free_work_and_undatable_orders_are_learned_from(spark, tmp_path):
-    kinds = {"warranty": ("2024-01-01", 0), "old": ("1900-01-01", 5000), "usual": ("2024-01-01", 800)}
+    kinds = {"warranty": ("2024-01-01", 0), "old": ("1900-01-01", 5000)}
+    kinds["usual"] = ("2024-01-01", 800)
     past = [(kind, *facts) for kind, facts in kinds.items()] * 100
     past += [("usual", "1900-01-01", 800)] * 100 + [("usual", "2024-01-01", -90_000)] * 3
     orders = [*past, *((kind, "2025-01-01", None) for kind in kinds)]
@@ -219,7 +220,7 @@ def test_work_from_long_ago_informs_the_reactive_risk(spark, tmp_path):
         for number in range(50)
         for day in ("2012-01-01", "2024-01-01")[: 1 + (number > 0)]
     ]
-    tables = {"assets": [{"asset_id": str(number)} for number in range(100)], "work_orders": repairs}
+    tables = {"assets": [{"asset_id": str(n)} for n in range(100)], "work_orders": repairs}
     found = learned.learn_reactive_risk(spark, write_data_folder(tmp_path, tables)).collect()
     risk = {row.asset_id: row.probability for row in found}
     assert risk["0"] > risk["99"] + 0.5

@@ -60,8 +60,8 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, tmp_path, st
 
 @pytest.mark.parametrize("name", JOBS)
 def test_input_may_be_partitioned_by_date(spark, tmp_path, name):
-    dates = {"inspections": "inspection_date", "work_orders": "work_date", "cost_lines": "cost_date"}
-    dates["cost_feed"] = "exported_at"
+    dates = {"inspections": "inspection_date", "work_orders": "work_date"}
+    dates |= {"cost_lines": "cost_date", "cost_feed": "exported_at"}
     tables, months = awkward_tables(), ("2024-01", "2024-03", "2026", "None")
     for table_name, column in dates.items():
         rows = [row for row in tables[table_name] if str(row[column]).startswith(months)]

@@ -252,7 +252,8 @@ def test_blank_values_are_counted_apart_from_suspect_ones(run):
         assets=[asset(str(kind), kind) for kind in ("Bridge", "bridge", " ", None)],
         inspections=[seen("A", score) for score in (1, 5, 0, 9.9, None)],
     )
-    assert {("assets", "asset_type", 4, 2, 1), ("inspections", "condition_score", 5, 1, 2)} < {*found}
+    assert ("assets", "asset_type", 4, 2, 1) in found
+    assert ("inspections", "condition_score", 5, 1, 2) in found
 
 
 def test_a_month_leaves_the_trailing_year_after_twelve(run):
