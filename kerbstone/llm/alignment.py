@@ -35,7 +35,8 @@ def align_in_band(pattern: np.ndarray, text: np.ndarray, low: int, high: int) ->
     """
     width = high - low + 1
     positions = np.arange(low, high + len(pattern))
-    nearby = np.where((positions >= 0) & (positions < len(text)), text.take(positions, mode="clip"), 0)
+    in_text = (positions >= 0) & (positions < len(text))
+    nearby = np.where(in_text, text.take(positions, mode="clip"), 0)
     columns = np.arange(width)
     gaps = _GAP * columns
 

@@ -62,7 +62,7 @@ def similar_pairs(
 
     The links have ``source`` below ``target``, both representatives, with ``overlap`` and
     ``jaccard``. The members have ``doc_id``, ``n_shingles`` and ``representative``. Links grow with
-    the square of a group of near copies; :func:`near_duplicate_groups`, whose rules apply, does not.
+    the square of a group of near copies. The rules are those of :func:`near_duplicate_groups`.
     """
     with intermediates(docs.sparkSession) as keep:
         join = _Join(docs, ngram_words, percent, part_ngrams)

@@ -183,7 +183,7 @@ class _PairCache:
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
-        slots = (keys.view(np.uint64) * ODD_MULTIPLIER >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        slots = (keys.view(np.uint64) * ODD_MULTIPLIER >> (64 - _CACHE_BITS)).view(np.int64)
         values = self.values[slots]
         missed = np.flatnonzero(self.keys[slots] != keys)
         if len(missed):

@@ -149,9 +149,8 @@ def _summed_losses(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         for batch in filter(len, batches):
             features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
             rows = np.hstack([np.ones((len(batch), 1)), features])
-            positive, unlabelled = (
-                rows[np.asarray(batch[flag].fill_null(False))] for flag in ("positive", "unlabelled")
-            )
+            positive = rows[np.asarray(batch["positive"].fill_null(False))]
+            unlabelled = rows[np.asarray(batch["unlabelled"].fill_null(False))]
             total += [loss(-positive), loss(positive), loss(unlabelled)]
         yield pa.record_batch({"cell": np.arange(total.size), "amount": total.ravel()})
 

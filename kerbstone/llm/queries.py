@@ -144,18 +144,20 @@ def license_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "matches")
 
 
-def archived_pages(spark: SparkSession, corpus_dir: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, corpus_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Archive every page as WARC, and list from the archives how each one's payload is stored."""
     folder = archive_dir or fresh_folder(spark, "archives")
     warc_writer.write_archives(read_table(spark, corpus_dir, "pages"), folder)
-    captures = warc_captures.assemble_captures(warc_reader.read_records(spark, folder, bodies=False))
+    records = warc_reader.read_records(spark, folder, bodies=False)
 
     payload = ["payload_bytes", "payload_sha1"]
     pages = materialised(
-        captures.select(
+        warc_captures.assemble_captures(records).select(
             "capture_id",
             warc_captures.metadata_field("page-id").cast("long").alias("page_id"),
-            *[F.col("response")[name].alias(name) for name in ("record_type", "refers_to", *payload)],
+            *[f"response.{name}" for name in ("record_type", "refers_to", *payload)],
         )
     )
     return warc_captures.resolve_revisits(pages, ["page_id", *payload]).select(

@@ -147,7 +147,7 @@ def _word_evidence(
     """
     seen, flagged = np.zeros((2, settings.buckets), np.int32)
     positives = []
-    for text in _without_near_copies(buckets[:, 0].astype(np.uint64), bounds, labels):
+    for text in _originals(buckets[:, 0].astype(np.uint64), bounds, labels):
         own = np.unique(buckets[bounds[text] : bounds[text + 1]])
         seen[own] += 1
         if labels[text]:
@@ -161,7 +161,7 @@ def _word_evidence(
     return slots, blame + _reliability(seen, flagged) / buckets.shape[1]
 
 
-def _without_near_copies(words: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Iterator[int]:
+def _originals(words: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Iterator[int]:
     """The texts whose smallest shingles are mostly new. Copies would make any word look telling."""
     hashes, bounds = shingles(words, bounds, 5)
     met = set()

@@ -50,13 +50,13 @@ def top_k(
     than ``k`` candidates all are returned. A shorter vector is padded with zeros.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. A score
-    that would overflow is held at the largest value. Rows that share an id are one item, which scores
-    with the best of its vectors. ``block_components`` bounds a task's memory, and changes no result.
+    that would overflow is held at the largest value. Rows that share an id are one item, which
+    scores with its best vector. ``block_components`` bounds a task's memory, and changes no result.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("Choose k of at least 1, and 'inner_product' or 'squared_distance'")
-    element_types = [rows.schema["embedding"].dataType.elementType for rows in (queries, candidates)]
-    number = "long" if all(isinstance(kind, IntegralType) for kind in element_types) else "double"
+    elements = [rows.schema["embedding"].dataType.elementType for rows in (queries, candidates)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     queries, candidates = _usable(queries, number), _usable(candidates, number)
     (query_count, query_size), (candidate_count, candidate_size) = (
         rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, candidates)
@@ -85,7 +85,7 @@ def top_k(
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Means and deviations of segments, scaled so that their distance bounds that of the vectors."""
+    """Means and deviations of segments, scaled so that their distance bounds the true one."""
     segments = math.ceil(vectors.shape[1] / length)
     padded = np.pad(vectors, [(0, 0), (0, segments * length - vectors.shape[1])])
     cut = padded.reshape(len(vectors), segments, length)

@@ -2,7 +2,7 @@
 
 The records of one fetch are tied by ``WARC-Concurrent-To``, and may lie in different files.
 Crawlers differ in who points at whom, so a record mentions its own id and those it is concurrent
-to, and joins the capture of a record that mentions one of the same. Only ids go through these joins.
+to, and joins the capture of a record that mentions one of the same. Only ids are joined for this.
 """
 
 from collections.abc import Sequence

@@ -120,12 +120,13 @@ def _capture(date: str, page: dict, payload: bytes, digest: bytes, original: dic
             "WARC-Refers-To-Target-URI": _uri(original),
             "WARC-Refers-To-Date": date,
         }
-    entity = field_lines({"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
-    answer = b"HTTP/1.1 200 OK\r\n" + entity + b"\r\n" + (b"" if original else payload)
+    entity = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    answer = b"HTTP/1.1 200 OK\r\n" + field_lines(entity) + b"\r\n" + (b"" if original else payload)
+    about = field_lines({"page-id": page["page_id"]})
     return (
         companion("request", "application/http;msgtype=request", _http_request(uri))
         + compressed_record(response, answer)
-        + companion("metadata", "application/warc-fields", field_lines({"page-id": page["page_id"]}))
+        + companion("metadata", "application/warc-fields", about)
     )
 
 

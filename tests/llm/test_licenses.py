@@ -61,8 +61,8 @@ def test_an_edited_comment_block_is_found_and_a_fragment_is_not(spark):
 
 def test_all_notices_of_a_very_long_text_are_listed_in_order(spark):
     filler = " ".join(prose(random.Random(3), 300_000))
-    text = f"Licensed under CC BY-NC 4.0. {filler} " + "All rights reserved. " * 2 + TEXTS["GPL-2.0"]
-    (matches,) = matches_in(spark, [text])
+    text = f"Licensed under CC BY-NC 4.0. {filler} " + "All rights reserved. " * 2
+    (matches,) = matches_in(spark, [text + TEXTS["GPL-2.0"]])
     expected = ["CC-BY-NC-4.0", "All-Rights-Reserved", "All-Rights-Reserved", "GPL-2.0"]
     assert [match.license for match in matches] == expected
 

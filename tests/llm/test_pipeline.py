@@ -41,7 +41,8 @@ def test_planted_faults_go_and_clean_documents_are_encoded(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     decoded = encoded.withColumn("text", default_tokenizer(spark).decode("ids"))
     kept = [*enumerate(clean), (len(texts) - 1, ending)]
-    assert rows_of(decoded, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in kept]
+    expected = [(doc_id, text, len(text)) for doc_id, text in kept]
+    assert rows_of(decoded, "doc_id", "text", "n_chars") == expected
 
 
 def test_stages_keep_their_columns_on_awkward_and_empty_input(spark, small_dir, awkward_corpus):

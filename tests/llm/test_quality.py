@@ -67,6 +67,6 @@ def test_without_trusted_documents_odd_rows_all_score_one_half(spark):
 
 
 def test_measures_of_a_small_text():
-    _, found = (dict(zip(MEASURES, row, strict=True)) for row in measure(pa.array(["go", "Go go GO 42!"])))
+    found = dict(zip(MEASURES, measure(pa.array(["go", "Go go GO 42!"]))[1], strict=True))
     assert (found["capitals"], found["digits"], found["exclamations"]) == (3 / 12, 2 / 12, 1 / 12)
     assert (found["stutter"], found["repeated_words"], found["top_pair"]) == (2 / 4, 2 / 4, 1 / 3)

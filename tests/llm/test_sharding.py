@@ -48,7 +48,7 @@ def test_bytes_can_be_balanced_and_partitioning_does_not_matter(spark, configure
     docs = table(spark, enumerate(sizes), SIZES)
     links = table(spark, [(n, n + 1) for n in range(0, 200, 2)], LINKS)
     assignment = assign_shards(docs, links, 3, "bytes")
-    loads = [load for _, load in rows_of(docs.join(assignment, "doc_id").groupBy("shard").sum("size"))]
+    loads = dict(docs.join(assignment, "doc_id").groupBy("shard").sum("size").collect()).values()
     assert max(loads) - min(loads) <= 2000
     first = rows_of(assignment)
     assert all(first[n][1] == first[n + 1][1] for n in range(0, 200, 2))

@@ -13,7 +13,7 @@ from kerbstone.errors import UnsafeOutputError
 from kerbstone.llm.warc_captures import assemble_captures, metadata_field, resolve_revisits
 from kerbstone.llm.warc_reader import read_records
 from kerbstone.llm.warc_writer import write_archives
-from tests.comparison import rows_of
+from tests.comparison import in_order
 from tests.llm.corpora import ODD_TEXTS, table, with_columns_named
 
 PAGES = "page_id long, url string, html string"
@@ -44,12 +44,12 @@ def test_every_payload_survives_a_round_trip(spark, as_if_large, tmp_path):
         assert (row.original or row).payload == payload
         assert base64.b32decode(row.declared_digest[5:]) == hashlib.sha1(payload).digest()
         assert row.requests[0].http_head == f"GET /{number} HTTP/1.1\r\nHost: example.com"
-    revisits = [(row.original.page_id, row.payload) for row in found if row.record_type == "revisit"]
-    assert revisits == [(22, b"")] * 11
+    revisits = [row for row in found if row.record_type == "revisit"]
+    assert [(row.original.page_id, row.payload) for row in revisits] == [(22, b"")] * 11
 
 
 def test_each_record_is_a_gzip_member_and_nothing_is_overwritten(spark, tmp_path):
-    pages = table(spark, [(None, None, None), (1, "a b\r\nX: y", "hi"), (1, "a b\r\nX: y", "hi")], PAGES)
+    pages = table(spark, [(None, None, None)] + [(1, "a b\r\nX: y", "hi")] * 2, PAGES)
     write_archives(pages.coalesce(1), str(tmp_path))
     (archive,) = tmp_path.glob("*.warc.gz")
     rest, members = archive.read_bytes(), []
@@ -61,7 +61,7 @@ def test_each_record_is_a_gzip_member_and_nothing_is_overwritten(spark, tmp_path
     assert all(own.startswith(b"WARC/1.1\r\n") and own.endswith(b"\r\n\r\n") for own in members)
 
     captures = assemble_captures(read_records(spark, str(archive)))
-    found = rows_of(captures.select(metadata_field("page-id"), "response.target_uri").toDF("a", "b"))
+    found = in_order(captures.select(metadata_field("page-id"), "response.target_uri").collect())
     assert found == [(None, "about:blank"), ("1", "a%20b%0D%0AX:%20y")]
     with pytest.raises(UnsafeOutputError):
         write_archives(pages, str(tmp_path))
@@ -73,9 +73,9 @@ def test_records_are_joined_whoever_points_at_whom(spark):
         *[("b", "response", ["b-req"]), ("b-req", "request", None), ("b-meta", "metadata", ["b"])],
         *[("c", "revisit", ["c-req"]), ("c-req", "request", ["c"]), ("c-1", "metadata", ["c-req"])],
         *[("d", "resource", None), ("d-req", "request", ["d"]), ("d-1", "metadata", ["d-req"])],
-        *[("d-2", "metadata", ["d-1", None]), ("both", "metadata", ["e", "b"]), ("e", "response", [])],
+        *[("d-2", "metadata", ["d-1", None]), ("both", "metadata", ["e", "b"])],
         *[("lost", "request", ["gone"]), ("info", "warcinfo", []), (None, "request", ["a"])],
-        ("untyped", None, ["a"]),
+        *[("e", "response", []), ("untyped", None, ["a"])],
     ]
     shuffled = random.Random(1).sample(records * 2, 2 * len(records))
     rows = with_columns_named(table(spark, shuffled, RECORDS), "capture_id part record mentions")
