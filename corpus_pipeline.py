@@ -39,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``ids``, closed by the end id, and ``n_tokens``."""
-    ids = default_tokenizer(spark).encode("text", end=True)
-    return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    encoded = docs.withColumn("ids", default_tokenizer(spark).encode("text", end=True))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
 STAGES = [
