@@ -6,11 +6,11 @@ between the merged nodes (Bögeholz, Brand and Todor, "In-database connected com
 factor whatever its shape, and a chain of any length takes a logarithmic number of passes.
 
 A task merges as far as its own edges reach, not just one step. Edges are partitioned by range, so
-when close ids mean close nodes the first pass leaves almost nothing for the others.
+when close ids mean close nodes the first pass leaves almost nothing for the others. Once the graph
+has shrunk to what one task holds at a time, that task finishes it.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,51 +18,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.toolkit.skew import join_parent
-from kerbstone.toolkit.workspace import materialised
+from kerbstone.toolkit.workspace import intermediates, materialised
 
 Batches = Iterator[pa.RecordBatch]
 
+_ENDS = ("source", "target")
 
-def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFrame:
+
+def connected_components(edges: DataFrame, arcs_at_once: int = 2_000_000) -> DataFrame:
     """Give every ``node`` on an edge a ``component``, the id of one of the nodes it is joined to.
 
-    ``edges`` has long columns ``source`` and ``target``, in either direction. A task holds at most
-    ``batches_at_once`` Arrow batches of them in memory, however many edges one node has.
+    ``edges`` has long columns ``source`` and ``target``, in either direction. Each is two arcs, and
+    a task holds about ``arcs_at_once`` of those in memory, however many edges one node has.
     """
-    passes = []
-    edges = materialised(edges)
-    for seed in count():
-        merged = materialised(_merge_nodes(edges, seed, batches_at_once))
-        passes.append(merged)
-        edges = materialised(_contract(edges, merged))
-        if edges.isEmpty():
-            break
-
-    labels = passes.pop()
-    for merged in reversed(passes):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = materialised(
-            join_parent(merged, later, "component", row_id="node").select(
+    with intermediates(edges.sparkSession) as keep:
+        passes = []
+        while 2 * (edges := materialised(edges)).count() > arcs_at_once:
+            arcs = _arcs(edges).repartitionByRange(*_ENDS).sortWithinPartitions("source")
+            proposals = _merge_nodes(arcs, len(passes), arcs_at_once).groupBy("node")
+            merged = materialised(proposals.agg(F.min_by("component", "rank").alias("component")))
+            passes.append(merged)
+            edges = _contract(edges, merged)
+
+        labels = _merge_nodes(_arcs(edges).coalesce(1), len(passes), arcs_at_once).drop("rank")
+        for merged in reversed(passes):
+            later = materialised(labels).toDF("component", "final")
+            labels = join_parent(merged, later, "component", row_id="node").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        )
-    return labels
+        return keep(labels)
 
 
-def _merge_nodes(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
-    ends = ["source", "target"]
-    arcs = edges.select(*ends).union(edges.select(*reversed(ends)))
-    return (
-        arcs.repartitionByRange(*ends)
-        .sortWithinPartitions("source")
-        .select(*ends, *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ends])
-        .mapInArrow(_local_merger(batches_at_once), "node long, root long, rank long")
-        .groupBy("node")
-        .agg(F.min_by("root", "rank").alias("component"))
+def _arcs(edges: DataFrame) -> DataFrame:
+    return edges.select(*_ENDS).union(edges.select(*reversed(_ENDS)))
+
+
+def _merge_nodes(arcs: DataFrame, seed: int, arcs_at_once: int) -> DataFrame:
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in _ENDS]
+    return arcs.select(*_ENDS, *ranks).mapInArrow(
+        _local_merger(arcs_at_once), "node long, component long, rank long"
     )
 
 
-def _local_merger(batches_at_once: int) -> Callable[[Batches], Batches]:
+def _local_merger(arcs_at_once: int) -> Callable[[Batches], Batches]:
     """A task that maps each source to the lowest-ranked node its arcs lead to.
 
     It is a closure so that it travels with the job and executors need not import this package.
@@ -78,8 +76,15 @@ def _local_merger(batches_at_once: int) -> Callable[[Batches], Batches]:
             left, right = roots[left[apart]], roots[right[apart]]
         return roots
 
+    def take(batches: Batches) -> list[pa.RecordBatch]:
+        held, size = [], 0
+        while size < arcs_at_once and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += len(batch)
+        return held
+
     def merge(batches: Batches) -> Batches:
-        while held := list(islice(batches, batches_at_once)):
+        while held := take(batches):
             source, target, *ranks = map(np.asarray, pa.Table.from_batches(held).columns)
             # Hashing one 64-bit value is a bijection, so a rank identifies its node.
             rank, first, index = np.unique(np.concatenate(ranks), True, True)
@@ -87,7 +92,7 @@ def _local_merger(batches_at_once: int) -> Callable[[Batches], Batches]:
             left, right = np.split(index, 2)
             own = np.unique(left)
             root = lowest_connected(len(node), left, right)[own]
-            yield pa.record_batch([node[own], node[root], rank[root]], ["node", "root", "rank"])
+            yield pa.record_batch({"node": node[own], "component": node[root], "rank": rank[root]})
 
     return merge
 

@@ -119,7 +119,7 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, configure):
     graph = frame(spark, schema, [{"source": source, "target": target} for source, target in edges])
 
     found = defaultdict(list)
-    for node, component in components.connected_components(graph, batches_at_once=1).collect():
+    for node, component in components.connected_components(graph, arcs_at_once=40).collect():
         found[component].append(node)
     expected = groups_of({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
@@ -127,6 +127,6 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, configure):
 
 
 def test_the_merging_task_loads_on_an_executor_without_this_package(tmp_path):
-    task = cloudpickle.dumps(components._local_merger(batches_at_once=1))
+    task = cloudpickle.dumps(components._local_merger(arcs_at_once=40))
     load = "import pickle, sys; sys.modules['kerbstone'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
