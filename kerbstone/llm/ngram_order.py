@@ -15,25 +15,25 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import mix, owners, reduce_rows, run_bounds, sort_rows
 from kerbstone.llm.texts import NON_SPACE, Words, binary_array, chunks, shingles, utf8
 from kerbstone.toolkit.workspace import materialised
 
-PART_NGRAMS = 2**21
+PART_NGRAMS = 2**20
 
 _HASH_BYTES = 7
 _HASH_BITS = np.uint64(8 * _HASH_BYTES)
 _LAST_FRAGMENT = 64
-_SHUFFLE_CHUNK_BYTES = 4 * 2**20
+_SHUFFLE_CHUNK_BYTES = 2 * 2**20
 # An n-gram is common from a sixteenth of a part. Common ones are marked in a table of fixed size.
 _SAMPLES_PER_PART, _SAMPLES_OF_COMMON = 256, 16
 _COMMON_SLOTS = 2**23
 
 _SETS = "doc_id long, size long, digest binary, sampled_slots array<int>"
-_POSTINGS = "part long, docs binary, values binary"
+_POSTINGS = "part int, docs binary, values binary"
 _SEGMENTS = "doc_id long, size long, parity array<long>, fragment int, rest long, ngrams array<long>"
 PARITY_WORDS = 16
 
@@ -102,15 +102,14 @@ def cut_into_segments(
         doc_ids, ranks = doc_ids[shared], fragments[shared] << _HASH_BITS | ngrams[shared]
         return pa.table(_postings(_part_of(doc_ids, parts), doc_ids, ranks))
 
-    shared = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", "text")
-        .mapInArrow(deal_by_ngram, _POSTINGS)
-        .groupBy("part")
-        .applyInArrow(count_and_return, _POSTINGS)
-    )
-    receivers = wanted.withColumn("part", _part_of(F.col("doc_id"), parts)).groupBy("part")
-    return materialised(shared.groupBy("part").cogroup(receivers).applyInArrow(_segments, _SEGMENTS))
+    def task_per_part(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(parts, "part").groupBy("part")
+
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    postings = task_per_part(texts.mapInArrow(deal_by_ngram, _POSTINGS))
+    shared = task_per_part(postings.applyInArrow(count_and_return, _POSTINGS))
+    receivers = wanted.withColumn("part", _part_of(F.col("doc_id"), parts).cast("int"))
+    return materialised(shared.cogroup(task_per_part(receivers)).applyInArrow(_segments, _SEGMENTS))
 
 
 def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +154,7 @@ def _postings(
     steps = np.diff(doc_ids, prepend=0)
     steps[bounds[:-1]] = doc_ids[bounds[:-1]]
     packed = {"docs": _packed(steps, bounds), "values": _packed(values[order], bounds, width)}
-    return pa.record_batch({"part": part[bounds[:-1]], **packed})
+    return pa.record_batch({"part": part[bounds[:-1]].astype(np.int32), **packed})
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray, width: int = 8) -> pa.Array:
