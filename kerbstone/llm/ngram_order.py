@@ -23,6 +23,7 @@ from kerbstone.llm.texts import NON_SPACE, Words, binary_array, chunks, shingles
 from kerbstone.toolkit.workspace import materialised
 
 PART_NGRAMS = 2**20
+PARITY_WORDS = 16
 
 _HASH_BYTES = 7
 _HASH_BITS = np.uint64(8 * _HASH_BYTES)
@@ -34,8 +35,9 @@ _COMMON_SLOTS = 2**23
 
 _SETS = "doc_id long, size long, digest binary, sampled_slots array<int>"
 _POSTINGS = "part int, docs binary, values binary"
-_SEGMENTS = "doc_id long, size long, parity array<long>, fragment int, rest long, ngrams array<long>"
-PARITY_WORDS = 16
+_SEGMENTS = (
+    "doc_id long, size long, parity array<long>, fragment int, rest long, ngrams array<long>"
+)
 
 Ids = TypeVar("Ids", Column, np.ndarray)
 
@@ -189,11 +191,11 @@ def _segments(postings: pa.Table, wanted: pa.Table) -> pa.Table:
     fragments = (ranks >> _HASH_BITS).astype(np.int32)
     bounds = run_bounds(doc, fragments)
     starts, owner = bounds[:-1], doc[bounds[:-1]]
-    lists = pa.ListArray.from_arrays
+    lists, bitmaps = pa.ListArray.from_arrays, parity[owner].view(np.int64).ravel()
     columns = {
         "doc_id": ids[owner],
         "size": sizes[owner],
-        "parity": lists(PARITY_WORDS * np.arange(len(bounds)), parity[owner].view(np.int64).ravel()),
+        "parity": lists(PARITY_WORDS * np.arange(len(bounds)), bitmaps),
         "fragment": fragments[starts],
         "rest": np.searchsorted(doc, owner, "right") - starts,
         "ngrams": lists(bounds, ranks.view(np.int64)),
