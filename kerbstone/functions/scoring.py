@@ -48,6 +48,11 @@ def lifecycle(policy: Policy) -> dict[str, Column]:
     }
 
 
+def flood_points(policy: Policy) -> Column:
+    """What a site's flood zone adds to the renewal priority."""
+    return lookup("flood_risk_zone", policy.priority.flood_zone, policy.priority.other_flood_zone)
+
+
 def priority_score(score: ColumnOrName, policy: Policy) -> Column:
     """Renewal priority to 2 places; null if a number is missing or the asset has no value."""
     weights = policy.priority
@@ -55,7 +60,7 @@ def priority_score(score: ColumnOrName, policy: Policy) -> Column:
     points = (
         (BEST_SCORE - as_column(score)) * weights.per_condition_point
         + lookup("criticality", weights.criticality, weights.other_criticality)
-        + lookup("flood_risk_zone", weights.flood_zone, weights.other_flood_zone)
+        + flood_points(policy)
         + F.when(life > 100, weights.past_expected_life).otherwise(life * weights.per_life_percent)
     )
     burden = F.col("reactive_cost_24m_aud") * weights.reactive_burden

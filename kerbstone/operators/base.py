@@ -9,11 +9,11 @@ Summaries and rankings do without the combinations: see :func:`asset_tallies` an
 :func:`register_contenders`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.exact import or_zero
-from kerbstone.functions.scoring import lifecycle
+from kerbstone.functions.scoring import flood_points, lifecycle
 from kerbstone.operators.condition import (
     FINDINGS,
     latest_tallies,
@@ -35,11 +35,9 @@ _REACTIVE = ("reactive_work_orders", "reactive_cost_aud", "reactive_cost_24m_aud
 _REPEAT_IDS = ("location_id", "inspection_id")
 
 
-def with_sites(
-    assets: DataFrame, locations: DataFrame, how: str = "left", rows_per_asset: int = 1
-) -> DataFrame:
-    """Repeat each row once per site of its asset, which has ``rows_per_asset`` at most."""
-    return join_children(assets, locations, "asset_id", "location_id", how, rows_per_asset)
+def with_sites(assets: DataFrame, locations: DataFrame, how: str = "left") -> DataFrame:
+    """Repeat each asset once per site."""
+    return join_children(assets, locations, "asset_id", "location_id", how)
 
 
 def with_latest(assets: DataFrame, inspections: DataFrame, how: str = "left") -> DataFrame:
@@ -105,10 +103,15 @@ def register_contenders(
     costed: DataFrame | None = None,
     length: int = REGISTER_LENGTH,
 ) -> DataFrame:
-    """:func:`asset_base` without the tied inspections that cannot reach a register of a length."""
+    """:func:`asset_base` without the sites and ties that cannot reach a register of a length."""
     costed = costed_assets(portfolio, policy) if costed is None else costed
-    inspected = costed.join(worst_latest(portfolio.inspections, length), "asset_id", "left")
-    return _as_base(with_sites(inspected, portfolio.locations, rows_per_asset=length))
+    # Sites that earn the same points tie, and the register then goes by suburb and flood zone.
+    alike = Window.partitionBy("asset_id", flood_points(policy))
+    order = map(F.asc_nulls_last, ("suburb", "flood_risk_zone"))
+    place = F.row_number().over(alike.orderBy(*order))
+    sites = portfolio.locations.withColumn("_place", place).where(F.col("_place") <= length)
+    latest = worst_latest(portfolio.inspections, length)
+    return _as_base(costed.join(latest, "asset_id", "left").join(sites, "asset_id", "left"))
 
 
 def _as_base(rows: DataFrame) -> DataFrame:

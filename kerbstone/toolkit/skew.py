@@ -173,17 +173,11 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str, row_id: str) -> Data
 
 
 def join_children(
-    parents: DataFrame,
-    rows: DataFrame,
-    on: str,
-    row_id: str,
-    how: str = "left",
-    parents_per_key: int = 1,
+    parents: DataFrame, rows: DataFrame, on: str, row_id: str, how: str = "left"
 ) -> DataFrame:
-    """Repeat each parent once for every row that refers to it. Few parents may share a key."""
+    """Repeat each parent once for every row that refers to it."""
     rows = rows.where(F.col(on).isNotNull())
-    hot = find_hot_keys(rows, [on], row_id, partners=parents_per_key)
-    return salted_join(parents, rows, [on], how, right_hot=hot)
+    return salted_join(parents, rows, [on], how, right_hot=find_hot_keys(rows, [on], row_id))
 
 
 def _deal(

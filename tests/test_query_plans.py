@@ -45,7 +45,8 @@ def test_the_register_is_a_top_k_over_one_partitioning_by_asset(plan_of):
     plan = plan_of("renewal_priority_register")
     assert "TakeOrderedAndProject" in plan
     shuffle_keys = re.findall(r"Exchange \w+\((\w+)", plan)
-    assert sorted(shuffle_keys) == ["asset_id"] * 5 + ["linked_work_order_id", "work_order_id"]
+    # The sites are shuffled once more, to cut them down before the join.
+    assert sorted(shuffle_keys) == ["asset_id"] * 6 + ["linked_work_order_id", "work_order_id"]
 
 
 def test_the_shortlist_is_cut_before_it_is_shuffled_by_suburb(plan_of):
