@@ -5,7 +5,7 @@ Spark, checked for size and broadcast. :mod:`kerbstone.llm.prefix_table` explain
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import groupby
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.arrays import bounds_of, row_groups
 from kerbstone.llm.piece_model import SPACE_MARK, PieceModel
 from kerbstone.llm.prefix_table import PrefixTable, encodable
+from kerbstone.llm.shipping import broadcast_model
 from kerbstone.llm.texts import binary_array, text_udf, utf8
 from kerbstone.toolkit.files import literal_glob, size_in_bytes
 
@@ -41,12 +42,12 @@ class Tokenizer:
         if size_in_bytes(spark, model_path) > MAX_MODEL_BYTES:
             raise ValueError(f"{model_path} is too large to be a SentencePiece model")
         content = spark.read.format("binaryFile").load(literal_glob(model_path)).first().content
-        self._model = spark.sparkContext.broadcast(encodable(PieceModel.parse(bytes(content))))
+        self._model = broadcast_model(spark, encodable(PieceModel.parse(bytes(content))))
 
     def encode(self, text: Column | str, begin: bool = False, end: bool = False) -> Column:
         """The ids of a whole text, between the model's begin and end ids if they are asked for."""
         model, marks = self._model, self._marks(begin, end)
-        encode = text_udf(_IDS, lambda: Encoder(model.value, *marks), _CHUNK_BYTES)
+        encode = text_udf(_IDS, lambda: Encoder(model(), *marks), _CHUNK_BYTES)
         return encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
@@ -55,7 +56,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = Decoder(model.value)
+            decoder = Decoder(model())
             for lists in batches:
                 for rows in row_groups(_list_bounds(lists), _CHUNK_IDS):
                     yield decoder(lists[rows])
@@ -66,8 +67,8 @@ class Tokenizer:
         """A struct of the ``ids`` of a text and the text ``decoded`` from them, in one pass."""
         model, marks = self._model, self._marks(begin, end)
 
-        def prepare():
-            encoder, decoder = Encoder(model.value, *marks), Decoder(model.value)
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            encoder, decoder = Encoder(model(), *marks), Decoder(model())
 
             def there_and_back(texts: pa.Array) -> pa.Array:
                 ids = encoder(texts)
@@ -78,7 +79,7 @@ class Tokenizer:
         return text_udf(_ROUND_TRIP, prepare, _CHUNK_BYTES)(F.make_valid_utf8(text))
 
     def _marks(self, begin: bool, end: bool) -> tuple[list[int], list[int]]:
-        model = self._model.value
+        model = self._model()
         before, after = [model.begin_id] * begin, [model.end_id] * end
         if None in before + after:
             raise ValueError("The model has no id for the requested mark")

@@ -9,12 +9,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.llm.shipping import broadcast_model
 from kerbstone.llm.tables import unused_name
-from kerbstone.llm.text_cnn import CnnSettings, train_cnn
+from kerbstone.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from kerbstone.llm.texts import text_udf
 from kerbstone.toolkit.frames import union_all
 from kerbstone.toolkit.skew import join_lookup
@@ -30,13 +30,13 @@ _ERRORS_PER_LOG_ODDS = 1.0
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """A pickled ``network``, and ``thresholds`` with a row per ``lang`` that had labels.
+    """A broadcast ``network``, and ``thresholds`` with a row per ``lang`` that had labels.
 
     A null or empty text scores like any text without known words. Other languages, and a null one,
     get the default threshold. Rows are independent, so repeats come back as they were.
     """
 
-    network: Broadcast[bytes]
+    network: Callable[[], TextCnn]
     thresholds: DataFrame
 
     def assess(self, docs: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def fit_toxicity_filter(
         )
         sample = _sample(docs, labels.where(~calibrates), sample_documents, sample_bytes)
         model = train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
-        network = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+        network = broadcast_model(docs.sparkSession, model)
 
         scores = docs.where(calibrates).select("doc_id", "lang", _score(network).alias("score"))
         return ToxicityFilter(network, keep(calibrate(scores.join(labels, "doc_id"))))
@@ -114,9 +114,9 @@ def calibrate(scores: DataFrame) -> DataFrame:
     )
 
 
-def _score(network: Broadcast[bytes]) -> Column:
+def _score(network: Callable[[], TextCnn]) -> Column:
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        model = cloudpickle.loads(network.value)
+        model = network()
         return lambda texts: pa.array(model.score(texts))
 
     return text_udf(pa.float64(), prepare)("text")
