@@ -18,6 +18,8 @@ than an n-gram is one n-gram. N-grams are compared by 56-bit hashes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.functions.exact import or_zero
+from kerbstone.functions.labels import differs, is_true
 from kerbstone.llm.ngram_order import PARITY_WORDS, PART_NGRAMS, cut_into_segments, describe_sets
 from kerbstone.toolkit.components import connected_components
 from kerbstone.toolkit.skew import find_hot_keys, join_parent, salted_join
@@ -100,10 +102,14 @@ class _Join:
         release_shuffle_files(docs.sparkSession)
 
         rarest = F.slice("ngrams", 1, (F.col("rest") - least_shared + 1).cast("int"))
+        shifted = F.array_prepend("ngram", F.lit(None).cast("long"))
+        with_previous = F.arrays_zip("ngram", shifted.alias("previous"))
         self.entries = (
             self.segments.where(F.col("rest") >= least_shared)
-            .select("doc_id", "size", "rest", F.posexplode(rarest).alias("offset", "ngram"))
-            .select("ngram", "doc_id", "size", (F.col("rest") - F.col("offset")).alias("rest"))
+            .withColumn("ngram", rarest)
+            .select("doc_id", "size", "rest", F.posexplode(with_previous).alias("offset", "entry"))
+            .select("entry.*", "doc_id", "size", (F.col("rest") - F.col("offset")).alias("rest"))
+            .where(F.col("ngram").isNotNull())
         )
         centrality = F.sum(F.col("fragment") * F.size("ngrams")) / F.max("size")
         self.profiles = materialised(
@@ -171,10 +177,14 @@ class _Join:
     def pairs_across_groups(self, entries: DataFrame) -> DataFrame:
         """The pairs of :func:`_contested` entries from different groups that pass the filters.
 
-        Only outsiders go looking, so the largest group of an n-gram is never paired with itself.
+        Only outsiders go looking, so the largest party of an n-gram is never paired with itself.
         Both sides are cut into blocks, so that many tasks share the work of one n-gram.
         """
-        entries = entries.join(self.profiles.drop("centrality"), "doc_id")
+        # As plain columns, the words of the bitmaps keep the join's code small enough to compile.
+        words = {f"parity_{at}": or_zero(F.col("parity")[at]) for at in range(PARITY_WORDS)}
+        profiles = self.profiles.withColumns(words).select("doc_id", "shared", *words)
+        entries, cell = entries.join(profiles, "doc_id"), ["ngram", "row", "column"]
+        partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def own_block(count: str) -> Column:
             return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(count) / _BLOCK_ENTRIES))
@@ -188,17 +198,16 @@ class _Join:
         holders = entries.withColumns(
             {"row": every_block("outsiders"), "column": own_block("holders")}
         )
-        differing = sum(
-            F.bit_count(F.col("a.parity")[word].bitwiseXOR(F.col("b.parity")[word]))
-            for word in range(PARITY_WORDS)
-        )
+        differing = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words))
         by_parity = F.shiftright(F.col("a.shared") + F.col("b.shared") - differing, 1)
         sizes = F.col("a.size") + F.col("b.size")
         return (
-            seekers.alias("a")
-            .join(holders.alias("b"), ["ngram", "row", "column"])
+            seekers.repartition(partitions, *cell)
+            .alias("a")
+            .join(holders.repartition(partitions, *cell).alias("b"), cell)
             .where(
                 (F.col("a.group") != F.col("b.group"))
+                & ~is_true(F.col("a.previous") == F.col("b.previous"))
                 & (~F.col("b.outsider") | (F.col("a.doc_id") < F.col("b.doc_id")))
                 & self._suffices(F.least("a.rest", "b.rest"), sizes)
                 & self._suffices(by_parity, sizes)
@@ -221,7 +230,7 @@ class _Join:
             .toDF("ngram", "leader", "smallest", "holders")
             .where(F.col("holders") > 1)
         )
-        own = entries.select("ngram", "doc_id", "size", "rest", "centrality")
+        own = entries.select("ngram", "previous", "doc_id", "size", "rest", "centrality")
         return (
             join_parent(own, materialised(leaders), "ngram", row_id="doc_id", how="inner")
             .where(self._suffices(F.col("rest"), F.col("size") + F.col("smallest")))
@@ -266,18 +275,28 @@ def _members(sets: DataFrame) -> DataFrame:
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of n-grams that several groups hold. Outsiders are not of the largest one."""
+    """The entries of the n-grams whose holders still have to be compared.
+
+    Holders of one group need not be, nor those that have met under the same previous n-gram. An
+    ``outsider`` is not in the largest such party.
+    """
     tallies = (
-        entries.groupBy("ngram", "group")
+        entries.select("ngram", F.posexplode(F.array("group", "previous")).alias("kind", "party"))
+        .dropna()
+        .groupBy("ngram", "kind", "party")
         .count()
         .groupBy("ngram")
-        .agg(F.sum("count").alias("holders"), F.max(F.struct("count", "group")).alias("largest"))
+        .agg(
+            F.sum(F.when(F.col("kind") == 0, F.col("count"))).alias("holders"),
+            F.max(F.struct("count", "kind", "party")).alias("largest"),
+        )
         .withColumn("outsiders", F.col("holders") - F.col("largest.count"))
         .where(F.col("outsiders") > 0)
     )
+    party = F.array("group", "previous")[F.col("largest.kind")]
     return materialised(
         join_parent(entries, materialised(tallies), "ngram", row_id="doc_id", how="inner")
-        .withColumn("outsider", F.col("group") != F.col("largest.group"))
+        .withColumn("outsider", differs(party, "largest.party"))
         .drop("largest")
     )
 
