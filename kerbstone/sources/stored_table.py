@@ -8,6 +8,7 @@ A table must have one writer at a time. Nothing is ever deleted here; ``supersed
 retention job what is safe to remove.
 """
 
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -75,15 +76,23 @@ class _CommittedFolders(ABC):
         path = files.child(self.path, f"{self.version + 1:010d}-{form}-{tag}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if buckets:
+            # Without rows, a bucketed write leaves no file to take the schema from.
+            files.write_text(self.spark, self._schema_file(self.version + 1), rows.schema.json())
             buckets.write(rows.sparkSession, writer, path)
         else:
             writer.parquet(path, mode="overwrite")
         self._commits.append(_Commit.at(path))
         self._schema = rows.schema
 
+    def _schema_file(self, number: int) -> str:
+        return files.child(self.path, "schemas", f"{number:010d}.json")
+
     def _scan(self, *commits: _Commit) -> DataFrame:
         if not commits:
             raise MissingInputError(f"Nothing has been stored in {self.path}")
+        if self._schema is None and commits[0].buckets:
+            stated = files.read_text(self.spark, self._schema_file(commits[0].number))
+            self._schema = StructType.fromJson(json.loads(stated))
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*[files.literal_glob(commit.path) for commit in commits])
         self._schema = rows.schema

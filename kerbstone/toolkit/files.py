@@ -99,6 +99,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """A hidden path for the block to fill, which becomes ``folder/name`` if the block succeeds.

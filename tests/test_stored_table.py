@@ -22,7 +22,7 @@ def label_counts(table):
 
 
 def kinds(folder):
-    return [path.name.split("-")[1].split("_")[0] for path in sorted(folder.iterdir())]
+    return [path.name.split("-")[1].split("_")[0] for path in sorted(folder.glob("0*"))]
 
 
 def test_small_upserts_write_deltas_and_large_ones_a_snapshot(spark, tmp_path):
@@ -42,7 +42,7 @@ def test_small_upserts_write_deltas_and_large_ones_a_snapshot(spark, tmp_path):
     assert label_counts(reopened.read(version=2)) == {"old": 4998, "first": 4}
     assert label_counts(reopened.upserted_since(2)) == {"second": 2}
     superseded = [Path(folder).name for folder in reopened.superseded_folders()]
-    assert superseded == [path.name for path in sorted(tmp_path.iterdir())[:-1]]
+    assert superseded == [path.name for path in sorted(tmp_path.glob("0*"))[:-1]]
 
 
 def test_new_rows_replace_all_rows_with_their_key(spark, tmp_path):
@@ -52,6 +52,14 @@ def test_new_rows_replace_all_rows_with_their_key(spark, tmp_path):
     assert rows_of(table.read(), "id", "label") == [(4, "b"), (8, "a"), (9, "a")]
 
 
+def test_a_table_without_rows_can_be_opened_again(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "id").replace(rows(spark, 1, 0, "none"))
+    table = KeyedTable(spark, str(tmp_path), "id")
+    assert (table.read().columns, table.read().count()) == (["id", "label", "padding"], 0)
+    table.upsert(rows(spark, 1, 2, "new"))
+    assert label_counts(table.read()) == {"new": 2}
+
+
 def test_an_unfinished_update_is_invisible_and_can_be_redone(spark, tmp_path, stop_at_write):
     KeyedTable(spark, str(tmp_path), "id").replace(rows(spark, 1, 3, "old"))
     stop_at_write("0*2-snapshot")
