@@ -38,9 +38,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, closed by the end id, and ``n_tokens``."""
-    encoded = docs.withColumn("ids", default_tokenizer(spark).encode("text", end=True))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each text by its SentencePiece ``ids``, closed by the end id.
+
+    ``n_tokens`` counts them, and ``lossless`` says whether they decode to exactly the text.
+    """
+    ids, decoded = F.col("ids").ids, F.col("ids").decoded
+    columns = {
+        "ids": ids,
+        "n_tokens": F.size(ids).cast("long"),
+        "lossless": decoded == F.coalesce("text", F.lit("")),
+    }
+    coded = docs.withColumn("ids", default_tokenizer(spark).round_trip("text", end=True))
+    return coded.withColumns(columns).drop("text")
 
 
 STAGES = [
