@@ -43,6 +43,7 @@ def test_planted_faults_go_and_clean_documents_are_encoded(spark, tmp_path):
     kept = [*enumerate(clean), (len(texts) - 1, ending)]
     expected = [(doc_id, text, len(text)) for doc_id, text in kept]
     assert rows_of(decoded, "doc_id", "text", "n_chars") == expected
+    assert encoded.where("NOT lossless OR n_tokens <> size(ids)").isEmpty()
 
 
 def test_stages_keep_their_columns_on_awkward_and_empty_input(spark, small_dir, awkward_corpus):
