@@ -23,6 +23,8 @@ _STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Ids compress so well that the default of 1 MB would leave 100,000 rows to a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
