@@ -68,7 +68,8 @@ def write_merged(
     """
     counts, repeats = Observation(), Observation()
     changes = [F.count_if(F.col("change") == change).alias(change) for change in merging.CHANGES]
-    repeat = F.max(F.when(F.col("occurrence") > 1, F.struct("occurrence", register.key)))
+    is_repeat = (F.col("occurrence") > 1) & F.col(register.key).isNotNull()
+    repeat = F.max(F.when(is_repeat, F.struct("occurrence", register.key)))
     merged = (
         merging.merge(table, winners, register)
         .observe(counts, F.count("*").alias("row_count"), *changes)

@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +58,11 @@ class HotKeys:
     def key_hash(self) -> Column:
         return F.xxhash64(*self.on)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         return self.key_hash.isin(*self.slices)
 
-    @property
+    @cached_property
     def slice_count(self) -> Column:
         keys_by_count = defaultdict(list)
         for key, count in self.slices.items():
@@ -108,7 +109,8 @@ def find_hot_keys(
     if partners < none.threshold and size < none.threshold * _SMALL_INPUT_BYTES_PER_ROW:
         return none
     keys = rows.select(none.key_hash.alias("key"))
-    scans, scan = _SCANS.get(spark, {}), (keys.semanticHash(), size, none.threshold)
+    file_names = hash(frozenset(keys.inputFiles()))
+    scans, scan = _SCANS.get(spark, {}), (keys.semanticHash(), file_names, size, none.threshold)
     if scan not in scans:
         scans = dict([*scans.items(), (scan, _frequent(keys, none.threshold))][-_REMEMBERED_SCANS:])
         _SCANS[spark] = scans

@@ -48,6 +48,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     finally:
         system, location = resolve(spark, folder)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def materialised(rows: DataFrame) -> DataFrame:
