@@ -5,6 +5,7 @@ import random
 import pytest
 
 from kerbstone.llm.line_dedup import dedup_lines
+from kerbstone.toolkit.skew import HOT_KEY_ROWS_SETTING
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, documents_with_ids, with_columns_named
 
@@ -26,7 +27,8 @@ def one_pass(texts, size):
 
 
 @pytest.mark.parametrize("size", [1, 3])
-def test_matches_a_single_pass(spark, as_if_large, size):
+def test_matches_a_single_pass(spark, configure, size):
+    configure(HOT_KEY_ROWS_SETTING, 20)
     rng = random.Random(size)
     lines = ["a", "b", "c", "d", " a\r", "", "\t", "é"]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 14))) for _ in range(120)]
