@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from kerbstone.llm.arrays import bounds_of, mix, owners, ranges, reduce_rows, sigmoid
+from kerbstone.llm.arrays import bounds_of, mix, owners, reduce_rows, sigmoid
 from kerbstone.llm.texts import ALPHANUMERIC, Words, chunks, shingles
 
 _BLOCK_WORDS = 2**15
@@ -84,17 +84,17 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> Tex
         model.intercept[:] = np.log((len(by_label[1]) + 1) / (len(by_label[0]) + 1))
         return model
 
-    parts = [_word_buckets(texts[chunk], settings) for chunk in chunks(texts)]
-    bounds = bounds_of(np.concatenate([np.diff(part_bounds) for _, part_bounds in parts]))
-    buckets = np.concatenate([part_buckets for part_buckets, _ in parts])
-    del parts
-    model = _untrained(*_word_evidence(buckets, bounds, labels, settings), settings, random)
+    words = []
+    for chunk in chunks(texts):
+        buckets, bounds = _word_buckets(texts[chunk], settings)
+        words += np.split(buckets, bounds[1:-1])
+    model = _untrained(*_word_evidence(words, labels, settings), settings, random)
     optimiser = _Adam([model.kernels, model.biases, model.weights, model.intercept])
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(own, settings.batch_texts // 2) for own in by_label])
-        lengths = bounds[batch + 1] - bounds[batch]
-        rows = model.slots[buckets[ranges(bounds[batch], lengths)]]
-        dense, touched, sparse = gradients(model, rows, bounds_of(lengths), labels[batch])
+        rows = model.slots[np.concatenate([words[text] for text in batch])]
+        bounds = bounds_of([len(words[text]) for text in batch])
+        dense, touched, sparse = gradients(model, rows, bounds, labels[batch])
         decay = 1 - step / settings.steps
         optimiser.step(dense, settings.learning_rate * decay)
         np.subtract.at(model.embeddings, touched, settings.embedding_rate * decay * sparse)
@@ -138,7 +138,7 @@ def _word_buckets(texts: pa.Array, settings: CnnSettings) -> tuple[np.ndarray, n
 
 
 def _word_evidence(
-    buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, settings: CnnSettings
+    words: list[np.ndarray], labels: np.ndarray, settings: CnnSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """A slot for each bucket of two or more texts, and how strongly it points to label 1.
 
@@ -147,8 +147,8 @@ def _word_evidence(
     """
     seen, flagged = np.zeros((2, settings.buckets), np.int32)
     positives = []
-    for text in _originals(buckets[:, 0].astype(np.uint64), bounds, labels):
-        own = np.unique(buckets[bounds[text] : bounds[text + 1]])
+    for text in _originals(words, labels):
+        own = np.unique(words[text])
         seen[own] += 1
         if labels[text]:
             flagged[own] += 1
@@ -158,16 +158,15 @@ def _word_evidence(
     slots[known] = np.arange(1, len(known) + 1)
     seen, flagged = (np.append(0, counts[known]) for counts in (seen, flagged))
     blame = _blame([slots[own] for own in positives], seen)
-    return slots, blame + _reliability(seen, flagged) / buckets.shape[1]
+    return slots, blame + _reliability(seen, flagged) / words[0].shape[1]
 
 
-def _originals(words: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Iterator[int]:
+def _originals(words: list[np.ndarray], labels: np.ndarray) -> Iterator[int]:
     """The texts whose smallest shingles are mostly new. Copies would make any word look telling."""
-    hashes, bounds = shingles(words, bounds, 5)
     met = set()
     for text, label in enumerate(labels.tolist()):
-        smallest = np.sort(hashes[bounds[text] : bounds[text + 1]])[:8]
-        sketch = {(label, value) for value in smallest.tolist()}
+        hashes, _ = shingles(words[text][:, 0], bounds_of([len(words[text])]), 5)
+        sketch = {(label, value) for value in np.sort(hashes)[:8].tolist()}
         if 2 * len(sketch & met) <= len(sketch):
             yield text
         met |= sketch

@@ -9,14 +9,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.shipping import broadcast_model
 from kerbstone.llm.tables import unused_name
 from kerbstone.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from kerbstone.llm.texts import text_udf
-from kerbstone.toolkit.frames import union_all
+from kerbstone.toolkit.frames import small_table, union_all
 from kerbstone.toolkit.skew import join_lookup
 from kerbstone.toolkit.workspace import intermediates, materialised
 
@@ -128,15 +128,20 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> pa
     chosen = union_all(
         drawn.where(F.col("toxic") == label).orderBy("draw").limit(documents) for label in (0, 1)
     )
-    in_draw_order = Window.partitionBy("toxic").orderBy("draw", "text")
-    return (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= size)
-        .groupBy("toxic", "text")
-        .agg(F.min("draw").alias("draw"))
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(in_draw_order))
-        .where(F.col("bytes_so_far") <= size)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes_so_far", "ascending"), ("draw", "ascending")])
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    fetched = materialised(
+        texts.join(F.broadcast(chosen), "doc_id").withColumn("row", F.monotonically_increasing_id())
+    )
+    # Sizes and positions decide which texts fit, so that the texts themselves are not shuffled.
+    first_copies = (
+        fetched.groupBy("toxic", F.octet_length("text").alias("size"), F.xxhash64("text"))
+        .agg(F.min(F.struct("draw", "row")).alias("first"))
+        .select("first.draw", "size", "toxic", "first.row")
     )
+    room, rows = [size, size], []
+    for text in first_copies.orderBy("draw", "size").take(2 * documents):
+        if text.size <= room[text.toxic]:
+            room[text.toxic] -= text.size
+            rows.append((text.row,))
+    fitting = small_table(docs.sparkSession, rows, fetched.select("row").schema)
+    return fetched.join(F.broadcast(fitting), "row").toArrow().sort_by("draw")
