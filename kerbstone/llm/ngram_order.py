@@ -29,6 +29,8 @@ _HASH_BYTES = 7
 _HASH_BITS = np.uint64(8 * _HASH_BYTES)
 _LAST_FRAGMENT = 64
 _SHUFFLE_CHUNK_BYTES = 2 * 2**20
+# With more parts than this allows for, a task works through several, one after the other.
+_TASKS_PER_PARTITION = 4
 # An n-gram is common from a sixteenth of a part. Common ones are marked in a table of fixed size.
 _SAMPLES_PER_PART, _SAMPLES_OF_COMMON = 256, 16
 _COMMON_SLOTS = 2**23
@@ -84,6 +86,8 @@ def cut_into_segments(
     total = sets.agg(F.sum("size")).first()[0] or 0
     context = docs.sparkSession.sparkContext
     parts = max(math.ceil(total / part_ngrams), context.defaultParallelism)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(parts, _TASKS_PER_PARTITION * partitions)
     common = context.broadcast(_common_slots(sets))
 
     def deal_by_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +108,14 @@ def cut_into_segments(
         doc_ids, ranks = doc_ids[shared], fragments[shared] << _HASH_BITS | ngrams[shared]
         return pa.table(_postings(_part_of(doc_ids, parts), doc_ids, ranks))
 
-    def task_per_part(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(parts, "part").groupBy("part")
+    def by_part(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "part").groupBy("part")
 
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    postings = task_per_part(texts.mapInArrow(deal_by_ngram, _POSTINGS))
-    shared = task_per_part(postings.applyInArrow(count_and_return, _POSTINGS))
+    postings = by_part(texts.mapInArrow(deal_by_ngram, _POSTINGS))
+    shared = by_part(postings.applyInArrow(count_and_return, _POSTINGS))
     receivers = wanted.withColumn("part", _part_of(F.col("doc_id"), parts).cast("int"))
-    return materialised(shared.cogroup(task_per_part(receivers)).applyInArrow(_segments, _SEGMENTS))
+    return materialised(shared.cogroup(by_part(receivers)).applyInArrow(_segments, _SEGMENTS))
 
 
 def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
