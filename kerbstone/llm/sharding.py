@@ -24,6 +24,8 @@ from kerbstone.toolkit.workspace import intermediates, materialised
 
 Flows = Counter[tuple[int, int]]
 
+_BLOCKS_PER_PARTITION = 8
+
 
 def assign_shards(
     docs: DataFrame,
@@ -200,8 +202,10 @@ def _preceding(
     The top bits of the hash cut a group into blocks. One window runs over the blocks' totals and
     another inside each block, so no task sees a whole group.
     """
-    block_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
-    rows = rows.withColumn("draw", F.xxhash64("doc_id")).withColumns(
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_bits = (partitions if within else _BLOCKS_PER_PARTITION * partitions).bit_length()
+    # Each group draws anew, so that its order is independent of the order that formed it.
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", *within)).withColumns(
         {"block": F.shiftright("draw", 64 - block_bits), "amount": amount.cast("long")}
     )
     keys = [*within, *first_by, "block"]
