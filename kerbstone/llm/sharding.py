@@ -95,7 +95,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 
 def _arcs(links: DataFrame) -> DataFrame:
     both_ways = links.select("source", "target").union(links.select("target", "source"))
-    return both_ways.where(F.col("source") != F.col("target")).distinct().toDF("doc_id", "neighbour")
+    arcs = both_ways.where(F.col("source") != F.col("target")).distinct()
+    return arcs.toDF("doc_id", "neighbour")
 
 
 def _propagate(
