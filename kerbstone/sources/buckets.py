@@ -58,7 +58,7 @@ class Buckets:
     def write(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         with _entry(spark) as name:
             bucketed = writer.bucketBy(self.count, self.key).sortBy(self.key)
-            bucketed.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
+            bucketed.saveAsTable(name, "parquet", path=qualified(spark, path))
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         with _entry(spark) as name:

@@ -9,6 +9,7 @@ retention job what is safe to remove.
 """
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -22,13 +23,14 @@ from kerbstone.toolkit import files
 from kerbstone.toolkit.workspace import intermediates, materialised
 
 _SNAPSHOT, _DELTA, _BUNDLE = "snapshot", "delta", "bundle"
+_UPDATES = "[0-9]*-*-*"
 _MAX_DELTAS = 100
 _MAX_DELTA_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """A folder named ``<number>-<kind>-<tag>``. A bucketed kind ends in ``_<buckets>``."""
+    """A folder ``<number>-<kind>.<attempt>-<tag>``. A bucketed kind ends in ``_<buckets>``."""
 
     number: int
     kind: str
@@ -39,7 +41,7 @@ class _Commit:
     @classmethod
     def at(cls, path: str) -> "_Commit":
         number, form, tag = path.rpartition("/")[2].split("-", 2)
-        kind, _, buckets = form.partition("_")
+        kind, _, buckets = form.partition(".")[0].partition("_")
         return cls(int(number), kind, int(buckets) if buckets else None, tag, path)
 
 
@@ -49,7 +51,7 @@ class _CommittedFolders(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._schema: StructType | None = None
-        markers = files.matching(spark, path, "[0-9]*-*-*/_SUCCESS")
+        markers = files.matching(spark, path, f"{_UPDATES}/_SUCCESS")
         self._commits = [_Commit.at(marker.rpartition("/")[0]) for marker in markers]
 
     @property
@@ -63,9 +65,10 @@ class _CommittedFolders(ABC):
         return self._commits[-1].tag if self._commits else None
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the present version of the table no longer reads."""
-        live = set(self._live())
-        return [commit.path for commit in self._commits if commit not in live]
+        """The folders that the present version does not read, abandoned attempts included."""
+        live = {files.qualified(self.spark, commit.path) for commit in self._live()}
+        unread = set(files.matching(self.spark, self.path, _UPDATES)) - live
+        return [path for path in sorted(unread) if _Commit.at(path).number <= self.version]
 
     @abstractmethod
     def _live(self) -> list[_Commit]:
@@ -73,14 +76,15 @@ class _CommittedFolders(ABC):
 
     def _commit(self, rows: DataFrame, kind: str, tag: str, buckets: Buckets | None = None) -> None:
         form = f"{kind}_{buckets.count}" if buckets else kind
-        path = files.child(self.path, f"{self.version + 1:010d}-{form}-{tag}")
+        name = f"{self.version + 1:010d}-{form}.{uuid.uuid4().hex[:12]}-{tag}"
+        path = files.child(self.path, name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if buckets:
             # Without rows, a bucketed write leaves no file to take the schema from.
             files.write_text(self.spark, self._schema_file(self.version + 1), rows.schema.json())
             buckets.write(rows.sparkSession, writer, path)
         else:
-            writer.parquet(path, mode="overwrite")
+            writer.parquet(path)
         self._commits.append(_Commit.at(path))
         self._schema = rows.schema
 

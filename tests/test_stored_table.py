@@ -22,7 +22,7 @@ def label_counts(table):
 
 
 def kinds(folder):
-    return [path.name.split("-")[1].split("_")[0] for path in sorted(folder.glob("0*"))]
+    return [re.split("[-_.]", path.name)[1] for path in sorted(folder.glob("0*"))]
 
 
 def test_small_upserts_write_deltas_and_large_ones_a_snapshot(spark, tmp_path):
