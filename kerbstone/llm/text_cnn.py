@@ -84,17 +84,12 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> Tex
         model.intercept[:] = np.log((len(by_label[1]) + 1) / (len(by_label[0]) + 1))
         return model
 
-    words = []
-    for chunk in chunks(texts):
-        buckets, bounds = _word_buckets(texts[chunk], settings)
-        words += np.split(buckets, bounds[1:-1])
-    model = _untrained(*_word_evidence(words, labels, settings), settings, random)
+    model = _untrained(*_word_evidence(texts, labels, settings), settings, random)
     optimiser = _Adam([model.kernels, model.biases, model.weights, model.intercept])
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(own, settings.batch_texts // 2) for own in by_label])
-        rows = model.slots[np.concatenate([words[text] for text in batch])]
-        bounds = bounds_of([len(words[text]) for text in batch])
-        dense, touched, sparse = gradients(model, rows, bounds, labels[batch])
+        buckets, bounds = _word_buckets(texts.take(batch), settings)
+        dense, touched, sparse = gradients(model, model.slots[buckets], bounds, labels[batch])
         decay = 1 - step / settings.steps
         optimiser.step(dense, settings.learning_rate * decay)
         np.subtract.at(model.embeddings, touched, settings.embedding_rate * decay * sparse)
@@ -138,38 +133,46 @@ def _word_buckets(texts: pa.Array, settings: CnnSettings) -> tuple[np.ndarray, n
 
 
 def _word_evidence(
-    words: list[np.ndarray], labels: np.ndarray, settings: CnnSettings
+    texts: pa.Array, labels: np.ndarray, settings: CnnSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """A slot for each bucket of two or more texts, and how strongly it points to label 1.
 
     Max pooling passes a gradient to one window per filter, so from a random start the few telling
     words of long texts are hardly found. This evidence gives the embeddings a start.
     """
-    seen, flagged = np.zeros((2, settings.buckets), np.int32)
-    positives = []
-    for text in _originals(words, labels):
-        own = np.unique(words[text])
+    seen, positives = np.zeros(settings.buckets, np.int32), []
+    for buckets, label in _originals(texts, labels, settings):
+        own = np.unique(buckets)
         seen[own] += 1
-        if labels[text]:
-            flagged[own] += 1
+        if label:
             positives.append(own)
     known = np.flatnonzero(seen >= 2)
+    seen = np.append(0, seen[known])
     slots = np.zeros(settings.buckets, np.int32)
     slots[known] = np.arange(1, len(known) + 1)
-    seen, flagged = (np.append(0, counts[known]) for counts in (seen, flagged))
-    blame = _blame([slots[own] for own in positives], seen)
-    return slots, blame + _reliability(seen, flagged) / words[0].shape[1]
 
+    positives = [own[own > 0] for own in map(slots.take, positives)]
+    flagged = np.bincount(np.concatenate(positives), minlength=len(seen))
+    hashes_per_word = 2 + len(settings.stem_bytes)
+    return slots, _blame(positives, seen) + _reliability(seen, flagged) / hashes_per_word
+
+
+def _originals(
+    texts: pa.Array, labels: np.ndarray, settings: CnnSettings
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The buckets and label of each text whose smallest shingles are mostly new.
 
-def _originals(words: list[np.ndarray], labels: np.ndarray) -> Iterator[int]:
-    """The texts whose smallest shingles are mostly new. Copies would make any word look telling."""
+    Near copies are passed over, because they would make any of their words look telling.
+    """
     met = set()
-    for text, label in enumerate(labels.tolist()):
-        hashes, _ = shingles(words[text][:, 0], bounds_of([len(words[text])]), 5)
-        sketch = {(label, value) for value in np.sort(hashes)[:8].tolist()}
-        if 2 * len(sketch & met) <= len(sketch):
-            yield text
-        met |= sketch
+    for chunk in chunks(texts):
+        buckets, bounds = _word_buckets(texts[chunk], settings)
+        for own, label in zip(np.split(buckets, bounds[1:-1]), labels[chunk].tolist(), strict=True):
+            hashes, _ = shingles(own[:, 0], bounds_of([len(own)]), 5)
+            sketch = {(label, value) for value in np.sort(hashes)[:8].tolist()}
+            if 2 * len(sketch & met) <= len(sketch):
+                yield own, label
+            met |= sketch
 
 
 def _reliability(seen: np.ndarray, flagged: np.ndarray) -> np.ndarray:
@@ -182,9 +185,7 @@ def _reliability(seen: np.ndarray, flagged: np.ndarray) -> np.ndarray:
 
 def _blame(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
     """Each word's chance of causing label 1 on its own: a noisy-OR model, fitted by EM."""
-    slot = np.concatenate([np.zeros(0, np.int32), *positives])
-    text = owners(bounds_of([len(own) for own in positives]))[slot > 0]
-    slot = slot[slot > 0]
+    slot, text = np.concatenate(positives), owners(bounds_of([len(own) for own in positives]))
     chance = np.full(len(seen), 1e-3)
     for _ in range(30):
         explained = -np.expm1(np.bincount(text, np.log1p(-chance)[slot]))
