@@ -5,6 +5,8 @@ credit reactive spend to the asset on the work order, and the analysts' KPIs to
 cost line. ``audits.reactive_spend_reconciliation`` explains where the two disagree.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,7 @@ def _tallied(base: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+@cache
 def _mean_score() -> Column:
     return rounded_ratio(F.sum("score_sum"), F.sum("score_count"))
 
@@ -80,11 +83,12 @@ def _totals(*columns: str) -> list[Column]:
     return [total(_repeated(name)).alias(name) for name in columns]
 
 
-def _headline_row(tallies: DataFrame, reactive: str) -> DataFrame:
+@cache
+def _headline_measures(reactive: str) -> tuple[Column, ...]:
     count, poor = total("repeats"), total("poor_count")
     aged = total("repeats", F.col("life_consumed_pct") >= _AGED_FROM_PCT)
     maintenance = total(_repeated("maintenance_spend_aud"))
-    return tallies.agg(
+    return (
         count.alias("total_assets"),
         F.sum(_repeated("replacement_value_aud")).alias("total_replacement_value_aud"),
         _mean_score().alias("average_condition_score"),
@@ -107,7 +111,7 @@ def kpi_summary(base: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         )
         for measure, (caption, note) in _HEADLINES.items()
     ]
-    headlines = _headline_row(_tallied(base, policy), "reactive_cost_aud")
+    headlines = _tallied(base, policy).agg(*_headline_measures("reactive_cost_aud"))
     return headlines.select(F.inline(F.array(lines)))
 
 
@@ -175,7 +179,7 @@ def portfolio_kpis(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> Dat
     """The nine headline measures as one numeric row."""
     assets = asset_lifecycle(_assets_with_spend(portfolio), policy)
     tallies = with_sites(with_tallies(assets, portfolio.inspections, policy), portfolio.locations)
-    return _headline_row(tallies, "reactive_spend_aud")
+    return tallies.agg(*_headline_measures("reactive_spend_aud"))
 
 
 def asset_type_kpis(portfolio: Portfolio, policy: Policy = DEFAULT_POLICY) -> DataFrame:

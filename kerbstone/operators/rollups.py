@@ -4,6 +4,8 @@ Reactive spend can be credited in two ways, because a cost line may name another
 order does. :func:`reactive_rollup` follows the order and :func:`spend_rollup` follows the line.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,19 @@ def work_order_costs(work_orders: DataFrame, cost_lines: DataFrame) -> DataFrame
 
 def cost_rollup(cost_lines: DataFrame) -> DataFrame:
     """Lifetime cost per asset id on the ledger: in all, linked to work, and by cost type."""
-    return cost_lines.groupBy("asset_id").agg(
+    return cost_lines.groupBy("asset_id").agg(*_cost_totals())
+
+
+def spend_rollup(cost_lines: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Total, maintenance, reactive and planned spend, credited to the asset on the cost line."""
+    lines = with_reactive_order(cost_lines, work_orders, "left")
+    return lines.groupBy("asset_id").agg(*_spend_totals())
+
+
+# Building these expressions takes hundreds of calls into the JVM, and most reports need them.
+@cache
+def _cost_totals() -> tuple[Column, ...]:
+    return (
         money_sum("amount_aud").alias("total_cost_aud"),
         money_sum("amount_aud", is_linked()).alias("maintenance_spend_aud"),
         money_sum("amount_aud", has_cost_type(OPERATIONAL)).alias("operational_cost_aud"),
@@ -82,17 +96,13 @@ def cost_rollup(cost_lines: DataFrame) -> DataFrame:
     )
 
 
-def spend_rollup(cost_lines: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Total, maintenance, reactive and planned spend, credited to the asset on the cost line."""
+@cache
+def _spend_totals() -> tuple[Column, ...]:
     return (
-        with_reactive_order(cost_lines, work_orders, "left")
-        .groupBy("asset_id")
-        .agg(
-            money_sum("amount_aud").alias("total_spend_aud"),
-            money_sum("amount_aud", is_linked()).alias("maintenance_spend_aud"),
-            money_sum("amount_aud", F.col("reactive")).alias("reactive_spend_aud"),
-            money_sum("amount_aud", has_cost_type(PLANNED_CAPITAL)).alias("capital_pipeline_aud"),
-        )
+        money_sum("amount_aud").alias("total_spend_aud"),
+        money_sum("amount_aud", is_linked()).alias("maintenance_spend_aud"),
+        money_sum("amount_aud", F.col("reactive")).alias("reactive_spend_aud"),
+        money_sum("amount_aud", has_cost_type(PLANNED_CAPITAL)).alias("capital_pipeline_aud"),
     )
 
 
