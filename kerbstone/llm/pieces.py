@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.arrays import bounds_of, row_groups
 from kerbstone.llm.piece_model import SPACE_MARK, PieceModel
 from kerbstone.llm.prefix_table import PrefixTable, encodable
-from kerbstone.llm.shipping import broadcast_model
+from kerbstone.llm.shipping import broadcast_packed, pack
 from kerbstone.llm.texts import binary_array, text_udf, utf8
 from kerbstone.toolkit.files import literal_glob, size_in_bytes
 
@@ -42,7 +42,7 @@ class Tokenizer:
         if size_in_bytes(spark, model_path) > MAX_MODEL_BYTES:
             raise ValueError(f"{model_path} is too large to be a SentencePiece model")
         content = spark.read.format("binaryFile").load(literal_glob(model_path)).first().content
-        self._model = broadcast_model(spark, encodable(PieceModel.parse(bytes(content))))
+        self._model = broadcast_packed(spark, pack(encodable(PieceModel.parse(bytes(content)))))
 
     def encode(self, text: Column | str, begin: bool = False, end: bool = False) -> Column:
         """The ids of a whole text, between the model's begin and end ids if they are asked for."""

@@ -1,19 +1,20 @@
 """Sending a model to executors that do not have this package installed."""
 
 import pickle
+import zlib
 from collections.abc import Callable
-from typing import TypeVar
+from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-Model = TypeVar("Model")
 
+def pack(model: object) -> bytes:
+    """A model together with its class. A plain broadcast would only name the class."""
+    return zlib.compress(cloudpickle.dumps(model), level=1)
 
-def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a model of bounded size, and return the function by which a task loads it.
 
-    A plain broadcast would only name the model's class; this one carries the class along.
-    """
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(pickled.value)
+def broadcast_packed(spark: SparkSession, packed: bytes) -> Callable[[], Any]:
+    """Broadcast a packed model of bounded size; a task loads it with the returned function."""
+    shared = spark.sparkContext.broadcast(packed)
+    return lambda: pickle.loads(zlib.decompress(shared.value))

@@ -5,14 +5,15 @@ whole texts and needs no shuffle. Every fifth document by hash is kept out of th
 labelled ones among those calibrate the thresholds. A score depends on the text alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.shipping import broadcast_model
+from kerbstone.llm.shipping import broadcast_packed, pack
 from kerbstone.llm.tables import unused_name
 from kerbstone.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from kerbstone.llm.texts import text_udf
@@ -86,8 +87,7 @@ def fit_toxicity_filter(
             .join(docs.select("doc_id"), "doc_id", "semi")
         )
         sample = _sample(docs, labels.where(~calibrates), sample_documents, sample_bytes)
-        model = train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
-        network = broadcast_model(docs.sparkSession, model)
+        network = broadcast_packed(docs.sparkSession, _train(sample, settings))
 
         scores = docs.where(calibrates).select("doc_id", "lang", _score(network).alias("score"))
         return ToxicityFilter(network, keep(calibrate(scores.join(labels, "doc_id"))))
@@ -122,7 +122,21 @@ def _score(network: Callable[[], TextCnn]) -> Column:
     return text_udf(pa.float64(), prepare)("text")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> pa.Table:
+def _train(sample: DataFrame, settings: CnnSettings) -> bytes:
+    """The packed network. A task fits it on the bounded sample, so no text leaves the cluster."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held).sort_by("draw")
+            model = train_cnn(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), settings)
+            yield pa.record_batch({"network": [pack(model)]})
+
+    if trained := sample.coalesce(1).mapInArrow(train, "network binary").collect():
+        return bytes(trained[0].network)
+    return pack(train_cnn(pa.array([], pa.string()), np.zeros(0), settings))
+
+
+def _sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> DataFrame:
     """Distinct texts of each label, drawn by the hash of their ids until a bound is reached."""
     drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
     chosen = union_all(
@@ -144,4 +158,4 @@ def _sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> pa
             room[text.toxic] -= text.size
             rows.append((text.row,))
     fitting = small_table(docs.sparkSession, rows, fetched.select("row").schema)
-    return fetched.join(F.broadcast(fitting), "row").toArrow().sort_by("draw")
+    return fetched.join(F.broadcast(fitting), "row").select("draw", "text", "toxic")

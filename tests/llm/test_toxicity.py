@@ -68,9 +68,9 @@ def test_without_both_labels_every_text_scores_alike(corpus):
 
 
 def test_the_training_sample_keeps_its_bounds(corpus):
-    by_count = toxicity._sample(*corpus, documents=20, size=10**6).to_pandas()
+    by_count = toxicity._sample(*corpus, documents=20, size=10**6).toPandas()
     assert by_count.groupby("toxic").size().max() == 20
-    by_size = toxicity._sample(*corpus, documents=1000, size=2000).to_pandas()
+    by_size = toxicity._sample(*corpus, documents=1000, size=2000).toPandas()
     assert by_size.text.str.encode("utf-8").map(len).groupby(by_size.toxic).sum().max() <= 2000
 
 
