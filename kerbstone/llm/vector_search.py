@@ -6,13 +6,15 @@ give a tighter bound. A candidate is dropped at the first resolution at which it
 the query's k-th best so far, and only the survivors are measured exactly. An inner product ranks
 like a distance once both norms are known, so the same bounds serve for it.
 
-Queries and candidates are hashed into blocks of a fixed size. A task searches one block with one
-other and sends on k rows per query, so no side is broadcast and equal vectors cause no skew.
+Queries are hashed into blocks that fit a task's memory, and candidates into stripes, at least enough
+to busy every core. A task holds one block and streams one stripe past it, so the limits that prune
+keep tightening. It sends on k rows per query. No side is broadcast, and equal vectors cause no skew.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import Literal
 
 import numpy as np
@@ -26,8 +28,11 @@ from kerbstone.llm.arrays import run_bounds
 
 Metric = Literal["inner_product", "squared_distance"]
 
-BLOCK_COMPONENTS = 2**20
+BLOCK_COMPONENTS = 2**22
 
+# Longer stripes need fewer copies of the queries, but cost more to repeat when a task is lost.
+_BLOCKS_PER_STRIPE = 16
+_TASKS_PER_PARTITION = 4
 _TILE_QUERIES = 128
 _TILE_CANDIDATES = 2048
 _GATHERED_COMPONENTS = 2**17
@@ -62,23 +67,22 @@ def top_k(
         rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, candidates)
     )
     size = max(query_size or 1, candidate_size or 1)
-    rows, columns = (
-        max(math.ceil(count * size / block_components), 1)
-        for count in (query_count, candidate_count)
+    blocks = max(math.ceil(query_count * size / block_components), 1)
+    stripes = max(
+        math.ceil(candidate_count * size / (_BLOCKS_PER_STRIPE * block_components)),
+        math.ceil(queries.sparkSession.sparkContext.defaultParallelism / blocks),
     )
 
-    def search(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        sides = _Vectors.of(own_queries, size), _Vectors.of(own_candidates, size)
-        found = zip(*_search(*sides, k, metric, exclude_same_id), strict=True)
-        return pa.table([np.concatenate(part) for part in found], ["query_id", "vec_id", "cost"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, stripe in _cells(batches, size, max(block_components // size, 1)):
+            for found in _search(block, stripe, k, metric, exclude_same_id):
+                yield pa.record_batch(list(found), ["query_id", "vec_id", "cost"])
 
-    left = queries.withColumns({"row": _own_block(rows), "column": _every_block(columns)})
-    right = candidates.withColumns({"row": _every_block(rows), "column": _own_block(columns)})
-    cells = left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
     score = 0 - F.col("cost") if metric == "inner_product" else F.col("cost")
     return (
-        cells.applyInArrow(search, f"query_id long, vec_id long, cost {number}")
+        _deal(queries, candidates, blocks, stripes)
+        .mapInArrow(search, f"query_id long, vec_id long, cost {number}")
         .select("query_id", rank.alias("rank"), "vec_id", score.alias("score"))
         .where(F.col("rank") <= k)
     )
@@ -101,12 +105,28 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+def _deal(queries: DataFrame, candidates: DataFrame, blocks: int, stripes: int) -> DataFrame:
+    """Both sides by ``cell``, one for each block and stripe. In a cell the queries come first."""
 
+    def own(count: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    held = {"block": own(blocks), "stripe": every(stripes), "streamed": F.lit(0)}
+    streamed = {"block": every(blocks), "stripe": own(stripes), "streamed": F.lit(1)}
+    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(blocks * stripes, _TASKS_PER_PARTITION * partitions)
+    cell = F.col("block") * stripes + F.col("stripe")
+    return (
+        queries.withColumns(held)
+        .unionByName(candidates.withColumns(streamed))
+        .select(cell.alias("cell"), "streamed", "vec_id", "embedding")
+        # A cell's work is the product of its sides, so Spark must not merge tasks by their bytes.
+        .repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
+        .sortWithinPartitions("cell", "streamed")
+    )
 
 
 @dataclass(frozen=True)
@@ -135,29 +155,59 @@ class _Vectors:
         return _Vectors(self.ids[rows], self.values[rows], self.squared_norms[rows], levels)
 
 
+def _cells(
+    batches: Iterator[pa.RecordBatch], size: int, rows_at_once: int
+) -> Iterator[tuple[_Vectors, Iterator[_Vectors]]]:
+    """The queries and the stream of candidates of each cell of :func:`_deal` that has both."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["cell"].to_numpy(), batch["streamed"].to_numpy()
+            bounds = run_bounds(*keys, np.arange(len(batch)) // rows_at_once)
+            yield from (batch[start:end] for start, end in pairwise(bounds.tolist()))
+
+    def side(run: pa.RecordBatch) -> tuple[int, int]:
+        return run["cell"][0].as_py(), run["streamed"][0].as_py()
+
+    held_cell, block = None, None
+    for (cell, streamed), own in groupby(runs(), side):
+        if not streamed:
+            held_cell, block = cell, _Vectors.of(pa.Table.from_batches(own), size)
+        elif cell == held_cell:
+            yield block, (_Vectors.of(pa.table(run), size) for run in own)
+
+
 def _search(
-    queries: _Vectors, candidates: _Vectors, k: int, metric: Metric, exclude_same_id: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    queries: _Vectors, candidates: Iterable[_Vectors], k: int, metric: Metric, exclude_same_id: bool
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Query ids, candidate ids and costs of the k cheapest pairs. A cost is a negated product."""
-    nothing = queries.ids[:0], candidates.ids[:0], queries.values[:0, 0]
-    yield nothing
     # A tile never divides the rows of one id.
     cuts = np.unique(np.searchsorted(queries.ids, queries.ids[::_TILE_QUERIES]))
-    for tile in map(queries.__getitem__, map(slice, cuts, [*cuts[1:], None])):
-        best, limits, start = nothing, np.full(len(tile.ids), np.inf), 0
-        while start < len(candidates.ids):
-            # Small first steps find a limit early, for the later ones to prune with.
-            others = candidates[start : start + min(start + k, _TILE_CANDIDATES)]
-            start += len(others.ids)
+    tiles = [queries[start:end] for start, end in pairwise([*cuts, None])]
+    best = [(queries.ids[:0], queries.ids[:0], queries.values[:0, 0])] * len(tiles)
+    tile_limits = [np.full(len(tile.ids), np.inf) for tile in tiles]
+    for others in _steps(candidates, k):
+        for at, (tile, limits) in enumerate(zip(tiles, tile_limits, strict=True)):
             row, column = _survivors(tile, others, limits, metric, exclude_same_id)
             costs = _exact_costs(tile, others, row, column, metric)
             near = costs <= limits[row]
             new = tile.ids[row[near]], others.ids[column[near]], costs[near]
-            best, ranks = _cheapest(*map(np.concatenate, zip(best, new, strict=True)), k)
-            full_ids, _, last_costs = (part[ranks == k - 1] for part in best)
+            best[at], ranks = _cheapest(*map(np.concatenate, zip(best[at], new, strict=True)), k)
+            full_ids, _, last_costs = (part[ranks == k - 1] for part in best[at])
             is_full = np.isin(tile.ids, full_ids)
             limits[is_full] = last_costs[np.searchsorted(full_ids, tile.ids[is_full])]
-        yield best
+    return best
+
+
+def _steps(candidates: Iterable[_Vectors], k: int) -> Iterator[_Vectors]:
+    """The candidates in tiles. Small first ones find a limit early, for the rest to prune with."""
+    step = k
+    for vectors in candidates:
+        start = 0
+        while start < len(vectors.ids):
+            step = min(step, _TILE_CANDIDATES)
+            yield vectors[start : start + step]
+            start, step = start + step, 2 * step
 
 
 def _survivors(

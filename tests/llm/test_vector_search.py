@@ -6,7 +6,7 @@ import pytest
 
 from kerbstone.llm import vector_search
 from kerbstone.llm.vector_search import segment_statistics, top_k
-from tests.comparison import rows_of
+from tests.comparison import largest_share, rows_of
 from tests.llm.corpora import table, with_columns_named
 
 
@@ -39,6 +39,22 @@ def test_matches_all_pairs(spark, metric, element, block_components):
     assert rows_of(found) == list(all_pairs(matrix, range(0, 3000, 7), 5, metric))
 
 
+def test_a_task_may_get_many_cells_in_batches_that_cut_across_them(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    matrix = np.random.default_rng(4).integers(-2, 3, (120, 4))
+    rows = vectors(spark, [*enumerate(matrix.tolist())] * 2)
+    found = top_k(rows.where("vec_id % 9 = 0"), rows, 4, block_components=8)
+    assert rows_of(found) == list(all_pairs(matrix, range(0, 120, 9), 4, "inner_product"))
+
+
+def test_equal_vectors_are_dealt_evenly_and_once_per_block(spark):
+    rows = vectors(spark, [(vec_id, [1, 2]) for vec_id in range(4000)])
+    dealt = vector_search._deal(rows.where("vec_id < 80"), rows, blocks=2, stripes=4)
+    assert rows_of(dealt.groupBy("streamed").count()) == [(0, 4 * 80), (1, 2 * 4000)]
+    assert largest_share(dealt) < 0.15
+
+
 def test_bounds_never_exceed_the_distance_and_tighten_with_resolution():
     a, b = np.random.default_rng(2).normal(size=(2, 500, 30))
     bounds = [
@@ -60,7 +76,8 @@ def test_most_pairs_are_never_measured(monkeypatch):
     walks = np.random.default_rng(3).normal(size=(10_000, 64)).cumsum(axis=1)
     rows = pa.table({"vec_id": range(len(walks)), "embedding": walks.tolist()})
     block = vector_search._Vectors.of(rows, 64)
-    list(vector_search._search(block[:100], block, 5, "squared_distance", True))
+    stripe = (block[start : start + 500] for start in range(0, len(walks), 500))
+    vector_search._search(block[:100], stripe, 5, "squared_distance", True)
     assert sum(measured) < 0.02 * 100 * len(walks)
 
 
