@@ -79,8 +79,13 @@ def cost_rollup(cost_lines: DataFrame) -> DataFrame:
 
 
 def spend_rollup(cost_lines: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Total, maintenance, reactive and planned spend, credited to the asset on the cost line."""
-    lines = with_reactive_order(cost_lines, work_orders, "left")
+    """Total, maintenance, reactive and planned spend, credited to the asset on the cost line.
+
+    Lines with a null link share one key and match no order, so they go around the join.
+    """
+    has_link = F.col("linked_work_order_id").isNotNull()
+    linked = with_reactive_order(cost_lines.where(has_link), work_orders, "left")
+    lines = linked.unionByName(cost_lines.where(~has_link), allowMissingColumns=True)
     return lines.groupBy("asset_id").agg(*_spend_totals())
 
 

@@ -80,3 +80,10 @@ def test_the_as_of_join_is_one_window_and_no_join(plan_of):
 def test_totals_are_summed_per_asset_before_the_join(plan_of, name):
     _, below_join = plan_of(name).split("Join", 1)
     assert re.search(r"HashAggregate\(keys=\[asset_id.*partial_", below_join)
+
+
+def test_lines_with_a_null_link_go_around_the_join(plan_of):
+    joined, around = plan_of("spend_rollup").split("work_orders.parquet")
+    assert "IsNotNull(linked_work_order_id)" in joined
+    assert "IsNull(linked_work_order_id)" in around
+    assert "Exchange" not in around
