@@ -22,6 +22,9 @@ class OrderCostMatch(StreamJob):
     Such pairs are appended to ``matches``. A line that comes before its order stays in ``waiting``
     until the order arrives, which it does only once; the line then leaves, matched or not. Lines
     with a blank link would wait for ever, so they are held apart in ``unlinked``.
+
+    Waiting lines are bucketed by their order, so a batch reads only the buckets of the orders that
+    it names, and writes only the lines of those orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 90):
@@ -31,7 +34,7 @@ class OrderCostMatch(StreamJob):
         self.matches = AppendTable(spark, child(folder, "matches"))
         self.unlinked = AppendTable(spark, child(folder, "unlinked"))
         self.waiting = KeyedTable(
-            spark, child(folder, "waiting"), "cost_id", removed=F.col("settled")
+            spark, child(folder, "waiting"), "work_order_id", unique=False, removed=F.col("settled")
         )
 
     @staticmethod
@@ -54,7 +57,7 @@ class OrderCostMatch(StreamJob):
         settled, unlinked = F.col("work_date").isNotNull(), is_blank(F.col("work_order_id"))
         with intermediates(self.spark):
             new = join_parent(lines, self.orders.matching(lines), "work_order_id", row_id="cost_id")
-            earlier = [pairs.withColumn("waited", F.lit(True)) for pairs in self._settle(orders)]
+            earlier = [held.withColumn("waited", F.lit(True)) for held in self._held(batch, orders)]
             pairs = materialised(union_all([new.withColumn("waited", F.lit(False)), *earlier]))
             in_time = pairs.where(_lag().between(0, self.max_lag_days))
             self.matches.append(in_time.drop("waited"), tag)
@@ -62,14 +65,16 @@ class OrderCostMatch(StreamJob):
             comes_or_goes = pairs.where(~unlinked & (F.col("waited") | ~settled))
             self.waiting.upsert(comes_or_goes.select(*_LINE, settled.alias("settled")), tag)
 
-    def _settle(self, orders: DataFrame) -> list[DataFrame]:
-        """The lines of earlier batches that these orders settle, each with its order."""
-        if not self.waiting.version or orders.isEmpty():
+    def _held(self, batch: DataFrame, orders: DataFrame) -> list[DataFrame]:
+        """The earlier lines of the orders that a batch names, each with its order if it came."""
+        if not self.waiting.version:
             return []
-        held = [self.waiting.read().select(*_LINE)]
+        waiting = materialised(self.waiting.matching(batch).select(*_LINE))
+        held = [join_parent(waiting, orders, "work_order_id", "cost_id")]
         if not orders.where(is_blank(F.col("work_order_id"))).isEmpty():
-            held.append(self.unlinked.read())
-        return [join_parent(lines, orders, "work_order_id", "cost_id", "inner") for lines in held]
+            unlinked = self.unlinked.read()
+            held.append(join_parent(unlinked, orders, "work_order_id", "cost_id", "inner"))
+        return held
 
     def result(self) -> DataFrame:
         return self.matches.read().select(

@@ -10,10 +10,12 @@ from kerbstone import DataFolder
 from kerbstone.errors import UnsafeOutputError
 from kerbstone.plans.catalog import all_queries
 from kerbstone.schemas import COST_LINES, INSPECTIONS, WORK_ORDERS
+from kerbstone.sources.buckets import Buckets
 from kerbstone.streaming.cost_ingest import CostIngest
 from kerbstone.streaming.latest_condition import LatestCondition
 from kerbstone.streaming.order_cost_match import OrderCostMatch
 from kerbstone.streaming.repeat_failures import RepeatFailures
+from kerbstone.toolkit.workspace import materialised
 from tests.awkward import awkward_tables
 from tests.builders import SCHEMAS, add_file, feed, frame, table, write_data_folder
 from tests.comparison import assert_matches_sql, rows_of, sql_statements
@@ -90,6 +92,29 @@ def test_a_line_waits_only_until_its_order_arrives(spark, tmp_path):
     assert deliver("lines", lines=early) == [["day 90", "day 91", "stray"], ["blank"], []]
     assert deliver("order", orders=["W1"]) == [["stray"], ["blank"], ["day 90"]]
     assert deliver("odd", orders=[" "])[-1] == ["blank", "day 90"]
+    assert deliver("more", lines=[("second", "W2", "2025-01-02")])[0] == ["second", "stray"]
+    waiting, _, matches = deliver("last", orders=["W2"], lines=[("third", "W2", "2025-01-03")])
+    assert (waiting, matches) == ([], ["blank", "day 90", "second", "stray", "third"])
+
+
+def test_an_order_reads_only_its_own_bucket_of_the_waiting_lines(spark, tmp_path, monkeypatch):
+    job, count = OrderCostMatch(spark, str(tmp_path)), 30_000
+    no_orders, no_lines = table(spark, WORK_ORDERS, []), table(spark, COST_LINES, [])
+    lines = spark.range(count).selectExpr(
+        "sha2(string(id), 256) AS cost_id",
+        "string(id div 2) AS linked_work_order_id",
+        "DATE '2025-01-02' AS cost_date",
+    )
+    lines = materialised(lines.unionByName(no_lines, allowMissingColumns=True))
+    job.apply(job.interleave(no_orders, lines), "lines")
+
+    opened, holding = [], Buckets.holding
+    monkeypatch.setattr(Buckets, "holding", lambda *on: opened.append(holding(*on)) or opened[-1])
+    order = table(spark, WORK_ORDERS, [{"work_order_id": "7", "work_date": "2025-01-01"}])
+    job.apply(job.interleave(order, no_lines), "order")
+    (lines_read,) = [rows.count() for rows in opened if "cost_id" in rows.columns]
+    assert lines_read < 0.6 * count
+    assert (job.matches.read().count(), job.waiting.read().count()) == (2, count - 2)
 
 
 def test_a_late_order_fuses_two_episodes(spark, tmp_path):
