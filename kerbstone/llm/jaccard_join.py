@@ -75,8 +75,14 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, ngram_words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
-    """The rows with the smallest id of each of the :func:`near_duplicate_groups`, unchanged."""
+    """The rows with the smallest id of each of the :func:`near_duplicate_groups`, unchanged.
+
+    Of rows that are equal in id and text only one stays, and the same one in every run.
+    """
     groups = near_duplicate_groups(docs, ngram_words, percent)
+    # There is a group row per id, so unique ids are spared a second shuffle of their texts.
+    if docs.count() > groups.count():
+        docs = _without_repeats(docs)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     # These ids grow with the corpus, so they are never broadcast.
     return docs.join(surplus.hint("merge"), docs["doc_id"] == surplus["doc_id"], "anti")
@@ -249,6 +255,12 @@ class _Join:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", F.md5("text").alias("digest"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.to_json("row")))
+    return rows.groupBy("doc_id", "digest").agg(first.alias("row")).select("row.*")
+
+
 def _one_set_per_id(docs: DataFrame, words: int, part_ngrams: int) -> tuple[DataFrame, DataFrame]:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = describe_sets(docs, words, part_ngrams)

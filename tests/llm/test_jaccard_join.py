@@ -127,11 +127,12 @@ def test_a_very_common_ngram_is_spread_and_ordered_last(spark):
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "x y"), (-7, "x y"), (-7, "x y"), (2**62, "X Y"), (3, "p"), (3, "q"), (4, "q")]
-    docs = with_columns_named(documents_with_ids(spark, rows), "size part component_id")
+    docs = with_columns_named(documents_with_ids(spark, rows), "size part component_id row digest")
     expected = [(None, 1, None), (-7, 1, -7), (3, 1, 3), (4, 1, 3), (2**62, 1, -7)]
     assert rows_of(near_duplicate_groups(docs)) == expected
     kept = drop_near_duplicates(docs)
-    assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id IN (-7, 3)"))
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id IN (-7, 3)").distinct())
 
 
 def test_an_empty_table(spark):
