@@ -112,6 +112,7 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
+    """Each such place once, so that a row with many repeats brings no more than its own lines."""
     repeated = (
         windows.groupBy("window")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("occurrences"))
@@ -121,6 +122,7 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
         join_parent(windows, materialised(repeated), "window", row_id="place", how="inner")
         .where(F.col("place") != F.col("first_place"))
         .select("place.*")
+        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kerbstone.llm import line_dedup
 from kerbstone.llm.line_dedup import dedup_lines
 from kerbstone.toolkit.skew import HOT_KEY_ROWS_SETTING
 from tests.comparison import rows_of
@@ -54,5 +55,12 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert set(rows_of(result, *names.split()[:-1])) == {("mine",) * 5}
 
 
+def test_the_repeats_of_a_row_are_reduced_before_its_ranges_are_merged(spark):
+    docs = documents_with_ids(spark, [(0, "a\nb\nc\nd")] + [(1, "a\nb\nc\nd\ne")] * 500)
+    windows = line_dedup._windows(docs.withColumnRenamed("doc_id", "document"), 3)
+    assert rows_of(line_dedup._later_occurrences(windows)) == [(1, 0, 3), (1, 1, 4)]
+    assert rows_of(dedup_lines(docs).where("doc_id = 1"), "text") == [("e",)] * 500
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
