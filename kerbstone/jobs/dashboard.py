@@ -1,6 +1,7 @@
 """Publishing the dashboard's six CSV reports."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kerbstone.functions.exact import MONEY_TOTAL, total
 from kerbstone.operators import deterioration, kpis, renewal, spend
 from kerbstone.operators.audits import require_unique_keys
 from kerbstone.operators.base import asset_tallies, costed_assets, register_contenders
+from kerbstone.operators.rollups import with_order_totals
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
 from kerbstone.schemas import TEXT
@@ -73,6 +75,14 @@ def export_reports(
         return write_reports(dashboard_reports(portfolio, summarised, ranked, policy), output_dir)
 
 
+def with_costed_orders(portfolio: Portfolio) -> Portfolio:
+    """A portfolio for the asset base and the six reports, whose orders are costed once for all."""
+    orders = with_order_totals(portfolio.work_orders, portfolio.cost_lines).select(
+        "asset_id", "work_date", "planned_unplanned", "line_count", "actual_cost_aud"
+    )
+    return replace(portfolio, work_orders=materialised(orders, compact=True))
+
+
 def dashboard_reports(
     portfolio: Portfolio, summarised: DataFrame, ranked: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:

@@ -23,7 +23,12 @@ from kerbstone.operators.condition import (
 from kerbstone.operators.rollups import cost_rollup, maintenance_rollup, reactive_history
 from kerbstone.policy import DEFAULT_POLICY, Policy
 from kerbstone.portfolio import Portfolio
-from kerbstone.toolkit.skew import find_crowded_keys, join_children, salted_join
+from kerbstone.toolkit.skew import (
+    find_crowded_keys,
+    join_children,
+    salted_join,
+    without_hot_orphans,
+)
 
 REGISTER_LENGTH = 25
 
@@ -57,9 +62,10 @@ def with_tallies(
 def with_latest_and_sites(assets: DataFrame, portfolio: Portfolio, ties: str = "all") -> DataFrame:
     """Repeat each asset once per combination of its latest inspections and its sites."""
     crowded, most_sites = find_crowded_keys(portfolio.locations, "asset_id", "location_id")
+    sites, crowded = without_hot_orphans(portfolio.locations, crowded, portfolio.assets)
     latest, hot = latest_with_hot_keys(portfolio.inspections, ties, partners=most_sites)
     inspected = salted_join(assets, latest, ["asset_id"], "left", right_hot=hot)
-    return salted_join(inspected, portfolio.locations, ["asset_id"], "left", hot, crowded)
+    return salted_join(inspected, sites, ["asset_id"], "left", hot, crowded)
 
 
 def asset_lifecycle(assets: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.cleaning import clean, lacks_key
 from kerbstone.schemas import Register
 from kerbstone.toolkit.frames import last_per_key
+from kerbstone.toolkit.workspace import materialised
 
 RECORD_VERSION = ("exported_at", "record_id")
 CHANGES = ("inserted", "updated", "unchanged")
@@ -63,12 +64,13 @@ def without_version(table: DataFrame, register: Register) -> DataFrame:
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame, register: Register) -> DataFrame:
-    """The winners that no ``stored`` record equals or beats. A row from no feed beats none."""
+    """The winners that no ``stored`` record equals or beats. A row from no feed beats none.
+
+    Only keys and versions are compared. The beaten keys are written out, so that Spark knows when
+    they are few enough to broadcast, and the winners' other columns are then not shuffled.
+    """
     version = F.struct(*RECORD_VERSION)
     from_feeds = stored.where(F.col("record_id").isNotNull())
     applied = from_feeds.select(register.key, version.alias("_was"))
-    return (
-        winners.join(applied, register.key, "left")
-        .where(F.col("_was").isNull() | (F.col("_was") < version))
-        .drop("_was")
-    )
+    beaten = winners.join(applied, register.key).where(F.col("_was") >= version)
+    return winners.join(materialised(beaten.select(register.key)), register.key, "anti")

@@ -32,7 +32,12 @@ def order_totals(cost_lines: DataFrame) -> DataFrame:
 
 
 def with_order_totals(work_orders: DataFrame, cost_lines: DataFrame) -> DataFrame:
-    """Every order once, with its :func:`order_totals`. Summing first keeps the join one-to-one."""
+    """Every order once, with its :func:`order_totals`. Summing first keeps the join one-to-one.
+
+    Orders that already carry their totals keep them, so that several reports can share one join.
+    """
+    if {"line_count", "actual_cost_aud"} <= set(work_orders.columns):
+        return work_orders
     return work_orders.join(order_totals(cost_lines), "work_order_id", "left")
 
 

@@ -4,7 +4,6 @@ Spark takes the layout from its catalog. A folder is entered there, as an extern
 the moment in which it is written or opened; dropping such an entry leaves the files alone.
 """
 
-import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +18,6 @@ from kerbstone.toolkit.skew import find_hot_keys
 from kerbstone.toolkit.workspace import materialised
 
 _SMALLEST_BUCKET_BYTES = 2**18
-_USUAL_BUCKET_BYTES = 2**27
 
 
 @dataclass(frozen=True)
@@ -31,10 +29,11 @@ class Buckets:
 
     @classmethod
     def fitting(cls, rows: DataFrame, key: str) -> "Buckets":
-        """Enough buckets to busy every core and keep each small; one per partition at most."""
-        spark, size = rows.sparkSession, input_bytes(rows)
-        busy = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUCKET_BYTES)
-        wanted = max(busy, math.ceil(size / _USUAL_BUCKET_BYTES), 1)
+        """One bucket per shuffle partition, or fewer if they would be tiny.
+
+        With fewer buckets than the other side has partitions, a join shuffles the table after all.
+        """
+        spark, wanted = rows.sparkSession, max(input_bytes(rows) // _SMALLEST_BUCKET_BYTES, 1)
         return cls(key, min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     @property

@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from kerbstone.errors import MissingInputError
 from kerbstone.sources.buckets import Buckets
 from kerbstone.toolkit import files
-from kerbstone.toolkit.workspace import intermediates, materialised
+from kerbstone.toolkit.workspace import compact_writer, intermediates, materialised
 
 _SNAPSHOT, _DELTA, _BUNDLE = "snapshot", "delta", "bundle"
 _UPDATES = "[0-9]*-*-*"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _MAX_DELTAS = 100
 _MAX_DELTA_SHARE = 0.1
 
@@ -78,7 +79,7 @@ class _CommittedFolders(ABC):
         form = f"{kind}_{buckets.count}" if buckets else kind
         name = f"{self.version + 1:010d}-{form}.{uuid.uuid4().hex[:12]}-{tag}"
         path = files.child(self.path, name)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = compact_writer(rows).option(_MARK_SUCCESS, True)
         if buckets:
             # Without rows, a bucketed write leaves no file to take the schema from.
             files.write_text(self.spark, self._schema_file(self.version + 1), rows.schema.json())
@@ -146,7 +147,14 @@ class KeyedTable(_CommittedFolders):
         self.key, self._unique = key, unique
         self._is_present = F.lit(True) if removed is None else ~removed
 
-    def replace(self, rows: DataFrame, tag: str = "load") -> None:
+    def replace(self, rows: DataFrame, tag: str = "load", bucketed: bool = True) -> None:
+        """Store a new snapshot.
+
+        Rows that may well be replaced whole again need not be ``bucketed``. They are then written
+        as they lie, and shuffled into buckets only if an upsert comes.
+        """
+        if not bucketed:
+            return self._commit(rows.where(self._is_present), _SNAPSHOT, tag)
         buckets = Buckets.fitting(rows, self.key)
         with intermediates(self.spark):
             self._commit(self._for_writing(rows, buckets), _SNAPSHOT, tag, buckets)
@@ -154,11 +162,9 @@ class KeyedTable(_CommittedFolders):
     def upsert(self, rows: DataFrame, tag: str = "upsert") -> None:
         if not self.version:
             return self.replace(rows, tag)
-        snapshot, *deltas = [files.size_in_bytes(self.spark, live.path) for live in self._live()]
         with intermediates(self.spark):
-            rows = materialised(rows)
-            is_small = sum(deltas) + files.input_bytes(rows) <= snapshot * _MAX_DELTA_SHARE
-            if is_small and len(deltas) < _MAX_DELTAS:
+            rows = materialised(rows, compact=True)
+            if not self._lacks_buckets() and self._fits_a_delta(rows):
                 self._commit(rows, _DELTA, tag)
             else:
                 self._fold(rows, tag)
@@ -201,6 +207,23 @@ class KeyedTable(_CommittedFolders):
             snapshot = buckets.read(self.spark, live[0].path, snapshot.schema)
         return snapshot, buckets, live[1:]
 
+    def _fits_a_delta(self, rows: DataFrame) -> bool:
+        """Whether the deltas stay few and small with these rows."""
+        snapshot, *deltas = self._live()
+        if len(deltas) >= _MAX_DELTAS:
+            return False
+        stored, *added = [files.size_in_bytes(self.spark, live.path) for live in self._live()]
+        if sum(added) + files.input_bytes(rows) <= stored * _MAX_DELTA_SHARE:
+            return True
+        # A sorted snapshot compresses far better than a few rows do, so bytes overstate them.
+        changed = rows.count() + (self._scan(*deltas).count() if deltas else 0)
+        return changed <= self._scan(snapshot).count() * _MAX_DELTA_SHARE
+
+    def _lacks_buckets(self) -> bool:
+        """Whether the snapshot was stored without buckets, and is large enough to need them."""
+        snapshot = self._live()[0]
+        return not snapshot.buckets and Buckets(self.key, 1).outgrown_by(self._scan(snapshot))
+
     def _overlaid(self, snapshot: DataFrame, buckets: Buckets, deltas: list[_Commit]) -> DataFrame:
         if not deltas:
             return snapshot

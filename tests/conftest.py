@@ -12,6 +12,7 @@ from kerbstone import build_session
 from kerbstone.toolkit.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_data_folder
+from tests.comparison import physical_plan
 
 # Plans small tables like huge ones: nothing is broadcast, and a few rows make a key hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
@@ -80,6 +81,23 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
         configure(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Collects the physical plan of every table and text file that a test writes."""
+    plans = []
+
+    def noting(write: Callable[..., None]) -> Callable[..., None]:
+        def note_and_write(writer: DataFrameWriter, *arguments: str, **options: str) -> None:
+            plans.append(physical_plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for method in ("parquet", "saveAsTable", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
     """Make the next Parquet write to a matching path die, leaving files but no success marker."""

@@ -14,6 +14,7 @@ from kerbstone.operators.base import asset_base
 from kerbstone.operators.history import register_history
 from kerbstone.plans import feed_loading, feed_loading_sql
 from kerbstone.schemas import ASSETS, COST_LINES, INSPECTIONS, LOCATIONS, REGISTERS, WORK_ORDERS
+from kerbstone.toolkit.workspace import materialised
 from tests.builders import feed, portfolio, table
 from tests.comparison import assert_matches_sql, physical_plan, rows_of
 
@@ -130,6 +131,36 @@ def test_only_the_assets_that_gain_or_lose_a_row_are_rebuilt(spark, tmp_path):
     assert rows_of(later.base.read().select("age_years").distinct()) == [(None,), (11,)]
 
 
+def test_a_refresh_costs_orders_once_and_stores_the_base_as_it_is_joined(
+    spark, tmp_path, written_plans
+):
+    order = {"work_order_id": "W", "asset_id": "A", "planned_unplanned": "Unplanned"}
+    line = {"cost_id": "C", "asset_id": "A", "linked_work_order_id": "W", "amount_aud": "5"}
+    store = PortfolioStore(spark, str(tmp_path))
+    store.seed(portfolio(spark, assets=[{"asset_id": "A"}], work_orders=[order], cost_lines=[line]))
+    written_plans.clear()
+    correction = feed(spark, COST_LINES, [line | {"amount_aud": "7"}])
+    store.refresh({COST_LINES: correction}, str(tmp_path / "reports"))
+
+    assert rows_of(store.base.read(), "asset_id", "reactive_cost_aud") == [("A", 7)]
+    assert sum("keys=[linked_work_order_id" in plan for plan in written_plans) == 1
+    (base_plan,) = [plan for plan in written_plans if "owner_department" in plan]
+    assert "Exchange" not in base_plan[: base_plan.index("Join")]
+
+
+def test_winners_are_not_shuffled_to_compare_their_versions(spark, configure):
+    def winners(records):
+        return materialised(merging.winning_records(feed(spark, ASSETS, records), ASSETS))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", 5000)
+    stored = winners({"asset_id": f"A{number}"} for number in range(20_000))
+    versions = {"A1": 0, "A2": 2, "A3": 4, "new": 0}
+    arrived = winners({"asset_id": key, "record_id": number} for key, number in versions.items())
+    newer = merging.newer_than_stored(arrived, stored, ASSETS)
+    assert "Exchange hashpartitioning" not in physical_plan(newer)
+    assert rows_of(newer, "asset_id") == [("A3",), ("new",)]
+
+
 def test_a_merge_scans_and_joins_the_register_once(spark, small_dir, as_if_large):
     data = DataFolder(spark, small_dir)
     winners = merging.winning_records(data.feed(COST_LINES), COST_LINES)

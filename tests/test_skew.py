@@ -11,8 +11,8 @@ from kerbstone.schemas import INSPECTIONS
 from kerbstone.toolkit import skew
 from kerbstone.toolkit.workspace import materialised
 from tests.awkward import crowded_asset
-from tests.builders import table, write_data_folder
-from tests.comparison import largest_share, rows_of
+from tests.builders import portfolio, table, write_data_folder
+from tests.comparison import largest_share, physical_plan, rows_of
 
 ROWS = 60_000
 
@@ -111,3 +111,14 @@ def test_many_sites_and_many_ties_are_paired_in_many_tasks(spark, configure, tmp
     for pairs in (asset_base(tables), rated):
         assert pairs.count() == 2000**2
         assert largest_share(pairs) < 0.2
+
+
+def test_many_sites_without_an_asset_do_not_salt_the_base(spark, as_if_large):
+    sites = [{"asset_id": "A", "suburb": "Ashby"}, *[{"asset_id": "", "suburb": "Blank"}] * 9]
+    base = asset_base(portfolio(spark, assets=[{"asset_id": "A"}], locations=sites))
+    assert "_right_slice" not in physical_plan(base)
+    assert rows_of(base, "asset_id", "suburb") == [("A", "Ashby")]
+
+    base = asset_base(portfolio(spark, assets=[{"asset_id": ""}], locations=sites))
+    assert "_right_slice" in physical_plan(base)
+    assert rows_of(base, "asset_id", "suburb") == [("", "Blank")] * 9

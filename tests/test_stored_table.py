@@ -114,6 +114,28 @@ def test_the_snapshot_is_never_shuffled(spark, large_table, monkeypatch):
     assert not [entry for entry in spark.catalog.listTables() if "buckets" in entry.name]
 
 
+def test_a_stored_table_meets_an_aggregate_without_a_shuffle(
+    spark, tmp_path, configure, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("kerbstone.sources.buckets._SMALLEST_BUCKET_BYTES", 1)
+    configure("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 1)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(rows(spark, 1, 100, "old"))
+    counts = materialised(rows(spark, 1, 50, "new")).groupBy("id").count()
+    joined = table.read().join(counts, "id")
+    assert (physical_plan(joined).count("Exchange"), joined.count()) == (1, 50)
+
+
+def test_a_snapshot_without_buckets_gets_them_with_its_first_upsert(spark, tmp_path, as_if_large):
+    KeyedTable(spark, str(tmp_path), "id").replace(rows(spark, 1, 80_000, "old"), bucketed=False)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.upsert(rows(spark, 1, 2, "first"))
+    table.upsert(rows(spark, 2, 3, "second"))
+    assert kinds(tmp_path) == ["snapshot", "snapshot", "delta"]
+    assert "Bucketed: true" in physical_plan(table.read())
+    assert label_counts(table.read()) == {"old": 79_997, "first": 1, "second": 2}
+
+
 def test_a_few_keys_are_looked_up_in_their_own_buckets(spark, large_table):
     found = large_table.matching(spark.range(2, 5))
     assert rows_of(found, "id", "label") == [(2, "new"), (4, "old")]
