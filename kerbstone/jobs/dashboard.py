@@ -60,17 +60,19 @@ def publish_dashboard(
         with intermediates(spark):
             incoming = read_csv_portfolio(spark, input_dir)
             used = Portfolio.load(lambda register: incoming[register].drop(*_UNREPORTED_COLUMNS))
-            portfolio = write_portfolio(used, scratch, check=require_unique_keys)
+            portfolio = write_portfolio(used, scratch, check=require_unique_keys, compact=True)
         return manifest(export_reports(portfolio, output_dir, policy))
 
 
 def export_reports(
     portfolio: Portfolio, output_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """:func:`write_reports` for a portfolio, whose spend per asset is summed only once."""
+    """:func:`write_reports` for a portfolio, whose spend per order and asset is summed once."""
     with intermediates(portfolio.assets.sparkSession):
-        costed = materialised(costed_assets(portfolio, policy))
-        summarised = materialised(asset_tallies(portfolio, policy, costed).drop("asset_name"))
+        portfolio = with_costed_orders(portfolio)
+        costed = materialised(costed_assets(portfolio, policy), compact=True)
+        tallies = asset_tallies(portfolio, policy, costed).drop("asset_name")
+        summarised = materialised(tallies, compact=True)
         ranked = register_contenders(portfolio, policy, costed)
         return write_reports(dashboard_reports(portfolio, summarised, ranked, policy), output_dir)
 

@@ -13,7 +13,7 @@ from kerbstone import DataFolder
 from kerbstone.errors import MissingColumnError, MissingInputError, UnsafeOutputError
 from kerbstone.jobs.exchange import export_registers
 from kerbstone.schemas import ASSETS, LOCATIONS
-from kerbstone.sources import csv_files
+from kerbstone.sources import csv_files, csv_records
 from kerbstone.sources.data_folder import write_table
 from tests.builders import table
 from tests.comparison import in_order, largest_share, physical_plan, rows_of
@@ -95,6 +95,30 @@ def test_one_plain_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path,
     assert assets.where("asset_name = 'a, b'").count() == 40_000
 
 
+@pytest.mark.parametrize("too_many_breaks", [False, True])
+def test_only_the_lines_around_rare_breaks_are_shuffled(
+    spark, tmp_path, configure, monkeypatch, too_many_breaks
+):
+    shuffled, join_lines = [], csv_records._multiline_records
+
+    def counting(lines):
+        shuffled.append(lines.count())
+        return join_lines(lines)
+
+    monkeypatch.setattr(csv_records, "_multiline_records", counting)
+    if too_many_breaks:
+        monkeypatch.setattr(csv_records, "_MAX_BROADCAST_BLOCKS", 1)
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    notes = {100: "two\nlines", 800: "long\n" * 150, 1999: 'a\n\n"b"\nc'}
+    expected = [(str(number), notes.get(number, "a, b")) for number in range(2000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([ASSETS.columns, *expected])
+
+    assets = csv_files.read_csv_table(spark, str(tmp_path / "a.csv"), ASSETS)
+    assert rows_of(assets, "asset_id", "asset_name") == in_order(expected)
+    assert (sum(shuffled) > 200) == too_many_breaks
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     backwards = ",".join(["Status", *reversed(ASSETS.columns), "note"])
     north = f"{HEADER}\nA,,,2020-02-03 10:00,3.9,1.005,,,Active"

@@ -87,6 +87,11 @@ def test_the_named_files_hold_every_field_of_their_reports(spark, request, folde
     assert_rows(export_dashboard_files(spark, data_dir), expected)
 
 
+def test_the_reports_share_one_costing_of_the_orders(spark, awkward_dir, tmp_path, written_plans):
+    dashboard.export_reports(DataFolder(spark, awkward_dir).portfolio, str(tmp_path))
+    assert sum("keys=[linked_work_order_id" in plan for plan in written_plans) == 1
+
+
 @pytest.mark.parametrize("job", [dashboard.publish_dashboard, exchange.import_sql_tables])
 def test_bad_input_stops_a_job_before_it_writes(spark, tmp_path, tables, job):
     output = tmp_path / "out"
