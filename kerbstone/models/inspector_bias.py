@@ -5,19 +5,25 @@ given biases, levels and slopes have closed forms. Putting those in leaves one e
 inspector, ``(D - W'W) b = r``, where ``D`` is diagonal and the sparse ``W`` has a row per asset and
 per class. Conjugate gradients solve it. All vectors stay in tables, since the number of
 inspectors grows with the portfolio, and only a few sums per step reach the application.
+
+``W`` is about as large as the inspections. It is stored once, in buckets of whole rows, and each
+step brings the far shorter vector to it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbstone.functions.parsing import ascii_upper
 from kerbstone.operators.condition import plausible
 from kerbstone.policy import DEFAULT_POLICY, Policy
+from kerbstone.sources.buckets import Buckets
+from kerbstone.toolkit.files import child
 from kerbstone.toolkit.skew import join_parent
-from kerbstone.toolkit.workspace import intermediates, materialised
+from kerbstone.toolkit.workspace import compact_writer, intermediates, materialised, scratch_folder
 
 # Each inspector is treated as having made this many further inspections without any bias.
 _RIDGE = 10
+_MAX_BROADCAST_INSPECTORS = 1_000_000
 
 
 def fit_inspector_bias(
@@ -31,12 +37,13 @@ def fit_inspector_bias(
     Names are compared without outer spaces and ASCII case. Each bias is within ``tolerance`` of the
     joint least squares fit.
     """
-    with intermediates(inspections.sparkSession) as keep:
+    spark = inspections.sparkSession
+    with intermediates(spark) as keep, scratch_folder(spark, "inspectors") as scratch:
         cells = materialised(_cells(plausible(inspections, policy), assets, policy))
-        loadings = materialised(_loadings(cells))
-        from_groups = loadings.groupBy("inspector").agg(
-            F.sum(F.col("weight") * F.col("fitted")).alias("explained"),
-            F.sum(F.col("weight") ** 2).alias("absorbed"),
+        loadings = _stored_loadings(cells, child(scratch, "loadings"))
+        from_groups = _through_groups(loadings, loadings, F.col("response")).agg(
+            F.sum(F.col("amount") * F.col("level")).alias("explained"),
+            F.sum(F.col("amount") ** 2 / F.col("group_size")).alias("absorbed"),
         )
         diagonal = F.col("inspection_count") + _RIDGE
         equations = (
@@ -53,7 +60,7 @@ def fit_inspector_bias(
             )
         )
         # No eigenvalue lies below the ridge, so this residual bounds the error by the tolerance.
-        solved = _solve(equations, loadings, tolerance * _RIDGE)
+        solved = _solve(materialised(equations), loadings, tolerance * _RIDGE)
         return keep(solved.select("inspector", "inspection_count", "mean_score", "bias"))
 
 
@@ -87,31 +94,43 @@ def _cells(inspections: DataFrame, assets: DataFrame, policy: Policy) -> DataFra
     )
 
 
-def _loadings(cells: DataFrame) -> DataFrame:
-    """The ``weight`` of each inspector in each ``group``, and what is ``fitted`` to its scores."""
+def _stored_loadings(cells: DataFrame, path: str) -> DataFrame:
+    """Sums per inspector and ``group_id``, an asset or a class, written in buckets by group.
 
-    def rows(table: DataFrame, kind: str, amount: str, size: str, response: str) -> DataFrame:
-        group = F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")).alias("group")
-        sums = [F.sum(name).cast("double") for name in (amount, size, response)]
-        names = ("group", "inspector", "amount", "size", "response")
-        return table.groupBy(group, "inspector").agg(*sums).toDF(*names)
+    An entry of ``W`` is the ``amount`` over the root of its group's whole ``size``.
+    """
+    keys, measures = ["group_id", "inspector"], ["amount", "size", "response"]
 
-    parts = materialised(
-        rows(cells, "asset_id", "count", "count", "scores").union(
-            rows(cells, "asset_type", "days", "spread", "trend")
-        )
-    )
-    groups = (
-        parts.groupBy("group")
-        .agg(F.sqrt(F.sum("size")).alias("norm"), F.sum("response").alias("total"))
-        .where(F.col("norm") > 0)
-    )
-    return join_parent(parts, groups, "group", row_id="inspector", how="inner").select(
-        "group",
-        "inspector",
-        (F.col("amount") / F.col("norm")).alias("weight"),
-        (F.col("total") / F.col("norm")).alias("fitted"),
+    def rows(kind: str, *columns: str) -> DataFrame:
+        # Only a null name leaves out the colon, so it is a group apart from every text.
+        group = F.concat_ws(":", kind, F.lit(kind))
+        values = [F.col(name).cast("double") for name in columns]
+        return cells.select(group, "inspector", *values).toDF(*keys, *measures)
+
+    def summed(table: DataFrame) -> DataFrame:
+        return table.groupBy(keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+    spark, buckets = cells.sparkSession, Buckets.fitting(cells, "group_id")
+    by_class = summed(rows("asset_type", "days", "spread", "trend"))
+    loadings = summed(buckets.aligned(rows("asset_id", "count", "count", "scores").union(by_class)))
+    buckets.write(spark, compact_writer(loadings), path)
+    return buckets.read(spark, path, loadings.schema)
+
+
+def _through_groups(loadings: DataFrame, terms: DataFrame, term: Column) -> GroupedData:
+    """Each inspector's loadings, with the ``level`` that fits the sum of ``term`` in their group.
+
+    Every task sends on a row for each inspector it meets, so there are no more tasks than cores.
+    """
+    levels = (
+        terms.groupBy("group_id")
+        .agg(F.sum("size").alias("group_size"), F.sum(term).alias("total"))
+        .where(F.col("group_size") > 0)
+        .withColumn("level", F.col("total") / F.col("group_size"))
     )
+    levelled = join_parent(loadings, levels.hint("merge"), "group_id", "inspector", how="inner")
+    cores = loadings.sparkSession.sparkContext.defaultParallelism
+    return levelled.coalesce(cores).groupBy("inspector")
 
 
 def _solve(equations: DataFrame, loadings: DataFrame, largest_residual: float) -> DataFrame:
@@ -124,8 +143,9 @@ def _solve(equations: DataFrame, loadings: DataFrame, largest_residual: float) -
         return F.array([F.sum(term / divisor) for term in terms])
 
     state = equations.withColumns({"bias": F.lit(0.0), "direction": residual / F.col("scale")})
+    are_few = equations.count() <= _MAX_BROADCAST_INSPECTORS
     while True:
-        state = materialised(_with_image(state, loadings))
+        state = materialised(_with_image(state, loadings, are_few))
         curvature, plain, scaled = state.agg(
             F.sum(direction * image), moments(1), moments(F.col("scale"))
         ).first()
@@ -140,15 +160,15 @@ def _solve(equations: DataFrame, loadings: DataFrame, largest_residual: float) -
             return state
 
 
-def _with_image(state: DataFrame, loadings: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, loadings: DataFrame, broadcast: bool) -> DataFrame:
     """Set ``image`` to ``(D - W'W)`` times ``direction``."""
-
-    def through_loadings(vector: DataFrame, source: str, target: str) -> DataFrame:
-        products = join_parent(loadings, vector, source, row_id=target, how="inner")
-        return products.groupBy(target).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-
-    directions = state.select("inspector", F.col("direction").alias("value"))
-    levels = through_loadings(directions, "inspector", "group")
-    back = through_loadings(levels, "group", "inspector")
+    directions = state.select("inspector", "direction")
+    if broadcast:
+        terms = loadings.join(F.broadcast(directions), "inspector")
+    else:
+        terms = join_parent(loadings, directions, "inspector", row_id="group_id", how="inner")
+    back = _through_groups(loadings, terms, F.col("amount") * F.col("direction")).agg(
+        F.sum(F.col("amount") * F.col("level")).alias("value")
+    )
     image = F.col("diagonal") * F.col("direction") - F.col("value")
     return state.join(back, "inspector").withColumn("image", image).drop("value")

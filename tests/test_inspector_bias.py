@@ -1,11 +1,14 @@
 """Inspectors' biases, against one dense least squares fit."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from kerbstone.plans.learned import inspector_bias
-from tests.comparison import run_sql
+from tests.builders import write_data_folder
+from tests.comparison import rows_of, run_sql
 
 SCORES = """
 SELECT asset_id, coalesce('is ' || asset_type, 'none') AS asset_type,
@@ -36,5 +39,38 @@ def test_biases_equal_those_of_the_joint_fit(spark, request, folder):
     assert list(found.bias) == pytest.approx(fit[: len(found)], abs=1e-4)
 
 
+@pytest.fixture
+def paired_dir(tmp_path):
+    """Two inspectors see ten assets on one day, and A scores each a point above B."""
+    assets = [{"asset_id": f"asset {number}"} for number in range(10)]
+    inspections = [
+        asset | {"inspection_date": "2025-01-01", "inspector": name, "condition_score": score}
+        for asset in assets
+        for name, score in (("A", 4), ("B", 3))
+    ]
+    return write_data_folder(tmp_path, {"assets": assets, "inspections": inspections})
+
+
+def test_a_step_shuffles_nothing_by_asset(spark, paired_dir, configure, monkeypatch, written_plans):
+    monkeypatch.setattr("kerbstone.sources.buckets._SMALLEST_BUCKET_BYTES", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = dict(rows_of(inspector_bias(spark, paired_dir), "inspector", "bias"))
+    assert found == pytest.approx({"A": 0.25, "B": -0.25}, abs=1e-4)
+
+    steps = [plan for plan in written_plans if " AS image" in plan]
+    assert steps
+    for plan in steps:
+        # The state, and each task's sums per inspector.
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["inspector"] * 2
+
+
+def test_inspectors_too_many_to_broadcast_get_the_same_biases(
+    spark, paired_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("kerbstone.models.inspector_bias._MAX_BROADCAST_INSPECTORS", 1)
+    found = dict(rows_of(inspector_bias(spark, paired_dir), "inspector", "bias"))
+    assert found == pytest.approx({"A": 0.25, "B": -0.25}, abs=1e-4)
+
+
 def test_nobody_has_a_bias_without_inspections(spark, empty_dir):
     assert inspector_bias(spark, empty_dir).collect() == []
